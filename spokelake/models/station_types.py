@@ -34,7 +34,10 @@ def usage_clusters(
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))
-        k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, predictionCol="cluster_id")
+        # The block solver fails when there are fewer distinct profiles than clusters.
+        k_means = KMeans(
+            k=clusters, seed=seed, maxIter=100, tol=1e-6, solver="row", predictionCol="cluster_id"
+        )
         assigned = k_means.fit(points).transform(points)
 
     mean_profile = F.array(*[F.expr(f"avg(profile[{hour}])") for hour in _HOURS])

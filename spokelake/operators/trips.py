@@ -7,12 +7,12 @@ keys. The analyses take published trips, whether from `as_published`, a dataset
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokelake.days import DAY_OFFSET, DayRange, parse_day
 from spokelake.functions.clock import falls_on, midnight, plus_minutes, utc_date, utc_hour
-from spokelake.functions.ids import parse_id
+from spokelake.functions.ids import id_type, parse_id
 from spokelake.schema import PARTITION_DATE, PARTITION_HOUR, TEXT_ID_COLUMNS, TRIP_COLUMNS
 
 LONGEST_RIDE_MINUTES = 1_440
@@ -30,9 +30,14 @@ def cast_ids(
     raw: DataFrame, id_bits: int = 32, columns: Sequence[str] = TEXT_ID_COLUMNS
 ) -> DataFrame:
     """Turn text ids into ``bigint``, null if malformed or beyond ``id_bits``. No row is lost."""
-    return raw.withColumns(
-        {name: parse_id(F.col(name).cast("string"), id_bits).cast("long") for name in columns}
-    )
+    types = dict(raw.dtypes)
+
+    def number(name: str) -> Column:
+        if types[name] == "string":
+            return parse_id(F.col(name), id_bits)
+        return F.col(name).try_cast(id_type(id_bits))
+
+    return raw.withColumns({name: number(name).cast("long") for name in columns})
 
 
 def with_partition_keys(

@@ -3,11 +3,13 @@
 The whole dataset is read in one column only, to find where the ids in question lie.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokelake.operators.comparison import count_on_both_sides
 from spokelake.operators.lookups import as_lookup
 from spokelake.operators.trips import as_published, cast_ids, with_known, with_partition_keys
 from spokelake.schema import PARTITION_DATE, TRIP_COLUMNS
@@ -35,22 +37,38 @@ def apply_changes(dataset: TripDataset, latest: DataFrame) -> list[date]:
     """Apply one change per trip, as `latest_changes` gives them, and return the days rewritten.
 
     All stored rows of a changed trip go. Unless the change is a delete or has no start time, its
-    values come in as one row. Only days that lose or gain a row are rewritten, and applying the
-    same changes again gives the same rows.
+    values come in as one row. Only days whose rows end up different are rewritten, so applying the
+    same changes again touches no file.
     """
     with Scratch(dataset.spark, "changes") as scratch:
         latest = scratch.save(latest)
         changed_ids = as_lookup(latest.select("trip_id"), scratch)
-        surviving = with_known(latest, "start_time").where(~F.col("change_type").eqNullSafe("delete"))
-        incoming = with_partition_keys(surviving).drop("change_type")
+        survives = F.col("start_time").isNotNull() & ~F.col("change_type").eqNullSafe("delete")
+        incoming = with_partition_keys(latest.where(survives)).drop("change_type")
         outgoing = dataset.read().join(changed_ids, "trip_id", "left_semi")
 
-        days = distinct_days(outgoing.select(PARTITION_DATE).union(incoming.select(PARTITION_DATE)))
-        untouched = dataset.read(days).join(changed_ids, "trip_id", "left_anti")
-        dataset.replace(untouched.unionByName(incoming, allowMissingColumns=True), days)
+        days = _days_that_differ(outgoing, incoming)
+        if days:
+            staying = dataset.read(days).join(changed_ids, "trip_id", "left_anti")
+            dataset.replace(staying.unionByName(incoming, allowMissingColumns=True), days)
     return days
 
 
+def _days_that_differ(outgoing: DataFrame, incoming: DataFrame) -> list[date]:
+    """Compare by id first; whole rows are read only on days that gain just the ids they lose."""
+
+    def compare(columns: Sequence[str], among: Column) -> dict[date, bool]:
+        versions = count_on_both_sides([PARTITION_DATE, *columns], lost=outgoing, gained=incoming)
+        differs = F.bool_or(F.col("lost") != F.col("gained"))
+        return dict(versions.where(among).groupBy(PARTITION_DATE).agg(differs).collect())
+
+    by_day = compare(["trip_id"], F.lit(True))
+    undecided = [day for day, differs in by_day.items() if not differs]
+    if undecided:
+        by_day |= compare(TRIP_COLUMNS, F.col(PARTITION_DATE).isin(undecided))
+    return sorted(day for day, differs in by_day.items() if differs)
+
+
 def merge_changes(dataset: TripDataset, changes: DataFrame) -> list[date]:
     """Merge a table of raw inserts, updates and deletes; the latest change of each trip wins."""
     return apply_changes(dataset, latest_changes(changes, dataset.id_bits))

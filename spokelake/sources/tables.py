@@ -32,13 +32,10 @@ def read_source(
     zoneless = [field.name for field in rows.schema if field.dataType == TimestampNTZType()]
     if not zoneless:
         return rows
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return rows.withColumns(
-        {
-            name: F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(name)))
-            for name in zoneless
-        }
-    )
+    if spark.conf.get("spark.sql.session.timeZone") in ("UTC", "Etc/UTC"):
+        # Filters are pushed down through a plain cast, but it reads times in the session's zone.
+        return rows.withColumns({name: F.col(name).cast("timestamp") for name in zoneless})
+    return rows.withColumns({name: F.concat(name, F.lit("Z")).cast("timestamp") for name in zoneless})
 
 
 def table_path(data_dir: str, name: str) -> str:
