@@ -14,6 +14,7 @@ from spokelake.plans.compaction import ROWS_PER_FILE
 from spokelake.plans.loads import MAX_CONCURRENT_RUNS
 from spokelake.ready_made import all_queries
 from spokelake.session import build_session
+from spokelake.sources.partitioned import UnfinishedRewriteError
 
 Parser = argparse.ArgumentParser
 
@@ -27,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.run(build_session(args.master, dict(args.conf)), args)
-    except (ValueError, FileNotFoundError, AnalysisException) as error:
+    except (ValueError, FileNotFoundError, AnalysisException, UnfinishedRewriteError) as error:
         print(f"spokelake {args.command}: {error}", file=sys.stderr)
         return 1
     return 0
@@ -55,7 +56,7 @@ def build_parser() -> Parser:
     retry.add_argument("--run-log", required=True, help="Parquet table of the runs' attempts")
     command(commands.refresh, _loader)
     command(commands.reconcile, _source, _dataset)
-    validate = command(commands.validate, _source, _dataset)
+    validate = command(commands.validate, _source, _dataset, _layout)
     validate.add_argument("--quarantine", required=True, help="folder for the rejected rows")
     validate.add_argument("--first-day", type=_day, required=True, help="first day of service")
     command(commands.merge_changes, _source, _dataset)
@@ -90,12 +91,16 @@ def _source(parser: Parser) -> None:
 def _dataset(parser: Parser) -> None:
     parser.add_argument("--dataset", required=True, help="root folder of the trip dataset")
     parser.add_argument("--id-bits", type=int, choices=(32, 64), default=32, help="width of ids")
+
+
+def _layout(parser: Parser) -> None:
     parser.add_argument("--daily-folders", action="store_true", help="no folders per hour")
 
 
 def _loader(parser: Parser) -> None:
     _source(parser)
     _dataset(parser)
+    _layout(parser)
     parser.add_argument("--table", help="external table to register after the load")
     parser.add_argument("--day-offset", type=int, default=DAY_OFFSET, help="day minus run date")
 

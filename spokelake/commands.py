@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spokelake.days import consecutive_ranges
+from spokelake.operators.trips import as_published
 from spokelake.plans import compaction, merges, reconciliation, validation
 from spokelake.plans.loads import TripLoader
 from spokelake.ready_made import all_queries
 from spokelake.reports.store import store_reports
 from spokelake.schema import CHANGE_SCHEMA, FEED_SCHEMA, RAW_TRIP_SCHEMA
-from spokelake.sources import folders
 from spokelake.sources.catalog import register_table
 from spokelake.sources.dataset import TripDataset
 from spokelake.sources.tables import read_source
@@ -61,9 +61,9 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 def reconcile(spark: SparkSession, args: Namespace) -> None:
     """Show which days are current, stale or not loaded; change nothing."""
-    dataset = _dataset(spark, args)
-    days = reconciliation.reconcile(dataset.prepare(_source(spark, args)), dataset.read())
-    _show(days, args, in_order=True)
+    dataset = _existing_dataset(spark, args)
+    expected = as_published(_source(spark, args), args.id_bits)
+    _show(reconciliation.reconcile(expected, dataset.read()), args, in_order=True)
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
@@ -93,7 +93,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def register(spark: SparkSession, args: Namespace) -> None:
     """Publish the dataset as an external table."""
-    register_table(_dataset(spark, args), args.table)
+    register_table(_existing_dataset(spark, args), args.table)
     print(f"registered {args.table}")
 
 
@@ -130,7 +130,9 @@ def query(spark: SparkSession, args: Namespace) -> None:
         _show(result, args)
 
 
-def _source(spark: SparkSession, args: Namespace, schema: StructType = RAW_TRIP_SCHEMA) -> DataFrame:
+def _source(
+    spark: SparkSession, args: Namespace, schema: StructType = RAW_TRIP_SCHEMA
+) -> DataFrame:
     options = dict(args.option) | ({"path": args.source} if args.source else {})
     if not options:
         raise ValueError("name the source with --source or --option")
@@ -143,9 +145,7 @@ def _dataset(spark: SparkSession, args: Namespace) -> TripDataset:
 
 
 def _existing_dataset(spark: SparkSession, args: Namespace) -> TripDataset:
-    if not folders.exists(spark, args.dataset):
-        raise FileNotFoundError(f"no dataset at {args.dataset}")
-    return _dataset(spark, args)
+    return TripDataset.existing(spark, args.dataset, args.id_bits)
 
 
 def _loader(spark: SparkSession, args: Namespace) -> TripLoader:

@@ -60,8 +60,8 @@ def rider_mix(trips: DataFrame) -> DataFrame:
     subtotals formed after a first aggregation, so neither is done per trip.
     """
     month, rider, bike = "month_start", "subscriber_type", "bike_type"
-    as_spelled = tally(trips).groupBy(month_start(PARTITION_DATE), rider, bike).agg(*sums(*MEASURES))
-    unified = as_spelled.withColumns(
+    as_spelled = tally(trips).groupBy(month_start(PARTITION_DATE), rider, bike)
+    unified = as_spelled.agg(*sums(*MEASURES)).withColumns(
         {name: F.coalesce(clean_label(name), F.lit("unknown")) for name in (rider, bike)}
     )
     levels = [(month, rider, bike), (month, rider), (month, bike), (month,)]

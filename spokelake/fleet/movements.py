@@ -7,7 +7,8 @@ bike's trips, or two rows of each of its days, in one task.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokelake.functions.clock import SECOND_MICROS, micros_between, plus_minutes
+from spokelake.functions.clock import MINUTE_MICROS, SECOND_MICROS, micros_between, plus_minutes
+from spokelake.operators.quantiles import exact_percentiles
 from spokelake.operators.sequences import successive_pairs
 from spokelake.operators.tallies import sums
 from spokelake.operators.trips import rides, with_known
@@ -41,23 +42,17 @@ def relocations(trips: DataFrame) -> DataFrame:
 def ride_chains(trips: DataFrame, longest_pause_seconds: int = 300) -> DataFrame:
     """Join rides into journeys where the bike is docked and taken again there after a short pause.
 
-    Of rows with the same bike and start the shortest counts, then that with the lowest stations.
     Chains are formed within each day first; those at the days' edges are then joined up.
     """
-    legs = (
-        rides(with_known(trips, "bike_id", *ROUTE))
-        .groupBy("bike_id", PARTITION_DATE, "start_time")
-        .agg(F.min(F.struct("duration_minutes", *ROUTE)).alias("leg"))
-        .select(
-            "bike_id",
-            F.col(PARTITION_DATE).alias("group"),
-            F.col("start_time").alias("chain_start"),
-            plus_minutes("start_time", F.col("leg.duration_minutes")).alias("chain_end"),
-            F.col("leg.start_station_id").alias("first_station_id"),
-            F.col("leg.end_station_id").alias("last_station_id"),
-            F.lit(1).alias("leg_count"),
-            F.col("leg.duration_minutes").alias("riding_minutes"),
-        )
+    legs = _distinct_rides(trips).select(
+        "bike_id",
+        F.col(PARTITION_DATE).alias("group"),
+        F.col("start_time").alias("chain_start"),
+        F.col("end_time").alias("chain_end"),
+        F.col("start_station_id").alias("first_station_id"),
+        F.col("end_station_id").alias("last_station_id"),
+        F.lit(1).alias("leg_count"),
+        F.col("duration_minutes").alias("riding_minutes"),
     )
     number, has_several_legs = F.col("number"), F.col("leg_count") > 1
     opens_day = number == 1
@@ -72,6 +67,40 @@ def ride_chains(trips: DataFrame, longest_pause_seconds: int = 300) -> DataFrame
     return chains.where(has_several_legs).drop("group", "number")
 
 
+def dwell_times(trips: DataFrame) -> DataFrame:
+    """Give the median and 90th percentile of the whole minutes that bikes stand at each station.
+
+    A stay lasts from a ride's end to the start of the bike's next ride, if that is at the same
+    station. Long stays show where bikes could be taken away without being missed.
+    """
+    standing = micros_between("previous.end_time", "start_time")
+    stays = successive_pairs(
+        _distinct_rides(trips),
+        keys=["bike_id"],
+        order="start_time",
+        block=F.unix_date(PARTITION_DATE),
+        carried=["end_station_id", "end_time"],
+        condition=(F.col("previous.end_station_id") == F.col("start_station_id")) & (standing >= 0),
+    ).select(
+        F.col("start_station_id").alias("station_id"),
+        F.floor(standing / MINUTE_MICROS).alias("minutes"),
+    )
+    percents = {"p50_minutes": 50, "p90_minutes": 90}
+    percentiles = exact_percentiles(stays, ["station_id"], "minutes", percents)
+    return percentiles.withColumnRenamed("value_count", "stay_count")
+
+
+def _distinct_rides(trips: DataFrame) -> DataFrame:
+    """One ride with both stations per bike and start: the shortest, then the lowest stations."""
+    chosen = (
+        rides(with_known(trips, "bike_id", *ROUTE))
+        .groupBy("bike_id", PARTITION_DATE, "start_time")
+        .agg(F.min(F.struct("duration_minutes", *ROUTE)).alias("ride"))
+        .select("bike_id", PARTITION_DATE, "start_time", "ride.*")
+    )
+    return chosen.withColumn("end_time", plus_minutes("start_time", F.col("duration_minutes")))
+
+
 def _join_up(pieces: DataFrame, longest_pause_seconds: int, may_continue: Column) -> DataFrame:
     """Merge successive pieces within each bike and ``group``; ``number`` counts the chains."""
     in_order = Window.partitionBy("bike_id", "group").orderBy("chain_start")

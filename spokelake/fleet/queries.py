@@ -1,7 +1,10 @@
 """The bike analyses, ready to run over a folder of tables."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from spokelake.days import HISTORY
 from spokelake.fleet import movements, usage
 from spokelake.sources.tables import published_trips
 
@@ -19,3 +22,18 @@ def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def bike_ride_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Journeys made of trips with at most five minutes at a dock between them."""
     return movements.ride_chains(published_trips(spark, data_dir))
+
+
+def station_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long bikes stand at each station before they are taken again."""
+    return movements.dwell_times(published_trips(spark, data_dir))
+
+
+def bike_service_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which each bike completes another thousand minutes of riding."""
+    return usage.service_dates(published_trips(spark, data_dir))
+
+
+def missing_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes unused for two weeks or more at the end of the history, with their last trip."""
+    return usage.unused_bikes(published_trips(spark, data_dir), HISTORY.last + timedelta(1))

@@ -1,11 +1,13 @@
 """How much each bike is ridden, for maintenance planning."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokelake.functions.clock import month_start
 from spokelake.operators.tallies import sums
-from spokelake.operators.trips import rides, with_known
+from spokelake.operators.trips import before, rides, with_known
 from spokelake.schema import PARTITION_DATE
 
 
@@ -34,3 +36,42 @@ def monthly_use(trips: DataFrame) -> DataFrame:
         )
         .withColumn("lifetime_minutes", F.sum("riding_minutes").over(to_date))
     )
+
+
+def service_dates(trips: DataFrame, interval_minutes: int = 1_000) -> DataFrame:
+    """Give the days on which a bike's riding time passes another multiple of the service interval.
+
+    ``services_due`` counts the intervals completed by the end of that day.
+    """
+    to_date = Window.partitionBy("bike_id").orderBy("due_date")
+    lifetime = F.col("lifetime_minutes")
+    return (
+        rides(with_known(trips, "bike_id"))
+        .groupBy("bike_id", F.col(PARTITION_DATE).alias("due_date"))
+        .agg(F.sum("duration_minutes").alias("minutes"))
+        .withColumn("lifetime_minutes", F.sum("minutes").over(to_date))
+        .withColumn("services_due", F.floor(lifetime / interval_minutes))
+        .where(F.col("services_due") * interval_minutes > lifetime - F.col("minutes"))
+        .drop("minutes")
+    )
+
+
+def unused_bikes(trips: DataFrame, today: date, min_days: int = 14) -> DataFrame:
+    """List the bikes whose last start before ``today`` is so many days old, and where to look.
+
+    The last trip's end station and duration tell a bike that stands in a dock from one that was
+    never returned. Of trips with the same start the longest counts, then the highest station id.
+    """
+    last = F.max(F.struct("start_time", "duration_minutes", "end_station_id"))
+    return (
+        with_known(before(trips, today), "bike_id")
+        .groupBy("bike_id")
+        .agg(
+            F.datediff(F.lit(today), F.max(PARTITION_DATE)).alias("days_unused"),
+            last["start_time"].alias("last_start_time"),
+            last["duration_minutes"].alias("last_duration_minutes"),
+            last["end_station_id"].alias("last_station_id"),
+            F.count("*").alias("row_count"),
+        )
+        .where(F.col("days_unused") >= min_days)
+    )

@@ -42,7 +42,8 @@ class DestinationModel:
                 .join(arrivals, end)
             )
             by_popularity = [F.desc("arrivals"), end]
-            best = top_per_group(candidates, [start], [F.desc("weight"), *by_popularity], len(CHOICES))
+            by_weight = [F.desc("weight"), *by_popularity]
+            best = top_per_group(candidates, [start], by_weight, len(CHOICES))
             likeliest = best.groupBy(start).agg(
                 *[
                     F.max(F.when(F.col("ranking") == place, F.col(end))).alias(name)

@@ -61,8 +61,8 @@ class DurationModel:
             cells, measured = scratch.save_measured(cells, mean=F.sum(total) / F.sum(count))
             baseline = measured["mean"] or 0.0
             for name in groupings:
-                explained = _add_up(cells, baseline, effects)
-                effects.append(as_lookup(explained.groupBy(name).agg(effect.alias(f"{name}_effect"))))
+                groups = _add_up(cells, baseline, effects).groupBy(name)
+                effects.append(as_lookup(groups.agg(effect.alias(f"{name}_effect"))))
         return cls(baseline, effects)
 
     def predict(self, trips: DataFrame) -> DataFrame:

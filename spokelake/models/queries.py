@@ -11,7 +11,14 @@ from spokelake.models.forecast import week_forecast
 from spokelake.models.rider_type import RiderTypeModel
 from spokelake.models.station_types import usage_clusters
 from spokelake.models.unusual import score_trips
-from spokelake.operators.trips import before, cast_ids, rides, since, with_known, with_partition_keys
+from spokelake.operators.trips import (
+    before,
+    cast_ids,
+    rides,
+    since,
+    with_known,
+    with_partition_keys,
+)
 from spokelake.schema import ROUTE
 from spokelake.sources.tables import published_trips, raw_table
 

@@ -75,7 +75,8 @@ class RiderTypeModel:
         scores = [F.lit(math.log(share)) for share in self.shares.values()]
         for number, feature in enumerate(_features()):
             key, *lifts = (f"_{number}_{name}" for name in self.evidence.columns)
-            scored = scored.withColumn(key, feature).join(self.evidence.toDF(key, *lifts), key, "left")
+            evidence = self.evidence.toDF(key, *lifts)
+            scored = scored.withColumn(key, feature).join(evidence, key, "left")
             scores = [score + F.coalesce(lift, F.lit(0.0)) for score, lift in zip(scores, lifts)]
         candidates = [
             F.struct(score.alias("score"), F.lit(label).alias("label"))

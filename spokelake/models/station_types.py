@@ -20,10 +20,10 @@ def usage_clusters(
     Stations with fewer than ``min_starts`` have no reliable profile and are left out. ``distance``
     is that of a profile from the mean profile of its cluster.
     """
-    shares = [F.expr(f"sum(if({PARTITION_HOUR} = {hour}, count, 0)) / sum(count)") for hour in _HOURS]
+    shares = [F.expr(f"sum(if(hour = {hour}, count, 0)) / sum(count)") for hour in _HOURS]
     profiles, measured = Scratch(trips.sparkSession, "station-profiles").save_measured(
         with_known(trips, "start_station_id")
-        .groupBy("start_station_id", PARTITION_HOUR)
+        .groupBy("start_station_id", F.col(PARTITION_HOUR).alias("hour"))
         .count()
         .groupBy("start_station_id")
         .agg(F.sum("count").alias("start_count"), F.array(*shares).alias("profile"))

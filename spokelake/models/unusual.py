@@ -26,7 +26,7 @@ def _choices() -> dict[str, tuple[Column, Column]]:
     choices = {
         "route_surprise": ((start,), end),
         "rider_surprise": ((start,), rider),
-        "hour_surprise": ((rider, is_weekend(PARTITION_DATE).eqNullSafe(True)), F.col(PARTITION_HOUR)),
+        "hour_surprise": ((rider, is_weekend(PARTITION_DATE)), F.col(PARTITION_HOUR)),
     }
     return {
         name: (fingerprint(F.lit(name), *situation), fingerprint(F.lit(name), *situation, value))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokelake.network.iteration import contract, station_links
+from spokelake.network.iteration import merge_nodes, station_links
 from spokelake.operators.lookups import as_lookup
 from spokelake.sources.scratch import Scratch, materialize
 
@@ -17,7 +17,7 @@ def networks(trips: DataFrame) -> DataFrame:
     component analysis", 2020).
     """
     with Scratch(trips.sparkSession, "networks") as scratch:
-        members = contract(scratch.save(station_links(trips)), _moves_by_lot, scratch)
+        members = merge_nodes(scratch.save(station_links(trips)), _moves_by_lot, scratch)
         named = _name_groups(members, scratch)
         return materialize(named.toDF("station_id", "network_id", "network_size"))
 
@@ -38,7 +38,7 @@ def service_zones(trips: DataFrame, resolution: float = 1.0) -> DataFrame:
         def choose_moves(zone_links: DataFrame, number: int) -> DataFrame:
             return _safe_moves(scratch.save(_wishes(zone_links, chance, number)), chance)
 
-        zones = scratch.save(_name_groups(contract(links, choose_moves, scratch), scratch))
+        zones = scratch.save(_name_groups(merge_nodes(links, choose_moves, scratch), scratch))
         far_zones = zones.select("station_id", "group_id").toDF("neighbour", "far_zone_id")
         inside = F.when(F.col("zone_id") == F.col("far_zone_id"), F.col("trips")).otherwise(0)
         return materialize(

@@ -48,7 +48,7 @@ def station_links(trips: DataFrame) -> DataFrame:
     )
 
 
-def contract(
+def merge_nodes(
     links: DataFrame, choose_moves: Callable[[DataFrame, int], DataFrame], scratch: Scratch
 ) -> DataFrame:
     """Merge nodes pass by pass until none moves, and give each station its ``group``.

@@ -1,10 +1,14 @@
-"""Complete calendars, for series that must show the days and hours without trips."""
+"""The days that a table has, and complete calendars for series that must show those it lacks."""
+
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokelake.days import DayRange
 from spokelake.functions.clock import epoch_day
+from spokelake.schema import PARTITION_DATE
 
 
 def calendar_days(spark: SparkSession, days: DayRange) -> DataFrame:
@@ -17,3 +21,27 @@ def calendar_hours(spark: SparkSession, days: DayRange) -> DataFrame:
     """One row with a ``date`` and an ``hour`` for each hour of the range."""
     hours = F.explode(F.sequence(F.lit(0), F.lit(23)))
     return calendar_days(spark, days).withColumn("hour", hours)
+
+
+def distinct_days(rows: DataFrame, column: str = PARTITION_DATE) -> list[date]:
+    """The dates in a column, in order. The calendar bounds their number, not the row count."""
+    return sorted(day for (day,) in rows.select(column).distinct().collect() if day is not None)
+
+
+def beside_earlier_weeks(rows: DataFrame, keys: Sequence[str], weeks: int) -> DataFrame:
+    """Count each key's rows on a ``date`` and on the same weekday of the preceding ``weeks``.
+
+    The first is ``count`` and the second ``earlier_count``. Each day's count is sent forward to the
+    dates that look back on it, which brings in the dates on which a key has no row.
+    """
+    count, is_same_day = F.col("count"), F.col("days_ahead") == 0
+    return (
+        rows.groupBy(*keys, PARTITION_DATE)
+        .count()
+        .withColumn("days_ahead", F.explode(F.lit([7 * week for week in range(weeks + 1)])))
+        .groupBy(*keys, F.date_add(PARTITION_DATE, "days_ahead").alias("date"))
+        .agg(
+            F.sum(F.when(is_same_day, count).otherwise(0)).alias("count"),
+            F.sum(F.when(is_same_day, 0).otherwise(count)).alias("earlier_count"),
+        )
+    )

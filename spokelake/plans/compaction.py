@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokelake.operators.calendar import distinct_days
 from spokelake.operators.lookups import as_lookup
-from spokelake.sources.dataset import TripDataset, distinct_days
+from spokelake.sources.dataset import TripDataset
 from spokelake.sources.scratch import Scratch, materialize
 
 ROWS_PER_FILE = 1_000_000
@@ -22,12 +23,13 @@ def file_counts(dataset: TripDataset) -> DataFrame:
 def compact(dataset: TripDataset, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite the partitions that have more files than their rows need; no row changes.
 
-    The merged files are complete before they take the old ones' place, so a job that fails midway
-    loses nothing. Nothing else may write to the dataset meanwhile. Returns ``files_before`` and
-    ``files_after`` for every partition.
+    A job that stops midway loses nothing: the merged files are complete before they take the old
+    ones' place, and the next run completes a swap that was cut short. Nothing else may write to the
+    dataset meanwhile. Returns ``files_before`` and ``files_after`` for every partition.
     """
     if rows_per_file < 1:
         raise ValueError("rows_per_file must be at least 1")
+    dataset.complete_rewrites()
     partition = list(dataset.partition_columns)
     before = materialize(file_counts(dataset))
     needed = F.ceil(F.col("rows") / rows_per_file)
@@ -42,7 +44,9 @@ def compact(dataset: TripDataset, rows_per_file: int = ROWS_PER_FILE) -> DataFra
         new_file = F.pmod(F.xxhash64("file_name", "row_index"), F.col("needed"))
         with Scratch(dataset.spark, "compaction") as scratch:
             rows = dataset.read_with_positions(days).join(as_lookup(crowded, scratch), partition)
-            dataset.overwrite_partitions(rows.repartition(tasks, *partition, new_file))
+            assigned = rows.select(*dataset.schema.names, new_file.alias("new_file"))
+            with dataset.rewriting(assigned) as rows:
+                dataset.overwrite_partitions(rows.repartition(tasks, *partition, "new_file"))
 
     after = file_counts(dataset).select(*partition, F.col("files").alias("files_after"))
     return before.select(*partition, F.col("files").alias("files_before")).join(after, partition)

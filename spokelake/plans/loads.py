@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from spokelake.concurrency import SharedExclusiveLock, run_side_by_side
 from spokelake.days import DAY_OFFSET, DayRange, parse_day
+from spokelake.operators.calendar import distinct_days
 from spokelake.operators.trips import require_trip_columns, starting_on
 from spokelake.sources.catalog import register_table
-from spokelake.sources.dataset import TripDataset, distinct_days
+from spokelake.sources.dataset import TripDataset
 
 MAX_CONCURRENT_RUNS = 5
 

@@ -13,7 +13,7 @@ from spokelake.operators.comparison import count_on_both_sides
 from spokelake.operators.lookups import as_lookup
 from spokelake.operators.trips import as_published, cast_ids, with_known, with_partition_keys
 from spokelake.schema import PARTITION_DATE, TRIP_COLUMNS
-from spokelake.sources.dataset import TripDataset, distinct_days
+from spokelake.sources.dataset import TripDataset
 from spokelake.sources.scratch import Scratch, materialize
 
 _DETAILS = [name for name in TRIP_COLUMNS if name != "trip_id"]
@@ -38,37 +38,25 @@ def apply_changes(dataset: TripDataset, latest: DataFrame) -> list[date]:
 
     All stored rows of a changed trip go. Unless the change is a delete or has no start time, its
     values come in as one row. Only days whose rows end up different are rewritten, so applying the
-    same changes again touches no file.
+    same changes again touches no file, or completes a merge that was interrupted. Nothing else may
+    write to the dataset meanwhile.
     """
+    dataset.complete_rewrites()
     with Scratch(dataset.spark, "changes") as scratch:
         latest = scratch.save(latest)
         changed_ids = as_lookup(latest.select("trip_id"), scratch)
-        survives = F.col("start_time").isNotNull() & ~F.col("change_type").eqNullSafe("delete")
-        incoming = with_partition_keys(latest.where(survives)).drop("change_type")
+        incoming = _incoming_trips(latest)
         outgoing = dataset.read().join(changed_ids, "trip_id", "left_semi")
 
         days = _days_that_differ(outgoing, incoming)
         if days:
             staying = dataset.read(days).join(changed_ids, "trip_id", "left_anti")
-            dataset.replace(staying.unionByName(incoming, allowMissingColumns=True), days)
+            merged = staying.unionByName(incoming, allowMissingColumns=True)
+            with dataset.rewriting(merged) as rows:
+                dataset.replace(rows, days)
     return days
 
 
-def _days_that_differ(outgoing: DataFrame, incoming: DataFrame) -> list[date]:
-    """Compare by id first; whole rows are read only on days that gain just the ids they lose."""
-
-    def compare(columns: Sequence[str], among: Column) -> dict[date, bool]:
-        versions = count_on_both_sides([PARTITION_DATE, *columns], lost=outgoing, gained=incoming)
-        differs = F.bool_or(F.col("lost") != F.col("gained"))
-        return dict(versions.where(among).groupBy(PARTITION_DATE).agg(differs).collect())
-
-    by_day = compare(["trip_id"], F.lit(True))
-    undecided = [day for day, differs in by_day.items() if not differs]
-    if undecided:
-        by_day |= compare(TRIP_COLUMNS, F.col(PARTITION_DATE).isin(undecided))
-    return sorted(day for day, differs in by_day.items() if differs)
-
-
 def merge_changes(dataset: TripDataset, changes: DataFrame) -> list[date]:
     """Merge a table of raw inserts, updates and deletes; the latest change of each trip wins."""
     return apply_changes(dataset, latest_changes(changes, dataset.id_bits))
@@ -93,3 +81,52 @@ def merge_late_trips(dataset: TripDataset, feed: DataFrame) -> DataFrame:
         new = delivered.join(as_lookup(stored_ids.distinct(), scratch), "trip_id", "left_anti")
         dataset.append(new)
         return materialize(new.groupBy(PARTITION_DATE).agg(F.count("*").alias("added_rows")))
+
+
+def change_impact(trips: DataFrame, changes: DataFrame, id_bits: int = 32) -> DataFrame:
+    """Show what `merge_changes` would do to the daily reports, without storing anything.
+
+    Each day that loses or gains a row comes with those numbers, and with its trip count and mean
+    duration before and after.
+    """
+    latest = materialize(latest_changes(changes, id_bits))
+    changed_ids = as_lookup(latest.select("trip_id", F.lit(True).alias("is_changed")))
+    columns = [PARTITION_DATE, "trip_id", "duration_minutes"]
+    stored = trips.join(changed_ids, "trip_id", "left").select(
+        *columns, F.lit(True).alias("before"), F.col("is_changed").isNull().alias("after")
+    )
+    incoming = _incoming_trips(latest).select(*columns, F.lit(False), F.lit(True))
+    before, after, minutes = F.col("before"), F.col("after"), F.col("duration_minutes")
+    return (
+        stored.union(incoming)
+        .groupBy(F.col(PARTITION_DATE).alias("date"))
+        .agg(
+            F.count_if(~after).alias("removed_rows"),
+            F.count_if(~before).alias("added_rows"),
+            F.count(F.when(before, F.col("trip_id"))).alias("trips_before"),
+            F.count(F.when(after, F.col("trip_id"))).alias("trips_after"),
+            F.avg(F.when(before, minutes)).alias("average_duration_before"),
+            F.avg(F.when(after, minutes)).alias("average_duration_after"),
+        )
+        .where(F.col("removed_rows") + F.col("added_rows") > 0)
+    )
+
+
+def _incoming_trips(latest: DataFrame) -> DataFrame:
+    survives = F.col("start_time").isNotNull() & ~F.col("change_type").eqNullSafe("delete")
+    return with_partition_keys(latest.where(survives)).drop("change_type")
+
+
+def _days_that_differ(outgoing: DataFrame, incoming: DataFrame) -> list[date]:
+    """Compare by id first; whole rows are read only on days that gain just the ids they lose."""
+
+    def compare(columns: Sequence[str], among: Column) -> dict[date, bool]:
+        versions = count_on_both_sides([PARTITION_DATE, *columns], lost=outgoing, gained=incoming)
+        differs = F.bool_or(F.col("lost") != F.col("gained"))
+        return dict(versions.where(among).groupBy(PARTITION_DATE).agg(differs).collect())
+
+    by_day = compare(["trip_id"], F.lit(True))
+    undecided = [day for day, differs in by_day.items() if not differs]
+    if undecided:
+        by_day |= compare(TRIP_COLUMNS, F.col(PARTITION_DATE).isin(undecided))
+    return sorted(day for day, differs in by_day.items() if differs)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from spokelake.days import DAY_OFFSET, HISTORY, DayRange
 from spokelake.operators.tallies import control_totals
 from spokelake.operators.trips import cast_ids, slice_day, with_partition_keys
+from spokelake.plans.audit import audit_runs
 from spokelake.plans.loads import TripLoader
-from spokelake.plans.merges import merge_changes, merge_late_trips
+from spokelake.plans.merges import change_impact, merge_changes, merge_late_trips
 from spokelake.plans.reconciliation import reconcile, refresh_stale_days
 from spokelake.plans.validation import load_validated
 from spokelake.schema import PARTITION_DATE, PARTITION_HOUR, TEXT_ID_COLUMNS
@@ -170,3 +171,15 @@ def validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     source = source_table(spark, data_dir, "trips")
     dataset = TripDataset(spark, new_folder(spark, "trips"), hourly=False)
     return load_validated(source, dataset, new_folder(spark, "quarantine"), HISTORY.first)
+
+
+def run_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which due runs never ran, did not finish or were not published, and their rows."""
+    run_log = source_table(spark, data_dir, "load_runs")
+    return audit_runs(raw_table(spark, data_dir), run_log, HISTORY_RUNS)
+
+
+def pending_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the issued corrections would move each day's trip count and mean duration."""
+    changes = raw_table(spark, data_dir, "trip_changes")
+    return change_impact(published_trips(spark, data_dir), changes)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokelake.operators.calendar import distinct_days
 from spokelake.operators.comparison import count_on_both_sides
 from spokelake.operators.tallies import control_totals, sums
 from spokelake.operators.trips import starting_on
 from spokelake.plans.loads import TripLoader
 from spokelake.schema import PARTITION_DATE, TRIP_COLUMNS
-from spokelake.sources.dataset import distinct_days
 from spokelake.sources.scratch import materialize
 
 

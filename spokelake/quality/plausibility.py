@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokelake.functions.clock import DAY_SECONDS, HOUR_MICROS, micros_between, period_number
+from spokelake.functions.clock import DAY_SECONDS, HOUR_MICROS, period_number
 from spokelake.operators.lookups import as_lookup
 from spokelake.operators.quantiles import exact_percentiles
 from spokelake.operators.trips import rides, with_known
@@ -63,47 +63,3 @@ def duration_outliers(trips: DataFrame, min_rows: int = 10, spreads: int = 3) ->
         .where(F.col("duration_minutes") > F.col("upper_fence"))
         .select("trip_id", "start_time", *ROUTE, "duration_minutes", "upper_fence")
     )
-
-
-def infer_end_stations(trips: DataFrame) -> DataFrame:
-    """Give each trip without an end station the station where its bike next started.
-
-    The next start must lie within 24 hours; otherwise, and without a bike id, nothing is inferred.
-    """
-    moment = ["bike_id", "start_time"]
-    unfinished = trips.where(F.col("end_station_id").isNull())
-    return unfinished.join(as_lookup(_next_starts(trips)), moment, "left").select(
-        "trip_id", *moment, "inferred_station_id", "next_start_time"
-    )
-
-
-def _next_starts(trips: DataFrame) -> DataFrame:
-    """For each bike and instant at which a trip without an end station starts, the next start."""
-    moments = (
-        with_known(trips, "bike_id")
-        .groupBy("bike_id", "start_time")
-        .agg(
-            F.min("start_station_id").alias("station_id"),
-            F.max(F.col("end_station_id").isNull()).alias("lacks_end"),
-        )
-    )
-    # A bike's days are searched separately, each together with the starts of the following day.
-    own_day = period_number("start_time", DAY_SECONDS)
-    later = (
-        Window.partitionBy("bike_id", "day")
-        .orderBy(F.desc("start_time"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    start = F.when(F.col("station_id").isNotNull(), F.struct("station_id", "start_time"))
-    return (
-        moments.withColumn("day", F.explode(F.array(own_day - 1, own_day)))
-        .withColumn("next", F.last(start, ignorenulls=True).over(later))
-        .where(F.col("lacks_end") & (F.col("day") == own_day))
-        .where(micros_between("start_time", "next.start_time") <= 24 * HOUR_MICROS)
-        .select(
-            "bike_id",
-            "start_time",
-            F.col("next.station_id").alias("inferred_station_id"),
-            F.col("next.start_time").alias("next_start_time"),
-        )
-    )

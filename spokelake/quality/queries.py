@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokelake.days import HISTORY
-from spokelake.quality import completeness, plausibility, profile, versions
+from spokelake.quality import completeness, drift, plausibility, profile, repairs, versions
 from spokelake.sources.tables import published_trips, raw_table
 
 
@@ -55,4 +55,14 @@ def route_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_end_station_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost end stations, recovered from where the bike next started."""
-    return plausibility.infer_end_stations(published_trips(spark, data_dir))
+    return repairs.infer_end_stations(published_trips(spark, data_dir))
+
+
+def station_id_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lost start and end station ids, recovered from the station's name on the same trip."""
+    return repairs.stations_by_name(published_trips(spark, data_dir))
+
+
+def daily_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's mix of riders, bikes, hours and durations is from recent weeks'."""
+    return drift.mix_drift(published_trips(spark, data_dir))

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokelake.functions.text import exact_text
+from spokelake.operators.calendar import distinct_days
 from spokelake.operators.comparison import count_on_both_sides
 from spokelake.operators.lookups import as_lookup
 from spokelake.operators.tallies import sums
 from spokelake.operators.trips import as_published, starting_on, with_known
 from spokelake.schema import TRIP_COLUMNS, TRIP_SCHEMA
-from spokelake.sources.dataset import distinct_days
 from spokelake.sources.scratch import materialize
 
 _DETAILS = [field for field in TRIP_SCHEMA if field.name != "trip_id"]
@@ -82,10 +82,10 @@ def diff_reads(old_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
         .withColumn("names", F.concat_ws(",", *[F.when(F.col(f.name), f.name) for f in _DETAILS]))
         .where(F.col("names") != "")
     )
-    difference = F.when(old_rows == 0, "added").when(new_rows == 0, "withdrawn").otherwise("changed")
+    kind = F.when(old_rows == 0, "added").when(new_rows == 0, "withdrawn").otherwise("changed")
     return differing.select(
         "trip_id",
-        difference.alias("difference"),
+        kind.alias("difference"),
         F.when(~is_one_sided, F.col("names")).alias("changed_columns"),
         old_rows,
         new_rows,

@@ -12,8 +12,9 @@ from spokelake.operators.tallies import MEASURES, sums, tally
 from spokelake.plans.loads import TripLoader
 from spokelake.reports import standard
 from spokelake.schema import PARTITION_DATE, PARTITION_HOUR
-from spokelake.sources.dataset import store_snapshot
+from spokelake.sources.folders import listing_in_bulk
 from spokelake.sources.scratch import Scratch
+from spokelake.sources.snapshots import store_snapshot
 
 Report = Callable[[DataFrame], DataFrame]
 
@@ -46,7 +47,8 @@ def store_reports(trips: DataFrame, root: str) -> dict[str, DataFrame]:
     )
     reports = TIME_REPORTS + PLACE_REPORTS
     with Scratch(trips.sparkSession, "reports") as scratch:
-        summary = scratch.save(summary)
+        with listing_in_bulk(trips.sparkSession):
+            summary = scratch.save(summary)
 
         def store(report: Report) -> tuple[str, DataFrame]:
             tallies = summary.where(F.col("is_by_time") == (report in TIME_REPORTS))

@@ -10,7 +10,7 @@ from spokelake.operators.tallies import sums, tally
 from spokelake.operators.trips import as_published, starting_on
 from spokelake.reports.standard import START_STATION
 from spokelake.schema import PARTITION_DATE, PUBLISHED_SCHEMA
-from spokelake.sources.dataset import PartitionedDataset
+from spokelake.sources.partitioned import PartitionedDataset
 
 _KEYS = (PARTITION_DATE, *START_STATION)
 _MEASURES = ("trip_count", "duration_count", "total_minutes")

@@ -12,7 +12,7 @@ from spokelake.operators.tallies import sums
 from spokelake.operators.trips import starting_on, with_known
 from spokelake.schema import PARTITION_DATE, ROUTE
 from spokelake.sketches.estimates import HLL_PRECISION
-from spokelake.sources.dataset import PartitionedDataset
+from spokelake.sources.partitioned import PartitionedDataset
 
 _SCHEMA = StructType(
     [

@@ -4,7 +4,7 @@ import re
 import threading
 
 from spokelake.sources import folders
-from spokelake.sources.dataset import PartitionedDataset
+from spokelake.sources.partitioned import PartitionedDataset
 
 # Dropping and creating are two steps, and two callers must not interleave them.
 _ONE_AT_A_TIME = threading.Lock()
@@ -21,6 +21,7 @@ def register_table(dataset: PartitionedDataset, name: str) -> None:
         raise ValueError(f"not a table name: {name!r}")
     if not folders.exists(spark, dataset.root):
         raise FileNotFoundError(f"no dataset at {dataset.root}")
+    dataset.require_layout()
     table = ".".join(f"`{part}`" for part in name.split("."))
     # The catalog would take a relative location to lie in the warehouse folder.
     file_system, root = folders.resolve(spark, dataset.root)

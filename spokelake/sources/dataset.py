@@ -1,167 +1,22 @@
-"""Parquet datasets in ``column=value`` folders, with repeatable replacement of whole partitions.
-
-Everything goes through Spark's writer and stays inside the partition folders that the caller
-asked to have replaced. The root itself and anything else in it are never overwritten.
-"""
+"""The trip dataset."""
 
 from __future__ import annotations
 
-import json
-import secrets
-import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from spokelake.functions.ids import id_type
-from spokelake.operators.trips import as_published
+from spokelake.operators.calendar import distinct_days
+from spokelake.operators.trips import as_published, with_known
 from spokelake.schema import PARTITION_DATE, PARTITION_HOUR, PUBLISHED_SCHEMA, TEXT_ID_COLUMNS
 from spokelake.sources import folders
-from spokelake.sources.tables import empty_table
-
-# Below this estimated size one task can write any partition, however uneven they are.
-SMALL_WRITE_BYTES = 64 * 1024 * 1024
-
-Key = date | int | str
-
-_POSITION = StructType().add("file_name", StringType()).add("row_index", LongType())
-
-
-class PartitionedDataset:
-    """Rows of a declared schema under one or two levels of partition folders.
-
-    A *key* is a value of the first partition column: a date, an integer or a plain word.
-    Replacements of different keys may run at the same time, and beside one append.
-    """
-
-    def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, partition_columns: Sequence[str]
-    ) -> None:
-        if len(partition_columns) not in (1, 2):
-            raise ValueError("a dataset has one or two partition columns")
-        self.spark = spark
-        self.root = str(root).rstrip("/")
-        self.schema = schema
-        self.partition_columns = tuple(partition_columns)
-        self._key_column = self.partition_columns[0]
-
-    def folder_keys(self) -> set[str]:
-        """The keys that have a folder, as text. The folder of an emptied key holds nothing."""
-        return folders.partition_values(self.spark, self.root, self._key_column)
-
-    def read(self, keys: Iterable[Key] | None = None) -> DataFrame:
-        """Read all rows, or those of some keys without listing the other keys' files."""
-        return self._scan(keys).select(*self.schema.names)
-
-    def read_with_positions(self, keys: Iterable[Key] | None = None) -> DataFrame:
-        """Like `read`, with each row's ``file_name`` and its ``row_index`` in that file."""
-        position = [f"_metadata.{name}" for name in _POSITION.names]
-        return self._scan(keys).select(*self.schema.names, *position)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows in new files, leaving the existing files as they are."""
-        # Under an attempt number of its own the job cannot commit what a killed job left behind.
-        attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
-        self._writer(self._spread(rows)).options(**attempt).mode("append").parquet(self.root)
-
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Swap in the partitions that occur in ``rows``, with one file per task and partition.
-
-        The job stages its files privately and swaps them in once all tasks have succeeded. So the
-        rows may be read from the dataset itself, and a job that fails before that changes nothing.
-        """
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.root)
-
-    def replace(self, rows: DataFrame, keys: Iterable[Key] | None = None) -> None:
-        """Make the given keys, or the whole dataset, hold exactly their share of ``rows``.
-
-        New partitions are swapped in first. Only then are those without new rows emptied, so a
-        failing source costs no stored row, and running again completes an interrupted run.
-        """
-        if keys is not None:
-            keys = list(keys)
-            rows = rows.where(F.col(self._key_column).isin(keys))
-        stored_keys = self._present(keys)
-        if not stored_keys:
-            self.overwrite_partitions(self._spread(rows))
-            return
-
-        # The write reports its own partitions, since a second read of the source could differ.
-        observation = Observation()
-        partitions = F.to_json(F.collect_set(F.struct(*self.partition_columns))).alias("written")
-        self.overwrite_partitions(self._spread(rows).observe(observation, partitions))
-        written: dict[str, set[str]] = {}
-        for partition in json.loads(observation.get["written"]):
-            key, *inner = (str(partition[name]) for name in self.partition_columns)
-            written.setdefault(key, set()).update(inner)
+from spokelake.sources.partitioned import PartitionedDataset
 
-        for key in stored_keys:
-            if key not in written:
-                self._empty_key(key)
-            elif len(self.partition_columns) == 2:
-                self._empty_inner_partitions(key, keep=written[key])
-
-    def _present(self, keys: Iterable[Key] | None) -> list[str]:
-        present = self.folder_keys()
-        return sorted(present if keys is None else present.intersection(map(str, keys)))
-
-    def _folder(self, key: str) -> str:
-        return f"{self.root}/{self._key_column}={key}"
-
-    def _scan(self, keys: Iterable[Key] | None) -> DataFrame:
-        present = self._present(keys)
-        if not present:
-            return empty_table(self.spark, StructType([*self.schema]).add("_metadata", _POSITION))
-        locations = [self.root] if keys is None else [self._folder(key) for key in present]
-        return self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*locations)
-
-    def _stored_form(self, field: StructField) -> Column:
-        return F.col(field.name).cast(field.dataType)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        stored = rows.select(*[self._stored_form(field).alias(field.name) for field in self.schema])
-        return stored.write.options(**folders.WRITE_OPTIONS).partitionBy(*self.partition_columns)
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, so that it gets few files of a good size.
-
-        Rebalancing splits a crowded partition over as many tasks as its bytes call for. It would
-        give a small write, whose cost lies in opening files, to a single task; such a write is
-        dealt out over all cores instead.
-        """
-        estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        if int(estimate) > SMALL_WRITE_BYTES:
-            return rows.hint("rebalance", *self.partition_columns)
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_columns)
-
-    def _empty_key(self, key: str) -> None:
-        """Overwrite a key with no rows. A partitioned write of nothing makes no file."""
-        writer = self._writer(empty_table(self.spark, self.schema)).mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").parquet(self._folder(key))
-
-    def _empty_inner_partitions(self, key: str, keep: set[str]) -> None:
-        """Overwrite a key's other partitions with no rows, working inside the key's folder."""
-        column = self.partition_columns[1]
-        vanished = folders.partition_values(self.spark, self._folder(key), column) - keep
-        if not vanished:
-            return
-        schema = StructType([field for field in self.schema if field.name != self._key_column])
-        nulls = ", ".join(["NULL"] * (len(schema) - 1))
-        view = f"partitions_{uuid.uuid4().hex}"
-        reader = self.spark.read.options(partitionOverwriteMode="static", **folders.WRITE_OPTIONS)
-        reader.schema(schema).parquet(self._folder(key)).createTempView(view)
-        try:
-            for value in sorted(vanished):
-                self.spark.sql(
-                    f"INSERT OVERWRITE {view} PARTITION (`{column}` = {value!r})"
-                    f" SELECT {nulls} WHERE false"
-                )
-        finally:
-            self.spark.catalog.dropTempView(view)
+_DELIVERY_SCHEMA = StructType([StructField("delivery_id", LongType()), *PUBLISHED_SCHEMA])
 
 
 class TripDataset(PartitionedDataset):
@@ -169,7 +24,8 @@ class TripDataset(PartitionedDataset):
 
     With ``hourly=False`` there is one folder per day and the hour is an ordinary column, which
     suits datasets that are rewritten by the day. New files hold the three cast ids in ``id_bits``
-    bits. Reading always gives 64 bits, so files of both widths can lie side by side.
+    bits. Reading always gives 64 bits, so files of both widths can lie side by side. A dataset that
+    is fed by a stream also keeps ``delivery_ids``.
     """
 
     def __init__(
@@ -179,13 +35,24 @@ class TripDataset(PartitionedDataset):
         *,
         hourly: bool = True,
         id_bits: int = 32,
-        extra_fields: Sequence[StructField] = (),
+        delivery_ids: bool = False,
     ) -> None:
         layout = (PARTITION_DATE, PARTITION_HOUR) if hourly else (PARTITION_DATE,)
-        super().__init__(spark, root, StructType([*extra_fields, *PUBLISHED_SCHEMA]), layout)
+        schema = _DELIVERY_SCHEMA if delivery_ids else PUBLISHED_SCHEMA
+        super().__init__(spark, root, schema, layout)
         self.id_bits = id_bits
         self._id_type = id_type(id_bits)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str, id_bits: int = 32) -> TripDataset:
+        """Open a dataset with the layout and columns of its files, so a rewrite keeps both."""
+        if not folders.exists(spark, str(root)):
+            raise FileNotFoundError(f"no dataset at {root}")
+        hourly = cls(spark, root).stored_depth() != 1
+        widest = cls(spark, root, hourly=hourly, delivery_ids=True)
+        delivery_ids = not with_known(widest.read(), "delivery_id").isEmpty()
+        return cls(spark, root, hourly=hourly, id_bits=id_bits, delivery_ids=delivery_ids)
+
     def prepare(self, raw: DataFrame) -> DataFrame:
         """Turn raw source rows into rows of this dataset."""
         return as_published(raw, self.id_bits).select(*self.schema.names)
@@ -201,34 +68,3 @@ class TripDataset(PartitionedDataset):
         value = F.col(field.name)
         too_wide = F.raise_error(f"a stored {field.name} needs more than {self.id_bits} id bits")
         return F.when(value.isNotNull(), F.coalesce(value.try_cast(self._id_type), too_wide))
-
-
-def distinct_days(rows: DataFrame, column: str = PARTITION_DATE) -> list[date]:
-    """The dates in a column, in order. The calendar bounds their number, not the row count."""
-    return sorted(day for (day,) in rows.select(column).distinct().collect() if day is not None)
-
-
-class Snapshot:
-    """A named result under ``<root>/table=<name>`` that is replaced as a whole."""
-
-    def __init__(self, spark: SparkSession, root: str, name: str, schema: StructType) -> None:
-        if not name.isidentifier():
-            raise ValueError(f"a snapshot is named with letters, digits and _, not {name!r}")
-        labelled = StructType([*schema, StructField("table", StringType())])
-        self._dataset = PartitionedDataset(spark, root, labelled, ["table"])
-        self._name = name
-
-    def write(self, rows: DataFrame) -> None:
-        """Replace the stored rows. The old ones stay readable while the new are computed."""
-        self._dataset.replace(rows.withColumn("table", F.lit(self._name)), [self._name])
-
-    def read(self) -> DataFrame:
-        """Read the stored rows; there are none before the first write."""
-        return self._dataset.read([self._name]).drop("table")
-
-
-def store_snapshot(rows: DataFrame, root: str, name: str) -> DataFrame:
-    """Store a result as a `Snapshot` and return it as read back."""
-    snapshot = Snapshot(rows.sparkSession, root, name, rows.schema)
-    snapshot.write(rows)
-    return snapshot.read()

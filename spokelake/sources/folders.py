@@ -1,9 +1,12 @@
 """Folders on any file system that the session can reach."""
 
-from __future__ import annotations
+from contextlib import AbstractContextManager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from spokelake.session import fallback_settings
+
 WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     # Parquet pages carry checksums, so ``file:`` paths need no ``.crc`` beside each file.
@@ -12,7 +15,7 @@ WRITE_OPTIONS = {
 }
 
 
-def resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop ``FileSystem`` and ``Path`` of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
@@ -24,10 +27,28 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def partition_values(spark: SparkSession, folder: str, column: str) -> set[str]:
-    """Values of the ``column=value`` folders right below a folder, which need not exist."""
+def touch(spark: SparkSession, location: str) -> None:
+    """Create an empty file."""
+    file_system, path = resolve(spark, location)
+    file_system.create(path, False).close()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders right below a folder, which need not exist."""
     file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
-        return set()
-    names = (entry.getPath().getName() for entry in file_system.listStatus(path))
-    return {name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")}
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(path)]
+
+
+def partition_values(spark: SparkSession, folder: str, column: str) -> set[str]:
+    """Values of the ``column=value`` folders right below a folder."""
+    prefix = f"{column}="
+    return {name[len(prefix) :] for name in names_in(spark, folder) if name.startswith(prefix)}
+
+
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark list partitions with one task per core, instead of one task per folder."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return fallback_settings(spark, {setting: tasks})

@@ -35,7 +35,8 @@ def read_source(
     if spark.conf.get("spark.sql.session.timeZone") in ("UTC", "Etc/UTC"):
         # Filters are pushed down through a plain cast, but it reads times in the session's zone.
         return rows.withColumns({name: F.col(name).cast("timestamp") for name in zoneless})
-    return rows.withColumns({name: F.concat(name, F.lit("Z")).cast("timestamp") for name in zoneless})
+    in_utc = {name: F.concat(name, F.lit("Z")).cast("timestamp") for name in zoneless}
+    return rows.withColumns(in_utc)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spokelake.days import DayRange
 from spokelake.functions.clock import is_weekend, month_start
+from spokelake.operators.calendar import beside_earlier_weeks
 from spokelake.operators.quantiles import exact_percentiles
 from spokelake.operators.ranking import ranks_of_values
 from spokelake.operators.trips import with_known, within
@@ -76,21 +77,19 @@ def demand_anomalies(
     """Flag the days on which a station's starts are far from their mean on that weekday.
 
     The mean is over the preceding ``weeks``, so the history's first weeks are not judged. Counts
-    are taken to be Poisson, with 1 added to the variance to spare quiet stations. Each day's count
-    is sent forward to the days that it predicts, which brings in days without any start.
+    are taken to be Poisson, with 1 added to the variance to spare quiet stations. A day without any
+    start can be flagged too.
     """
-    first_judged = history.first + timedelta(weeks=weeks)
-    daily = with_known(within(trips, history), _STATION).groupBy(_STATION, PARTITION_DATE).count()
-    count, is_same_day = F.col("count"), F.col("days_ahead") == 0
+    starts = with_known(within(trips, history), _STATION)
     excess = F.col("start_count") - F.col("expected_count")
     return (
-        daily.withColumn("days_ahead", F.explode(F.lit([7 * week for week in range(weeks + 1)])))
-        .withColumn("date", F.date_add(PARTITION_DATE, "days_ahead"))
-        .where(F.col("date").between(first_judged, history.last))
-        .groupBy(_STATION, "date")
-        .agg(
-            F.sum(F.when(is_same_day, count).otherwise(0)).alias("start_count"),
-            (F.sum(F.when(is_same_day, 0).otherwise(count)) / weeks).alias("expected_count"),
+        beside_earlier_weeks(starts, [_STATION], weeks)
+        .where(F.col("date").between(history.first + timedelta(weeks=weeks), history.last))
+        .select(
+            _STATION,
+            "date",
+            F.col("count").alias("start_count"),
+            (F.col("earlier_count") / weeks).alias("expected_count"),
         )
         .where(excess * excess > deviations**2 * (F.col("expected_count") + 1))
         .withColumn("direction", F.when(excess > 0, "high").otherwise("low"))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokelake.days import HISTORY
-from spokelake.sources.dataset import store_snapshot
 from spokelake.sources.scratch import new_folder
+from spokelake.sources.snapshots import store_snapshot
 from spokelake.sources.tables import published_trips
 from spokelake.stations import activity, flow, routes
 from spokelake.stations.directory import directory, name_history

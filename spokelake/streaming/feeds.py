@@ -28,8 +28,8 @@ def replay(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> D
     table, folder = raw_table(spark, data_dir, name), table_path(data_dir, name)
     if len(table.inputFiles()) < batches:
         folder = new_folder(spark, name)
-        rows_per_file = math.ceil(table.count() / batches)
-        table.write.options(maxRecordsPerFile=rows_per_file, **folders.WRITE_OPTIONS).parquet(folder)
+        writer = table.write.options(**folders.WRITE_OPTIONS)
+        writer.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
         table = spark.read.schema(table.schema).parquet(folder)
     files_per_batch = max(len(table.inputFiles()) // batches, 1)
     return arriving_files(spark, folder, table.schema, files_per_batch)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokelake.operators.trips import as_published
 from spokelake.plans.merges import apply_changes, latest_changes
-from spokelake.schema import FEED_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
+from spokelake.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from spokelake.sources.dataset import TripDataset
 from spokelake.streaming.job import StreamJob
 from spokelake.streaming.sinks import AppendLog, DeliveryAppender
@@ -13,7 +13,7 @@ from spokelake.streaming.sinks import AppendLog, DeliveryAppender
 
 def load_deliveries(feed: DataFrame, root: str) -> StreamJob:
     """Add each delivery, with its ``delivery_id``, to the partition of its own start time."""
-    dataset = TripDataset(feed.sparkSession, root, extra_fields=[FEED_SCHEMA["delivery_id"]])
+    dataset = TripDataset(feed.sparkSession, root, delivery_ids=True)
     return StreamJob(dataset.prepare(feed), "append", DeliveryAppender(dataset).store, dataset.read)
 
 

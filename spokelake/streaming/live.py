@@ -9,7 +9,7 @@ from spokelake.operators.tallies import mean_minutes, sums, tally
 from spokelake.operators.trips import as_published, cast_ids, with_known
 from spokelake.reports.standard import leading_stations, starts_per_station
 from spokelake.schema import PARTITION_DATE
-from spokelake.sources.dataset import Snapshot
+from spokelake.sources.snapshots import Snapshot
 from spokelake.streaming.job import StreamJob
 from spokelake.streaming.sinks import AppendLog, UpdateLog
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from spokelake.sources.dataset import PartitionedDataset, TripDataset, distinct_days
+from spokelake.operators.calendar import distinct_days
+from spokelake.sources.dataset import TripDataset
+from spokelake.sources.partitioned import PartitionedDataset
 
 _BATCH = "batch_id"
 

@@ -8,10 +8,10 @@ from datetime import date, datetime, timedelta
 
 from tests.building import at, change, delivery, trip
 
-BAD_IDS = [None, "", "n/a", "-", "1e3", "1,200", " 7", "７", "3000000000", "9" * 25]
+BAD_IDS = [None, "", "n/a", "-", "1e3", "1,200", "\u00a07", "\uff17", "3000000000", "9" * 25]
 ODD_IDS = ["0", "-1", ".5", "2147483647", "-2147483648", "65535", "65536", "131073"]
-NAMES = [None, "", "  ", "Quay", "Quay ", "quay", "Café", "Café", "￥", "\U0001f6b2"]
-RIDERS = [None, "", "Annual Pass", " annual pass ", "TARIF RÉDUIT", "Unknown", "Staff\t"]
+NAMES = [None, "", "  ", "Quay", "Quay ", "quay", "Caf\u00e9", "Cafe\u0301", "\uffe5", "\U0001f6b2"]
+RIDERS = [None, "", "Annual Pass", " annual pass ", "TARIF R\u00c9DUIT", "Unknown", "Staff\t"]
 BIKE_TYPES = [None, "classic", "Classic ", "electric"]
 STATIONS = [1, 1, 1, 1, 2, 2, 3, 4, 0, -5, None]
 MINUTES = [None, -3, 0, 1, 1, 5, 5, 5, 6, 7, 10, 10, 60, 119, 120, 1440, 1441, 43200, 43201]
@@ -39,8 +39,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         for row in trips
         if starts_on(row, "2024-04-29", "2024-04-30", "2024-05-02") and dice.random() < 0.9
     ]
-    withdrawn = [None, "2024-04-26 10:00", "2024-04-29 10:00", "2024-05-01 09:00", "2024-05-02 11:00"]
-    prior += [trip(900 + n, start) for n, start in enumerate(withdrawn)]
+    withdrawn = ["2024-04-26 10:00", "2024-04-29 10:00", "2024-05-01 09:00", "2024-05-02 11:00"]
+    prior += [trip(900 + n, start) for n, start in enumerate([None, *withdrawn])]
 
     delivered = [_any_trip(dice, ids=800) for _ in range(120)] + dice.sample(trips, 20)
     delivered += dice.choices(delivered, k=30) + [_amended(dice, row) for row in delivered[:20]]
@@ -50,8 +50,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         for number, row in zip(dice.sample(range(-50, 500), len(delivered)), delivered)
     ]
     kinds = ["insert", "update", "delete", "DELETE"]
+    issued = ["2024-05-06 09:00", "2024-05-06 09:01", "2024-05-06 09:02"]
     changes = [
-        change(n, dice.choice(kinds), _any_trip(dice, ids=60), f"2024-05-06 09:0{dice.randint(0, 2)}")
+        change(n, dice.choice(kinds), _any_trip(dice, ids=60), dice.choice(issued))
         for n in dice.sample(range(1000), 120)
     ]
     attempts = [

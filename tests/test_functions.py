@@ -25,11 +25,12 @@ def test_ids_are_read_leniently(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
     # Made-up ids, most of them corrupted on purpose.
     expected = {
-        **dict.fromkeys(["12", "+012", "12.", "12.7", " 12\t\r\n", "\x0012\x7f", "0" * 40 + "12"], 12),
+        **dict.fromkeys(["12", "+012", "12.", "12.7", " 12\t\r\n"], 12),
+        **dict.fromkeys(["\x0012\x7f", "0" * 40 + "12"], 12),
         **dict.fromkeys([".5", ".", "-.9", "-0"], 0),
         **{"-12.7": -12, "2147483647.9": 2**31 - 1, "-2147483648": -(2**31)},
         **dict.fromkeys([None, "", " ", "-", "+-1", "1e3", "1,200", "1 2", "1.2.3", "x1", "0x1F"]),
-        **dict.fromkeys(["2147483648", "-2147483649", " 12", "12 ", "１", "12\x85"]),
+        **dict.fromkeys(["2147483648", "-2147483649", "\u00a012", "12\u2028", "\uff11", "12\x85"]),
     }
     assert parsed(spark, expected) == expected
 
@@ -48,8 +49,8 @@ def test_ids_agree_with_the_non_ansi_cast_on_all_short_texts(spark, configure):
 
 
 def test_ids_that_arrive_as_numbers_follow_the_same_rule(spark):
-    numbers = spark.sql("SELECT 3000000000L AS trip_id, 12345678.9D AS bike_id, 4 AS end_station_id")
-    assert rows_of(cast_ids(numbers)) == [(None, 12_345_678, 4)]
+    ids = spark.sql("SELECT 3000000000L AS trip_id, 12345678.9D AS bike_id, 4 AS end_station_id")
+    assert rows_of(cast_ids(ids)) == [(None, 12_345_678, 4)]
 
 
 def test_other_id_widths_are_refused(spark):
@@ -89,7 +90,8 @@ def test_partition_keys_are_utc_and_can_be_renamed(spark):
 
 
 def test_a_day_runs_from_its_first_to_its_last_microsecond(spark):
-    starts = ["2024-04-28 23:59:59.999999", "2024-04-29", "2024-04-29 23:59:59.999999", "2024-04-30"]
+    last = "23:59:59.999999"
+    starts = [f"2024-04-28 {last}", "2024-04-29 00:00", f"2024-04-29 {last}", "2024-04-30 00:00"]
     source = raw(spark, [trip(n, start) for n, start in enumerate([*starts, None])])
 
     def ids(rows):

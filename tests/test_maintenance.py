@@ -11,6 +11,7 @@ from spokelake.plans.merges import merge_changes, merge_late_trips
 from spokelake.plans.reconciliation import refresh_stale_days
 from spokelake.plans.validation import load_validated
 from spokelake.sources.dataset import TripDataset
+from spokelake.sources.partitioned import UnfinishedRewriteError
 from tests.building import change, delivery, files_under, leftovers, raw, trip
 from tests.comparing import rows_of
 
@@ -171,3 +172,45 @@ def test_compaction_that_fails_midway_loses_no_row(spark, fragmented, tmp_path):
     with pytest.raises(Exception, match="needs more than 32 id bits"):
         compact(fragmented)
     assert rows_of(wide.read()) == rows
+
+
+def die_during_the_swap(dataset, partition_folder):
+    """Make the next write stop after a partition's old files went and before the new ones came."""
+
+    def swap_in(_rows):
+        for file in partition_folder.glob("*.parquet"):
+            file.unlink()
+        raise OSError("made-up outage")
+
+    dataset._swap_in = swap_in
+
+
+def test_compaction_cut_short_in_the_swap_is_completed_by_the_next(spark, fragmented, tmp_path):
+    rows = rows_of(fragmented.read())
+    die_during_the_swap(fragmented, tmp_path / "partition_date=2024-04-29/partition_hour=7")
+    with pytest.raises(OSError, match="made-up outage"):
+        compact(fragmented)
+
+    restarted = TripDataset(spark, tmp_path)
+    later = restarted.prepare(raw(spark, [trip(8, "2024-04-29 07:00")]))
+    with pytest.raises(UnfinishedRewriteError):
+        restarted.append(later)
+    compact(restarted)
+    assert rows_of(restarted.read()) == rows
+
+    restarted.append(later)
+    compact(restarted)
+    assert restarted.read().count() == len(rows) + 1
+
+
+def test_merge_cut_short_in_the_swap_is_completed_by_the_next(spark, tmp_path):
+    dataset = loaded(spark, tmp_path)
+    changes = [change(1, "delete", trip(2, None)), change(2, "delete", trip(3, None))]
+    changes = raw(spark, changes, "trip_changes")
+    die_during_the_swap(dataset, tmp_path / "partition_date=2024-04-29/partition_hour=8")
+    with pytest.raises(OSError, match="made-up outage"):
+        merge_changes(dataset, changes)
+
+    restarted = TripDataset(spark, tmp_path)
+    merge_changes(restarted, changes)
+    assert places(restarted) == [(None, 29, 8), (1, 27, 7)]

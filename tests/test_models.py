@@ -101,7 +101,9 @@ def test_clusters_are_tight_and_distances_are_to_their_means(spark, medium_sampl
         ("station_demand_forecast", "2024-04-22", {"start_station_id": 3}, ["predicted_starts"]),
     ],
 )
-def test_predictions_ignore_held_out_answers(spark, tmp_path, name, first_day, answers, predictions):
+def test_predictions_ignore_held_out_answers(
+    spark, tmp_path, name, first_day, answers, predictions
+):
     trips = awkward_tables(seed=1)["trips"]
     earlier = [row for row in trips if str(row["start_time"]) < first_day]
     later = [trip(n, f"{first_day} 00:00", n, route=(n % 4, n % 3)) for n in range(1, 60)]
@@ -126,7 +128,8 @@ def test_duration_of_unseen_trips_is_finite_and_positive(spark):
 
 
 def test_rider_type_of_unseen_trips_is_a_training_label(spark):
-    training = [trip(subscriber_type=label) for label in (" STAFF", "staff", "Guest's `x`", "", None)]
+    labels = (" STAFF", "staff", "Guest's `x`", "", None)
+    training = [trip(subscriber_type=label) for label in labels]
     predicted = RiderTypeModel.fit(published(spark, training)).predict(published(spark, UNSEEN))
     assert rows_of(predicted.select("predicted_type")) == [("staff",), ("staff",)]
 

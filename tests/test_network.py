@@ -71,8 +71,8 @@ def dijkstra(rides):
 @pytest.mark.parametrize("tables", ["awkward", "medium_sample"])
 def test_quickest_times_match_dijkstra(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    statement = f"SELECT start_station_id, end_station_id, duration_minutes FROM rides WHERE {ROUTED}"
-    expected = dijkstra(sql_rows(data_dir, statement))
+    rides = f"SELECT start_station_id, end_station_id, duration_minutes FROM rides WHERE {ROUTED}"
+    expected = dijkstra(sql_rows(data_dir, rides))
     assert rows_of(queries.quickest_times_from_hub(spark, data_dir)) == expected
 
 

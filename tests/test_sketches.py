@@ -91,7 +91,8 @@ def test_a_station_with_more_bikes_than_registers(spark):
     trips = spark.range(400_000).selectExpr(
         "1L AS start_station_id", "id % 200000 AS bike_id", "DATE '2024-04-29' AS partition_date"
     )
-    assert_close_counts(rows_of(bikes_per_station(trips)), [(1, date(2024, 4, 1), 400_000, 200_000)])
+    exact = [(1, date(2024, 4, 1), 400_000, 200_000)]
+    assert_close_counts(rows_of(bikes_per_station(trips)), exact)
 
 
 def test_refreshing_some_days_keeps_the_other_sketches(spark, tmp_path):

@@ -11,8 +11,9 @@ from spokelake.plans.loads import TripLoader
 from spokelake.schema import PUBLISHED_SCHEMA, RAW_TRIP_SCHEMA
 from spokelake.session import fallback_settings
 from spokelake.sources.catalog import register_table
-from spokelake.sources.dataset import TripDataset, store_snapshot
+from spokelake.sources.dataset import TripDataset
 from spokelake.sources.scratch import Scratch, new_folder
+from spokelake.sources.snapshots import store_snapshot
 from spokelake.sources.tables import read_source
 from tests.building import at, files_under, raw, trip
 from tests.comparing import rows_of
@@ -87,6 +88,15 @@ def test_reading_some_partitions_opens_no_other_file(spark, tmp_path):
     assert rows_of(chosen.select("trip_id", "partition_hour")) == [(2, 9), (3, 10)]
 
 
+@pytest.mark.parametrize("hourly", [True, False])
+def test_layouts_cannot_be_mixed_in_one_dataset(spark, tmp_path, hourly):
+    TripLoader(raw(spark, TRIPS), tmp_path, hourly=hourly).load_all()
+    files = files_under(tmp_path)
+    with pytest.raises(ValueError, match="not partitioned by exactly"):
+        TripLoader(raw(spark, TRIPS), tmp_path, hourly=not hourly).load_day("2024-04-30")
+    assert files_under(tmp_path) == files
+
+
 def test_a_dataset_that_does_not_exist_reads_as_empty(spark, tmp_path):
     rows = TripDataset(spark, tmp_path / "nothing").read()
     assert rows.schema == PUBLISHED_SCHEMA
