@@ -6,7 +6,8 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from spokelake import commands
 from spokelake.days import DAY_OFFSET, parse_day
@@ -28,10 +29,14 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.run(build_session(args.master, dict(args.conf)), args)
-    except (ValueError, FileNotFoundError, AnalysisException, UnfinishedRewriteError) as error:
-        print(f"spokelake {args.command}: {error}", file=sys.stderr)
-        return 1
-    return 0
+    except (ValueError, OSError, PySparkException, UnfinishedRewriteError) as error:
+        reason = str(error)
+    except Py4JJavaError as error:
+        reason = error.java_exception.getMessage()
+    else:
+        return 0
+    print(f"spokelake {args.command}: {reason}", file=sys.stderr)
+    return 1
 
 
 def build_parser() -> Parser:

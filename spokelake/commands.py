@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokelake.days import consecutive_ranges
@@ -100,8 +101,10 @@ def register(spark: SparkSession, args: Namespace) -> None:
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run the nine standard reports on the dataset, store them and show them."""
     for name, rows in store_reports(_existing_dataset(spark, args).read(), args.output).items():
+        # Stored rows have no order. The top list goes by its count, the others by their keys.
+        by_count = [F.desc("trip_start_count")] if name == "top_start_stations" else []
         print(name)
-        _show(rows, args, in_order=True)
+        _show(rows.orderBy(*by_count, *rows.columns), args)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:

@@ -7,7 +7,7 @@ from spokelake.days import DayRange
 from spokelake.functions.clock import iso_weekday, month_start
 from spokelake.functions.text import clean_label
 from spokelake.operators.calendar import calendar_days, calendar_hours
-from spokelake.operators.tallies import MEASURES, mean_minutes, sums, tally
+from spokelake.operators.tallies import mean_minutes, subtotals, sums, tally
 from spokelake.operators.trips import within
 from spokelake.schema import PARTITION_DATE, PARTITION_HOUR
 
@@ -61,7 +61,7 @@ def rider_mix(trips: DataFrame) -> DataFrame:
     """
     month, rider, bike = "month_start", "subscriber_type", "bike_type"
     as_spelled = tally(trips).groupBy(month_start(PARTITION_DATE), rider, bike)
-    unified = as_spelled.agg(*sums(*MEASURES)).withColumns(
+    unified = as_spelled.agg(*subtotals()).withColumns(
         {name: F.coalesce(clean_label(name), F.lit("unknown")) for name in (rider, bike)}
     )
     levels = [(month, rider, bike), (month, rider), (month, bike), (month,)]

@@ -1,12 +1,34 @@
-"""Fixed-width keys for statistics on free text and on combinations of columns."""
+"""Selecting rows by key, and making keys of a fixed width."""
+
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spokelake.functions.clock import epoch_day
+
+Key = date | int | str
+
+
+def is_among(column: str, keys: Iterable[Key]) -> Column:
+    """Whether a column holds one of the keys, which are all of one type.
+
+    Dates are compared as day numbers. As literals they would pass through Java's old calendar,
+    which refuses or shifts some of the early dates that broken clocks give.
+    """
+    keys = list(keys)
+    if not keys:
+        return F.lit(False)
+    if isinstance(keys[0], date):
+        numbers = ", ".join(str(epoch_day(day)) for day in keys)
+        return F.expr(f"unix_date(`{column}`) IN ({numbers})")
+    return F.col(column).isin(keys)
+
 
-def fingerprint(*parts: Column) -> Column:
+def fingerprint(*parts: Column | str) -> Column:
     """A 64-bit hash in which null is a value like any other.
 
     The hash alone skips nulls, which would make ``(null, 7)`` and ``(7, null)`` the same key.
     """
-    return F.xxhash64(*[piece for part in parts for piece in (part.isNull(), part)])
+    return F.xxhash64(*[piece for part in parts for piece in (F.isnull(part), part)])

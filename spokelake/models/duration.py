@@ -8,12 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokelake.functions.clock import is_weekend
 from spokelake.functions.keys import fingerprint
-from spokelake.functions.text import clean_label
+from spokelake.models.features import with_traits
 from spokelake.operators.lookups import as_lookup
 from spokelake.operators.trips import rides
-from spokelake.schema import PARTITION_DATE, PARTITION_HOUR, ROUTE
+from spokelake.schema import PARTITION_HOUR, ROUTE
 from spokelake.sources.scratch import Scratch
 
 # Each group is fitted as if it had this many more rides that show no effect.
@@ -22,15 +21,14 @@ PRIOR_RIDES = 1.5
 
 def _groupings() -> dict[str, Column]:
     """The ways in which rides are grouped, from coarse to fine."""
-    start, end = map(F.col, ROUTE)
-    returns = start == end
+    start, end = ROUTE
     return {
-        "_rider": fingerprint(clean_label("subscriber_type"), clean_label("bike_type"), returns),
-        "_time": fingerprint(is_weekend(PARTITION_DATE), F.col(PARTITION_HOUR)),
-        "_end": fingerprint(end, returns),
-        "_start": fingerprint(start, returns),
+        "_rider": fingerprint("rider_label", "bike_label", "is_round_trip"),
+        "_time": fingerprint("is_weekend", PARTITION_HOUR),
+        "_end": fingerprint(end, "is_round_trip"),
+        "_start": fingerprint(start, "is_round_trip"),
         # The two directions of a route are about equally long, so they learn together.
-        "_pair": fingerprint(F.least(start, end), F.greatest(start, end), returns),
+        "_pair": fingerprint(F.least(start, end), F.greatest(start, end), "is_round_trip"),
     }
 
 
@@ -51,7 +49,7 @@ class DurationModel:
         groupings = _groupings()
         count, total = F.col("count"), F.col("total")
         cells = (
-            rides(trips)
+            with_traits(rides(trips))
             .groupBy(*[key.alias(name) for name, key in groupings.items()])
             .agg(F.count("*").alias("count"), F.sum(F.log("duration_minutes")).alias("total"))
         )
@@ -67,7 +65,8 @@ class DurationModel:
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Append ``predicted_minutes``, the typical duration of such a trip."""
-        explained = _add_up(trips.withColumns(_groupings()), self.baseline, self.effects)
+        keyed = with_traits(trips).withColumns(_groupings())
+        explained = _add_up(keyed, self.baseline, self.effects)
         return explained.select(*trips.columns, F.exp("_log_minutes").alias("predicted_minutes"))
 
 

@@ -9,12 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokelake.functions.clock import is_weekend
 from spokelake.functions.keys import fingerprint
-from spokelake.functions.text import clean_label
+from spokelake.models.features import with_traits
 from spokelake.operators.lookups import as_lookup
 from spokelake.operators.trips import with_known
-from spokelake.schema import PARTITION_DATE, PARTITION_HOUR, ROUTE
+from spokelake.schema import PARTITION_HOUR
 
 # A type rarer than this, relative to the commonest, is a typo or a notice and is never predicted.
 RAREST_TYPE = 0.01
@@ -24,12 +23,11 @@ PRIOR_TRIPS = 20
 
 
 def _features() -> list[Column]:
-    start, end = map(F.col, ROUTE)
     duration_band = F.floor(F.log2("duration_minutes"))
     features = [
-        (start,),
-        (is_weekend(PARTITION_DATE), F.col(PARTITION_HOUR)),
-        (duration_band, clean_label("bike_type"), start == end),
+        ("start_station_id",),
+        ("is_weekend", PARTITION_HOUR),
+        (duration_band, "bike_label", "is_round_trip"),
     ]
     return [fingerprint(F.lit(number), *parts) for number, parts in enumerate(features)]
 
@@ -48,7 +46,7 @@ class RiderTypeModel:
     @classmethod
     def fit(cls, trips: DataFrame) -> RiderTypeModel:
         """Learn from the trips that have a ``subscriber_type``."""
-        labelled = with_known(trips.withColumn("label", clean_label("subscriber_type")), "label")
+        labelled = with_known(with_traits(trips).withColumnRenamed("rider_label", "label"), "label")
         by_frequency = labelled.groupBy("label").count().orderBy(F.desc("count"), "label")
         commonest = dict(by_frequency.take(MOST_TYPES))
         least = max(commonest.values(), default=0) * RAREST_TYPE
@@ -71,16 +69,14 @@ class RiderTypeModel:
         """Append ``predicted_type``; it is null only if no training trip had a type."""
         if not self.shares:
             return trips.withColumn("predicted_type", F.lit(None).cast("string"))
-        scored = trips
+        scored = with_traits(trips)
         scores = [F.lit(math.log(share)) for share in self.shares.values()]
         for number, feature in enumerate(_features()):
             key, *lifts = (f"_{number}_{name}" for name in self.evidence.columns)
             evidence = self.evidence.toDF(key, *lifts)
             scored = scored.withColumn(key, feature).join(evidence, key, "left")
             scores = [score + F.coalesce(lift, F.lit(0.0)) for score, lift in zip(scores, lifts)]
-        candidates = [
-            F.struct(score.alias("score"), F.lit(label).alias("label"))
-            for score, label in zip(scores, self.shares)
-        ]
-        best = F.array_max(F.array(*candidates))["label"]
+        scored = scored.withColumn("_scores", F.array(*scores))
+        place = F.array_position("_scores", F.array_max("_scores")).cast("int")
+        best = F.element_at(F.lit(list(self.shares)), place)
         return scored.select(*trips.columns, best.alias("predicted_type"))

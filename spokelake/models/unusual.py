@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokelake.functions.clock import is_weekend
 from spokelake.functions.keys import fingerprint
-from spokelake.functions.text import clean_label
 from spokelake.models.duration import DurationModel
+from spokelake.models.features import with_traits
 from spokelake.operators.lookups import as_lookup
-from spokelake.schema import PARTITION_DATE, PARTITION_HOUR, ROUTE
+from spokelake.schema import PARTITION_HOUR, ROUTE
 
 # How far the logarithm of a ride's duration usually is from that of the typical duration.
 USUAL_LOG_DEVIATION = 0.5
@@ -21,12 +20,11 @@ PRIOR_COUNT = 0.5
 
 def _choices() -> dict[str, tuple[Column, Column]]:
     """For each surprise, the key of a situation and of what the trip did in it."""
-    start, end = map(F.col, ROUTE)
-    rider = clean_label("subscriber_type")
+    start, end = ROUTE
     choices = {
         "route_surprise": ((start,), end),
-        "rider_surprise": ((start,), rider),
-        "hour_surprise": ((rider, is_weekend(PARTITION_DATE)), F.col(PARTITION_HOUR)),
+        "rider_surprise": ((start,), "rider_label"),
+        "hour_surprise": (("rider_label", "is_weekend"), PARTITION_HOUR),
     }
     return {
         name: (fingerprint(F.lit(name), *situation), fingerprint(F.lit(name), *situation, value))
@@ -42,10 +40,11 @@ def score_trips(trips: DataFrame) -> DataFrame:
     the duration beside the typical one. ``main_reason`` names the largest. Null counts as a value.
     """
     choices = _choices()
-    surprises = as_lookup(_surprises(trips, choices))
-    scored = DurationModel.fit(trips).predict(trips)
+    surprises = as_lookup(_surprises(with_traits(trips), choices))
+    scored = with_traits(DurationModel.fit(trips).predict(trips))
     for name, (_, choice) in choices.items():
-        scored = scored.withColumn("choice", choice).join(surprises.toDF("choice", name), "choice")
+        keyed = scored.withColumn("choice", choice)
+        scored = keyed.join(surprises.toDF("choice", name), "choice", "left")
 
     minutes = F.greatest("duration_minutes", F.lit(SHORTEST_MINUTES))
     deviation = F.abs(F.log(minutes / F.col("predicted_minutes")))

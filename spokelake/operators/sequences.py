@@ -48,14 +48,13 @@ def successive_pairs(
 def missing_ranges(rows: DataFrame, column: str) -> DataFrame:
     """Give ``first``, ``last`` and ``size`` of each range of integers that the column skips."""
     number, previous = F.col("number"), F.col("previous.number")
-    used = rows.select(F.col(column).cast("long").alias("number")).where(number.isNotNull())
     after_gap = successive_pairs(
-        used.distinct(),
+        _ends_of_runs(rows, column),
         keys=[],
         order="number",
         block=F.shiftright(number, _NUMBER_BLOCK_BITS),
         carried=["number"],
-        condition=number > previous + 1,
+        condition=F.col("opens_run") & (number > previous + 1),
     )
     return after_gap.select(
         (previous + 1).alias("first"),
@@ -76,19 +75,39 @@ def balance_extremes(events: DataFrame, keys: Sequence[str], block_seconds: int)
         .agg(F.sum("change").alias("change"))
         .select(
             *keys,
+            "instant",
             period_number("instant", block_seconds).alias("block"),
             F.col("instant").alias("highest_at"),
             *[F.col("change").alias(name) for name in ("lowest", "highest", "closing")],
         )
     )
-    return _concatenate(_concatenate(steps, [*keys, "block"]), keys)
+    return _concatenate(_concatenate(steps, [*keys, "block"], "instant"), keys, "block")
 
 
-def _concatenate(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _ends_of_runs(rows: DataFrame, column: str) -> DataFrame:
+    """The first and last ``number`` of each run of consecutive values, with runs cut every 64.
+
+    Values cross the shuffle as the bits of words, so dense ids take a 64th of the rows.
+    """
+    words = (
+        rows.where(F.col(column).isNotNull())
+        .groupBy(F.expr(f"shiftright(bigint(`{column}`), 6)").alias("word"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, int(`{column}` & 63)))").alias("used"))
+    )
+    opens_run = F.expr("getbit(used & ~shiftleft(used, 1), place) = 1")
+    closes_run = F.expr("getbit(used & ~shiftrightunsigned(used, 1), place) = 1")
+    return (
+        words.withColumn("place", F.expr("explode(sequence(0, 63))"))
+        .where(opens_run | closes_run)
+        .select(F.expr("word * 64 + place").alias("number"), opens_run.alias("opens_run"))
+    )
+
+
+def _concatenate(stretches: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Merge a group's stretches of time, each measured from its own opening balance, into one."""
     so_far = (
         Window.partitionBy(*keys)
-        .orderBy("highest_at")
+        .orderBy(order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     high = F.col("opening") + F.col("highest")

@@ -7,8 +7,6 @@ answer from one tally per trip as from any summary that kept the report's keys.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MEASURES = ("row_count", "trip_count", "duration_count", "total_minutes")
-
 
 def tally(trips: DataFrame) -> DataFrame:
     """Append the measures to each trip. Only a row with a trip id counts as a trip."""
@@ -27,11 +25,21 @@ def sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def subtotals() -> list[Column]:
+    """Aggregates that fold a group of tallies into one, for counts and means over such groups."""
+    return [*sums("trip_count", "duration_count"), _minutes().alias("total_minutes")]
+
+
 def mean_minutes() -> Column:
     """Aggregate for the mean of the known durations behind a group of tallies, null if none."""
-    return F.try_divide(F.sum("total_minutes"), F.sum("duration_count"))
+    return F.try_divide(_minutes(), F.sum("duration_count"))
 
 
 def control_totals(trips: DataFrame, *keys: str) -> DataFrame:
     """Rows, trips and minutes per group: the figures by which a load is checked."""
     return tally(trips).groupBy(*keys).agg(*sums("row_count", "trip_count", "total_minutes"))
+
+
+def _minutes() -> Column:
+    """Add up in floating point, as ``avg`` does, so that absurd durations cannot overflow."""
+    return F.sum(F.col("total_minutes").cast("double"))

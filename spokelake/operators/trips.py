@@ -29,13 +29,18 @@ def require_trip_columns(raw: DataFrame) -> None:
 def cast_ids(
     raw: DataFrame, id_bits: int = 32, columns: Sequence[str] = TEXT_ID_COLUMNS
 ) -> DataFrame:
-    """Turn text ids into ``bigint``, null if malformed or beyond ``id_bits``. No row is lost."""
+    """Turn text ids into ``bigint``, null if malformed or beyond ``id_bits``. No row is lost.
+
+    Outside ANSI mode Spark's plain cast follows the rule of `parse_id`, and is much faster.
+    """
     types = dict(raw.dtypes)
+    is_ansi = raw.sparkSession.conf.get("spark.sql.ansi.enabled").lower() == "true"
 
     def number(name: str) -> Column:
-        if types[name] == "string":
-            return parse_id(F.col(name), id_bits)
-        return F.col(name).try_cast(id_type(id_bits))
+        value, target = F.col(name), id_type(id_bits)
+        if types[name] != "string":
+            return value.try_cast(target)
+        return parse_id(value, id_bits) if is_ansi else value.cast(target)
 
     return raw.withColumns({name: number(name).cast("long") for name in columns})
 

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokelake.functions.keys import is_among
 from spokelake.operators.comparison import count_on_both_sides
 from spokelake.operators.lookups import as_lookup
 from spokelake.operators.trips import as_published, cast_ids, with_known, with_partition_keys
@@ -128,5 +129,5 @@ def _days_that_differ(outgoing: DataFrame, incoming: DataFrame) -> list[date]:
     by_day = compare(["trip_id"], F.lit(True))
     undecided = [day for day, differs in by_day.items() if not differs]
     if undecided:
-        by_day |= compare(TRIP_COLUMNS, F.col(PARTITION_DATE).isin(undecided))
+        by_day |= compare(TRIP_COLUMNS, is_among(PARTITION_DATE, undecided))
     return sorted(day for day, differs in by_day.items() if differs)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokelake.functions.clock import falls_on
 from spokelake.operators.calendar import distinct_days
 from spokelake.operators.comparison import count_on_both_sides
 from spokelake.operators.tallies import control_totals, sums
@@ -16,26 +17,23 @@ def reconcile(source: DataFrame, stored: DataFrame) -> DataFrame:
     """Tell for each day whether the stored trips are ``current``, ``stale`` or ``not_loaded``.
 
     Both sides are published trips. Equal rows pair off one to one; what is left of the source is
-    counted in ``missing_rows``, and what is left of the stored side in ``extra_rows``.
+    counted in ``missing_rows``, and what is left of the stored side in ``extra_rows``. The rows of
+    days that are not stored are only counted, not shuffled.
     """
-    versions = count_on_both_sides(
-        [PARTITION_DATE, *TRIP_COLUMNS], source_rows=source, stored_rows=stored
-    )
-    surplus = F.col("source_rows") - F.col("stored_rows")
-    status = (
-        F.when(F.col("stored_rows") == 0, "not_loaded")
-        .when(F.col("missing_rows") + F.col("extra_rows") == 0, "current")
-        .otherwise("stale")
-    )
-    return (
-        versions.groupBy(PARTITION_DATE)
+    days = distinct_days(stored)
+    rows, none = F.count("*"), F.lit(0).cast("long")
+    not_loaded = (
+        source.where(~falls_on("start_time", days))
+        .groupBy(PARTITION_DATE)
         .agg(
-            *sums("source_rows", "stored_rows"),
-            F.sum(F.greatest(surplus, F.lit(0))).alias("missing_rows"),
-            F.sum(F.greatest(-surplus, F.lit(0))).alias("extra_rows"),
+            rows.alias("source_rows"),
+            none.alias("stored_rows"),
+            rows.alias("missing_rows"),
+            none.alias("extra_rows"),
+            F.lit("not_loaded").alias("status"),
         )
-        .withColumn("status", status)
     )
+    return _compare_stored_days(starting_on(source, days), stored).unionByName(not_loaded)
 
 
 def refresh_stale_days(loader: TripLoader) -> DataFrame:
@@ -48,7 +46,7 @@ def refresh_stale_days(loader: TripLoader) -> DataFrame:
     days = dataset.stored_days()
     expected = dataset.prepare(starting_on(loader.source, days))
     findings = materialize(
-        reconcile(expected, dataset.read(days)).select(
+        _compare_stored_days(expected, dataset.read(days)).select(
             PARTITION_DATE,
             (F.col("status") == "stale").alias("reloaded"),
             F.col("stored_rows").alias("rows_before"),
@@ -57,3 +55,20 @@ def refresh_stale_days(loader: TripLoader) -> DataFrame:
     loader.replace_days(distinct_days(findings.where("reloaded")))
     totals = control_totals(dataset.read(days), PARTITION_DATE)
     return findings.join(totals, PARTITION_DATE, "left").fillna(0, ["row_count", "trip_count"])
+
+
+def _compare_stored_days(source: DataFrame, stored: DataFrame) -> DataFrame:
+    versions = count_on_both_sides(
+        [PARTITION_DATE, *TRIP_COLUMNS], source_rows=source, stored_rows=stored
+    )
+    surplus = F.col("source_rows") - F.col("stored_rows")
+    is_current = F.col("missing_rows") + F.col("extra_rows") == 0
+    return (
+        versions.groupBy(PARTITION_DATE)
+        .agg(
+            *sums("source_rows", "stored_rows"),
+            F.sum(F.greatest(surplus, F.lit(0))).alias("missing_rows"),
+            F.sum(F.greatest(-surplus, F.lit(0))).alias("extra_rows"),
+        )
+        .withColumn("status", F.when(is_current, "current").otherwise("stale"))
+    )

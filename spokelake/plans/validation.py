@@ -2,13 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from spokelake.functions.clock import utc_date
-from spokelake.functions.ids import parse_id
-from spokelake.operators.trips import LONGEST_RIDE_MINUTES, require_trip_columns
+from spokelake.functions.clock import midnight, utc_date
+from spokelake.operators.trips import LONGEST_RIDE_MINUTES, cast_ids, require_trip_columns
 from spokelake.schema import PARTITION_DATE, RAW_TRIP_SCHEMA, TRIP_COLUMNS
 from spokelake.sources.dataset import PartitionedDataset, TripDataset
 
@@ -16,21 +15,20 @@ ACCEPTED = "accepted"
 QUARANTINE_SCHEMA = StructType([*RAW_TRIP_SCHEMA, StructField("verdict", StringType())])
 
 
-def verdict(first_day: date, id_bits: int = 32) -> Column:
-    """The first check that a raw row fails, or ``accepted``."""
-
-    def is_unusable(name: str) -> Column:
-        return parse_id(F.col(name).cast("string"), id_bits).isNull()
-
+def with_verdict(raw: DataFrame, first_day: date, id_bits: int = 32) -> DataFrame:
+    """Give the raw trip columns and a ``verdict``: the first check that fails, or ``accepted``."""
+    numbers = {"trip_number": F.col("trip_id"), "end_number": F.col("end_station_id")}
     duration = F.col("duration_minutes")
-    return (
+    verdict = (
         F.when(F.col("start_time").isNull(), "no_start_time")
-        .when(utc_date("start_time") < first_day, "before_first_day")
-        .when(is_unusable("trip_id"), "bad_trip_id")
-        .when(F.col("start_station_id").isNull() | is_unusable("end_station_id"), "no_station")
+        .when(F.col("start_time") < midnight(first_day), "before_first_day")
+        .when(F.col("trip_number").isNull(), "bad_trip_id")
+        .when(F.col("start_station_id").isNull() | F.col("end_number").isNull(), "no_station")
         .when(duration.isNull() | ~duration.between(1, LONGEST_RIDE_MINUTES), "bad_duration")
         .otherwise(ACCEPTED)
     )
+    numbered = cast_ids(raw.withColumns(numbers), id_bits, list(numbers))
+    return numbered.select(*TRIP_COLUMNS, verdict.alias("verdict"))
 
 
 def load_validated(
@@ -43,7 +41,7 @@ def load_validated(
     """
     require_trip_columns(source)
     quarantine = PartitionedDataset(dataset.spark, quarantine_root, QUARANTINE_SCHEMA, ["verdict"])
-    checked = source.select(*TRIP_COLUMNS, verdict(first_day, dataset.id_bits).alias("verdict"))
+    checked = with_verdict(source, first_day, dataset.id_bits)
     is_sound = F.col("verdict") == ACCEPTED
     quarantine.replace(checked.where(~is_sound))
     dataset.replace(dataset.prepare(checked.where(is_sound)))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from spokelake.functions.clock import utc_date
-from spokelake.functions.ids import is_number, parse_id
+from spokelake.functions.ids import is_number
 from spokelake.functions.text import exact_text
-from spokelake.operators.trips import with_known
+from spokelake.operators.trips import cast_ids, with_known
 from spokelake.schema import TEXT_ID_COLUMNS
 
 
@@ -46,19 +46,20 @@ def column_profile(table: DataFrame) -> DataFrame:
 
 def id_loss_by_day(raw: DataFrame) -> DataFrame:
     """Count, per day and text id column, the ids that the cast keeps and why it loses the rest."""
+    numbers = {f"{name}_number": F.col(name) for name in TEXT_ID_COLUMNS}
 
     def stages(name: str) -> Column:
-        text = F.col(name)
+        is_kept = F.col(f"{name}_number").isNotNull()
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(text).alias("present"),
-            F.count_if(is_number(text)).alias("well_formed"),
-            F.count(parse_id(text)).alias("kept"),
+            F.count(name).alias("present"),
+            F.count_if(is_kept | is_number(F.col(name))).alias("well_formed"),
+            F.count_if(is_kept).alias("kept"),
         )
 
     rows, present, well_formed, kept = map(F.col, ("rows", "present", "well_formed", "kept"))
     return (
-        with_known(raw, "start_time")
+        cast_ids(with_known(raw, "start_time").withColumns(numbers), columns=list(numbers))
         .groupBy(utc_date("start_time").alias("date"))
         .agg(F.count("*").alias("rows"), F.array(*map(stages, TEXT_ID_COLUMNS)).alias("columns"))
         .select("date", "rows", F.inline("columns"))

@@ -9,6 +9,7 @@ from spokelake.functions.clock import (
     micros_between,
     month_start,
     period_number,
+    utc_date,
 )
 from spokelake.functions.text import clean_name
 from spokelake.operators.lookups import as_lookup
@@ -50,10 +51,15 @@ def infer_end_stations(trips: DataFrame) -> DataFrame:
     """Give each trip without an end station the station where its bike next started.
 
     The next start must lie within 24 hours; otherwise, and without a bike id, nothing is inferred.
+    Only the day of such a trip and the day after are searched, and only for its bike.
     """
     moment = ["bike_id", "start_time"]
-    unfinished = trips.where(F.col("end_station_id").isNull())
-    return unfinished.join(as_lookup(_next_starts(trips)), moment, "left").select(
+    unfinished = materialize(trips.where("end_station_id IS NULL").select("trip_id", *moment))
+    day = utc_date("start_time")
+    both_days = F.explode(F.array(day, F.date_add(day, 1))).alias(PARTITION_DATE)
+    searched = as_lookup(unfinished.select("bike_id", both_days).distinct())
+    next_starts = _next_starts(trips.join(searched, ["bike_id", PARTITION_DATE], "left_semi"))
+    return unfinished.join(as_lookup(next_starts), moment, "left").select(
         "trip_id", *moment, "inferred_station_id", "next_start_time"
     )
 

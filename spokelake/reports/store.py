@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokelake.concurrency import run_side_by_side
-from spokelake.operators.tallies import MEASURES, sums, tally
+from spokelake.operators.tallies import subtotals, tally
 from spokelake.plans.loads import TripLoader
 from spokelake.reports import standard
 from spokelake.schema import PARTITION_DATE, PARTITION_HOUR
@@ -43,7 +43,7 @@ def store_reports(trips: DataFrame, root: str) -> dict[str, DataFrame]:
     summary = (
         tally(trips)
         .groupingSets([by_time, by_place], *by_time, *by_place)
-        .agg(*sums(*MEASURES), (F.grouping(PARTITION_DATE) == 0).alias("is_by_time"))
+        .agg(*subtotals(), (F.grouping(PARTITION_DATE) == 0).alias("is_by_time"))
     )
     reports = TIME_REPORTS + PLACE_REPORTS
     with Scratch(trips.sparkSession, "reports") as scratch:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, LongType, StructField, StructType
 
 from spokelake.functions.clock import month_start
+from spokelake.functions.keys import is_among
 from spokelake.operators.tallies import sums
 from spokelake.operators.trips import starting_on, with_known
 from spokelake.schema import PARTITION_DATE, ROUTE
@@ -37,7 +38,7 @@ class RouteSketches:
             return
         days = list(days)
         months = {day.replace(day=1) for day in days}
-        is_refreshed = F.col(PARTITION_DATE).isin(days)
+        is_refreshed = is_among(PARTITION_DATE, days)
         fresh = _daily_sketches(starting_on(trips, days).where(is_refreshed))
         kept = self._dataset.read(months).where(~is_refreshed)
         self._dataset.replace(kept.unionByName(fresh), months)

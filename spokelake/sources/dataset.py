@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from spokelake.functions.ids import id_type
@@ -61,10 +60,10 @@ class TripDataset(PartitionedDataset):
         """The days of which the dataset has a row. Only file footers are read."""
         return distinct_days(self.read(among))
 
-    def _stored_form(self, field: StructField) -> Column:
-        if field.name not in TEXT_ID_COLUMNS:
+    def _stored_form(self, field: StructField) -> str:
+        name = field.name
+        if name not in TEXT_ID_COLUMNS:
             return super()._stored_form(field)
         # Rewriting a day of wide ids into narrow files must fail rather than lose them.
-        value = F.col(field.name)
-        too_wide = F.raise_error(f"a stored {field.name} needs more than {self.id_bits} id bits")
-        return F.when(value.isNotNull(), F.coalesce(value.try_cast(self._id_type), too_wide))
+        too_wide = f"raise_error('a stored {name} needs more than {self.id_bits} id bits')"
+        return f"if({name} IS NULL, NULL, nvl(try_cast({name} AS {self._id_type}), {too_wide}))"

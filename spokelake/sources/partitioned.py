@@ -10,12 +10,12 @@ import secrets
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from spokelake.functions.keys import Key, is_among
 from spokelake.sources import folders
 from spokelake.sources.safety_copies import SafetyCopies
 from spokelake.sources.tables import empty_table
@@ -23,8 +23,6 @@ from spokelake.sources.tables import empty_table
 # Below this estimated size one task can write any partition, however uneven they are.
 SMALL_WRITE_BYTES = 16 * 1024 * 1024
 
-Key = date | int | str
-
 _POSITION = StructType().add("file_name", StringType()).add("row_index", LongType())
 
 _log = logging.getLogger(__name__)
@@ -92,7 +90,7 @@ class PartitionedDataset:
         """
         if keys is not None:
             keys = list(keys)
-            rows = rows.where(F.col(self._key_column).isin(keys))
+            rows = rows.where(is_among(self._key_column, keys))
         stored_keys = self._present(keys)
         if not stored_keys:
             self.overwrite_partitions(self._spread(rows))
@@ -112,7 +110,8 @@ class PartitionedDataset:
         Until the block has succeeded, or `complete_rewrites` has run, other writers are refused.
         """
         self._require_writable()
-        with self._copies.holding(rows.withColumns(self._stored_forms())) as location:
+        helpers = [name for name in rows.columns if name not in self.schema.names]
+        with self._copies.holding(self._as_stored(rows, *helpers)) as location:
             yield self.spark.read.schema(rows.schema).parquet(location)
 
     def complete_rewrites(self) -> None:
@@ -160,15 +159,17 @@ class PartitionedDataset:
         with folders.listing_in_bulk(self.spark):
             return reader.parquet(*locations)
 
-    def _stored_form(self, field: StructField) -> Column:
-        return F.col(field.name).cast(field.dataType)
+    def _stored_form(self, field: StructField) -> str:
+        """SQL for a column's value as the files hold it."""
+        return f"CAST(`{field.name}` AS {field.dataType.simpleString()})"
 
-    def _stored_forms(self) -> dict[str, Column]:
-        return {field.name: self._stored_form(field) for field in self.schema}
+    def _as_stored(self, rows: DataFrame, *other_columns: str) -> DataFrame:
+        forms = [f"{self._stored_form(field)} AS `{field.name}`" for field in self.schema]
+        return rows.selectExpr(*forms, *other_columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        stored = rows.select(*[form.alias(name) for name, form in self._stored_forms().items()])
-        return stored.write.options(**folders.WRITE_OPTIONS).partitionBy(*self.partition_columns)
+        writer = self._as_stored(rows).write.options(**folders.WRITE_OPTIONS)
+        return writer.partitionBy(*self.partition_columns)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that it gets few files of a good size.

@@ -14,6 +14,9 @@ def arriving_files(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, with a declared schema."""
+    file_system, path = folders.resolve(spark, folder)
+    if not file_system.isDirectory(path):
+        raise NotADirectoryError(f"a stream needs a folder for files to arrive in, not {folder}")
     reader = spark.readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         {
             # A zone with half hours and summer time shows any step that does not work in UTC.
             "spark.sql.session.timeZone": "America/St_Johns",
+            # ANSI mode turns any overflow or careless cast into an error.
+            "spark.sql.ansi.enabled": "true",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         },
     )

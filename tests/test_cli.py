@@ -102,6 +102,7 @@ def test_ready_made_queries_are_listed_shown_and_stored(spark, run, awkward, tmp
         ("load 2024-04-30 --option header", 2, "KEY=VALUE"),
         ("load 2024-04-30", 1, "name the source"),
         ("load 2024-04-30 --source {source}.missing", 1, "does not exist"),
+        ("load 2024-04-30 --source {source} --format scrolls", 1, "DATA_SOURCE_NOT_FOUND"),
         ("backfill 2024-05-03 2024-05-01 --source {source}", 1, "reversed range"),
         ("compact", 1, "no dataset"),
     ],

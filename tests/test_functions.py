@@ -15,14 +15,19 @@ from tests.building import raw, trip
 from tests.comparing import rows_of
 
 
-def parsed(spark, texts, bits=32):
-    table = spark.createDataFrame(pa.table({"text": list(texts)}))
-    return dict(table.select("text", parse_id(F.col("text"), bits)).collect())
+@pytest.fixture(params=["true", "false"])
+def parsed(spark, configure, request):
+    """Map texts to their ids, in ANSI mode and outside it."""
+    configure({"spark.sql.ansi.enabled": request.param})
 
+    def parse(texts, bits=32):
+        table = spark.createDataFrame(pa.table({"text": list(texts), "id": list(texts)}))
+        return dict(cast_ids(table, bits, ["id"]).collect())
 
-@pytest.mark.parametrize("ansi", ["true", "false"])
-def test_ids_are_read_leniently(spark, configure, ansi):
-    configure({"spark.sql.ansi.enabled": ansi})
+    return parse
+
+
+def test_ids_are_read_leniently(parsed):
     # Made-up ids, most of them corrupted on purpose.
     expected = {
         **dict.fromkeys(["12", "+012", "12.", "12.7", " 12\t\r\n"], 12),
@@ -32,12 +37,12 @@ def test_ids_are_read_leniently(spark, configure, ansi):
         **dict.fromkeys([None, "", " ", "-", "+-1", "1e3", "1,200", "1 2", "1.2.3", "x1", "0x1F"]),
         **dict.fromkeys(["2147483648", "-2147483649", "\u00a012", "12\u2028", "\uff11", "12\x85"]),
     }
-    assert parsed(spark, expected) == expected
+    assert parsed(expected) == expected
 
 
-def test_wide_ids_keep_all_that_fits_64_bits(spark):
+def test_wide_ids_keep_all_that_fits_64_bits(parsed):
     expected = {"3000000000": 3_000_000_000, f"{2**63 - 1}.9": 2**63 - 1, str(2**63): None}
-    assert parsed(spark, expected, bits=64) == expected
+    assert parsed(expected, bits=64) == expected
 
 
 def test_ids_agree_with_the_non_ansi_cast_on_all_short_texts(spark, configure):

@@ -61,6 +61,14 @@ def test_changes_move_trips_and_rewrite_only_their_days(spark, tmp_path, hourly)
     assert leftovers(tmp_path) == []
 
 
+def test_trips_dated_by_a_broken_clock_can_be_corrected(spark, tmp_path):
+    starts = ["0001-01-01 00:00", "0001-01-01 05:00", "1582-10-10 06:00", "1582-10-10 07:00"]
+    dataset = loaded(spark, tmp_path, [trip(n, start) for n, start in zip([1, 2, 1, 3], starts)])
+    changes = raw(spark, [change(1, "update", trip(1, "9999-12-31 23:00"))], "trip_changes")
+    assert merge_changes(dataset, changes) == [date.min, date(1582, 10, 10), date.max]
+    assert places(dataset) == [(1, 31, 23), (2, 1, 5), (3, 10, 7)]
+
+
 def test_rewriting_wide_ids_into_narrow_files_fails_and_loses_nothing(spark, tmp_path):
     wide = loaded(spark, tmp_path, [trip(3_000_000_000), trip(1)], id_bits=64)
     changes = raw(spark, [change(1, "delete", trip(1, None))], "trip_changes")

@@ -16,9 +16,10 @@ DEFINED = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["awkward", "small_sample"])
+@pytest.mark.parametrize(("tables", "ansi"), [("awkward", "true"), ("small_sample", "false")])
 @pytest.mark.parametrize(("package", "name"), DEFINED)
-def test_query_matches_its_definition(spark, request, package, name, tables):
+def test_query_matches_its_definition(spark, configure, request, package, name, tables, ansi):
+    configure({"spark.sql.ansi.enabled": ansi})
     data_dir = request.getfixturevalue(tables)
     result = queries_of(package)[name](spark, data_dir)
     assert_matches_sql(result, data_dir, definition(package, name))

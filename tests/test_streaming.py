@@ -114,6 +114,11 @@ def test_update_log_needs_no_folder_before_its_last_full_one(spark, tmp_path):
     assert folders_read == {"batch_id=2", "batch_id=3"}
 
 
+def test_a_single_file_is_no_stream(spark, awkward):
+    with pytest.raises(NotADirectoryError):
+        arriving_files(spark, f"{awkward}/trip_feed.parquet", TABLE_SCHEMAS["trip_feed"])
+
+
 def test_replay_delivers_a_table_whole_in_several_batches(spark, awkward, tmp_path):
     sizes = []
     feed = replay(spark, awkward, "trip_feed", batches=4)
