@@ -68,6 +68,7 @@ def build_parser() -> Parser:
     command(commands.merge_late, _source, _dataset)
     compact = command(commands.compact, _dataset)
     compact.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    compact.add_argument("--days", type=_day, nargs=2, metavar=("FIRST", "LAST"), help="only these")
     command(commands.register, _dataset).add_argument("--table", required=True)
     command(commands.report, _dataset, _output)
     command(commands.stream, _stream, _output).add_argument("job", choices=commands.FEED_JOBS)

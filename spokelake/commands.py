@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokelake.days import consecutive_ranges
+from spokelake.days import DayRange, consecutive_ranges
 from spokelake.operators.trips import as_published
 from spokelake.plans import compaction, merges, reconciliation, validation
 from spokelake.plans.loads import TripLoader
@@ -88,7 +88,8 @@ def merge_late(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge each partition's small files."""
-    files = compaction.compact(_existing_dataset(spark, args), args.rows_per_file)
+    days = DayRange(*args.days) if args.days else None
+    files = compaction.compact(_existing_dataset(spark, args), args.rows_per_file, days)
     _show(files.where("files_after < files_before"), args, in_order=True)
 
 

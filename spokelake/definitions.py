@@ -1,7 +1,8 @@
 """Plain SQL statements of what the ready-made queries return.
 
 They lie in each package's ``sql`` folder, are written for DuckDB and favour clarity over speed.
-The tests compare the Spark jobs with them. Besides the source tables they may use:
+The tests compare the Spark jobs with them; those named ``exact_`` give what the sketches estimate.
+Besides the source tables they may use:
 
 ``typed_trips``, ``typed_feed``, ``typed_changes``
     All rows, with cast ids, the ``raw_`` texts, a UTC ``start_time`` and the partition keys.

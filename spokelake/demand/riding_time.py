@@ -8,12 +8,11 @@ from spokelake.functions.clock import (
     HOUR_MICROS,
     HOUR_SECONDS,
     MINUTE_MICROS,
-    MINUTE_SECONDS,
     period_number,
     period_start,
 )
 from spokelake.operators.quantiles import cumulative_share
-from spokelake.operators.sequences import balance_extremes
+from spokelake.operators.sequences import balance_extremes, time_block
 from spokelake.operators.trips import rides, with_known
 
 
@@ -52,7 +51,7 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
             ).alias("instant", "change"),
         )
     )
-    return balance_extremes(events, ["day"], block_seconds=MINUTE_SECONDS).select(
+    return balance_extremes(events, ["day"], time_block("instant")).select(
         F.date_from_unix_date(F.col("day").cast("int")).alias("date"),
         F.col("highest").alias("peak_count"),
         F.col("highest_at").alias("peak_time"),

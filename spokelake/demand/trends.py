@@ -15,20 +15,27 @@ from spokelake.schema import PARTITION_DATE, PARTITION_HOUR
 def daily_trend(trips: DataFrame, days: DayRange) -> DataFrame:
     """Give every day of the range its trips, their 7-day mean, weekly change and month to date.
 
-    The windows run over one row per day, however many trips there are.
+    Each month is worked out from its own daily counts and those of the week before it.
     """
     counted = tally(within(trips, days)).select(F.col(PARTITION_DATE).alias("date"), "trip_count")
     zeros = calendar_days(trips.sparkSession, days).withColumn("trip_count", F.lit(0))
     daily = counted.unionByName(zeros).groupBy("date").agg(*sums("trip_count"))
 
-    series = Window.orderBy("date")
-    month = Window.partitionBy(F.trunc("date", "month")).orderBy("date")
-    return daily.withColumns(
-        {
-            "moving_average": F.avg("trip_count").over(series.rowsBetween(-6, 0)),
-            "weekly_change": F.col("trip_count") - F.lag("trip_count", 7).over(series),
-        }
-    ).withColumn("month_to_date", F.sum("trip_count").over(month))
+    own_month, month_a_week_on = F.trunc("date", "month"), F.trunc(F.date_add("date", 7), "month")
+    is_own_month, count = F.col("month") == own_month, F.col("trip_count")
+    series = Window.partitionBy("month").orderBy("date")
+    return (
+        daily.withColumn("month", F.explode(F.array_distinct(F.array(own_month, month_a_week_on))))
+        .withColumns(
+            {
+                "moving_average": F.avg(count).over(series.rowsBetween(-6, 0)),
+                "weekly_change": count - F.lag(count, 7).over(series),
+                "month_to_date": F.sum(F.when(is_own_month, count)).over(series),
+            }
+        )
+        .where(is_own_month)
+        .drop("month")
+    )
 
 
 def week_profile(trips: DataFrame, days: DayRange) -> DataFrame:

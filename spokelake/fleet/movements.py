@@ -1,18 +1,19 @@
 """What the order of a bike's trips reveals.
 
-A placeholder id can stand for a large part of the fleet, so no step sorts more than one day of a
-bike's trips, or two rows of each of its days, in one task.
+A placeholder id can stand for a large part of the fleet, so bikes with very many trips are set
+apart and worked on in blocks of time.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokelake.functions.clock import MINUTE_MICROS, SECOND_MICROS, micros_between, plus_minutes
 from spokelake.operators.quantiles import exact_percentiles
-from spokelake.operators.sequences import successive_pairs
-from spokelake.operators.tallies import sums
+from spokelake.operators.sequences import in_time_order, successive_pairs
 from spokelake.operators.trips import rides, with_known
-from spokelake.schema import PARTITION_DATE, ROUTE
+from spokelake.schema import ROUTE
 
 
 def relocations(trips: DataFrame) -> DataFrame:
@@ -20,51 +21,47 @@ def relocations(trips: DataFrame) -> DataFrame:
 
     Rows with the same bike and start are one trip, with the lowest station ids among them.
     """
-    distinct_trips = (
-        with_known(trips, "bike_id")
-        .groupBy("bike_id", PARTITION_DATE, "start_time")
-        .agg(*[F.min(name).alias(name) for name in ROUTE])
-    )
-    left_at, taken_from = F.col("previous.end_station_id"), F.col("start_station_id")
-    moves = successive_pairs(
-        distinct_trips,
-        keys=["bike_id"],
-        order="start_time",
-        block=F.unix_date(PARTITION_DATE),
-        carried=["end_station_id"],
-        condition=left_at != taken_from,
-    )
-    return moves.groupBy(left_at.alias("from_station_id"), taken_from.alias("to_station_id")).agg(
-        F.count("*").alias("move_count"), F.count_distinct("bike_id").alias("bike_count")
+    moves = _after_previous_trip(
+        with_known(trips, "bike_id"), _lowest_stations, ["end_station_id"], ~_stayed_in_place()
     )
+    return moves.groupBy(
+        F.col("previous.end_station_id").alias("from_station_id"),
+        F.col("start_station_id").alias("to_station_id"),
+    ).agg(F.count("*").alias("move_count"), F.count_distinct("bike_id").alias("bike_count"))
 
 
 def ride_chains(trips: DataFrame, longest_pause_seconds: int = 300) -> DataFrame:
     """Join rides into journeys where the bike is docked and taken again there after a short pause.
 
-    Chains are formed within each day first; those at the days' edges are then joined up.
+    Only the rides that continue another are strung together. As a ride lasts at least a minute, a
+    bike has at most one of those per minute.
     """
-    legs = _distinct_rides(trips).select(
-        "bike_id",
-        F.col(PARTITION_DATE).alias("group"),
-        F.col("start_time").alias("chain_start"),
-        F.col("end_time").alias("chain_end"),
-        F.col("start_station_id").alias("first_station_id"),
-        F.col("end_station_id").alias("last_station_id"),
-        F.lit(1).alias("leg_count"),
-        F.col("duration_minutes").alias("riding_minutes"),
+    continuations = _after_previous_trip(
+        rides(with_known(trips, "bike_id", *ROUTE)),
+        _shortest_ride,
+        ["start_time", "end_time", "duration_minutes", *ROUTE],
+        _stayed_in_place() & _pause_micros().between(0, longest_pause_seconds * SECOND_MICROS),
     )
-    number, has_several_legs = F.col("number"), F.col("leg_count") > 1
-    opens_day = number == 1
-    closes_day = number == F.max(number).over(Window.partitionBy("bike_id", "group"))
-    day_chains = (
-        _join_up(legs, longest_pause_seconds, may_continue=F.lit(True))
-        .withColumn("at_edge", opens_day | closes_day)
-        .where(F.col("at_edge") | has_several_legs)
-        .withColumn("group", F.when(~F.col("at_edge"), F.col("group")))
+    in_order = Window.partitionBy("bike_id").orderBy("start_time")
+    extends_chain = F.col("previous.start_time") == F.lag("start_time").over(in_order)
+
+    def of_first_leg(name: str) -> Column:
+        return F.min_by(f"previous.{name}", "start_time")
+
+    return (
+        continuations.withColumn("opens_chain", F.when(extends_chain, 0).otherwise(1))
+        .withColumn("chain", F.sum("opens_chain").over(in_order))
+        .groupBy("bike_id", "chain")
+        .agg(
+            of_first_leg("start_time").alias("chain_start"),
+            F.max("end_time").alias("chain_end"),
+            of_first_leg("start_station_id").alias("first_station_id"),
+            F.max_by("end_station_id", "start_time").alias("last_station_id"),
+            (F.count("*") + 1).alias("leg_count"),
+            (F.sum("duration_minutes") + of_first_leg("duration_minutes")).alias("riding_minutes"),
+        )
+        .drop("chain")
     )
-    chains = _join_up(day_chains, longest_pause_seconds, may_continue=opens_day)
-    return chains.where(has_several_legs).drop("group", "number")
 
 
 def dwell_times(trips: DataFrame) -> DataFrame:
@@ -73,53 +70,52 @@ def dwell_times(trips: DataFrame) -> DataFrame:
     A stay lasts from a ride's end to the start of the bike's next ride, if that is at the same
     station. Long stays show where bikes could be taken away without being missed.
     """
-    standing = micros_between("previous.end_time", "start_time")
-    stays = successive_pairs(
-        _distinct_rides(trips),
-        keys=["bike_id"],
-        order="start_time",
-        block=F.unix_date(PARTITION_DATE),
-        carried=["end_station_id", "end_time"],
-        condition=(F.col("previous.end_station_id") == F.col("start_station_id")) & (standing >= 0),
+    stays = _after_previous_trip(
+        rides(with_known(trips, "bike_id", *ROUTE)),
+        _shortest_ride,
+        ["end_time", "end_station_id"],
+        _stayed_in_place() & (_pause_micros() >= 0),
     ).select(
         F.col("start_station_id").alias("station_id"),
-        F.floor(standing / MINUTE_MICROS).alias("minutes"),
+        F.floor(_pause_micros() / MINUTE_MICROS).alias("minutes"),
     )
     percents = {"p50_minutes": 50, "p90_minutes": 90}
     percentiles = exact_percentiles(stays, ["station_id"], "minutes", percents)
     return percentiles.withColumnRenamed("value_count", "stay_count")
 
 
-def _distinct_rides(trips: DataFrame) -> DataFrame:
-    """One ride with both stations per bike and start: the shortest, then the lowest stations."""
+def _after_previous_trip(
+    trips: DataFrame,
+    one_per_start: Callable[[DataFrame], DataFrame],
+    carried: Sequence[str],
+    condition: Column,
+) -> DataFrame:
+    """The trips that meet a condition on themselves and their bike's ``previous`` one."""
+
+    def pairs(part: DataFrame, block: Column | None) -> DataFrame:
+        distinct = one_per_start(part)
+        return successive_pairs(distinct, ["bike_id"], "start_time", block, carried, condition)
+
+    return in_time_order(trips, ["bike_id"], "start_time", pairs)
+
+
+def _lowest_stations(trips: DataFrame) -> DataFrame:
+    return trips.groupBy("bike_id", "start_time").agg(*[F.min(name).alias(name) for name in ROUTE])
+
+
+def _shortest_ride(trips: DataFrame) -> DataFrame:
+    """Of rides with the same bike and start, the shortest, then that with the lowest stations."""
     chosen = (
-        rides(with_known(trips, "bike_id", *ROUTE))
-        .groupBy("bike_id", PARTITION_DATE, "start_time")
+        trips.groupBy("bike_id", "start_time")
         .agg(F.min(F.struct("duration_minutes", *ROUTE)).alias("ride"))
-        .select("bike_id", PARTITION_DATE, "start_time", "ride.*")
+        .select("bike_id", "start_time", "ride.*")
     )
     return chosen.withColumn("end_time", plus_minutes("start_time", F.col("duration_minutes")))
 
 
-def _join_up(pieces: DataFrame, longest_pause_seconds: int, may_continue: Column) -> DataFrame:
-    """Merge successive pieces within each bike and ``group``; ``number`` counts the chains."""
-    in_order = Window.partitionBy("bike_id", "group").orderBy("chain_start")
-    pause = micros_between(F.lag("chain_end").over(in_order), "chain_start")
-    continues = (
-        may_continue
-        & (F.col("first_station_id") == F.lag("last_station_id").over(in_order))
-        & pause.between(0, longest_pause_seconds * SECOND_MICROS)
-    )
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        pieces.withColumn("starts_chain", F.when(continues, 0).otherwise(1))
-        .withColumn("number", F.sum("starts_chain").over(so_far))
-        .groupBy("bike_id", "group", "number")
-        .agg(
-            F.min("chain_start").alias("chain_start"),
-            F.max("chain_end").alias("chain_end"),
-            F.min_by("first_station_id", "chain_start").alias("first_station_id"),
-            F.max_by("last_station_id", "chain_start").alias("last_station_id"),
-            *sums("leg_count", "riding_minutes"),
-        )
-    )
+def _stayed_in_place() -> Column:
+    return F.col("previous.end_station_id") == F.col("start_station_id")
+
+
+def _pause_micros() -> Column:
+    return micros_between("previous.end_time", "start_time")

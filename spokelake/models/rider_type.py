@@ -41,7 +41,7 @@ class RiderTypeModel:
     """
 
     shares: Mapping[str, float]
-    evidence: DataFrame
+    evidence: DataFrame | None
 
     @classmethod
     def fit(cls, trips: DataFrame) -> RiderTypeModel:
@@ -49,7 +49,9 @@ class RiderTypeModel:
         labelled = with_known(with_traits(trips).withColumnRenamed("rider_label", "label"), "label")
         by_frequency = labelled.groupBy("label").count().orderBy(F.desc("count"), "label")
         commonest = dict(by_frequency.take(MOST_TYPES))
-        least = max(commonest.values(), default=0) * RAREST_TYPE
+        if not commonest:
+            return cls({}, None)
+        least = max(commonest.values()) * RAREST_TYPE
         total = sum(commonest.values())
         shares = {label: count / total for label, count in commonest.items() if count >= least}
 
@@ -60,14 +62,13 @@ class RiderTypeModel:
         evidence = (
             labelled.select("label", F.explode(F.array(*_features())).alias("value"))
             .groupBy("value")
-            .agg(F.count("*"), *[lift(label).alias(f"lift_{n}") for n, label in enumerate(shares)])
-            .select("value", *[f"lift_{n}" for n in range(len(shares))])
+            .agg(*[lift(label).alias(f"lift_{n}") for n, label in enumerate(shares)])
         )
         return cls(shares, as_lookup(evidence))
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Append ``predicted_type``; it is null only if no training trip had a type."""
-        if not self.shares:
+        if self.evidence is None:
             return trips.withColumn("predicted_type", F.lit(None).cast("string"))
         scored = with_traits(trips)
         scores = [F.lit(math.log(share)) for share in self.shares.values()]

@@ -21,16 +21,15 @@ def usage_clusters(
     is that of a profile from the mean profile of its cluster.
     """
     shares = [F.expr(f"sum(if(hour = {hour}, count, 0)) / sum(count)") for hour in _HOURS]
-    profiles, measured = Scratch(trips.sparkSession, "station-profiles").save_measured(
+    profiles, station_count = Scratch(trips.sparkSession, "station-profiles").save_counted(
         with_known(trips, "start_station_id")
         .groupBy("start_station_id", F.col(PARTITION_HOUR).alias("hour"))
         .count()
         .groupBy("start_station_id")
         .agg(F.sum("count").alias("start_count"), F.array(*shares).alias("profile"))
-        .where(F.col("start_count") >= min_starts),
-        stations=F.count("*"),
+        .where(F.col("start_count") >= min_starts)
     )
-    if measured["stations"] == 0:
+    if station_count == 0:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))

@@ -58,8 +58,8 @@ def merge_nodes(
     """
     members = links.select("node").distinct().select(F.col("node").alias("station_id"), "node")
     for number in itertools.count():
-        moves, measured = scratch.save_measured(choose_moves(links, number), count=F.count("*"))
-        if measured["count"] == 0:
+        moves, move_count = scratch.save_counted(choose_moves(links, number))
+        if move_count == 0:
             break
         members = _relabel(members, "node", moves)
         merged = _relabel(_relabel(links, "node", moves), "neighbour", moves)

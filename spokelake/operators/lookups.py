@@ -10,14 +10,17 @@ BROADCAST_CELLS = 4_000_000
 
 
 def as_lookup(table: DataFrame, scratch: Scratch | None = None) -> DataFrame:
-    """Prepare a table of fixed-width columns, one row per key, as the right side of a join.
+    """Store and count a table of fixed-width columns, and prepare it as `sized_lookup` does."""
+    scratch = scratch or Scratch(table.sparkSession, "lookup")
+    return sized_lookup(*scratch.save_counted(table))
+
 
-    The table is stored and counted. A small one is broadcast, so the left side is not shuffled at
-    all. A larger one is joined by shuffle, where adaptive execution splits the left side's hot
-    keys over many tasks. It can do so only because the table was stored: a join that is fed
-    straight by an aggregate is never split.
+def sized_lookup(stored: DataFrame, row_count: int) -> DataFrame:
+    """Prepare a stored table of fixed-width columns as the right side of a join.
+
+    A small one is broadcast, so the left side is not shuffled at all. A larger one is joined by
+    shuffle, where adaptive execution splits the left side's hot keys over many tasks. It can do so
+    only because the table is stored: a join that is fed straight by an aggregate is never split.
     """
-    scratch = scratch or Scratch(table.sparkSession, "lookup")
-    stored, measured = scratch.save_measured(table, rows=F.count("*"))
-    is_small = measured["rows"] * len(table.columns) <= BROADCAST_CELLS
+    is_small = row_count * len(stored.columns) <= BROADCAST_CELLS
     return F.broadcast(stored) if is_small else stored.hint("merge")

@@ -1,34 +1,73 @@
-"""Work on ordered rows that does not put a whole key into one task.
+"""Work on ordered rows that does not put a crowded key into one task.
 
-A plain window sorts all rows of a key in one place. These operators cut each key's sequence into
-blocks, work inside the blocks, and then join the blocks up using a row or two from each.
+A plain window sorts all rows of a key in one place. Given a ``block``, a non-null number that never
+falls along a key's sequence, these operators instead work inside the blocks and then join the
+blocks up using a row or two from each. Without one they use a plain window, which is cheaper.
+
+Blocks of time are minutes. With the rows of one instant folded beforehand, the clock then bounds
+what a task sorts, even if one key has a third of all rows and has them all on one day.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokelake.functions.clock import period_number
+from spokelake.functions.clock import MINUTE_SECONDS, period_number
+from spokelake.operators.lookups import sized_lookup
+from spokelake.sources.scratch import Scratch
+
+# A key with more rows than this is worked on in blocks.
+CROWDED_ROWS = 50_000
 
 _NUMBER_BLOCK_BITS = 16
 
 
+def in_time_order(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    work: Callable[[DataFrame, Column | None], DataFrame],
+) -> DataFrame:
+    """Do ``work(rows, block)`` in blocks of time for the crowded keys, and without for the rest.
+
+    A pass over the keys, which must not be null, tells the two apart. The rows of ordinary keys are
+    then shuffled just once.
+    """
+    keys = list(keys)
+    too_many = rows.groupBy(*keys).count().where(F.col("count") > CROWDED_ROWS).select(*keys)
+    crowded_keys, count = Scratch(rows.sparkSession, "crowded-keys").save_counted(too_many)
+    if count == 0:
+        return work(rows.repartition(*keys), None)
+    crowded_keys = sized_lookup(crowded_keys, count)
+    ordinary = rows.join(crowded_keys, keys, "left_anti").repartition(*keys)
+    crowded = rows.join(crowded_keys, keys, "left_semi")
+    return work(ordinary, None).unionByName(work(crowded, time_block(time)))
+
+
+def time_block(time: str) -> Column:
+    """The block in which an instant lies."""
+    return period_number(time, MINUTE_SECONDS)
+
+
 def successive_pairs(
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
-    block: Column,
+    block: Column | None,
     carried: Sequence[str],
     condition: Column,
 ) -> DataFrame:
     """Keep the rows that meet a condition on themselves and their key's previous row.
 
     The ``carried`` columns of that row are appended as the struct ``previous``, which is null for
-    a key's first row. ``order`` must be unique within a key, and ``block`` must be a non-null
-    number that never falls as ``order`` rises.
+    a key's first row. ``order`` must be unique within a key.
     """
     before = F.lag(F.struct(*carried))
+    if block is None:
+        whole_key = Window.partitionBy(*keys).orderBy(order)
+        return rows.withColumn("previous", before.over(whole_key)).where(condition)
+
     in_block = Window.partitionBy(*keys, "_block").orderBy(order)
     is_inner = F.col("previous").isNotNull() & F.col("_next").isNotNull()
     linked = (
@@ -45,6 +84,46 @@ def successive_pairs(
     )
 
 
+def against_earlier_maximum(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Column,
+    block: Column | None,
+    value: Column,
+    condition: Column,
+) -> DataFrame:
+    """Keep the rows that meet a condition on themselves and on their ``earlier_maximum``.
+
+    That is appended: the greatest non-null ``value`` among the key's rows with a strictly lower
+    ``order``, an integer. Rows of a key with equal ``order`` must differ in ``value``.
+    """
+    start, end = Window.unboundedPreceding, Window.unboundedFollowing
+    if block is None:
+        earlier = Window.partitionBy(*keys).orderBy(order).rangeBetween(start, -1)
+        return rows.withColumn("earlier_maximum", F.max(value).over(earlier)).where(condition)
+
+    in_block = Window.partitionBy(*keys, "_block")
+    in_order = in_block.orderBy("_order", "_value")
+    summarised = rows.withColumns({"_block": block, "_order": order, "_value": value}).withColumns(
+        {
+            "_leads": F.row_number().over(in_order) == 1,
+            "_is_alone": F.count("*").over(in_order.rowsBetween(start, end)) == 1,
+            "_of_block": F.max("_value").over(in_order.rowsBetween(start, end)),
+            "_nearby": F.max("_value").over(in_block.orderBy("_order").rangeBetween(start, -1)),
+        }
+    )
+    # Each block's first row fetches the maximum of the earlier blocks for the rest of its block.
+    leaders = Window.partitionBy(*keys, F.when(~F.col("_leads"), F.col("_block"))).orderBy("_block")
+    fetched = F.when(F.col("_leads"), F.max("_of_block").over(leaders.rowsBetween(start, -1)))
+    handed_on = F.greatest("_nearby", F.max("earlier_maximum").over(in_block))
+    return (
+        summarised.withColumn("earlier_maximum", fetched)
+        .where(~F.col("_is_alone") | condition)
+        .select(*rows.columns, handed_on.alias("earlier_maximum"))
+        .where(condition)
+    )
+
+
 def missing_ranges(rows: DataFrame, column: str) -> DataFrame:
     """Give ``first``, ``last`` and ``size`` of each range of integers that the column skips."""
     number, previous = F.col("number"), F.col("previous.number")
@@ -63,7 +142,7 @@ def missing_ranges(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
-def balance_extremes(events: DataFrame, keys: Sequence[str], block_seconds: int) -> DataFrame:
+def balance_extremes(events: DataFrame, keys: Sequence[str], block: Column | None) -> DataFrame:
     """Follow each key's balance from 0 through events with an ``instant`` and a ``change``.
 
     Events of one instant apply together. The result has, per key, the ``lowest`` and ``highest``
@@ -76,12 +155,14 @@ def balance_extremes(events: DataFrame, keys: Sequence[str], block_seconds: int)
         .select(
             *keys,
             "instant",
-            period_number("instant", block_seconds).alias("block"),
             F.col("instant").alias("highest_at"),
             *[F.col("change").alias(name) for name in ("lowest", "highest", "closing")],
         )
     )
-    return _concatenate(_concatenate(steps, [*keys, "block"], "instant"), keys, "block")
+    if block is None:
+        return _concatenate(steps, keys, "instant")
+    blocks = _concatenate(steps.withColumn("block", block), [*keys, "block"], "instant")
+    return _concatenate(blocks, keys, "block")
 
 
 def _ends_of_runs(rows: DataFrame, column: str) -> DataFrame:

@@ -41,5 +41,5 @@ def control_totals(trips: DataFrame, *keys: str) -> DataFrame:
 
 
 def _minutes() -> Column:
-    """Add up in floating point, as ``avg`` does, so that absurd durations cannot overflow."""
-    return F.sum(F.col("total_minutes").cast("double"))
+    """The exact sum, so that equal means tie; in floating point only if that would overflow."""
+    return F.coalesce(F.try_sum("total_minutes"), F.sum(F.col("total_minutes").cast("double")))

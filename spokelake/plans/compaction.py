@@ -1,52 +1,67 @@
 """Merging the small files that appends leave in a dataset's partitions."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokelake.operators.calendar import distinct_days
-from spokelake.operators.lookups import as_lookup
+from spokelake.operators.lookups import sized_lookup
 from spokelake.sources.dataset import TripDataset
-from spokelake.sources.scratch import Scratch, materialize
+from spokelake.sources.scratch import materialize
 
 ROWS_PER_FILE = 1_000_000
 
 
-def file_counts(dataset: TripDataset) -> DataFrame:
+def file_counts(dataset: TripDataset, days: Iterable[date] | None = None) -> DataFrame:
     """Give each partition's number of data ``files`` and of ``rows``, reading no data column."""
     return (
-        dataset.read_with_positions()
+        dataset.read_with_positions(days)
         .groupBy(*dataset.partition_columns)
-        .agg(F.count_distinct("file_name").alias("files"), F.count("*").alias("rows"))
+        .agg(F.count_if(F.col("row_index") == 0).alias("files"), F.count("*").alias("rows"))
     )
 
 
-def compact(dataset: TripDataset, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Rewrite the partitions that have more files than their rows need; no row changes.
+def compact(
+    dataset: TripDataset, rows_per_file: int = ROWS_PER_FILE, days: Iterable[date] | None = None
+) -> DataFrame:
+    """Rewrite the partitions of these days, or of all, that have more files than their rows need.
 
-    A job that stops midway loses nothing: the merged files are complete before they take the old
-    ones' place, and the next run completes a swap that was cut short. Nothing else may write to the
-    dataset meanwhile. Returns ``files_before`` and ``files_after`` for every partition.
+    No row changes. A job that stops midway loses nothing: the merged files are complete before they
+    take the old ones' place, and the next run completes a swap that was cut short. Nothing else may
+    write to the dataset meanwhile. Returns each partition's ``files_before`` and ``files_after``.
     """
     if rows_per_file < 1:
         raise ValueError("rows_per_file must be at least 1")
     dataset.complete_rewrites()
+    before = materialize(file_counts(dataset, days))
+    crowded = before.withColumn("needed", F.ceil(F.col("rows") / rows_per_file)).where(
+        F.col("files") > F.col("needed")
+    )
+    crowded_days = distinct_days(crowded)
+    if crowded_days:
+        _rewrite(dataset, crowded, crowded_days, rows_per_file)
+
+    partition = list(dataset.partition_columns)
+    after = file_counts(dataset, crowded_days).select(*partition, F.col("files").alias("recounted"))
+    return before.join(after, partition, "left").select(
+        *partition,
+        F.col("files").alias("files_before"),
+        F.coalesce("recounted", "files").alias("files_after"),
+    )
+
+
+def _rewrite(
+    dataset: TripDataset, crowded: DataFrame, days: list[date], rows_per_file: int
+) -> None:
+    """Write each crowded partition's rows into as many files as are ``needed``."""
     partition = list(dataset.partition_columns)
-    before = materialize(file_counts(dataset))
-    needed = F.ceil(F.col("rows") / rows_per_file)
-    crowded = before.where(F.col("files") > needed).select(*partition, needed.alias("needed"))
-
-    days = distinct_days(crowded)
-    if days:
-        new_files = crowded.agg(F.sum("needed")).first()[0]
-        tasks = max(new_files, dataset.spark.sparkContext.defaultParallelism)
-        # A row's place in its old file picks its new one: that spreads identical rows evenly,
-        # and a retried task chooses the same.
-        new_file = F.pmod(F.xxhash64("file_name", "row_index"), F.col("needed"))
-        with Scratch(dataset.spark, "compaction") as scratch:
-            rows = dataset.read_with_positions(days).join(as_lookup(crowded, scratch), partition)
-            assigned = rows.select(*dataset.schema.names, new_file.alias("new_file"))
-            with dataset.rewriting(assigned) as rows:
-                dataset.overwrite_partitions(rows.repartition(tasks, *partition, "new_file"))
-
-    after = file_counts(dataset).select(*partition, F.col("files").alias("files_after"))
-    return before.select(*partition, F.col("files").alias("files_before")).join(after, partition)
+    partition_count, row_count = crowded.agg(F.count("*"), F.sum("rows")).first()
+    tasks = max(row_count // rows_per_file, dataset.spark.sparkContext.defaultParallelism)
+    # A row's place in its old file picks its new one: that spreads identical rows evenly, and a
+    # retried task chooses the same.
+    new_file = F.pmod(F.xxhash64("file_name", "row_index"), "needed").alias("new_file")
+    rows = dataset.read_with_positions(days).join(sized_lookup(crowded, partition_count), partition)
+    with dataset.rewriting(rows.select(*dataset.schema.names, new_file)) as copy:
+        dataset.overwrite_partitions(copy.repartition(tasks, *partition, "new_file"))

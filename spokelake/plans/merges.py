@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spokelake.functions.keys import is_among
 from spokelake.operators.comparison import count_on_both_sides
-from spokelake.operators.lookups import as_lookup
+from spokelake.operators.lookups import as_lookup, sized_lookup
 from spokelake.operators.trips import as_published, cast_ids, with_known, with_partition_keys
 from spokelake.schema import PARTITION_DATE, TRIP_COLUMNS
 from spokelake.sources.dataset import TripDataset
@@ -44,8 +44,8 @@ def apply_changes(dataset: TripDataset, latest: DataFrame) -> list[date]:
     """
     dataset.complete_rewrites()
     with Scratch(dataset.spark, "changes") as scratch:
-        latest = scratch.save(latest)
-        changed_ids = as_lookup(latest.select("trip_id"), scratch)
+        latest, count = scratch.save_counted(latest)
+        changed_ids = sized_lookup(latest.select("trip_id"), count)
         incoming = _incoming_trips(latest)
         outgoing = dataset.read().join(changed_ids, "trip_id", "left_semi")
 
@@ -76,8 +76,8 @@ def merge_late_trips(dataset: TripDataset, feed: DataFrame) -> DataFrame:
         .select("trip.*")
     )
     with Scratch(dataset.spark, "late-trips") as scratch:
-        delivered = scratch.save(first_deliveries)
-        delivered_ids = as_lookup(delivered.select("trip_id"), scratch)
+        delivered, count = scratch.save_counted(first_deliveries)
+        delivered_ids = sized_lookup(delivered.select("trip_id"), count)
         stored_ids = dataset.read().select("trip_id").join(delivered_ids, "trip_id", "left_semi")
         new = delivered.join(as_lookup(stored_ids.distinct(), scratch), "trip_id", "left_anti")
         dataset.append(new)
@@ -85,13 +85,14 @@ def merge_late_trips(dataset: TripDataset, feed: DataFrame) -> DataFrame:
 
 
 def change_impact(trips: DataFrame, changes: DataFrame, id_bits: int = 32) -> DataFrame:
-    """Show what `merge_changes` would do to the daily reports, without storing anything.
+    """Show what `merge_changes` would do to the daily reports, without touching the trips.
 
     Each day that loses or gains a row comes with those numbers, and with its trip count and mean
     duration before and after.
     """
-    latest = materialize(latest_changes(changes, id_bits))
-    changed_ids = as_lookup(latest.select("trip_id", F.lit(True).alias("is_changed")))
+    scratch = Scratch(trips.sparkSession, "changes")
+    latest, count = scratch.save_counted(latest_changes(changes, id_bits))
+    changed_ids = sized_lookup(latest.select("trip_id", F.lit(True).alias("is_changed")), count)
     columns = [PARTITION_DATE, "trip_id", "duration_minutes"]
     stored = trips.join(changed_ids, "trip_id", "left").select(
         *columns, F.lit(True).alias("before"), F.col("is_changed").isNull().alias("after")

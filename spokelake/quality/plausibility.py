@@ -1,11 +1,12 @@
 """Trips that contradict their bike's other trips or their route's usual duration."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokelake.functions.clock import DAY_SECONDS, HOUR_MICROS, period_number
+from spokelake.functions.clock import plus_minutes
 from spokelake.operators.lookups import as_lookup
 from spokelake.operators.quantiles import exact_percentiles
+from spokelake.operators.sequences import against_earlier_maximum, in_time_order
 from spokelake.operators.trips import rides, with_known
 from spokelake.schema import ROUTE
 
@@ -16,34 +17,22 @@ WRITE_OFF_MINUTES = 43_200
 def overlapping_trips(trips: DataFrame) -> DataFrame:
     """Find the trips that start while their bike is out on an earlier one, until ``busy_until``.
 
-    Rows equal in bike, start and duration are one trip. Each day of a bike is sorted on its own;
-    trips that reach into it from earlier days enter it as a single row with their latest end.
+    Rows equal in bike, start and duration are one trip. Trips with the same start do not flag each
+    other.
     """
-    start_day = period_number("start_time", DAY_SECONDS)
-    is_own_day = F.col("day") == start_day
-    bike_days = (
-        rides(with_known(trips, "bike_id"), WRITE_OFF_MINUTES)
-        .withColumn("day", F.explode(F.sequence(start_day, period_number("end_time", DAY_SECONDS))))
-        .groupBy(
-            "bike_id",
-            "day",
-            F.when(is_own_day, F.col("start_time")).alias("start_time"),
-            F.when(is_own_day, F.col("duration_minutes")).alias("duration_minutes"),
-        )
-        .agg(F.max("end_time").alias("end_time"))
-    )
-    just_before_midnight = F.col("day") * (24 * HOUR_MICROS) - 1
-    strictly_earlier = (
-        Window.partitionBy("bike_id", "day")
-        .orderBy(F.coalesce(F.unix_micros("start_time"), just_before_midnight))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    return bike_days.select(
-        "bike_id",
-        "start_time",
-        "duration_minutes",
-        F.max("end_time").over(strictly_earlier).alias("busy_until"),
-    ).where(F.col("start_time") < F.col("busy_until"))
+
+    def overlaps(part: DataFrame, block: Column | None) -> DataFrame:
+        return against_earlier_maximum(
+            part.select("bike_id", "start_time", "duration_minutes").distinct(),
+            keys=["bike_id"],
+            order=F.unix_micros("start_time"),
+            block=block,
+            value=plus_minutes("start_time", F.col("duration_minutes")),
+            condition=F.col("start_time") < F.col("earlier_maximum"),
+        ).withColumnRenamed("earlier_maximum", "busy_until")
+
+    timed = rides(with_known(trips, "bike_id"), WRITE_OFF_MINUTES)
+    return in_time_order(timed, ["bike_id"], "start_time", overlaps)
 
 
 def duration_outliers(trips: DataFrame, min_rows: int = 10, spreads: int = 3) -> DataFrame:

@@ -3,16 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokelake.functions.clock import (
-    DAY_SECONDS,
-    HOUR_MICROS,
-    micros_between,
-    month_start,
-    period_number,
-    utc_date,
-)
+from spokelake.functions.clock import HOUR_MICROS, micros_between, month_start, utc_date
 from spokelake.functions.text import clean_name
 from spokelake.operators.lookups import as_lookup
+from spokelake.operators.sequences import against_earlier_maximum, time_block
 from spokelake.operators.trips import with_known
 from spokelake.schema import PARTITION_DATE
 from spokelake.sources.scratch import materialize
@@ -74,23 +68,20 @@ def _next_starts(trips: DataFrame) -> DataFrame:
             F.max(F.col("end_station_id").isNull()).alias("lacks_end"),
         )
     )
-    # A bike's days are searched separately, each together with the starts of the following day.
-    own_day = period_number("start_time", DAY_SECONDS)
-    later = (
-        Window.partitionBy("bike_id", "day")
-        .orderBy(F.desc("start_time"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    start = F.when(F.col("station_id").isNotNull(), F.struct("station_id", "start_time"))
-    return (
-        moments.withColumn("day", F.explode(F.array(own_day - 1, own_day)))
-        .withColumn("next", F.last(start, ignorenulls=True).over(later))
-        .where(F.col("lacks_end") & (F.col("day") == own_day))
-        .where(micros_between("start_time", "next.start_time") <= 24 * HOUR_MICROS)
-        .select(
-            "bike_id",
-            "start_time",
-            F.col("next.station_id").alias("inferred_station_id"),
-            F.col("next.start_time").alias("next_start_time"),
-        )
+    # With time running backwards, the next start is the greatest of the earlier ones.
+    backwards = -F.unix_micros("start_time")
+    next_start = F.col("earlier_maximum")
+    is_soon = micros_between("start_time", next_start["start_time"]) <= 24 * HOUR_MICROS
+    return against_earlier_maximum(
+        moments,
+        keys=["bike_id"],
+        order=backwards,
+        block=-time_block("start_time"),
+        value=F.when(F.isnotnull("station_id"), F.struct(backwards, "start_time", "station_id")),
+        condition=F.col("lacks_end") & is_soon,
+    ).select(
+        "bike_id",
+        "start_time",
+        next_start["station_id"].alias("inferred_station_id"),
+        next_start["start_time"].alias("next_start_time"),
     )

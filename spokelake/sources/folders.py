@@ -49,6 +49,7 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> set[str]:
 
 def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
     """Let Spark list partitions with one task per core, instead of one task per folder."""
-    tasks = str(spark.sparkContext.defaultParallelism)
+    # A cluster that adds executors on demand may have hardly any cores yet.
+    tasks = str(max(spark.sparkContext.defaultParallelism, 16))
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     return fallback_settings(spark, {setting: tasks})

@@ -12,6 +12,7 @@ import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from spokelake.session import is_single_machine
 from spokelake.sources import folders
@@ -70,6 +71,11 @@ class Scratch:
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
         return self.save(rows.observe(observation, *named)), observation.get
 
+    def save_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like `save`, and return the number of rows."""
+        saved, measured = self.save_measured(rows, rows=F.count("*"))
+        return saved, measured["rows"]
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Store rows that are read several times, or whose inputs are about to change."""

@@ -1,10 +1,10 @@
 """Bikes leaving and reaching each station, and the stock that this takes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokelake.functions.clock import HOUR_SECONDS, period_number, period_start, utc_date
-from spokelake.operators.sequences import balance_extremes
+from spokelake.operators.sequences import balance_extremes, in_time_order
 from spokelake.operators.trips import rides, with_known
 
 
@@ -36,9 +36,13 @@ def hourly_flow(trips: DataFrame) -> DataFrame:
 def stock_need(trips: DataFrame) -> DataFrame:
     """Give the bikes and free docks that each station needed at midnight to last the day."""
     events = dock_events(trips).withColumn("date", utc_date("instant"))
-    return balance_extremes(events, ["station_id", "date"], block_seconds=HOUR_SECONDS).select(
-        "station_id",
-        "date",
+    station_day = ["station_id", "date"]
+
+    def extremes(part: DataFrame, block: Column | None) -> DataFrame:
+        return balance_extremes(part, station_day, block)
+
+    return in_time_order(events, station_day, "instant", extremes).select(
+        *station_day,
         F.greatest(-F.col("lowest"), F.lit(0)).alias("bikes_needed"),
         F.greatest("highest", F.lit(0)).alias("docks_needed"),
         F.col("closing").alias("net_change"),

@@ -20,7 +20,10 @@ DAYS = [
     *("2024-03-10", "2024-03-31", "2024-04-01", "2024-04-21", "2024-04-22", "2024-04-28"),
     *("2024-04-29", "2024-04-29", "2024-04-30", "2024-05-02", "2024-05-05", "2024-05-06"),
 ]
-TIMES = ["00:00", "00:00", "00:05", "07:00", "07:05", "07:10", "23:00", "23:55", "23:59:59.999999"]
+TIMES = [
+    *("00:00", "00:00", "00:00:20", "00:00:40", "00:05", "07:00", "07:05", "07:10", "23:00"),
+    *("23:55", "23:59:59.999999"),
+]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:

@@ -160,6 +160,7 @@ def test_compaction_keeps_every_row_and_splits_even_identical_ones(fragmented, t
     rows = rows_of(fragmented.read())
     single = files_under(tmp_path / "partition_date=2024-04-29/partition_hour=9")
 
+    assert rows_of(compact(fragmented, days=april(30))) == []
     report = compact(fragmented, rows_per_file=100)
 
     assert [row[1:] for row in rows_of(report)] == [(7, 4, 2), (8, 4, 1), (9, 1, 1)]

@@ -7,7 +7,7 @@ import pytest
 
 from spokelake.days import DayRange
 from spokelake.definitions import definition
-from spokelake.operators import lookups
+from spokelake.operators import lookups, sequences
 from spokelake.operators.trips import as_published, within
 from spokelake.plans.loads import TripLoader
 from spokelake.plans.queries import loaded_dataset
@@ -120,6 +120,23 @@ def test_the_ways_taken_for_large_data_give_the_same_rows(
     assert_matches_sql(result, awkward, definition(package, name))
 
 
+@pytest.mark.parametrize(
+    ("package", "name"),
+    [
+        ("quality", "overlapping_bike_trips"),
+        ("stations", "station_stock_need"),
+        ("fleet", "bike_relocations"),
+        ("fleet", "bike_ride_chains"),
+        ("fleet", "station_dwell_times"),
+    ],
+)
+def test_setting_crowded_keys_apart_gives_the_same_rows(spark, awkward, monkeypatch, package, name):
+    monkeypatch.setattr(sequences, "CROWDED_ROWS", 14)
+    result = queries_of(package)[name](spark, awkward)
+    assert re.search(r"Exchange hashpartitioning\([^)]*block", plan_of(result))
+    assert_matches_sql(result, awkward, definition(package, name))
+
+
 def test_an_hour_crowded_with_copies_is_written_by_several_tasks(
     spark, tmp_path, configure, monkeypatch
 ):

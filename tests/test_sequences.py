@@ -9,7 +9,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from spokelake.operators.sequences import balance_extremes, missing_ranges, successive_pairs
+from spokelake.functions.clock import period_number
+from spokelake.operators.sequences import (
+    against_earlier_maximum,
+    balance_extremes,
+    missing_ranges,
+    successive_pairs,
+)
 from tests.building import at
 from tests.comparing import in_order, rows_of
 
@@ -18,7 +24,7 @@ def table(spark, rows, **types):
     return spark.createDataFrame(pa.table(list(zip(*rows)), schema=pa.schema(types)))
 
 
-@pytest.mark.parametrize("block_size", [1, 7, 1_000])
+@pytest.mark.parametrize("block_size", [None, 1, 7, 1_000])
 def test_pairs_do_not_depend_on_where_blocks_are_cut(spark, block_size):
     dice = random.Random(block_size)
     rows = [
@@ -30,7 +36,7 @@ def test_pairs_do_not_depend_on_where_blocks_are_cut(spark, block_size):
         table(spark, rows, key="int64", position="int64", value="int64"),
         keys=["key"],
         order="position",
-        block=F.floor(F.col("position") / block_size),
+        block=block_size and F.floor(F.col("position") / block_size),
         carried=["position", "value"],
         condition=~F.col("value").eqNullSafe(F.col("previous.value")),
     )
@@ -43,6 +49,31 @@ def test_pairs_do_not_depend_on_where_blocks_are_cut(spark, block_size):
     assert rows_of(pairs.selectExpr("key", "position", "previous.position AS earlier")) == expected
 
 
+@pytest.mark.parametrize("block_size", [None, 1, 7, 1_000])
+def test_earlier_maxima_do_not_depend_on_where_blocks_are_cut(spark, block_size):
+    dice = random.Random(block_size)
+    positions = [(key, dice.randrange(-60, 60)) for key in [1] + [None] * 9 + [2] * 200]
+    rows = {
+        (key, position, dice.choice([None, position + dice.randrange(12)]))
+        for key, position in positions
+    }
+    reached = against_earlier_maximum(
+        table(spark, rows, key="int64", position="int64", reach="int64"),
+        keys=["key"],
+        order=F.col("position"),
+        block=block_size and F.floor(F.col("position") / block_size),
+        value=F.col("reach"),
+        condition=F.col("position") < F.col("earlier_maximum"),
+    )
+
+    expected = []
+    for key, position, reach in rows:
+        earlier = [r for k, p, r in rows if k == key and p < position and r is not None]
+        if earlier and position < max(earlier):
+            expected.append((key, position, reach, max(earlier)))
+    assert rows_of(reached) == in_order(expected)
+
+
 def test_gaps_are_found_across_word_and_block_boundaries(spark):
     dice = random.Random(1)
     numbers = [-(2**31), 2**31 - 1, None, 1_000_063, 1_000_064, *range(640, 768), *range(769, 900)]
@@ -52,7 +83,7 @@ def test_gaps_are_found_across_word_and_block_boundaries(spark):
     assert rows_of(missing_ranges(table(spark, zip(numbers), id="int64"), "id")) == expected
 
 
-@pytest.mark.parametrize("block_seconds", [1, 60, 86_400])
+@pytest.mark.parametrize("block_seconds", [None, 1, 60, 86_400])
 def test_balances_do_not_depend_on_where_blocks_are_cut(spark, block_seconds):
     dice = random.Random(block_seconds)
     events = [
@@ -70,4 +101,5 @@ def test_balances_do_not_depend_on_where_blocks_are_cut(spark, block_seconds):
         expected.append((key, min(levels), peak, instants[levels.index(peak)], levels[-1]))
 
     rows = table(spark, events, key="int64", instant=pa.timestamp("us", "UTC"), change="int32")
-    assert rows_of(balance_extremes(rows, ["key"], block_seconds)) == expected
+    block = block_seconds and period_number("instant", block_seconds)
+    assert rows_of(balance_extremes(rows, ["key"], block)) == expected

@@ -7,6 +7,7 @@ from datetime import date
 
 import pytest
 
+from spokelake.definitions import definition
 from spokelake.ready_made import queries_of
 from spokelake.sketches import queries
 from spokelake.sketches.estimates import bikes_per_station, frequent_routes
@@ -14,14 +15,16 @@ from spokelake.sketches.route_sketches import RouteSketches
 from tests.building import files_under, published, trip
 from tests.comparing import rows_of, sql_rows
 
-ROUTED = "start_station_id IS NOT NULL AND end_station_id IS NOT NULL"
-
 
 @pytest.fixture(params=["awkward", "medium_sample"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+def answer(data_dir, name):
+    return sql_rows(data_dir, definition("sketches", name))
+
+
 def assert_close_counts(estimated, exact):
     """All columns but the last are equal, and the last is within 5% or 2."""
     assert [row[:-1] for row in estimated] == [row[:-1] for row in exact]
@@ -39,31 +42,19 @@ def assert_frequent(reported, counts):
 
 
 def test_bikes_per_station(spark, data_dir):
-    exact = """
-        SELECT start_station_id, date_trunc('month', start_time)::DATE, count(*),
-               count(DISTINCT bike_id)
-        FROM loaded_trips WHERE start_station_id IS NOT NULL AND bike_id IS NOT NULL
-        GROUP BY ALL ORDER BY ALL"""
     estimated = rows_of(queries.approx_bikes_per_station(spark, data_dir))
-    assert_close_counts(estimated, sql_rows(data_dir, exact))
+    assert_close_counts(estimated, answer(data_dir, "exact_bikes_per_station"))
 
 
 def test_distinct_routes(spark, data_dir):
-    exact = f"""
-        SELECT kind, date_trunc(kind, start_time)::DATE, count(*),
-               count(DISTINCT (start_station_id, end_station_id))
-        FROM (SELECT *, unnest(['day', 'week', 'month']) AS kind FROM loaded_trips WHERE {ROUTED})
-        GROUP BY ALL ORDER BY ALL"""
     estimated = rows_of(queries.approx_distinct_routes(spark, data_dir))
-    assert_close_counts(estimated, sql_rows(data_dir, exact))
+    assert_close_counts(estimated, answer(data_dir, "exact_distinct_routes"))
 
 
 def test_duration_quantiles(spark, data_dir):
-    exact = """
-        SELECT partition_date, list_sort(list(duration_minutes))
-        FROM loaded_trips WHERE duration_minutes IS NOT NULL GROUP BY ALL ORDER BY ALL"""
     estimated = rows_of(queries.approx_duration_quantiles(spark, data_dir))
-    for row, (day, durations) in zip(estimated, sql_rows(data_dir, exact), strict=True):
+    exact = answer(data_dir, "exact_daily_durations")
+    for row, (day, durations) in zip(estimated, exact, strict=True):
         n = len(durations)
         assert row[:2] == (day, n)
         for share, estimate in zip((0.5, 0.9, 0.99), row[2:]):
@@ -72,11 +63,8 @@ def test_duration_quantiles(spark, data_dir):
 
 
 def test_frequent_routes(spark, data_dir):
-    routes = f"""
-        SELECT start_station_id, end_station_id FROM loaded_trips
-        WHERE trip_id IS NOT NULL AND {ROUTED}"""
-    reported = rows_of(queries.approx_frequent_routes(spark, data_dir))
-    assert_frequent(reported, Counter(sql_rows(data_dir, routes)))
+    counts = {(start, end): count for start, end, count in answer(data_dir, "exact_route_counts")}
+    assert_frequent(rows_of(queries.approx_frequent_routes(spark, data_dir)), counts)
 
 
 def test_frequent_routes_stand_out_from_more_routes_than_a_summary_holds(spark):

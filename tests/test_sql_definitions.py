@@ -16,15 +16,22 @@ DEFINED = [
 ]
 
 
-@pytest.mark.parametrize(("tables", "ansi"), [("awkward", "true"), ("small_sample", "false")])
 @pytest.mark.parametrize(("package", "name"), DEFINED)
-def test_query_matches_its_definition(spark, configure, request, package, name, tables, ansi):
-    configure({"spark.sql.ansi.enabled": ansi})
-    data_dir = request.getfixturevalue(tables)
-    result = queries_of(package)[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, definition(package, name))
+def test_query_matches_its_definition_on_awkward_rows(spark, awkward, package, name):
+    result = queries_of(package)[name](spark, awkward)
+    assert_matches_sql(result, awkward, definition(package, name))
+
+
+@pytest.mark.parametrize(("package", "name"), DEFINED)
+def test_query_matches_its_definition_on_a_sample_outside_ansi_mode(
+    spark, configure, small_sample, package, name
+):
+    configure({"spark.sql.ansi.enabled": "false"})
+    result = queries_of(package)[name](spark, small_sample)
+    assert_matches_sql(result, small_sample, definition(package, name))
 
 
 def test_every_definition_belongs_to_a_query():
-    files = resources.files("spokelake").rglob("*.sql")
-    assert sorted(file.stem for file in files) == sorted(name for _, name in DEFINED)
+    names = [file.stem for file in resources.files("spokelake").rglob("*.sql")]
+    of_queries = [name for name in names if not name.startswith("exact_")]
+    assert sorted(of_queries) == sorted(name for _, name in DEFINED)

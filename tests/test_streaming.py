@@ -99,6 +99,13 @@ def test_the_stored_figures_are_current_after_every_batch(spark, tmp_path):
     assert published == [[(1, "Station 1", 1)], [(2, "Station 2", 2)]]
 
 
+def test_state_is_kept_on_disk_and_checkpointed_by_its_changes(spark, awkward, tmp_path):
+    job = live.daily_totals(replay(spark, awkward, "trip_feed"), tmp_path / "totals")
+    job.drain(tmp_path / "checkpoint")
+    assert list((tmp_path / "checkpoint" / "state").rglob("*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_update_log_needs_no_folder_before_its_last_full_one(spark, tmp_path):
     def updates(*pairs):
         return spark.sql(f"SELECT * FROM VALUES {', '.join(map(str, pairs))} AS t(key, value)")
