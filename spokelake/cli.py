@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import shlex
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -17,7 +18,13 @@ from spokelake.ready_made import all_queries
 from spokelake.session import build_session
 from spokelake.sources.partitioned import UnfinishedRewriteError
 
-Parser = argparse.ArgumentParser
+
+class Parser(argparse.ArgumentParser):
+    """Reads an argument ``@FILE`` as a file of further arguments, written as in a shell."""
+
+    def convert_arg_line_to_args(self, arg_line: str) -> list[str]:
+        """Split a line of such a file, leaving out its comment."""
+        return shlex.split(arg_line, comments=True)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -41,7 +48,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def build_parser() -> Parser:
     """Declare the commands and their arguments."""
-    parser = Parser(prog="spokelake", description="Load, maintain and analyse bike-hire trips.")
+    parser = Parser(
+        prog="spokelake",
+        description="Load, maintain and analyse bike-hire trips.",
+        epilog="@FILE stands for the arguments written in that file.",
+        fromfile_prefix_chars="@",
+    )
     choices = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
 
     def command(run: Callable, *argument_groups: Callable[[Parser], None]) -> Parser:
@@ -74,10 +86,10 @@ def build_parser() -> Parser:
     command(commands.stream, _stream, _output).add_argument("job", choices=commands.FEED_JOBS)
     command(commands.stream_alerts, _stream, _dataset, _output)
     command(commands.stream_changes, _stream, _dataset)
-    query = command(commands.query)
+    query = command(commands.query, _optional_output)
     query.add_argument("name", type=_query_name, help="see the command 'list'")
     query.add_argument("--data", required=True, help="folder with one NAME.parquet per table")
-    query.add_argument("--output", help="new folder to write the result to, instead of showing it")
+    command(commands.sql, _dataset, _optional_output).add_argument("statement")
     choices.add_parser("list", help="List the ready-made queries.")
     return parser
 
@@ -120,6 +132,10 @@ def _output(parser: Parser) -> None:
     parser.add_argument("--output", required=True, help="folder for the stored result")
 
 
+def _optional_output(parser: Parser) -> None:
+    parser.add_argument("--output", help="new folder to write the result to, instead of showing it")
+
+
 def _stream(parser: Parser) -> None:
     parser.add_argument("--arrivals", required=True, help="folder in which Parquet files arrive")
     parser.add_argument("--checkpoint", required=True, help="folder that records the progress")

@@ -127,11 +127,13 @@ def stream_changes(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
-    result = all_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result, args)
+    _hand_over(all_queries()[args.name](spark, args.data), args)
+
+
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a Spark SQL query in which the dataset is the table 'trips'."""
+    _existing_dataset(spark, args).read().createOrReplaceTempView("trips")
+    _hand_over(spark.sql(args.statement), args)
 
 
 def _source(
@@ -174,6 +176,13 @@ def _run_stream(job: StreamJob, args: Namespace) -> None:
         _show(job.drain(args.checkpoint), args)
 
 
+def _hand_over(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show(result, args)
+
+
 def _show(rows: DataFrame, args: Namespace, in_order: bool = False) -> None:
     (rows.orderBy(*rows.columns) if in_order else rows).show(args.rows, truncate=60)
 

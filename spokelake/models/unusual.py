@@ -22,13 +22,13 @@ def _choices() -> dict[str, tuple[Column, Column]]:
     """For each surprise, the key of a situation and of what the trip did in it."""
     start, end = ROUTE
     choices = {
-        "route_surprise": ((start,), end),
-        "rider_surprise": ((start,), "rider_label"),
-        "hour_surprise": (("rider_label", "is_weekend"), PARTITION_HOUR),
+        "route_surprise": (start, [end]),
+        "rider_surprise": (start, ["rider_label"]),
+        "hour_surprise": ("rider_label", ["is_weekend", PARTITION_HOUR]),
     }
     return {
-        name: (fingerprint(F.lit(name), *situation), fingerprint(F.lit(name), *situation, value))
-        for name, (situation, value) in choices.items()
+        name: (fingerprint(F.lit(name), situation), fingerprint(F.lit(name), situation, *values))
+        for name, (situation, values) in choices.items()
     }
 
 
@@ -36,7 +36,7 @@ def score_trips(trips: DataFrame) -> DataFrame:
     """Score every trip by how improbable it is among the others; higher is more unusual.
 
     The ``score`` is the sum of four surprises, each a negative log-likelihood: of the destination
-    and of the rider type at that start station, of the hour for that rider and kind of day, and of
+    and of the rider type at that start station, of the hour and kind of day for that rider, and of
     the duration beside the typical one. ``main_reason`` names the largest. Null counts as a value.
     """
     choices = _choices()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokelake.network import grouping, importance, paths
+from spokelake.network import grouping, importance, paths, rebalancing
 from spokelake.sources.tables import published_trips
 
 
@@ -24,3 +24,9 @@ def quickest_times_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_service_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service zones inside which most trips stay."""
     return grouping.service_zones(published_trips(spark, data_dir))
+
+
+def overnight_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moves within each service zone that undo each day's drift of bikes."""
+    trips = published_trips(spark, data_dir)
+    return rebalancing.overnight_moves(trips, grouping.service_zones(trips))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def count_on_both_sides(columns: Sequence[str], **sides: DataFrame) -> DataFrame:
+def count_on_each_side(columns: Sequence[str], **sides: DataFrame) -> DataFrame:
     """Give each distinct row of ``columns`` with its number of copies on each named side.
 
     Null equals null. Being an aggregate and not a join, it folds copies before the shuffle.

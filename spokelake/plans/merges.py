@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokelake.functions.keys import is_among
-from spokelake.operators.comparison import count_on_both_sides
+from spokelake.operators.comparison import count_on_each_side
 from spokelake.operators.lookups import as_lookup, sized_lookup
 from spokelake.operators.trips import as_published, cast_ids, with_known, with_partition_keys
 from spokelake.schema import PARTITION_DATE, TRIP_COLUMNS
@@ -123,7 +123,7 @@ def _days_that_differ(outgoing: DataFrame, incoming: DataFrame) -> list[date]:
     """Compare by id first; whole rows are read only on days that gain just the ids they lose."""
 
     def compare(columns: Sequence[str], among: Column) -> dict[date, bool]:
-        versions = count_on_both_sides([PARTITION_DATE, *columns], lost=outgoing, gained=incoming)
+        versions = count_on_each_side([PARTITION_DATE, *columns], lost=outgoing, gained=incoming)
         differs = F.bool_or(F.col("lost") != F.col("gained"))
         return dict(versions.where(among).groupBy(PARTITION_DATE).agg(differs).collect())
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokelake.functions.clock import falls_on
 from spokelake.operators.calendar import distinct_days
-from spokelake.operators.comparison import count_on_both_sides
+from spokelake.operators.comparison import count_on_each_side
 from spokelake.operators.tallies import control_totals, sums
 from spokelake.operators.trips import starting_on
 from spokelake.plans.loads import TripLoader
@@ -58,7 +58,7 @@ def refresh_stale_days(loader: TripLoader) -> DataFrame:
 
 
 def _compare_stored_days(source: DataFrame, stored: DataFrame) -> DataFrame:
-    versions = count_on_both_sides(
+    versions = count_on_each_side(
         [PARTITION_DATE, *TRIP_COLUMNS], source_rows=source, stored_rows=stored
     )
     surplus = F.col("source_rows") - F.col("stored_rows")

@@ -66,3 +66,8 @@ def station_id_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's mix of riders, bikes, hours and durations is from recent weeks'."""
     return drift.mix_drift(published_trips(spark, data_dir))
+
+
+def feed_redelivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's deliveries are new trips, amendments or mere repeats."""
+    return versions.redeliveries(raw_table(spark, data_dir, "trip_feed"))

@@ -1,14 +1,15 @@
-"""Trips that are reported more than once, in one read of the source or across two."""
+"""Trips reported more than once: in the feed, in one read of the source or across two."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokelake.functions.clock import utc_date
 from spokelake.functions.text import exact_text
 from spokelake.operators.calendar import distinct_days
-from spokelake.operators.comparison import count_on_both_sides
+from spokelake.operators.comparison import count_on_each_side
 from spokelake.operators.lookups import as_lookup
 from spokelake.operators.tallies import sums
-from spokelake.operators.trips import as_published, starting_on, with_known
+from spokelake.operators.trips import as_published, cast_ids, starting_on, with_known
 from spokelake.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from spokelake.sources.scratch import materialize
 
@@ -58,7 +59,7 @@ def diff_reads(old_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
     old = as_published(old_raw)
     new = as_published(starting_on(new_raw, distinct_days(old)))
     versions = materialize(
-        count_on_both_sides(
+        count_on_each_side(
             TRIP_COLUMNS, old_rows=with_known(old, "trip_id"), new_rows=with_known(new, "trip_id")
         )
     )
@@ -90,3 +91,37 @@ def diff_reads(old_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
         old_rows,
         new_rows,
     )
+
+
+def redeliveries(feed: DataFrame) -> DataFrame:
+    """Count each day's deliveries as ``new_trips``, ``amendments`` or unchanged ``repeats``.
+
+    Days are those of arrival, and order is that of ``delivery_id``. Deliveries without a usable
+    trip id cannot be told apart and count as ``unidentified``.
+    """
+    deliveries = cast_ids(feed).withColumn("received_date", utc_date("received_at"))
+    first = [
+        F.min("delivery_id").alias("delivery_id"),
+        F.min_by("received_date", "delivery_id").alias("received_date"),
+    ]
+    versions = materialize(
+        with_known(deliveries, "trip_id")
+        .groupBy(*TRIP_COLUMNS)
+        .agg(*first)
+        .select("trip_id", "delivery_id", "received_date")
+    )
+    counts = count_on_each_side(
+        ["received_date"],
+        deliveries=deliveries,
+        unidentified=deliveries.where("trip_id IS NULL"),
+        versions=versions,
+        new_trips=versions.groupBy("trip_id").agg(*first),
+    )
+    return counts.select(
+        "received_date",
+        "deliveries",
+        "new_trips",
+        (F.col("versions") - F.col("new_trips")).alias("amendments"),
+        (F.col("deliveries") - F.col("unidentified") - F.col("versions")).alias("repeats"),
+        "unidentified",
+    )

@@ -35,12 +35,15 @@ def build_session(
     """Start a session; without ``master`` it runs wherever ``spark-submit`` sends it."""
     builder = SparkSession.builder.appName("spokelake").config(map=_SETTINGS)
     if master:
-        builder = builder.master(master)
-        if is_single_machine(master):
-            builder = builder.config(map=_SINGLE_MACHINE_SETTINGS)
+        builder = builder.master(master).config(map=machine_settings(master))
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def machine_settings(master: str) -> dict[str, str]:
+    """Settings that suit a single machine, if the master URL names one."""
+    return dict(_SINGLE_MACHINE_SETTINGS) if is_single_machine(master) else {}
+
+
 def is_single_machine(master: str) -> bool:
     """Tell whether a master URL runs all tasks on this machine."""
     return master == "local" or master.startswith(("local[", "local-cluster["))

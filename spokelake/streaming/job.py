@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spokelake.session import fallback_settings
+from spokelake.session import fallback_settings, machine_settings
 
 # Without a watermark state only grows, so it belongs on the executors' disks and not their heaps.
 # A batch then uploads just its own changes to the checkpoint.
@@ -36,7 +36,9 @@ class StreamJob:
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.store)
         if trigger:
             writer = writer.trigger(**trigger)
-        with fallback_settings(self.rows.sparkSession, _STATE_SETTINGS):
+        spark = self.rows.sparkSession
+        settings = _STATE_SETTINGS | machine_settings(spark.sparkContext.master)
+        with fallback_settings(spark, settings):
             return writer.option("checkpointLocation", str(checkpoint)).start()
 
     def drain(self, checkpoint: str) -> DataFrame:

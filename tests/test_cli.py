@@ -1,5 +1,7 @@
 """The command line, run in this process on the tests' session."""
 
+import shlex
+
 import pytest
 
 from spokelake.cli import main
@@ -17,7 +19,7 @@ def run(spark, monkeypatch, capsys):
 
     def run_command(line: str, status: int = 0) -> str:
         try:
-            outcome = main(line.split())
+            outcome = main(shlex.split(line))
         except SystemExit as stop:
             outcome = stop.code
         printed = capsys.readouterr()
@@ -34,6 +36,17 @@ def test_daily_runs_load_and_publish(spark, run, awkward, tmp_path, table_name):
     assert_matches_sql(spark.table(table_name), awkward, expected)
 
 
+def test_arguments_from_a_file_and_a_question_in_sql(spark, run, awkward, tmp_path):
+    (tmp_path / "lake.args").write_text(f"# Our lake.\n--dataset '{tmp_path}/my trips'\n")
+    lake = f"@{tmp_path}/lake.args"
+    run(f"backfill 2023-01-01 2024-06-01 --source {awkward}/trips.parquet --daily-folders {lake}")
+
+    statement = "SELECT partition_date AS date, count(trip_id) AS trip_count FROM trips GROUP BY 1"
+    run(f"sql '{statement}' {lake} --output {tmp_path}/answer")
+    answer = spark.read.parquet(str(tmp_path / "answer"))
+    assert_matches_sql(answer, awkward, definition("reports", "trips_per_day"))
+
+
 def test_a_dataset_is_brought_up_to_date_and_reported_on(run, awkward, tmp_path, table_name):
     dataset = f"--dataset {tmp_path}/trips"
     earlier = f"--source {awkward}/trips_prior.parquet {dataset}"

@@ -13,9 +13,10 @@ from spokelake.models.forecast import week_forecast
 from spokelake.models.rider_type import RiderTypeModel
 from spokelake.models.station_types import usage_clusters
 from spokelake.models.unusual import score_trips
+from spokelake.operators.trips import cast_ids, with_partition_keys
 from spokelake.ready_made import queries_of
 from tests.awkward import awkward_tables
-from tests.building import published, trip, write_tables
+from tests.building import published, raw, trip, write_tables
 from tests.comparing import rows_of, sql_rows
 
 TRAINING = "start_time < TIMESTAMP '2024-04-01'"
@@ -164,9 +165,11 @@ def test_planted_faults_score_highest_and_name_their_reason(spark):
         "duration": trip(3, minutes=900),
         "rider": trip(4, subscriber_type="Staff"),
     }
-    scores = score_trips(published(spark, [*ordinary, *faults.values(), trip(5, minutes=0)]))
-    highest = scores.orderBy("score", ascending=False).limit(5).select("trip_id", "main_reason")
-    assert rows_of(highest) == [*enumerate(faults, start=1), (5, "duration")]
+    incomplete = [trip(5, minutes=0), trip(6, start=None)]
+    rows = raw(spark, [*ordinary, *faults.values(), *incomplete])
+    scores = score_trips(with_partition_keys(cast_ids(rows)))
+    highest = scores.orderBy("score", ascending=False).limit(6).select("trip_id", "main_reason")
+    assert rows_of(highest) == [*enumerate(faults, start=1), (5, "duration"), (6, "hour")]
 
 
 def test_every_row_gets_a_finite_score(spark, awkward):

@@ -12,6 +12,7 @@ from spokelake.network import queries
 from spokelake.network.grouping import networks, service_zones
 from spokelake.network.importance import page_rank
 from spokelake.network.paths import times_from_hub
+from spokelake.network.rebalancing import overnight_moves
 from spokelake.ready_made import queries_of
 from tests.building import published, trip
 from tests.comparing import rows_of, sql_rows
@@ -119,6 +120,32 @@ def test_zones_keep_most_trips_inside_without_swallowing_the_city(spark, medium_
     assert reported == pytest.approx(inside)
 
 
+def test_moves_stay_in_their_zone_and_leave_the_rest_to_the_depot(spark):
+    links = [(1, 2)] * 3 + [(1, 3)] * 2 + [(4, 3)] * 2 + [(1, 9), (5, 5)]
+    zones = spark.range(1, 10).selectExpr("id AS station_id", "if(id < 9, 1L, 9L) AS zone_id")
+    moves = [row[1:] for row in rows_of(overnight_moves(along(spark, links), zones))]
+    assert moves == [(1, None, 4, 1), (1, 2, 1, 2), (1, 2, 4, 1), (1, 3, 1, 4), (9, 9, None, 1)]
+
+
+def test_moves_undo_each_days_drift_with_at_most_one_per_station(spark, awkward):
+    rides = "SELECT start_time::DATE, start_station_id, end_time::DATE, end_station_id FROM rides"
+    stock = Counter()
+    for start_day, start, end_day, end in sql_rows(awkward, rides):
+        stock[start_day, start] -= 1
+        stock[end_day, end] += 1
+
+    def unbalanced():
+        return [key for key, bikes in stock.items() if bikes and key[1] is not None]
+
+    moves = rows_of(queries.overnight_rebalancing_plan(spark, awkward))
+    assert 0 < len(moves) <= len(unbalanced())
+    for day, _, giver, taker, bikes in moves:
+        assert bikes > 0
+        stock[day, giver] -= bikes
+        stock[day, taker] += bikes
+    assert unbalanced() == []
+
+
 @pytest.mark.parametrize("name", queries_of("network"))
 def test_no_trips_give_no_stations(spark, no_rows, name):
     assert queries_of("network")[name](spark, no_rows).collect() == []
