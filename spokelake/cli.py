@@ -20,11 +20,14 @@ from spokelake.sources.partitioned import UnfinishedRewriteError
 
 
 class Parser(argparse.ArgumentParser):
-    """Reads an argument ``@FILE`` as a file of further arguments, written as in a shell."""
+    """Reads an argument ``@FILE`` as a file of further arguments."""
 
     def convert_arg_line_to_args(self, arg_line: str) -> list[str]:
-        """Split a line of such a file, leaving out its comment."""
-        return shlex.split(arg_line, comments=True)
+        """Split a line at its unquoted spaces. A line that begins with ``#`` is a comment."""
+        try:
+            return [] if arg_line.lstrip().startswith("#") else shlex.split(arg_line)
+        except ValueError as error:
+            self.error(f"{error} in the argument line {arg_line!r}")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -76,6 +79,7 @@ def build_parser() -> Parser:
     validate = command(commands.validate, _source, _dataset, _layout)
     validate.add_argument("--quarantine", required=True, help="folder for the rejected rows")
     validate.add_argument("--first-day", type=_day, required=True, help="first day of service")
+    validate.add_argument("--replace-all", action="store_true", help="even if the dataset exists")
     command(commands.merge_changes, _source, _dataset)
     command(commands.merge_late, _source, _dataset)
     compact = command(commands.compact, _dataset)
@@ -83,7 +87,8 @@ def build_parser() -> Parser:
     compact.add_argument("--days", type=_day, nargs=2, metavar=("FIRST", "LAST"), help="only these")
     command(commands.register, _dataset).add_argument("--table", required=True)
     command(commands.report, _dataset, _output)
-    command(commands.stream, _stream, _output).add_argument("job", choices=commands.FEED_JOBS)
+    stream = command(commands.stream, _stream, _output, _id_width)
+    stream.add_argument("job", choices=commands.FEED_JOBS)
     command(commands.stream_alerts, _stream, _dataset, _output)
     command(commands.stream_changes, _stream, _dataset)
     query = command(commands.query, _optional_output)
@@ -108,6 +113,10 @@ def _source(parser: Parser) -> None:
 
 def _dataset(parser: Parser) -> None:
     parser.add_argument("--dataset", required=True, help="root folder of the trip dataset")
+    _id_width(parser)
+
+
+def _id_width(parser: Parser) -> None:
     parser.add_argument("--id-bits", type=int, choices=(32, 64), default=32, help="width of ids")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokelake.days import DayRange, consecutive_ranges
-from spokelake.operators.trips import as_published
+from spokelake.operators.trips import as_published, with_known
 from spokelake.plans import compaction, merges, reconciliation, validation
 from spokelake.plans.loads import TripLoader
 from spokelake.ready_made import all_queries
@@ -28,11 +28,13 @@ FEED_JOBS = {
     "dedup": ingest.first_copies,
     "daily-totals": live.daily_totals,
     "top-stations": live.top_stations,
-    "rolling-starts": live.rolling_starts,
+    "rolling-starts": lambda feed, root, id_bits: live.rolling_starts(feed, root),
     "bike-positions": live.bike_positions,
 }
 
-_FORMATS_WITHOUT_SCHEMA = ("csv", "json")
+# These carry no schema. A line or a header that does not fit the declared one fails the job.
+_TEXT_FORMATS = ("csv", "json")
+_STRICT_TEXT_OPTIONS = {"mode": "FAILFAST", "enforceSchema": "false"}
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -62,14 +64,17 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 def reconcile(spark: SparkSession, args: Namespace) -> None:
     """Show which days are current, stale or not loaded; change nothing."""
-    dataset = _existing_dataset(spark, args)
-    expected = as_published(_source(spark, args), args.id_bits)
+    dataset = _dataset_to_read(spark, args)
+    expected = as_published(_trips_source(spark, args), args.id_bits)
     _show(reconciliation.reconcile(expected, dataset.read()), args, in_order=True)
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
-    """Load the source's sound rows and quarantine the others."""
-    source, dataset = _source(spark, args), _dataset(spark, args)
+    """Build the whole dataset from the source's sound rows, and quarantine the others."""
+    source = _trips_source(spark, args)
+    dataset = TripDataset(spark, args.dataset, hourly=not args.daily_folders, id_bits=args.id_bits)
+    if dataset.folder_keys() and not args.replace_all:
+        raise ValueError(f"this would replace every day of {args.dataset}; say --replace-all")
     verdicts = validation.load_validated(source, dataset, args.quarantine, args.first_day)
     _show(verdicts, args, in_order=True)
 
@@ -77,31 +82,32 @@ def validate(spark: SparkSession, args: Namespace) -> None:
 def merge_changes(spark: SparkSession, args: Namespace) -> None:
     """Merge a source of inserts, updates and deletes into the dataset."""
     changes = _source(spark, args, CHANGE_SCHEMA)
-    _print_days(merges.merge_changes(_existing_dataset(spark, args), changes))
+    _print_days(merges.merge_changes(_dataset_to_change(spark, args), changes))
 
 
 def merge_late(spark: SparkSession, args: Namespace) -> None:
     """Add those trips of a source of deliveries that the dataset lacks."""
     feed = _source(spark, args, FEED_SCHEMA)
-    _show(merges.merge_late_trips(_existing_dataset(spark, args), feed), args, in_order=True)
+    _show(merges.merge_late_trips(_dataset_to_change(spark, args), feed), args, in_order=True)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge each partition's small files."""
     days = DayRange(*args.days) if args.days else None
-    files = compaction.compact(_existing_dataset(spark, args), args.rows_per_file, days)
+    dataset = TripDataset.existing(spark, args.dataset, args.id_bits, days)
+    files = compaction.compact(dataset, args.rows_per_file, days)
     _show(files.where("files_after < files_before"), args, in_order=True)
 
 
 def register(spark: SparkSession, args: Namespace) -> None:
     """Publish the dataset as an external table."""
-    register_table(_existing_dataset(spark, args), args.table)
+    register_table(_dataset_to_read(spark, args), args.table)
     print(f"registered {args.table}")
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run the nine standard reports on the dataset, store them and show them."""
-    for name, rows in store_reports(_existing_dataset(spark, args).read(), args.output).items():
+    for name, rows in store_reports(_dataset_to_read(spark, args).read(), args.output).items():
         # Stored rows have no order. The top list goes by its count, the others by their keys.
         by_count = [F.desc("trip_start_count")] if name == "top_start_stations" else []
         print(name)
@@ -110,19 +116,20 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the deliveries that arrive in a folder."""
-    _run_stream(FEED_JOBS[args.job](_arrivals(spark, args, FEED_SCHEMA), args.output), args)
+    feed = _arrivals(spark, args, FEED_SCHEMA)
+    _run_stream(FEED_JOBS[args.job](feed, args.output, id_bits=args.id_bits), args)
 
 
 def stream_alerts(spark: SparkSession, args: Namespace) -> None:
     """Store an alert for each arriving trip that is unusually long, judged by the dataset."""
-    feed, history = _arrivals(spark, args, FEED_SCHEMA), _existing_dataset(spark, args).read()
-    _run_stream(live.long_trip_alerts(feed, history, args.output), args)
+    feed, history = _arrivals(spark, args, FEED_SCHEMA), _dataset_to_read(spark, args).read()
+    _run_stream(live.long_trip_alerts(feed, history, args.output, id_bits=args.id_bits), args)
 
 
 def stream_changes(spark: SparkSession, args: Namespace) -> None:
     """Apply the corrections that arrive in a folder to the dataset."""
     changes = _arrivals(spark, args, CHANGE_SCHEMA)
-    _run_stream(ingest.apply_corrections(changes, _existing_dataset(spark, args)), args)
+    _run_stream(ingest.apply_corrections(changes, _dataset_to_change(spark, args)), args)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -132,31 +139,39 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL query in which the dataset is the table 'trips'."""
-    _existing_dataset(spark, args).read().createOrReplaceTempView("trips")
+    _dataset_to_read(spark, args).read().createOrReplaceTempView("trips")
     _hand_over(spark.sql(args.statement), args)
 
 
-def _source(
-    spark: SparkSession, args: Namespace, schema: StructType = RAW_TRIP_SCHEMA
-) -> DataFrame:
+def _source(spark: SparkSession, args: Namespace, schema: StructType) -> DataFrame:
     options = dict(args.option) | ({"path": args.source} if args.source else {})
     if not options:
         raise ValueError("name the source with --source or --option")
-    declared = schema if args.format in _FORMATS_WITHOUT_SCHEMA else None
-    return read_source(spark, args.format, options, declared)
+    if args.format.lower() in _TEXT_FORMATS:
+        return read_source(spark, args.format, _STRICT_TEXT_OPTIONS | options, schema)
+    return read_source(spark, args.format, options)
 
 
-def _dataset(spark: SparkSession, args: Namespace) -> TripDataset:
-    return TripDataset(spark, args.dataset, hourly=not args.daily_folders, id_bits=args.id_bits)
+def _trips_source(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Under a declared schema a missing column reads as null, and a load would empty its days."""
+    source = _source(spark, args, RAW_TRIP_SCHEMA)
+    is_declared = args.format.lower() in _TEXT_FORMATS
+    if is_declared and with_known(source, "start_time").isEmpty() and not source.isEmpty():
+        raise ValueError("no row of the source has a start_time")
+    return source
 
 
-def _existing_dataset(spark: SparkSession, args: Namespace) -> TripDataset:
+def _dataset_to_read(spark: SparkSession, args: Namespace) -> TripDataset:
+    return TripDataset.existing(spark, args.dataset, days=[])
+
+
+def _dataset_to_change(spark: SparkSession, args: Namespace) -> TripDataset:
     return TripDataset.existing(spark, args.dataset, args.id_bits)
 
 
 def _loader(spark: SparkSession, args: Namespace) -> TripLoader:
     return TripLoader(
-        _source(spark, args),
+        _trips_source(spark, args),
         args.dataset,
         args.table,
         day_offset=args.day_offset,

@@ -52,9 +52,7 @@ def apply_changes(dataset: TripDataset, latest: DataFrame) -> list[date]:
         days = _days_that_differ(outgoing, incoming)
         if days:
             staying = dataset.read(days).join(changed_ids, "trip_id", "left_anti")
-            merged = staying.unionByName(incoming, allowMissingColumns=True)
-            with dataset.rewriting(merged) as rows:
-                dataset.replace(rows, days)
+            dataset.rewrite(staying.unionByName(incoming, allowMissingColumns=True), days)
     return days
 
 
@@ -72,7 +70,7 @@ def merge_late_trips(dataset: TripDataset, feed: DataFrame) -> DataFrame:
     first_deliveries = (
         with_known(as_published(feed, dataset.id_bits), "trip_id")
         .groupBy("trip_id")
-        .agg(F.min_by(F.struct(*dataset.schema.names), "delivery_id").alias("trip"))
+        .agg(F.min_by(F.struct(*dataset.schema.names), F.struct("delivery_id")).alias("trip"))
         .select("trip.*")
     )
     with Scratch(dataset.spark, "late-trips") as scratch:

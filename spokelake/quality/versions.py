@@ -102,7 +102,7 @@ def redeliveries(feed: DataFrame) -> DataFrame:
     deliveries = cast_ids(feed).withColumn("received_date", utc_date("received_at"))
     first = [
         F.min("delivery_id").alias("delivery_id"),
-        F.min_by("received_date", "delivery_id").alias("received_date"),
+        F.min_by("received_date", F.struct("delivery_id")).alias("received_date"),
     ]
     versions = materialize(
         with_known(deliveries, "trip_id")

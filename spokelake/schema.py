@@ -1,6 +1,6 @@
 """Column names and types of the tables that the library reads and publishes.
 
-Every column is nullable and no trip column is a key.
+Every trip column can be null, and none is a key. ``delivery_id`` and ``change_id`` are keys.
 """
 
 from pyspark.sql.types import (

@@ -4,6 +4,7 @@ The jobs themselves take any session. Their results depend neither on its time z
 ANSI mode, and they never stop it.
 """
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -28,6 +29,9 @@ _SINGLE_MACHINE_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
 }
 
+_fallback_lock = threading.Lock()
+_fallback_holders: list[tuple[SparkSession, str]] = []
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -51,12 +55,24 @@ def is_single_machine(master: str) -> bool:
 
 @contextmanager
 def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session has left unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply, for the length of the block, those settings that the session has left unset.
+
+    If the blocks of several threads overlap, a setting lasts until the last of them ends.
+    """
+    with _fallback_lock:
+        held = [
+            key
+            for key in settings
+            if (spark, key) in _fallback_holders or spark.conf.get(key, None) is None
+        ]
+        for key in held:
+            spark.conf.set(key, settings[key])
+            _fallback_holders.append((spark, key))
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _fallback_lock:
+            for key in held:
+                _fallback_holders.remove((spark, key))
+                if (spark, key) not in _fallback_holders:
+                    spark.conf.unset(key)

@@ -43,13 +43,19 @@ class TripDataset(PartitionedDataset):
         self._id_type = id_type(id_bits)
 
     @classmethod
-    def existing(cls, spark: SparkSession, root: str, id_bits: int = 32) -> TripDataset:
-        """Open a dataset with the layout and columns of its files, so a rewrite keeps both."""
+    def existing(
+        cls, spark: SparkSession, root: str, id_bits: int = 32, days: Iterable[date] | None = None
+    ) -> TripDataset:
+        """Open a dataset with the layout and columns of its files, so a rewrite keeps both.
+
+        Only the files of ``days``, by default all, are searched for delivery ids. A reader that
+        needs just the published columns can name no day.
+        """
         if not folders.exists(spark, str(root)):
             raise FileNotFoundError(f"no dataset at {root}")
         hourly = cls(spark, root).stored_depth() != 1
         widest = cls(spark, root, hourly=hourly, delivery_ids=True)
-        delivery_ids = not with_known(widest.read(), "delivery_id").isEmpty()
+        delivery_ids = not with_known(widest.read(days), "delivery_id").isEmpty()
         return cls(spark, root, hourly=hourly, id_bits=id_bits, delivery_ids=delivery_ids)
 
     def prepare(self, raw: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Folders on any file system that the session can reach."""
 
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -27,10 +27,18 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def touch(spark: SparkSession, location: str) -> None:
-    """Create an empty file."""
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file; there must be none yet."""
     file_system, path = resolve(spark, location)
-    file_system.create(path, False).close()
+    with closing(file_system.create(path, False)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """Read a small file."""
+    file_system, path = resolve(spark, location)
+    with closing(file_system.open(path)) as file:
+        return file.readAllBytes().decode()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

@@ -91,34 +91,33 @@ class PartitionedDataset:
         if keys is not None:
             keys = list(keys)
             rows = rows.where(is_among(self._key_column, keys))
-        stored_keys = self._present(keys)
-        if not stored_keys:
-            self.overwrite_partitions(self._spread(rows))
-            return
+        self._require_writable()
+        self._swap_in_and_vacate(rows, self._present(keys))
 
-        written = self._overwrite_and_report(rows)
-        for key in stored_keys:
-            if key not in written:
-                self._empty_key(key)
-            elif self._is_nested:
-                self._empty_inner_partitions(key, keep=written[key])
+    def rewrite(self, rows: DataFrame, keys: Iterable[Key]) -> None:
+        """Like `replace`, for rows made from the dataset's own: they go through `rewriting`."""
+        keys = list(keys)
+        with self.rewriting(rows.where(is_among(self._key_column, keys)), keys) as copy:
+            self._swap_in_and_vacate(copy, self._present(keys))
 
     @contextmanager
-    def rewriting(self, rows: DataFrame) -> Iterator[DataFrame]:
+    def rewriting(self, rows: DataFrame, whole_keys: Sequence[Key] = ()) -> Iterator[DataFrame]:
         """Yield a safety copy of whole partitions made from the dataset's own rows, to write back.
 
         Until the block has succeeded, or `complete_rewrites` has run, other writers are refused.
         """
         self._require_writable()
         helpers = [name for name in rows.columns if name not in self.schema.names]
-        with self._copies.holding(self._as_stored(rows, *helpers)) as location:
+        stored = self._as_stored(rows, *helpers)
+        with self._copies.holding(stored, [str(key) for key in whole_keys]) as location:
             yield self.spark.read.schema(rows.schema).parquet(location)
 
     def complete_rewrites(self) -> None:
-        """Swap in the partitions of an interrupted rewrite. No rewrite may be running."""
+        """Bring an interrupted rewrite to its end. No rewrite may be running."""
         for folder in self._copies.unfinished():
-            with self._copies.restoring(folder) as location:
-                self._swap_in(self._spread(self.spark.read.schema(self.schema).parquet(location)))
+            with self._copies.restoring(folder) as (location, whole_keys):
+                copy = self.spark.read.schema(self.schema).parquet(location)
+                self._swap_in_and_vacate(copy, self._present(whole_keys))
             _log.warning("completed an interrupted rewrite; %s is no longer needed", folder)
 
     def stored_depth(self) -> int | None:
@@ -187,14 +186,26 @@ class PartitionedDataset:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.root)
 
-    def _overwrite_and_report(self, rows: DataFrame) -> dict[str, set[str]]:
+    def _swap_in_and_vacate(self, rows: DataFrame, stored_keys: Sequence[str]) -> None:
+        """Swap the rows in, then empty those partitions of the stored keys that got none."""
+        if not stored_keys:
+            self._swap_in(self._spread(rows))
+            return
+        written = self._swap_in_and_report(rows)
+        for key in stored_keys:
+            if key not in written:
+                self._empty_key(key)
+            elif self._is_nested:
+                self._empty_inner_partitions(key, keep=written[key])
+
+    def _swap_in_and_report(self, rows: DataFrame) -> dict[str, set[str]]:
         """Return the keys written, each with its inner partitions.
 
         The write itself reports them, since a second read of the source could differ.
         """
         observation = Observation()
         partitions = F.to_json(F.collect_set(F.struct(*self.partition_columns))).alias("written")
-        self.overwrite_partitions(self._spread(rows).observe(observation, partitions))
+        self._swap_in(self._spread(rows).observe(observation, partitions))
         written: dict[str, set[str]] = {}
         for partition in json.loads(observation.get["written"]):
             key, *inner = (str(partition[name]) for name in self.partition_columns)

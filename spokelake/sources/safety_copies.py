@@ -5,8 +5,9 @@ between the two can go back to its source; a merge or a compaction cannot. So th
 new rows in a hidden folder beside the partitions, from which a later run can complete the swap.
 """
 
+import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokelake.sources import folders
 
 _PREFIX = ".rewrite-"
+_KEYS = "keys.json"
 _PENDING = "PENDING"
 _RESTORED = "RESTORED"
 
@@ -27,8 +29,11 @@ class SafetyCopies:
         self._own_folder: str | None = None
 
     @contextmanager
-    def holding(self, rows: DataFrame) -> Iterator[str]:
-        """Store the rows and yield their location. The copy outlives the block if that fails."""
+    def holding(self, rows: DataFrame, keys: Sequence[str]) -> Iterator[str]:
+        """Store rows, with the keys that they replace whole, and yield the rows' location.
+
+        The copy outlives the block if that fails.
+        """
         own_folder = f"{self._root}/{_PREFIX}{uuid.uuid4().hex}"
         file_system, own_path = folders.resolve(self._spark, own_folder)
         try:
@@ -37,7 +42,8 @@ class SafetyCopies:
             file_system.delete(own_path, True)
             raise
 
-        folders.touch(self._spark, f"{own_folder}/{_PENDING}")
+        folders.write_text(self._spark, f"{own_folder}/{_KEYS}", json.dumps(list(keys)))
+        folders.write_text(self._spark, f"{own_folder}/{_PENDING}", "")
         self._own_folder = own_folder
         try:
             yield f"{own_folder}/rows"
@@ -59,7 +65,7 @@ class SafetyCopies:
         ]
 
     @contextmanager
-    def restoring(self, folder: str) -> Iterator[str]:
-        """Yield the location of another run's copy, and then mark it as done with."""
-        yield f"{folder}/rows"
-        folders.touch(self._spark, f"{folder}/{_RESTORED}")
+    def restoring(self, folder: str) -> Iterator[tuple[str, list[str]]]:
+        """Yield the location and keys of another run's copy, and then mark it as done with."""
+        yield f"{folder}/rows", json.loads(folders.read_text(self._spark, f"{folder}/{_KEYS}"))
+        folders.write_text(self._spark, f"{folder}/{_RESTORED}", "")

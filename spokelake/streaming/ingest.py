@@ -11,20 +11,20 @@ from spokelake.streaming.job import StreamJob
 from spokelake.streaming.sinks import AppendLog, DeliveryAppender
 
 
-def load_deliveries(feed: DataFrame, root: str) -> StreamJob:
+def load_deliveries(feed: DataFrame, root: str, id_bits: int = 32) -> StreamJob:
     """Add each delivery, with its ``delivery_id``, to the partition of its own start time."""
-    dataset = TripDataset(feed.sparkSession, root, delivery_ids=True)
+    dataset = TripDataset(feed.sparkSession, root, id_bits=id_bits, delivery_ids=True)
     return StreamJob(dataset.prepare(feed), "append", DeliveryAppender(dataset).store, dataset.read)
 
 
-def first_copies(feed: DataFrame, root: str) -> StreamJob:
+def first_copies(feed: DataFrame, root: str, id_bits: int = 32) -> StreamJob:
     """Store each distinct trip once, however often and however late it is delivered again.
 
     A trip is new if the first and the last batch that held it are the same. Unlike
     ``dropDuplicates``, that aggregate folds a flood of copies before the shuffle.
     """
     new_trips = (
-        as_published(feed)
+        as_published(feed, id_bits)
         .withColumn("batch_time", F.current_timestamp())
         .groupBy(*TRIP_COLUMNS)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))

@@ -14,19 +14,19 @@ from spokelake.streaming.job import StreamJob
 from spokelake.streaming.sinks import AppendLog, UpdateLog
 
 
-def daily_totals(feed: DataFrame, root: str) -> StreamJob:
+def daily_totals(feed: DataFrame, root: str, id_bits: int = 32) -> StreamJob:
     """Keep each day's number of trips and mean duration."""
     totals = (
-        tally(as_published(feed))
+        tally(as_published(feed, id_bits))
         .groupBy(F.col(PARTITION_DATE).alias("date"))
         .agg(*sums("trip_count"), mean_minutes().alias("average_duration"))
     )
     return _keyed_table(totals, root, ["date"])
 
 
-def top_stations(feed: DataFrame, root: str, count: int = 5) -> StreamJob:
+def top_stations(feed: DataFrame, root: str, count: int = 5, id_bits: int = 32) -> StreamJob:
     """Publish the stations with most starts so far after every batch."""
-    starts = starts_per_station(tally(as_published(feed)))
+    starts = starts_per_station(tally(as_published(feed, id_bits)))
     board = Snapshot(feed.sparkSession, root, "top_start_stations", starts.schema)
 
     def publish(all_stations: DataFrame, _batch_id: int) -> None:
@@ -49,11 +49,11 @@ def rolling_starts(
     return _keyed_table(counts, root, ["start_station_id", "window_start"])
 
 
-def bike_positions(feed: DataFrame, root: str) -> StreamJob:
+def bike_positions(feed: DataFrame, root: str, id_bits: int = 32) -> StreamJob:
     """Keep the end station of each bike's latest trip; the later delivery wins a tie."""
     latest = F.max(F.struct("start_time", "delivery_id", "end_station_id", "end_station_name"))
     positions = (
-        with_known(as_published(feed), "bike_id", "end_station_id")
+        with_known(as_published(feed, id_bits), "bike_id", "end_station_id")
         .groupBy("bike_id")
         .agg(
             latest["end_station_id"].alias("station_id"),
@@ -66,7 +66,12 @@ def bike_positions(feed: DataFrame, root: str) -> StreamJob:
 
 
 def long_trip_alerts(
-    feed: DataFrame, history: DataFrame, root: str, percent: int = 95, min_trips: int = 20
+    feed: DataFrame,
+    history: DataFrame,
+    root: str,
+    percent: int = 95,
+    min_trips: int = 20,
+    id_bits: int = 32,
 ) -> StreamJob:
     """Store an alert for each delivery longer than that percentile of its station's history.
 
@@ -79,7 +84,7 @@ def long_trip_alerts(
     )
     limits = as_lookup(percentiles.where(F.col("value_count") >= min_trips).drop("value_count"))
     too_long = feed.join(limits, station).where(F.col("duration_minutes") > F.col("limit_minutes"))
-    alerts = cast_ids(too_long).select(
+    alerts = cast_ids(too_long, id_bits).select(
         "delivery_id", "trip_id", station, "duration_minutes", "limit_minutes"
     )
     log = AppendLog(feed.sparkSession, root, alerts.schema)

@@ -8,7 +8,7 @@ from spokelake.cli import main
 from spokelake.definitions import definition
 from spokelake.ready_made import all_queries
 from spokelake.sources.dataset import TripDataset
-from tests.building import change, delivery, trip, write_file
+from tests.building import change, delivery, files_under, trip, write_file
 from tests.comparing import assert_matches_sql, rows_of
 
 
@@ -37,9 +37,10 @@ def test_daily_runs_load_and_publish(spark, run, awkward, tmp_path, table_name):
 
 
 def test_arguments_from_a_file_and_a_question_in_sql(spark, run, awkward, tmp_path):
-    (tmp_path / "lake.args").write_text(f"# Our lake.\n--dataset '{tmp_path}/my trips'\n")
+    (tmp_path / "lake.args").write_text(f"# Our lake.\n--dataset '{tmp_path}/trips #2'\n")
     lake = f"@{tmp_path}/lake.args"
     run(f"backfill 2023-01-01 2024-06-01 --source {awkward}/trips.parquet --daily-folders {lake}")
+    assert (tmp_path / "trips #2").is_dir()
 
     statement = "SELECT partition_date AS date, count(trip_id) AS trip_count FROM trips GROUP BY 1"
     run(f"sql '{statement}' {lake} --output {tmp_path}/answer")
@@ -72,28 +73,49 @@ def test_a_csv_source_is_validated(spark, run, tmp_path):
     # Made-up rows; the second id is corrupted on purpose.
     line = "{};Staff;7;cargo;2024-04-29T08:00:00Z;1;Quay;2;Park;10\n"
     (tmp_path / "trips.csv").write_text(line.format("1") + line.format("x2"))
-    printed = run(
+    validate = (
         f"validate --format csv --option sep=; --source {tmp_path}/trips.csv"
         f" --dataset {tmp_path}/trips --quarantine {tmp_path}/rejects --first-day 2024-01-01"
     )
-    assert "bad_trip_id" in printed
+    assert "bad_trip_id" in run(validate)
+    assert "--replace-all" in run(validate, status=1)
+    run(f"{validate} --replace-all")
     assert rows_of(TripDataset(spark, tmp_path / "trips").read().select("trip_id")) == [(1,)]
 
 
+# Made-up exports, broken on purpose.
+@pytest.mark.parametrize(
+    ("source_format", "text"),
+    [
+        ("json", '{"trip_id": "2", "startTime": "2024-04-29T08:00:00Z"}'),
+        ("csv", "2,Staff,7,cargo,29 April 8 o'clock,1,Quay,2,Park,10"),
+    ],
+)
+def test_a_source_whose_times_cannot_be_read_empties_no_day(run, tmp_path, source_format, text):
+    write_file(tmp_path / "sound.parquet", [trip()], "trips")
+    load = f"load 2024-04-30 --dataset {tmp_path}/trips"
+    run(f"{load} --source {tmp_path}/sound.parquet")
+    stored = files_under(tmp_path / "trips")
+
+    (tmp_path / "broken").write_text(text)
+    run(f"{load} --source {tmp_path}/broken --format {source_format}", status=1)
+    assert files_under(tmp_path / "trips") == stored
+
+
 def test_streams_take_up_where_they_stopped(spark, run, tmp_path):
     feed = f"--arrivals {tmp_path}/feed --checkpoint {tmp_path}/progress"
-    for number in (1, 2):
+    for number in (1, 3_000_000_000):
         deliveries = [delivery(number, trip(number))]
         write_file(tmp_path / f"feed/{number}.parquet", deliveries, "trip_feed")
-        run(f"stream load {feed}/load --output {tmp_path}/trips")
-    dataset = f"--dataset {tmp_path}/trips"
+        run(f"stream load {feed}/load --output {tmp_path}/trips --id-bits 64")
+    dataset = f"--dataset {tmp_path}/trips --id-bits 64"
     alerts = run(f"stream-alerts {feed}/alerts {dataset} --output {tmp_path}/alerts")
     assert "limit_minutes" in alerts
 
     write_file(tmp_path / "changes/1.parquet", [change(1, "delete", trip(1))], "trip_changes")
     run(f"stream-changes --arrivals {tmp_path}/changes --checkpoint {tmp_path}/merged {dataset}")
     stored = spark.read.parquet(str(tmp_path / "trips"))
-    assert rows_of(stored.select("delivery_id", "trip_id")) == [(2, 2)]
+    assert rows_of(stored.select("delivery_id", "trip_id")) == [(3_000_000_000, 3_000_000_000)]
 
 
 def test_ready_made_queries_are_listed_shown_and_stored(spark, run, awkward, tmp_path):

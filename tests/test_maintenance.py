@@ -223,3 +223,15 @@ def test_merge_cut_short_in_the_swap_is_completed_by_the_next(spark, tmp_path):
     restarted = TripDataset(spark, tmp_path)
     merge_changes(restarted, changes)
     assert places(restarted) == [(None, 29, 8), (1, 27, 7)]
+
+
+def test_completing_a_merge_spares_days_whose_change_was_already_applied(spark, tmp_path):
+    dataset = loaded(spark, tmp_path)
+    changes = [change(1, "update", STORED[3]), change(2, "update", trip(1, "2024-04-27 09:00"))]
+    die_during_the_swap(dataset, tmp_path / "partition_date=2024-04-27/partition_hour=9")
+    with pytest.raises(OSError, match="made-up outage"):
+        merge_changes(dataset, raw(spark, changes, "trip_changes"))
+
+    restarted = TripDataset(spark, tmp_path)
+    restarted.complete_rewrites()
+    assert places(restarted) == [(None, 29, 8), (1, 27, 9), (2, 28, 7), (2, 29, 7), (3, 29, 8)]

@@ -1,5 +1,6 @@
 """Source readers, the catalog and the shared working area."""
 
+from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -142,3 +143,13 @@ def test_fallback_settings_yield_to_the_session_and_do_not_last(spark):
         assert spark.conf.get(chosen) != "Asia/Tokyo"
         assert spark.conf.get(open_choice) == "9"
     assert spark.conf.get(open_choice, None) is None
+
+
+def test_a_fallback_setting_lasts_until_its_last_holder_is_done(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    first = ExitStack()
+    first.enter_context(fallback_settings(spark, {key: "9"}))
+    with fallback_settings(spark, {key: "9"}):
+        first.close()
+        assert spark.conf.get(key) == "9"
+    assert spark.conf.get(key, None) is None
