@@ -1,6 +1,6 @@
 """How long trips last, and how many are under way at a time."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokelake.functions.clock import (
@@ -11,6 +11,7 @@ from spokelake.functions.clock import (
     period_number,
     period_start,
 )
+from spokelake.operators.lookups import as_lookup
 from spokelake.operators.quantiles import cumulative_share
 from spokelake.operators.sequences import balance_extremes, time_block
 from spokelake.operators.trips import rides, with_known
@@ -35,27 +36,20 @@ def duration_bins(trips: DataFrame, width: int = 5, last_bin: int = 120) -> Data
 def daily_peaks(trips: DataFrame) -> DataFrame:
     """Give each day's greatest number of rides under way at once, and when it is first reached.
 
-    A ride is cut at midnight, so each day's count starts from zero and days are independent.
+    Totals per minute show in which few minutes a day's peak can lie. Only the events of those
+    minutes are shuffled and sorted.
     """
-    midnight = period_start(F.col("day"), DAY_SECONDS)
-    next_midnight = period_start(F.col("day") + 1, DAY_SECONDS)
-    events = (
-        rides(trips)
-        .withColumn("day", _periods_touched(DAY_SECONDS))
-        .select(
-            "day",
-            F.stack(
-                F.lit(2),
-                *(F.greatest("start_time", midnight), F.lit(1)),
-                *(F.least("end_time", next_midnight), F.lit(-1)),
-            ).alias("instant", "change"),
+    events = _starts_and_ends(trips).withColumn("minute", time_block("instant"))
+    near_peak = events.join(as_lookup(_possible_peak_minutes(events)), ["day", "minute"])
+    under_way = F.col("under_way_before") + F.col("highest")
+    return (
+        balance_extremes(near_peak, ["day", "minute", "under_way_before"], block=None)
+        .groupBy(F.date_from_unix_date(F.col("day").cast("int")).alias("date"))
+        .agg(
+            F.max(under_way).alias("peak_count"),
+            F.min_by("highest_at", F.struct(-under_way, "highest_at")).alias("peak_time"),
         )
     )
-    return balance_extremes(events, ["day"], time_block("instant")).select(
-        F.date_from_unix_date(F.col("day").cast("int")).alias("date"),
-        F.col("highest").alias("peak_count"),
-        F.col("highest_at").alias("peak_time"),
-    )
 
 
 def minutes_per_hour(trips: DataFrame) -> DataFrame:
@@ -75,6 +69,40 @@ def minutes_per_hour(trips: DataFrame) -> DataFrame:
     )
 
 
+def _starts_and_ends(trips: DataFrame) -> DataFrame:
+    """A ``change`` of +1 and one of -1 per ride and ``day``.
+
+    A ride is cut at midnight, so each day's count starts from zero and days are independent.
+    """
+    midnight = period_start(F.col("day"), DAY_SECONDS)
+    next_midnight = period_start(F.col("day") + 1, DAY_SECONDS)
+    both_ends = F.stack(
+        F.lit(2),
+        *(F.greatest("start_time", midnight), F.lit(1)),
+        *(F.least("end_time", next_midnight), F.lit(-1)),
+    )
+    by_day = rides(trips).withColumn("day", _periods_touched(DAY_SECONDS))
+    return by_day.select("day", both_ends.alias("instant", "change"))
+
+
+def _possible_peak_minutes(events: DataFrame) -> DataFrame:
+    """The minutes that can hold their day's peak, with the rides ``under_way_before`` each.
+
+    A minute is ruled out if, even with all its starts coming before its ends, the count would stay
+    below that with which another minute of the day closes.
+    """
+    day = Window.partitionBy("day")
+    return (
+        events.groupBy("day", "minute")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
+        .withColumn("closing", F.sum("change").over(day.orderBy("minute")))
+        .withColumn("under_way_before", F.col("closing") - F.col("change"))
+        .withColumn("highest_closing", F.max("closing").over(day))
+        .where(F.col("under_way_before") + F.col("starts") >= F.col("highest_closing"))
+        .select("day", "minute", "under_way_before")
+    )
+
+
 def _periods_touched(seconds: int) -> Column:
     """One row per period in which a ride spends time; its end instant is not part of it."""
     last_instant = F.timestamp_micros(F.unix_micros("end_time") - 1)

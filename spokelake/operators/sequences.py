@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokelake.functions.clock import MINUTE_SECONDS, period_number
-from spokelake.operators.lookups import sized_lookup
 from spokelake.sources.scratch import Scratch
 
-# A key with more rows than this is worked on in blocks.
+# A key is crowded if it has more rows than this, and more than this share of all such keys' rows.
+# The share leaves fewer than a million crowded keys, so they can always be broadcast.
 CROWDED_ROWS = 50_000
+CROWDED_SHARE = 1e-6
 
 _NUMBER_BLOCK_BITS = 16
 
@@ -35,11 +36,13 @@ def in_time_order(
     then shuffled just once.
     """
     keys = list(keys)
-    too_many = rows.groupBy(*keys).count().where(F.col("count") > CROWDED_ROWS).select(*keys)
-    crowded_keys, count = Scratch(rows.sparkSession, "crowded-keys").save_counted(too_many)
-    if count == 0:
+    large_keys, measured = Scratch(rows.sparkSession, "crowded-keys").save_measured(
+        rows.groupBy(*keys).count().where(F.col("count") > CROWDED_ROWS), rows=F.sum("count")
+    )
+    if not measured["rows"]:
         return work(rows.repartition(*keys), None)
-    crowded_keys = sized_lookup(crowded_keys, count)
+    is_crowded = F.col("count") > measured["rows"] * CROWDED_SHARE
+    crowded_keys = F.broadcast(large_keys.where(is_crowded).select(*keys))
     ordinary = rows.join(crowded_keys, keys, "left_anti").repartition(*keys)
     crowded = rows.join(crowded_keys, keys, "left_semi")
     return work(ordinary, None).unionByName(work(crowded, time_block(time)))

@@ -10,13 +10,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Split a hot join key even where that costs the next step a shuffle.
+SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Text ids can then be read by a plain cast, which halves the time of a scan.
     "spark.sql.ansi.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SPLIT_HOT_KEYS,
     # Unlike the default INT96, this type has statistics, so that time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from spokelake.functions.keys import Key, is_among
+from spokelake.session import fallback_settings
 from spokelake.sources import folders
 from spokelake.sources.safety_copies import SafetyCopies
 from spokelake.sources.tables import empty_table
 
-# Below this estimated size one task can write any partition, however uneven they are.
-SMALL_WRITE_BYTES = 16 * 1024 * 1024
+# The cost of a small write lies in opening files, so it is not merged into a single task.
+_USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 _POSITION = StructType().add("file_name", StringType()).add("row_index", LongType())
 
@@ -71,7 +72,7 @@ class PartitionedDataset:
         self._require_writable()
         # Under an attempt number of its own the job cannot commit what a killed job left behind.
         attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
-        self._writer(self._spread(rows)).options(**attempt).mode("append").parquet(self.root)
+        self._write(self._spread(rows), "append", attempt)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Swap in the partitions that occur in ``rows``, with one file per task and partition.
@@ -170,21 +171,19 @@ class PartitionedDataset:
         writer = self._as_stored(rows).write.options(**folders.WRITE_OPTIONS)
         return writer.partitionBy(*self.partition_columns)
 
+    def _write(self, rows: DataFrame, mode: str, options: dict[str, str]) -> None:
+        with fallback_settings(rows.sparkSession, _USE_ALL_CORES):
+            self._writer(rows).options(**options).mode(mode).parquet(self.root)
+
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that it gets few files of a good size.
 
-        Rebalancing splits a crowded partition over as many tasks as its bytes call for. It would
-        give a small write, whose cost lies in opening files, to a single task; such a write is
-        dealt out over all cores instead.
+        Rebalancing splits a crowded partition over as many tasks as its bytes call for.
         """
-        estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        if int(estimate) > SMALL_WRITE_BYTES:
-            return rows.hint("rebalance", *self.partition_columns)
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_columns)
+        return rows.hint("rebalance", *self.partition_columns)
 
     def _swap_in(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.root)
+        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
 
     def _swap_in_and_vacate(self, rows: DataFrame, stored_keys: Sequence[str]) -> None:
         """Swap the rows in, then empty those partitions of the stored keys that got none."""

@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from spokelake.session import is_single_machine
+from spokelake.session import SPLIT_HOT_KEYS, fallback_settings, is_single_machine
 from spokelake.sources import folders
 
 
@@ -60,7 +60,8 @@ class Scratch:
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return them as read from storage."""
         location = f"{self._folder}/{next(self._numbers)}"
-        rows.write.options(**folders.WRITE_OPTIONS).parquet(location)
+        with fallback_settings(rows.sparkSession, SPLIT_HOT_KEYS):
+            rows.write.options(**folders.WRITE_OPTIONS).parquet(location)
         return self._spark.read.schema(rows.schema).parquet(location)
 
     def save_measured(
