@@ -11,7 +11,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from spokelake import commands
+from spokelake.analyses import ANALYSES, default_options
 from spokelake.days import DAY_OFFSET, parse_day
+from spokelake.models.storage import MODELS
 from spokelake.plans.compaction import ROWS_PER_FILE
 from spokelake.plans.loads import MAX_CONCURRENT_RUNS
 from spokelake.ready_made import all_queries
@@ -34,8 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run the command that the arguments name and return the exit status."""
     args = build_parser().parse_args(argv)
     if args.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:32}{inspect.getdoc(query)}")
+        print(_description(args.name) if args.name else _overview())
         return 0
     try:
         args.run(build_session(args.master, dict(args.conf)), args)
@@ -82,11 +83,16 @@ def build_parser() -> Parser:
     validate.add_argument("--replace-all", action="store_true", help="even if the dataset exists")
     command(commands.merge_changes, _source, _dataset)
     command(commands.merge_late, _source, _dataset)
-    compact = command(commands.compact, _dataset)
+    compact = command(commands.compact, _dataset, _some_days)
     compact.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
-    compact.add_argument("--days", type=_day, nargs=2, metavar=("FIRST", "LAST"), help="only these")
     command(commands.register, _dataset).add_argument("--table", required=True)
     command(commands.report, _dataset, _output)
+    analyse = command(commands.analyse, _dataset, _some_days, _optional_output)
+    analyse.add_argument("name", type=_analysis_name, help="one that 'list' marks with *")
+    _add_pairs(analyse, "--set", "an option of the analysis; see 'list NAME'", _numeric_pair)
+    command(commands.train, _dataset, _some_days, _model).add_argument("kind", choices=MODELS)
+    command(commands.predict, _dataset, _some_days, _model, _optional_output)
+    command(commands.evaluate, _dataset, _some_days, _model, _optional_output)
     stream = command(commands.stream, _stream, _output, _id_width)
     stream.add_argument("job", choices=commands.FEED_JOBS)
     command(commands.stream_alerts, _stream, _dataset, _output)
@@ -95,20 +101,37 @@ def build_parser() -> Parser:
     query.add_argument("name", type=_query_name, help="see the command 'list'")
     query.add_argument("--data", required=True, help="folder with one NAME.parquet per table")
     command(commands.sql, _dataset, _optional_output).add_argument("statement")
-    choices.add_parser("list", help="List the ready-made queries.")
+    listing = choices.add_parser("list", help="List the ready-made queries, or describe one.")
+    listing.add_argument("name", type=_query_name, nargs="?")
     return parser
 
 
+def _overview() -> str:
+    lines = [
+        f"{name:30}{'*' if name in ANALYSES else ' '} {inspect.getdoc(query).splitlines()[0]}"
+        for name, query in all_queries().items()
+    ]
+    return "\n".join(lines)
+
+
+def _description(name: str) -> str:
+    description = inspect.getdoc(all_queries()[name])
+    if name not in ANALYSES:
+        return description
+    options = "".join(f" [--set {key}={value}]" for key, value in default_options(name).items())
+    return f"{description}\n\nOn a dataset: spokelake analyse {name} --dataset FOLDER{options}"
+
+
 def _session(parser: Parser) -> None:
     parser.add_argument("--master", help="Spark master, such as local[8]")
-    _add_pairs(parser, "--conf", "a Spark setting")
+    _add_pairs(parser, "--conf", "a Spark setting", _pair)
     parser.add_argument("--rows", type=int, default=50, help="rows of a result to show")
 
 
 def _source(parser: Parser) -> None:
     parser.add_argument("--source", help="path of the source table")
     parser.add_argument("--format", default="parquet", help="any Spark data source")
-    _add_pairs(parser, "--option", "an option of the data source")
+    _add_pairs(parser, "--option", "an option of the data source", _pair)
 
 
 def _dataset(parser: Parser) -> None:
@@ -137,6 +160,14 @@ def _run_range(parser: Parser) -> None:
     parser.add_argument("last_run", metavar="LAST_RUN_DATE", type=_day)
 
 
+def _some_days(parser: Parser) -> None:
+    parser.add_argument("--days", type=_day, nargs=2, metavar=("FIRST", "LAST"), help="only these")
+
+
+def _model(parser: Parser) -> None:
+    parser.add_argument("--model", required=True, help="folder of the trained model")
+
+
 def _output(parser: Parser) -> None:
     parser.add_argument("--output", required=True, help="folder for the stored result")
 
@@ -152,9 +183,9 @@ def _stream(parser: Parser) -> None:
     parser.add_argument("--every", help="keep running, with a batch every '5 minutes' or the like")
 
 
-def _add_pairs(parser: Parser, flag: str, meaning: str) -> None:
+def _add_pairs(parser: Parser, flag: str, meaning: str, parse: Callable[[str], tuple]) -> None:
     parser.add_argument(
-        flag, type=_pair, action="append", default=[], metavar="KEY=VALUE", help=meaning
+        flag, type=parse, action="append", default=[], metavar="KEY=VALUE", help=meaning
     )
 
 
@@ -165,6 +196,15 @@ def _pair(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _numeric_pair(text: str) -> tuple[str, int | float]:
+    key, value = _pair(text)
+    try:
+        number = float(value)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(f"expected a number for {key}, got {value!r}") from error
+    return key, int(number) if number.is_integer() else number
+
+
 def _day(text: str) -> date:
     try:
         return parse_day(text)
@@ -176,3 +216,9 @@ def _query_name(text: str) -> str:
     if text not in all_queries():
         raise argparse.ArgumentTypeError(f"no query {text!r}; the command 'list' shows them all")
     return text
+
+
+def _analysis_name(text: str) -> str:
+    if text not in ANALYSES:
+        raise argparse.ArgumentTypeError(f"no analysis {text!r}; 'list' marks them with *")
+    return text

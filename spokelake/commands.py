@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spokelake.analyses import run_analysis
 from spokelake.days import DayRange, consecutive_ranges
+from spokelake.models.accuracy import daily_accuracy
+from spokelake.models.storage import MODELS, load_model, save_model
 from spokelake.operators.trips import as_published, with_known
 from spokelake.plans import compaction, merges, reconciliation, validation
 from spokelake.plans.loads import TripLoader
@@ -93,7 +96,7 @@ def merge_late(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge each partition's small files."""
-    days = DayRange(*args.days) if args.days else None
+    days = _days(args)
     dataset = TripDataset.existing(spark, args.dataset, args.id_bits, days)
     files = compaction.compact(dataset, args.rows_per_file, days)
     _show(files.where("files_after < files_before"), args, in_order=True)
@@ -114,6 +117,32 @@ def report(spark: SparkSession, args: Namespace) -> None:
         _show(rows.orderBy(*by_count, *rows.columns), args)
 
 
+def analyse(spark: SparkSession, args: Namespace) -> None:
+    """Run an analysis on the dataset, or on some of its days."""
+    dataset = _dataset_to_read(spark, args)
+    _hand_over(run_analysis(args.name, dataset, _days(args), dict(args.set)), args)
+
+
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Train a model on the dataset's trips and store it in a new folder."""
+    trips = _stored_trips(spark, args)
+    if trips.isEmpty():
+        raise ValueError("there are no trips to train on")
+    save_model(spark, MODELS[args.kind].fit(trips), args.model)
+    print(f"stored the {args.kind} model in {args.model}")
+
+
+def predict(spark: SparkSession, args: Namespace) -> None:
+    """Give the dataset's trips with a stored model's predictions."""
+    _hand_over(load_model(spark, args.model).predict(_stored_trips(spark, args)), args)
+
+
+def evaluate(spark: SparkSession, args: Namespace) -> None:
+    """Show, day by day, how much better a stored model does than a constant guess."""
+    accuracy = daily_accuracy(load_model(spark, args.model), _stored_trips(spark, args))
+    _hand_over(accuracy.orderBy("date"), args)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the deliveries that arrive in a folder."""
     feed = _arrivals(spark, args, FEED_SCHEMA)
@@ -165,6 +194,14 @@ def _dataset_to_read(spark: SparkSession, args: Namespace) -> TripDataset:
     return TripDataset.existing(spark, args.dataset, days=[])
 
 
+def _stored_trips(spark: SparkSession, args: Namespace) -> DataFrame:
+    return _dataset_to_read(spark, args).read(_days(args))
+
+
+def _days(args: Namespace) -> DayRange | None:
+    return DayRange(*args.days) if args.days else None
+
+
 def _dataset_to_change(spark: SparkSession, args: Namespace) -> TripDataset:
     return TripDataset.existing(spark, args.dataset, args.id_bits)
 

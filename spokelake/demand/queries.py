@@ -8,30 +8,54 @@ from spokelake.sources.tables import published_trips
 
 
 def daily_trip_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gapless daily series with moving average, weekly change and month to date."""
+    """A gapless daily series with moving average, weekly change and month to date.
+
+    Days without trips count as zero, so that the mean over seven days and the change against a week
+    ago remove the weekly rhythm and leave the trend.
+    """
     return trends.daily_trend(published_trips(spark, data_dir), HISTORY)
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean demand in each of the week's 168 hours."""
+    """Mean demand in each of the week's 168 hours.
+
+    It is the basis for shift plans. Hours without trips count as zero, so quiet hours are not
+    overstated.
+    """
     return trends.week_profile(published_trips(spark, data_dir), HISTORY)
 
 
 def monthly_rider_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's trips by rider type and bike type, with subtotals."""
+    """Each month's trips by rider type and bike type, with subtotals.
+
+    It shows who rides what, for pricing and for buying bikes. Types are trimmed and put in lower
+    case; a missing one is ``unknown``, and null marks a subtotal.
+    """
     return trends.rider_mix(published_trips(spark, data_dir))
 
 
 def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of durations for round trips and one-way trips."""
+    """The distribution of durations for round trips and one-way trips.
+
+    The cumulative share shows how many trips a free period of some length would cover. Bins are
+    five minutes wide, with one for all negative durations and one from two hours up.
+    """
     return riding_time.duration_bins(published_trips(spark, data_dir))
 
 
 def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most trips under way at once on each day."""
+    """The most trips under way at once on each day.
+
+    The fleet must be at least this large. Trips of 1 to 1,440 minutes count, also across midnight,
+    and one that ends as another starts does not overlap it.
+    """
     return riding_time.daily_peaks(published_trips(spark, data_dir))
 
 
 def riding_minutes_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Riding time spread over the clock hours in which it was ridden."""
+    """Riding time spread over the clock hours in which it was ridden.
+
+    Booking a trip on its start hour alone shows the fleet's load too early. Trips of 1 to 1,440
+    minutes count, and their minutes add up to the same total.
+    """
     return riding_time.minutes_per_hour(published_trips(spark, data_dir))

@@ -10,30 +10,60 @@ from spokelake.sources.tables import published_trips
 
 
 def bike_monthly_use(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bike's use per month and over its life."""
+    """Each bike's use per month and over its life.
+
+    Wear follows riding time, so this tells which bikes to inspect first. Trips of 1 to 1,440
+    minutes count.
+    """
     return usage.monthly_use(published_trips(spark, data_dir))
 
 
 def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Between which stations staff moved bikes."""
+    """Between which stations staff moved bikes.
+
+    Moves are not recorded, but one shows wherever a bike starts elsewhere than its last trip ended.
+    Each pair of stations comes with its moves and its number of different bikes.
+    """
     return movements.relocations(published_trips(spark, data_dir))
 
 
 def bike_ride_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Journeys made of trips with at most five minutes at a dock between them."""
+    """Journeys made of trips with at most five minutes at a dock between them.
+
+    Riders dock briefly to stay within a free period, which makes one journey look like several
+    trips. Only journeys of two trips or more are listed.
+    """
     return movements.ride_chains(published_trips(spark, data_dir))
 
 
 def station_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long bikes stand at each station before they are taken again."""
+    """How long bikes stand at each station before they are taken again.
+
+    Where bikes stand long, some can be taken away without being missed.
+    """
     return movements.dwell_times(published_trips(spark, data_dir))
 
 
 def bike_service_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which each bike completes another thousand minutes of riding."""
+    """The days on which each bike completes another thousand minutes of riding.
+
+    A bike is due for service on such a day, so these dates are the workshop's load.
+    """
     return usage.service_dates(published_trips(spark, data_dir))
 
 
 def missing_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bikes unused for two weeks or more at the end of the history, with their last trip."""
+    """Bikes unused for two weeks or more at the end of the history, with their last trip.
+
+    It is the search list for staff: the last trip tells whether to look in a dock or to write the
+    bike off.
+    """
     return usage.unused_bikes(published_trips(spark, data_dir), HISTORY.last + timedelta(1))
+
+
+def bike_type_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much time each bike type saves over the others on the same routes, month by month.
+
+    It tells what an electric bike is worth to riders, and a rising ratio hints at worn batteries.
+    """
+    return usage.pace_by_type(published_trips(spark, data_dir))

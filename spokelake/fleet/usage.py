@@ -1,4 +1,4 @@
-"""How much each bike is ridden, for maintenance planning."""
+"""How much and how fast bikes are ridden, for planning maintenance and purchases."""
 
 from datetime import date
 
@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokelake.functions.clock import month_start
+from spokelake.functions.text import clean_label
 from spokelake.operators.tallies import sums
 from spokelake.operators.trips import before, rides, with_known
-from spokelake.schema import PARTITION_DATE
+from spokelake.schema import PARTITION_DATE, ROUTE
 
 
 def monthly_use(trips: DataFrame) -> DataFrame:
@@ -75,3 +76,31 @@ def unused_bikes(trips: DataFrame, today: date, min_days: int = 14) -> DataFrame
         )
         .where(F.col("days_unused") >= min_days)
     )
+
+
+def pace_by_type(trips: DataFrame) -> DataFrame:
+    """Compare, per month, each bike type's riding time with that of all types on the same routes.
+
+    Plain means mislead, since riders pick the type by the distance. A ``time_ratio`` of 0.9 says
+    that the type saves a tenth of the time. Round trips have no fixed length and are left out, and
+    so are routes that only one type rode in the month.
+    """
+    start, end = map(F.col, ROUTE)
+    route = Window.partitionBy("month_start", *ROUTE)
+    count, minutes = F.sum("ride_count"), F.sum("minutes")
+    one_way = rides(trips).where(start != end).withColumn("bike_type", clean_label("bike_type"))
+    return (
+        with_known(one_way, "bike_type")
+        .groupBy(month_start(PARTITION_DATE), *ROUTE, "bike_type")
+        .agg(F.count("*").alias("ride_count"), F.sum("duration_minutes").alias("minutes"))
+        .withColumns({"route_rides": count.over(route), "route_minutes": minutes.over(route)})
+        .where(F.col("ride_count") < F.col("route_rides"))
+        .withColumn("expected", F.col("ride_count") * F.try_divide("route_minutes", "route_rides"))
+        .groupBy("month_start", "bike_type")
+        .agg(
+            count.alias("ride_count"),
+            (minutes / count).alias("average_minutes"),
+            (F.sum("expected") / count).alias("expected_minutes"),
+            (minutes / F.sum("expected")).alias("time_ratio"),
+        )
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokelake.operators.lookups import as_lookup
@@ -55,8 +55,22 @@ class DestinationModel:
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Append three different choices; some are null only if training saw fewer stations."""
-        known = F.array(*CHOICES, *[F.lit(station).cast("long") for station in self.popular])
+        known = F.array(*CHOICES, *self._popular_stations())
         ranked = F.array_except(known, F.array(F.lit(None).cast("long")))
         return trips.join(self.likeliest, "start_station_id", "left").select(
             *trips.columns, *[F.get(ranked, n).alias(name) for n, name in enumerate(CHOICES)]
         )
+
+    def errors(self, trips: DataFrame) -> DataFrame:
+        """Give routed trips the ``error``, 0 or 1, of the choices and of the popular stations."""
+
+        def misses(*choices: Column | str) -> Column:
+            is_hit = F.array_contains(F.array(*choices), F.col("end_station_id"))
+            return F.when(is_hit, 0).otherwise(1)
+
+        return self.predict(with_known(trips, *ROUTE)).withColumns(
+            {"error": misses(*CHOICES), "guess_error": misses(*self._popular_stations())}
+        )
+
+    def _popular_stations(self) -> list[Column]:
+        return [F.lit(station).cast("long") for station in self.popular]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -69,6 +70,16 @@ class DurationModel:
         explained = _add_up(keyed, self.baseline, self.effects)
         return explained.select(*trips.columns, F.exp("_log_minutes").alias("predicted_minutes"))
 
+    def errors(self, trips: DataFrame) -> DataFrame:
+        """Give believable trips the ``error``, in minutes, of the model and of its baseline."""
+        actual = F.col("duration_minutes")
+        return self.predict(rides(trips)).withColumns(
+            {
+                "error": F.abs(actual - F.col("predicted_minutes")),
+                "guess_error": F.abs(actual - math.exp(self.baseline)),
+            }
+        )
+
 
 def _add_up(rows: DataFrame, baseline: float, effects: Sequence[DataFrame]) -> DataFrame:
     total = F.lit(baseline)

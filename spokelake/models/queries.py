@@ -1,15 +1,20 @@
 """The models, ready to be trained on a folder's earlier trips and applied to its later ones."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spokelake.concurrency import run_side_by_side
 from spokelake.functions.text import clean_label
+from spokelake.models.accuracy import daily_accuracy
 from spokelake.models.destination import DestinationModel
 from spokelake.models.duration import DurationModel
 from spokelake.models.forecast import week_forecast
 from spokelake.models.rider_type import RiderTypeModel
 from spokelake.models.station_types import usage_clusters
+from spokelake.models.storage import MODELS
 from spokelake.models.unusual import score_trips
 from spokelake.operators.trips import (
     before,
@@ -32,14 +37,22 @@ def _training_and_held_out(spark: SparkSession, data_dir: str) -> tuple[DataFram
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted beside true durations of the held-out rides."""
+    """Predicted beside true durations of the held-out rides.
+
+    A prediction tells when a bike will be back. The model learns from the stations, hour, rider
+    type and bike type of the trips before `FIRST_HELD_OUT_DAY`.
+    """
     training, held_out = _training_and_held_out(spark, data_dir)
     predicted = DurationModel.fit(training).predict(rides(held_out))
     return predicted.select("trip_id", "start_time", "duration_minutes", "predicted_minutes")
 
 
 def subscriber_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted beside recorded rider types of the held-out trips."""
+    """Predicted beside recorded rider types of the held-out trips.
+
+    The prediction fills the type in where the source lacks it. It is always one of the types seen
+    before `FIRST_HELD_OUT_DAY`.
+    """
     training, held_out = _training_and_held_out(spark, data_dir)
     predicted = RiderTypeModel.fit(training).predict(held_out)
     actual = clean_label("subscriber_type").alias("actual_type")
@@ -47,22 +60,53 @@ def subscriber_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def destination_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three predicted destinations beside the true one of the held-out trips."""
+    """Three predicted destinations beside the true one of the held-out trips.
+
+    Known at the start of a trip, they tell where docks will soon be needed. Only trips before
+    `FIRST_HELD_OUT_DAY` are learned from.
+    """
     training, held_out = _training_and_held_out(spark, data_dir)
     routed = with_known(held_out, *ROUTE).select("trip_id", "start_time", *ROUTE)
     return DestinationModel.fit(training).predict(routed)
 
 
+def daily_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of the duration, rider type and destination models on each held-out day.
+
+    Each stands beside the error of a constant guess. A ``skill`` that sinks as the training days
+    recede shows that a model is due to be trained again.
+    """
+    training, held_out = _training_and_held_out(spark, data_dir)
+
+    def judge(kind: str) -> DataFrame:
+        accuracy = daily_accuracy(MODELS[kind].fit(training), held_out)
+        return accuracy.select(F.lit(kind).alias("model"), "*")
+
+    return reduce(DataFrame.union, run_side_by_side(spark, judge, MODELS, len(MODELS)))
+
+
 def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast beside actual daily starts of each station for one week."""
+    """Forecast beside actual daily starts of each station for one week.
+
+    Refills and staff are planned a week ahead. The forecast uses only the days before
+    `FIRST_FORECAST_DAY`.
+    """
     return week_forecast(published_trips(spark, data_dir), FIRST_FORECAST_DAY)
 
 
 def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four types of stations by the hours in which their trips start."""
+    """Four types of stations by the hours in which their trips start.
+
+    Homes, offices and parks have different rhythms, and stations of one type can share a refill
+    plan. Stations with fewer than twenty starts are left out.
+    """
     return usage_clusters(published_trips(spark, data_dir))
 
 
 def unusual_trip_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every source row, with or without a start time, scored by how unusual it is."""
+    """Every source row, with or without a start time, scored by how unusual it is.
+
+    The highest scores are worth a look for faults and misuse. ``main_reason`` says whether the
+    route, the rider type, the hour or the duration stands out most.
+    """
     return score_trips(with_partition_keys(cast_ids(raw_table(spark, data_dir))))

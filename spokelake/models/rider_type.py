@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokelake.functions.keys import fingerprint
+from spokelake.functions.text import clean_label
 from spokelake.models.features import with_traits
 from spokelake.operators.lookups import as_lookup
 from spokelake.operators.trips import with_known
 from spokelake.schema import PARTITION_HOUR
+from spokelake.sources.scratch import Scratch
 
-# A type rarer than this, relative to the commonest, is a typo or a notice and is never predicted.
-RAREST_TYPE = 0.01
-MOST_TYPES = 32
+# A label on less than this share of the trips is a typo or a notice, and no type of rider.
+LEAST_TYPE_SHARE = 0.005
 # Each feature value is fitted as if it had this many more trips of the overall mix.
 PRIOR_TRIPS = 20
 
@@ -36,42 +37,43 @@ def _features() -> list[Column]:
 class RiderTypeModel:
     """Naive Bayes on the start station, the time of the week and the kind of ride.
 
-    ``evidence`` has a row per feature value and, in the order of ``shares``, a column per type: the
-    logarithm of how much likelier that value makes the type.
+    ``evidence`` has a row per feature value and, in the order of ``types``, a column per type: the
+    logarithm of how much likelier that value makes the type than its overall share says.
     """
 
-    shares: Mapping[str, float]
+    types: Sequence[str]
+    shares: Sequence[float]
     evidence: DataFrame | None
 
     @classmethod
     def fit(cls, trips: DataFrame) -> RiderTypeModel:
-        """Learn from the trips that have a ``subscriber_type``."""
-        labelled = with_known(with_traits(trips).withColumnRenamed("rider_label", "label"), "label")
-        by_frequency = labelled.groupBy("label").count().orderBy(F.desc("count"), "label")
-        commonest = dict(by_frequency.take(MOST_TYPES))
-        if not commonest:
-            return cls({}, None)
-        least = max(commonest.values()) * RAREST_TYPE
-        total = sum(commonest.values())
-        shares = {label: count / total for label, count in commonest.items() if count >= least}
-
-        def lift(label: str) -> Column:
-            matching = F.count_if(F.col("label") == label) / shares[label]
-            return F.log((matching + PRIOR_TRIPS) / (F.count("*") + PRIOR_TRIPS))
-
-        evidence = (
-            labelled.select("label", F.explode(F.array(*_features())).alias("value"))
-            .groupBy("value")
-            .agg(*[lift(label).alias(f"lift_{n}") for n, label in enumerate(shares)])
+        """Learn from the trips that have a ``subscriber_type``, in one pass over them."""
+        label, count = F.col("rider_label"), F.col("count")
+        sightings = with_known(with_traits(trips), "rider_label").select(
+            label, F.explode(F.array(*_features())).alias("value")
         )
-        return cls(shares, as_lookup(evidence))
+
+        def lift(rider_type: str, share: float) -> Column:
+            matching = F.sum(F.when(label == rider_type, count).otherwise(0))
+            return F.log((matching / share + PRIOR_TRIPS) / (F.sum(count) + PRIOR_TRIPS))
+
+        with Scratch(trips.sparkSession, "rider-type-model") as scratch:
+            counts, measured = scratch.save_measured(
+                sightings.groupBy(label, "value").count(), total=F.sum(count)
+            )
+            if not measured["total"]:
+                return cls([], [], None)
+            shares = _type_shares(counts, measured["total"])
+            lifts = [lift(*each).alias(f"lift_{n}") for n, each in enumerate(shares.items())]
+            evidence = as_lookup(counts.groupBy("value").agg(*lifts))
+        return cls(list(shares), list(shares.values()), evidence)
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Append ``predicted_type``; it is null only if no training trip had a type."""
         if self.evidence is None:
             return trips.withColumn("predicted_type", F.lit(None).cast("string"))
         scored = with_traits(trips)
-        scores = [F.lit(math.log(share)) for share in self.shares.values()]
+        scores = [F.lit(math.log(share)) for share in self.shares]
         for number, feature in enumerate(_features()):
             key, *lifts = (f"_{number}_{name}" for name in self.evidence.columns)
             evidence = self.evidence.toDF(key, *lifts)
@@ -79,5 +81,23 @@ class RiderTypeModel:
             scores = [score + F.coalesce(lift, F.lit(0.0)) for score, lift in zip(scores, lifts)]
         scored = scored.withColumn("_scores", F.array(*scores))
         place = F.array_position("_scores", F.array_max("_scores")).cast("int")
-        best = F.element_at(F.lit(list(self.shares)), place)
+        best = F.element_at(F.lit(list(self.types)), place)
         return scored.select(*trips.columns, best.alias("predicted_type"))
+
+    def errors(self, trips: DataFrame) -> DataFrame:
+        """Give labelled trips the ``error``, 0 or 1, of the model and of the commonest type."""
+        actual, commonest = clean_label("subscriber_type"), next(iter(self.types), None)
+        return self.predict(trips.where(actual.isNotNull())).withColumns(
+            {
+                "error": F.when(actual == F.col("predicted_type"), 0).otherwise(1),
+                "guess_error": F.when(actual == F.lit(commonest), 0).otherwise(1),
+            }
+        )
+
+
+def _type_shares(counts: DataFrame, total: int) -> dict[str, float]:
+    """The types, commonest first. Where no label has the least share, the commonest stands in."""
+    shares = counts.groupBy("rider_label").agg((F.sum("count") / total).alias("share"))
+    order = [F.desc("share"), "rider_label"]
+    types = shares.where(F.col("share") >= LEAST_TYPE_SHARE).orderBy(*order).collect()
+    return dict(types or shares.orderBy(*order).take(1))

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from spokelake.functions.keys import fingerprint
 from spokelake.models.duration import DurationModel
 from spokelake.models.features import with_traits
-from spokelake.operators.lookups import as_lookup
+from spokelake.operators.lookups import sized_lookup
 from spokelake.schema import PARTITION_HOUR, ROUTE
+from spokelake.sources.scratch import Scratch
 
 # How far the logarithm of a ride's duration usually is from that of the typical duration.
 USUAL_LOG_DEVIATION = 0.5
@@ -40,11 +41,11 @@ def score_trips(trips: DataFrame) -> DataFrame:
     the duration beside the typical one. ``main_reason`` names the largest. Null counts as a value.
     """
     choices = _choices()
-    surprises = as_lookup(_surprises(with_traits(trips), choices))
+    surprises = _surprises(with_traits(trips), choices)
     scored = with_traits(DurationModel.fit(trips).predict(trips))
     for name, (_, choice) in choices.items():
         keyed = scored.withColumn("choice", choice)
-        scored = keyed.join(surprises.toDF("choice", name), "choice", "left")
+        scored = keyed.join(surprises[name], "choice", "left")
 
     minutes = F.greatest("duration_minutes", F.lit(SHORTEST_MINUTES))
     deviation = F.abs(F.log(minutes / F.col("predicted_minutes")))
@@ -66,11 +67,24 @@ def score_trips(trips: DataFrame) -> DataFrame:
     )
 
 
-def _surprises(trips: DataFrame, choices: dict[str, tuple[Column, Column]]) -> DataFrame:
-    """The surprise of each choice. A trip is left out of its own counts, so it cannot hide."""
-    keys = F.stack(F.lit(len(choices)), *[key for pair in choices.values() for key in pair])
+def _surprises(trips: DataFrame, choices: dict[str, tuple[Column, Column]]) -> dict[str, DataFrame]:
+    """For each kind of choice, a lookup of its surprises, all from one pass over the trips.
+
+    A trip is left out of its own counts, so it cannot hide. The kinds are sized one by one: where
+    the routes are too many to broadcast, riders and hours still cost the trips no shuffle.
+    """
+    keys = [key for kind, pair in enumerate(choices.values()) for key in (F.lit(kind), *pair)]
+    columns = ("kind", "situation", "choice")
+    stacked = trips.select(F.stack(F.lit(len(choices)), *keys).alias(*columns))
     alike = F.col("count") - 1 + PRIOR_COUNT
     comparable = F.sum("count").over(Window.partitionBy("situation")) - 1
-    surprise = F.log((comparable + PRIOR_VALUES * PRIOR_COUNT) / alike)
-    counts = trips.select(keys.alias("situation", "choice")).groupBy("situation", "choice").count()
-    return counts.select("choice", surprise.alias("surprise"))
+    surprise = F.log((comparable + PRIOR_VALUES * PRIOR_COUNT) / alike).alias("surprise")
+    is_of_kind = {name: F.col("kind") == kind for kind, name in enumerate(choices)}
+    stored, sizes = Scratch(trips.sparkSession, "surprises").save_measured(
+        stacked.groupBy(*columns).count().select("kind", "choice", surprise),
+        **{name: F.count_if(is_own) for name, is_own in is_of_kind.items()},
+    )
+    return {
+        name: sized_lookup(stored.where(is_own).drop("kind").toDF("choice", name), sizes[name])
+        for name, is_own in is_of_kind.items()
+    }

@@ -7,26 +7,45 @@ from spokelake.sources.tables import published_trips
 
 
 def station_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's PageRank over the observed trips."""
+    """Each station's PageRank over the observed trips.
+
+    It is the share of its time that a bike would spend there if riders alone moved it, and so shows
+    where bikes gather. Scores add up to 1 and are exact to within 1%.
+    """
     return importance.page_rank(published_trips(spark, data_dir))
 
 
 def station_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The separate networks of stations between which no trip runs."""
+    """The separate networks of stations between which no trip runs.
+
+    Each network keeps its own bikes and can be run on its own. It is named by its lowest station
+    id.
+    """
     return grouping.networks(published_trips(spark, data_dir))
 
 
 def quickest_times_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shortest typical riding time from the busiest station to every other."""
+    """The shortest typical riding time from the busiest station to every other.
+
+    It shows how far the service reaches in a given time. A leg takes its route's median duration,
+    and changing at stations is allowed where that is quicker.
+    """
     return paths.times_from_hub(published_trips(spark, data_dir))
 
 
 def station_service_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Service zones inside which most trips stay."""
+    """Service zones inside which most trips stay.
+
+    One crew can keep such a zone in balance, since few bikes cross its border. Each station comes
+    with its zone and the share of its trips that stay inside.
+    """
     return grouping.service_zones(published_trips(spark, data_dir))
 
 
 def overnight_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moves within each service zone that undo each day's drift of bikes."""
-    trips = published_trips(spark, data_dir)
-    return rebalancing.overnight_moves(trips, grouping.service_zones(trips))
+    """The moves within each service zone that undo each day's drift of bikes.
+
+    It is the vans' order for the night: how many bikes to take from which station to which. What a
+    zone cannot settle by itself goes to or comes from the depot.
+    """
+    return rebalancing.moves_within_service_zones(published_trips(spark, data_dir))

@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokelake.functions.clock import utc_date
+from spokelake.network.grouping import service_zones
 from spokelake.operators.lookups import as_lookup
 from spokelake.stations.flow import dock_events
 
 
+def moves_within_service_zones(trips: DataFrame, resolution: float = 1.0) -> DataFrame:
+    """Plan `overnight_moves` within the `service_zones` that the same trips give."""
+    return overnight_moves(trips, service_zones(trips, resolution))
+
+
 def overnight_moves(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Say how many ``bikes`` to take from which station to which after each day, within zones.
 

@@ -46,36 +46,58 @@ def trips_loader(
 
 
 def source_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source table as its connector delivers it, with its own schema."""
+    """The source table as its connector delivers it, with its own schema.
+
+    Nothing is cast or filtered, so this is the first thing to run when a new source is connected.
+    """
     return source_table(spark, data_dir, "trips")
 
 
 def previous_day_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rows that a daily run extracts."""
+    """The raw rows that a daily run extracts.
+
+    They are those that start on the UTC day before `RUN_DATE`. The day is pushed down, so the
+    source need not deliver its history.
+    """
     return slice_day(raw_table(spark, data_dir), RUN_DATE)
 
 
 def lenient_id_cast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source row's three text ids beside the numbers that they become."""
+    """Each source row's three text ids beside the numbers that they become.
+
+    It shows what a load will make of dirty ids. Padding and fractions are dropped; malformed text
+    and numbers beyond 32 bits give null. No row is lost and no text raises an error.
+    """
     texts = {f"raw_{name}": F.col(name) for name in TEXT_ID_COLUMNS}
     return cast_ids(raw_table(spark, data_dir).withColumns(texts)).select(*texts, *TEXT_ID_COLUMNS)
 
 
 def partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The partitions that a full load would write, with their sizes; null for unplaceable rows."""
+    """The partitions that a full load would write, with their sizes; null for unplaceable rows.
+
+    Run before a first load, it shows how many folders there will be and which hours are crowded.
+    """
     placed = with_partition_keys(cast_ids(raw_table(spark, data_dir)))
     return control_totals(placed, PARTITION_DATE, PARTITION_HOUR)
 
 
 def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the day before the run date into an empty dataset."""
+    """Load the day before the run date into an empty dataset.
+
+    This is the job that runs every night. Text ids are cast, rows are filed by their UTC start date
+    and hour, and repeats are kept. Returns the stored rows.
+    """
     loader = trips_loader(spark, data_dir, new_folder(spark, "trips"))
     loader.load_day(RUN_DATE)
     return loader.dataset.read()
 
 
 def daily_load_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Do two scheduled runs in a row, each loading its day and registering the table."""
+    """Do two scheduled runs in a row, each loading its day and registering the table.
+
+    A catalog does not notice new folders, so reports see a day only once the table has been
+    registered again. Returns the table, read by its name.
+    """
     loader = trips_loader(spark, data_dir, new_folder(spark, "trips"), publish=True)
     for run_date in DayRange.of("2024-04-29", RUN_DATE):
         loader.load_day(run_date)
@@ -83,7 +105,11 @@ def daily_load_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def day_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload a stored day from the current source, and once more to no effect."""
+    """Reload a stored day from the current source, and once more to no effect.
+
+    This is how late and withdrawn rows reach the dataset. The day is replaced whole, so its
+    vanished hours go too; other days keep their files. Returns all stored rows.
+    """
     loader = trips_loader(spark, data_dir, loaded_dataset(spark, data_dir).root)
     loader.load_day(RUN_DATE)
     loader.load_day(RUN_DATE)
@@ -91,14 +117,22 @@ def day_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def range_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the days of a range of run dates and publish the result."""
+    """Replace the days of a range of run dates and publish the result.
+
+    After an outage or a fix at the source, one job does the work of all `BACKFILL_RUNS`. Days and
+    hours that the source no longer has end up empty. Returns the table.
+    """
     loader = trips_loader(spark, data_dir, loaded_dataset(spark, data_dir).root, publish=True)
     loader.backfill(BACKFILL_RUNS.first, BACKFILL_RUNS.last)
     return spark.table(loader.table)
 
 
 def wide_id_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill with 64-bit ids and read old and new files through one table."""
+    """Backfill with 64-bit ids and read old and new files through one table.
+
+    Ids beyond 32 bits are lost by an ordinary load. Only the days that have such ids need to be
+    reloaded, since files of both widths can lie side by side.
+    """
     root = loaded_dataset(spark, data_dir).root
     loader = trips_loader(spark, data_dir, root, publish=True, id_bits=64)
     loader.backfill(BACKFILL_RUNS.first, BACKFILL_RUNS.last)
@@ -106,28 +140,44 @@ def wide_id_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catch_up_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every day of the history that is missing; give each partition's control totals."""
+    """Load every day of the history that is missing; give each partition's control totals.
+
+    It sets up a new dataset, or fills one in after a pause. The dataset itself tells which days are
+    missing; a day that has any row is left alone, even if it is stale.
+    """
     loader = trips_loader(spark, data_dir, loaded_dataset(spark, data_dir).root, publish=True)
     loader.catch_up(HISTORY_RUNS.first, HISTORY_RUNS.last)
     return control_totals(loader.dataset.read(), PARTITION_DATE, PARTITION_HOUR)
 
 
 def failed_run_retry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeat the loads that the run log shows unfinished; give each partition's control totals."""
+    """Repeat the loads that the run log shows unfinished; give each partition's control totals.
+
+    Only a run date's latest load counts: if it failed, hangs or never began, its day cannot be
+    trusted and is replaced, whatever succeeded before.
+    """
     loader = trips_loader(spark, data_dir, loaded_dataset(spark, data_dir).root)
     loader.retry_failed(source_table(spark, data_dir, "load_runs"))
     return control_totals(loader.dataset.read(), PARTITION_DATE, PARTITION_HOUR)
 
 
 def concurrent_day_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Do five daily runs at the same time against one dataset and its table."""
+    """Do five daily runs at the same time against one dataset and its table.
+
+    A scheduler that has fallen behind starts runs this way. Each stages its own files and they take
+    turns to register, so the table ends up as if they had run one by one.
+    """
     loader = trips_loader(spark, data_dir, loaded_dataset(spark, data_dir).root, publish=True)
     loader.load_concurrently(DayRange.of("2024-04-29", "2024-05-03"))
     return spark.table(loader.table)
 
 
 def external_table_registration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register a table over existing files, and once more to no effect."""
+    """Register a table over existing files, and once more to no effect.
+
+    Analysts then need only a name. The table declares 64-bit ids, takes date and hour from the
+    folder names and owns no file. Returns all its rows.
+    """
     dataset = loaded_dataset(spark, data_dir)
     table = f"trips_{uuid.uuid4().hex}"
     register_table(dataset, table)
@@ -136,30 +186,50 @@ def external_table_registration(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def partition_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the morning rush of two days, opening no other partition's files."""
+    """Read the morning rush of two days, opening no other partition's files.
+
+    This is what the layout by date and hour is for. The dataset is read by its path, so no catalog
+    is needed.
+    """
     two_days = loaded_dataset(spark, data_dir).read(DayRange.of("2024-04-29", "2024-04-30"))
     return two_days.where(F.col(PARTITION_HOUR).between(7, 10))
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which days of the dataset are current, stale or not loaded."""
+    """Show which days of the dataset are current, stale or not loaded.
+
+    Equal row counts can hide corrections, so whole rows are compared, copy for copy. Each day comes
+    with the rows that the dataset lacks and those that it has in excess. Nothing is changed.
+    """
     return reconcile(published_trips(spark, data_dir), loaded_dataset(spark, data_dir).read())
 
 
 def stale_day_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload just the stored days that no longer match the source."""
+    """Reload just the stored days that no longer match the source.
+
+    Rows arrive days late, and reloading a fixed stretch of days both misses some and rewrites files
+    in vain. Returns each stored day with whether it was reloaded and its control totals.
+    """
     return refresh_stale_days(trips_loader(spark, data_dir, loaded_dataset(spark, data_dir).root))
 
 
 def trip_change_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the issued corrections into all stored trips."""
+    """Merge the issued corrections into all stored trips.
+
+    A trip's latest change replaces all its stored rows, on whatever day, or deletes them. Only days
+    that lose or gain a row are rewritten. Returns all stored rows.
+    """
     dataset = loaded_dataset(spark, data_dir, "trips", hourly=False)
     merge_changes(dataset, raw_table(spark, data_dir, "trip_changes"))
     return dataset.read()
 
 
 def late_trip_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the feed's new trips to the stored ones; give each day's control totals and gain."""
+    """Add the feed's new trips to the stored ones; give each day's control totals and gain.
+
+    Late trips reach their own days without a reload. The first delivery of an id is taken unless
+    the id is stored already, so a feed can be merged twice.
+    """
     dataset = loaded_dataset(spark, data_dir, "trips", hourly=False)
     added = merge_late_trips(dataset, raw_table(spark, data_dir, "trip_feed"))
     totals = control_totals(dataset.read(), PARTITION_DATE)
@@ -167,19 +237,30 @@ def late_trip_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the sound rows and quarantine the rest; count both by start date and verdict."""
+    """Load the sound rows and quarantine the rest; count both by start date and verdict.
+
+    Reports are spared the faulty rows, yet none is thrown away: each keeps its raw values and the
+    first check that it failed, on start time, trip id, stations or duration.
+    """
     source = source_table(spark, data_dir, "trips")
     dataset = TripDataset(spark, new_folder(spark, "trips"), hourly=False)
     return load_validated(source, dataset, new_folder(spark, "quarantine"), HISTORY.first)
 
 
 def run_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which due runs never ran, did not finish or were not published, and their rows."""
+    """Which due runs never ran, did not finish or were not published, and their rows.
+
+    A retry sees only the runs in the log. This also finds those that the scheduler never started,
+    and shows how many source rows depend on each.
+    """
     run_log = source_table(spark, data_dir, "load_runs")
     return audit_runs(raw_table(spark, data_dir), run_log, HISTORY_RUNS)
 
 
 def pending_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the issued corrections would move each day's trip count and mean duration."""
+    """How the issued corrections would move each day's trip count and mean duration.
+
+    It is a dry run of the merge, to be looked at before published figures change.
+    """
     changes = raw_table(spark, data_dir, "trip_changes")
     return change_impact(published_trips(spark, data_dir), changes)

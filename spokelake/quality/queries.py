@@ -8,66 +8,133 @@ from spokelake.sources.tables import published_trips, raw_table
 
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, blanks, distinct values, skew and length of each raw column."""
+    """Nulls, blanks, distinct values, skew and length of each raw column.
+
+    Run before a load, it shows which columns can be relied on and which have a crowding value. All
+    figures are exact and nothing is cast.
+    """
     return profile.column_profile(raw_table(spark, data_dir))
 
 
 def daily_id_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many ids the cast loses each day, and why."""
+    """How many ids the cast loses each day, and why.
+
+    A trip whose id is lost drops out of every count without a warning. Each id is classed as kept,
+    missing, too large or malformed; those too large call for a reload with 64-bit ids.
+    """
     return profile.id_loss_by_day(raw_table(spark, data_dir))
 
 
 def missing_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of the history's hours without any trip."""
+    """Stretches of the history's hours without any trip.
+
+    Such hours have no partition, so no report shows them. A long stretch means an outage of the
+    service or of its records.
+    """
     return completeness.empty_hours(raw_table(spark, data_dir), HISTORY)
 
 
 def trip_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranges of trip numbers that never arrived."""
+    """Ranges of trip numbers that never arrived.
+
+    Numbers are given out in order, so a wide gap between two used ones points to lost records.
+    """
     return completeness.unused_trip_ids(raw_table(spark, data_dir))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How complete each day of the feed is after so many days."""
+    """How complete each day of the feed is after so many days.
+
+    The share received rises to 1 for each start date. How fast it does so tells how many days back
+    a reload has to reach.
+    """
     return completeness.arrival_delays(raw_table(spark, data_dir, "trip_feed"))
 
 
 def duplicate_trip_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips with repeated and amended reports reduced to one row each."""
+    """The trips with repeated and amended reports reduced to one row each.
+
+    Loads keep every copy, which inflates counts. The latest start of an id wins, then the longest
+    duration, and ``copies`` says how many rows it stands for. Rows without an id all stay.
+    """
     return versions.one_row_per_trip(published_trips(spark, data_dir))
 
 
 def source_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips added, withdrawn or changed since the earlier read of the source."""
+    """Trips added, withdrawn or changed since the earlier read of the source.
+
+    It explains why a day has gone stale, down to the columns that changed. Only the days of the
+    earlier read are compared.
+    """
     earlier = raw_table(spark, data_dir, "trips_prior")
     return versions.diff_reads(earlier, raw_table(spark, data_dir))
 
 
 def overlapping_bike_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips that start while their bike is still out."""
+    """Trips that start while their bike is still out.
+
+    One of the two records must be wrong, through a dock that missed a return or a shared bike id.
+    All of the bike's earlier trips are considered, not just the last.
+    """
     return plausibility.overlapping_trips(published_trips(spark, data_dir))
 
 
 def route_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips that last far longer than is usual on their route."""
+    """Trips that last far longer than is usual on their route.
+
+    They are mostly bikes that were not docked, and they distort every mean. The fence is three
+    interquartile ranges above the third quartile, on routes with ten rows or more.
+    """
     return plausibility.duration_outliers(published_trips(spark, data_dir))
 
 
 def missing_end_station_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lost end stations, recovered from where the bike next started."""
+    """Lost end stations, recovered from where the bike next started.
+
+    Without them a station's arrivals are undercounted. A next start more than a day later is not
+    trusted, as the bike may have been moved.
+    """
     return repairs.infer_end_stations(published_trips(spark, data_dir))
 
 
 def station_id_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lost start and end station ids, recovered from the station's name on the same trip."""
+    """Lost start and end station ids, recovered from the station's name on the same trip.
+
+    Trips without a station id drop out of the station and route analyses. A name is trusted only if
+    nine tenths of its uses in that month have one id.
+    """
     return repairs.stations_by_name(published_trips(spark, data_dir))
 
 
 def daily_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each day's mix of riders, bikes, hours and durations is from recent weeks'."""
+    """How far each day's mix of riders, bikes, hours and durations is from recent weeks'.
+
+    A new spelling or a shifted clock at the source breaks no load, but it shows here.
+    """
     return drift.mix_drift(published_trips(spark, data_dir))
 
 
 def feed_redelivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each day's deliveries are new trips, amendments or mere repeats."""
+    """How many of each day's deliveries are new trips, amendments or mere repeats.
+
+    A rising share of repeats shows docks that resend because their deliveries go unconfirmed.
+    """
     return versions.redeliveries(raw_table(spark, data_dir, "trip_feed"))
+
+
+def undated_trip_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely day of the trips that have no start time or that of a reset clock.
+
+    No daily load ever picks these rows up. The trips with the neighbouring numbers show on which
+    day they are missing, so that corrections can be issued.
+    """
+    return repairs.place_undated_trips(raw_table(spark, data_dir), HISTORY.first)
+
+
+def report_cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's trip count and mean duration as reported, and after cleaning.
+
+    The standard reports count repeats, and one written-off bike can double a day's mean. This shows
+    how far to trust them: the clean figures take each id once, if it lasts 1 to 1,440 minutes.
+    """
+    return versions.cleaning_impact(published_trips(spark, data_dir))

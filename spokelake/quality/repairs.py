@@ -1,13 +1,15 @@
-"""Recovering station ids that the source or the cast has lost."""
+"""Recovering station ids and start dates that the source or the cast has lost."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokelake.functions.clock import HOUR_MICROS, micros_between, month_start, utc_date
+from spokelake.functions.clock import HOUR_MICROS, micros_between, midnight, month_start, utc_date
 from spokelake.functions.text import clean_name
 from spokelake.operators.lookups import as_lookup
 from spokelake.operators.sequences import against_earlier_maximum, time_block
-from spokelake.operators.trips import with_known
+from spokelake.operators.trips import cast_ids, with_known
 from spokelake.schema import PARTITION_DATE
 from spokelake.sources.scratch import materialize
 
@@ -58,6 +60,36 @@ def infer_end_stations(trips: DataFrame) -> DataFrame:
     )
 
 
+def place_undated_trips(raw: DataFrame, first_day: date, reach: int = 3) -> DataFrame:
+    """Date the raw rows whose start is missing or before ``first_day`` by their trip number.
+
+    Numbers rise with time, so the soundly dated trips at most ``reach`` numbers away give an
+    ``earliest_start`` and a ``latest_start``. A date is inferred where those trips enclose the
+    row's number and all start on one day.
+    """
+    trips = cast_ids(raw, columns=["trip_id"]).select("trip_id", "start_time")
+    number, is_sound = F.col("trip_id"), F.col("start_time") >= midnight(first_day)
+    undated = materialize(trips.where(F.col("start_time").isNull() | ~is_sound))
+    nearby = F.explode(F.sequence(number - reach, number + reach)).alias("neighbour_id")
+    wanted = as_lookup(undated.select(number).distinct().select(number, nearby))
+
+    earliest, latest = F.min("start_time"), F.max("start_time")
+    is_enclosed = number.between(F.min("neighbour_id"), F.max("neighbour_id"))
+    is_one_day = utc_date(earliest) == utc_date(latest)
+    placed = (
+        trips.where(is_sound)
+        .withColumnRenamed("trip_id", "neighbour_id")
+        .join(wanted, "neighbour_id")
+        .groupBy(number)
+        .agg(
+            earliest.alias("earliest_start"),
+            latest.alias("latest_start"),
+            F.when(is_enclosed & is_one_day, utc_date(earliest)).alias("inferred_date"),
+        )
+    )
+    return undated.join(as_lookup(placed), "trip_id", "left")
+
+
 def _next_starts(trips: DataFrame) -> DataFrame:
     """For each bike and instant at which a trip without an end station starts, the next start."""
     moments = (

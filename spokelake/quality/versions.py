@@ -9,8 +9,8 @@ from spokelake.operators.calendar import distinct_days
 from spokelake.operators.comparison import count_on_each_side
 from spokelake.operators.lookups import as_lookup
 from spokelake.operators.tallies import sums
-from spokelake.operators.trips import as_published, cast_ids, starting_on, with_known
-from spokelake.schema import TRIP_COLUMNS, TRIP_SCHEMA
+from spokelake.operators.trips import as_published, cast_ids, rides, starting_on, with_known
+from spokelake.schema import PARTITION_DATE, TRIP_COLUMNS, TRIP_SCHEMA
 from spokelake.sources.scratch import materialize
 
 _DETAILS = [field for field in TRIP_SCHEMA if field.name != "trip_id"]
@@ -50,6 +50,33 @@ def one_row_per_trip(trips: DataFrame) -> DataFrame:
     return anonymous.unionByName(identified)
 
 
+def cleaning_impact(trips: DataFrame) -> DataFrame:
+    """Give each day's trip count and mean minutes as the reports have them, and after cleaning.
+
+    Cleaning keeps the row that `one_row_per_trip` picks for an id, if its duration is believable.
+    Only three columns are shuffled for that.
+    """
+    latest = (
+        with_known(trips, "trip_id")
+        .groupBy("trip_id")
+        .agg(F.max(F.struct("start_time", "duration_minutes")).alias("latest"))
+        .select("trip_id", "latest.*", utc_date("latest.start_time").alias(PARTITION_DATE))
+    )
+    columns = [PARTITION_DATE, "trip_id", "duration_minutes"]
+    is_clean, minutes = F.col("is_clean"), F.col("duration_minutes")
+    return (
+        trips.select(*columns, F.lit(False).alias("is_clean"))
+        .union(rides(latest).select(*columns, F.lit(True)))
+        .groupBy(F.col(PARTITION_DATE).alias("date"))
+        .agg(
+            F.count(F.when(~is_clean, F.col("trip_id"))).alias("reported_trips"),
+            F.count_if(is_clean).alias("clean_trips"),
+            F.avg(F.when(~is_clean, minutes)).alias("reported_minutes"),
+            F.avg(F.when(is_clean, minutes)).alias("clean_minutes"),
+        )
+    )
+
+
 def diff_reads(old_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
     """List the trips ``added``, ``withdrawn`` or ``changed`` on the days that the old read covers.
 
@@ -68,10 +95,15 @@ def diff_reads(old_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
 
     # Only a trip with a row that one read lacks can differ, and those are usually few.
     suspects = as_lookup(versions.where(is_one_sided).select("trip_id").distinct())
-    cell = F.posexplode(F.array(*map(exact_text, _DETAILS))).alias("position", "value")
+    # Each cell has its own copy of the id. Grouping by the join's column would reuse the join's
+    # partitions, and so keep all versions of a placeholder id in one task.
+    cells = [
+        F.struct("trip_id", F.lit(number).alias("position"), exact_text(field).alias("value"))
+        for number, field in enumerate(_DETAILS)
+    ]
     differing = (
         versions.join(suspects, "trip_id", "left_semi")
-        .select("trip_id", cell, old_rows, new_rows)
+        .select(F.inline(F.array(*cells)), old_rows, new_rows)
         .groupBy("trip_id", "position", "value")
         .agg(*sums("old_rows", "new_rows"))
         .groupBy("trip_id")

@@ -13,59 +13,100 @@ from spokelake.sources.tables import published_trips, raw_table
 
 
 def trips_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of trips of each day."""
+    """Number of trips of each day.
+
+    The basic measure of use. A trip belongs to the UTC day on which it starts. Rows without a
+    usable trip id do not count, repeats do, and days without rows are absent.
+    """
     return standard.trips_per_day(tally(published_trips(spark, data_dir)))
 
 
 def avg_duration_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean trip duration of each day."""
+    """Mean trip duration of each day.
+
+    Beside the count it shows whether people ride more often or for longer. Every known duration
+    counts, however odd and whatever the trip id; the mean is not rounded.
+    """
     return standard.avg_duration_per_day(tally(published_trips(spark, data_dir)))
 
 
 def top_start_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five stations with most starts."""
+    """The five stations with most starts.
+
+    These are the first to need more docks and refills. A station is an id under one name, so a
+    renamed one counts as two. Ties go to the lower id, then name.
+    """
     return standard.top_start_stations(tally(published_trips(spark, data_dir)))
 
 
 def avg_trips_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean number of trips in each hour of the day."""
+    """Mean number of trips in each hour of the day.
+
+    It gives the shape of a typical day, for planning shifts. The mean is over the days that have a
+    row in that hour, not over all days.
+    """
     return standard.avg_trips_per_hour(tally(published_trips(spark, data_dir)))
 
 
 def most_common_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most travelled route, with all ties."""
+    """The most travelled route, with all ties.
+
+    It shows where a cycle lane would serve most riders. A route is the ids and names of both
+    stations; direction matters and round trips count.
+    """
     return standard.most_common_route(tally(published_trips(spark, data_dir)))
 
 
 def trips_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of trips of each month."""
+    """Number of trips of each month.
+
+    It shows growth and seasons. Months come in time order and add up the daily counts.
+    """
     return standard.trips_per_month(tally(published_trips(spark, data_dir)))
 
 
 def longest_avg_duration_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The start station with the highest mean duration, with all ties."""
+    """The start station with the highest mean duration, with all ties.
+
+    It points to where bikes stay out longest. There is no least number of trips, so a single lost
+    bike can decide it; ``station_duration_percentiles`` is the sturdier view.
+    """
     return standard.longest_avg_duration_station(tally(published_trips(spark, data_dir)))
 
 
 def busiest_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hour of the day with most starts, with all ties."""
+    """The hour of the day with most starts, with all ties.
+
+    This is when the most bikes must be ready. Starts are added up over all days, not averaged.
+    """
     return standard.busiest_hour(tally(published_trips(spark, data_dir)))
 
 
 def busiest_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The day with most trips, with all ties."""
+    """The day with most trips, with all ties.
+
+    It is the record load that the service has had to carry.
+    """
     return standard.busiest_day(tally(published_trips(spark, data_dir)))
 
 
 def history_load_and_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load and publish the whole history, store the nine reports and list their rows."""
+    """Load and publish the whole history, store the nine reports and list their rows.
+
+    This is the whole flow from an empty folder to stored answers. The reports share one scan of the
+    published table. Each of their rows is returned as report, subject and measure.
+    """
     loader = trips_loader(spark, data_dir, new_folder(spark, "trips"), publish=True)
     root = new_folder(spark, "reports")
     return report_digest(load_and_report(loader, HISTORY_RUNS.first, HISTORY_RUNS.last, root))
 
 
 def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the earlier read of the source, then recompute only a backfill's days."""
+    """Summarise the earlier read of the source, then recompute only a backfill's days.
+
+    Reports by day, month or start station can be answered from this summary without reading a trip.
+    Days are replaced and never added to, so refreshing twice counts nothing twice.
+    """
     summary = StationSummary(spark, new_folder(spark, "station-summary"))
     summary.refresh(raw_table(spark, data_dir, "trips_prior"))
     summary.refresh(raw_table(spark, data_dir), BACKFILL_RUNS.shifted(DAY_OFFSET))

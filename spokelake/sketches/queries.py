@@ -9,22 +9,38 @@ from spokelake.sources.tables import published_trips
 
 
 def approx_bikes_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different bikes leave each station each month."""
+    """About how many different bikes leave each station each month.
+
+    Many rides on few bikes mark a station whose stock hardly mixes with the fleet. The standard
+    error is under 1%, and no list of bikes is ever shuffled.
+    """
     return estimates.bikes_per_station(published_trips(spark, data_dir))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's approximate median and tail durations."""
+    """Each day's approximate median and tail durations.
+
+    They stand beside the daily mean, which a few lost bikes can distort. A rank is off by at most a
+    thousandth of the day's rows.
+    """
     return estimates.daily_duration_quantiles(published_trips(spark, data_dir))
 
 
 def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes that carry at least one trip in a thousand."""
+    """The routes that carry at least one trip in a thousand.
+
+    It finds the main corridors without a count for every route. An estimate is off by at most one
+    in 8,000 of all trips.
+    """
     return estimates.frequent_routes(published_trips(spark, data_dir))
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a route sketch per day, and estimate days, weeks and months from those."""
+    """Store a route sketch per day, and estimate days, weeks and months from those.
+
+    The number of different routes shows how much of the network is used. Distinct counts do not add
+    up over days, but sketches merge, so no period needs the trips again.
+    """
     sketches = RouteSketches(spark, new_folder(spark, "route-sketches"))
     sketches.refresh(published_trips(spark, data_dir))
     return sketches.per_period()

@@ -11,56 +11,100 @@ from spokelake.stations.directory import directory, name_history
 
 
 def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the station table, store it and read it back."""
+    """Derive the station table, store it and read it back.
+
+    The source has no such table. Each station id gets its latest usable name, its departures and
+    arrivals, and when it was first and last seen.
+    """
     stations = directory(published_trips(spark, data_dir))
     return store_snapshot(stations, new_folder(spark, "directory"), "stations")
 
 
 def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each station carried which name."""
+    """When each station carried which name.
+
+    The standard reports count a renamed station as two; this tells which belong together. A version
+    is valid until the next begins, and a name that returns is a new version.
+    """
     return name_history(published_trips(spark, data_dir))
 
 
 def monthly_station_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's five busiest stations, beside their rank a month before."""
+    """Each month's five busiest stations, beside their rank a month before.
+
+    It shows which stations rise and fall. Stations go by id, so a rename does not split them, and
+    ties share a rank.
+    """
     return activity.monthly_ranking(published_trips(spark, data_dir))
 
 
 def station_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's busiest hour on weekdays and on weekends."""
+    """Each station's busiest hour on weekdays and on weekends.
+
+    A station should be refilled just before this hour. All tied hours are given, each with its
+    share of the station's trips on such days.
+    """
     return activity.peak_hours(published_trips(spark, data_dir))
 
 
 def station_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact median and tail durations per start station."""
+    """Exact median and tail durations per start station.
+
+    Unlike a mean, these are not moved by a few lost bikes. Each percentile is a duration that
+    really occurred.
+    """
     return activity.duration_percentiles(published_trips(spark, data_dir))
 
 
 def station_demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a station has far more or fewer starts than in recent weeks."""
+    """Days on which a station has far more or fewer starts than in recent weeks.
+
+    They point to events, closures or lost records. A day is held against the same weekday of the
+    four weeks before, and flagged beyond three standard deviations of a Poisson count.
+    """
     return activity.demand_anomalies(published_trips(spark, data_dir), HISTORY)
 
 
 def station_idle_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of a week or more in which a station had no start."""
+    """Stretches of a week or more in which a station had no start.
+
+    Either the station was shut or its records are missing. ``still_idle`` marks the stretches that
+    last to the end of the history.
+    """
     return activity.idle_spells(published_trips(spark, data_dir), HISTORY)
 
 
 def station_hourly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Departures and arrivals per station and clock hour."""
+    """Departures and arrivals per station and clock hour.
+
+    The net flow shows where and when bikes drain away or pile up. Trips of 1 to 1,440 minutes
+    count, and an arrival belongs to the hour in which the trip ends.
+    """
     return flow.hourly_flow(published_trips(spark, data_dir))
 
 
 def station_stock_need(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bikes and free docks that each station needed to get through each day."""
+    """Bikes and free docks that each station needed to get through each day.
+
+    These are the targets for the night's refill: how far the station's balance of arrivals and
+    departures fell below, and rose above, that of midnight.
+    """
     return flow.stock_need(published_trips(spark, data_dir))
 
 
 def route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, mean duration and return traffic of every route."""
+    """Volume, mean duration and return traffic of every route.
+
+    A route ridden far more in one direction than in the other is one along which vans must bring
+    bikes back. Routes go by station id; only those ridden are listed.
+    """
     return routes.traffic_matrix(published_trips(spark, data_dir))
 
 
 def top_destinations_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three commonest destinations of every station."""
+    """The three commonest destinations of every station.
+
+    These are the stations that feel it when this one runs empty. Round trips count, and ties go to
+    the lower station id.
+    """
     return routes.top_destinations(published_trips(spark, data_dir))

@@ -15,48 +15,80 @@ def _final_result(job: StreamJob) -> DataFrame:
 
 
 def stream_partitioned_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the deliveries into a partitioned dataset as they arrive."""
+    """Load the deliveries into a partitioned dataset as they arrive.
+
+    A late trip goes to the partition of its own start, so no day needs a reload. Each delivery is
+    stored exactly once, with its ``delivery_id``.
+    """
     feed = replay(spark, data_dir, "trip_feed")
     return _final_result(ingest.load_deliveries(feed, new_folder(spark, "deliveries")))
 
 
 def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each delivered trip on once."""
+    """Pass each delivered trip on once.
+
+    Docks resend trips, even weeks later. Deliveries are the same if all ten trip columns are equal
+    after the cast, so an amended trip passes as a row of its own.
+    """
     feed = replay(spark, data_dir, "trip_feed")
     return _final_result(ingest.first_copies(feed, new_folder(spark, "distinct-trips")))
 
 
 def stream_change_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply corrections to the stored trips as they arrive, in whatever order."""
+    """Apply corrections to the stored trips as they arrive, in whatever order.
+
+    The dataset stays current between nightly merges. A change that was issued earlier but arrives
+    later undoes nothing, not even a delete. Returns all stored rows.
+    """
     dataset = loaded_dataset(spark, data_dir, hourly=False)
     return _final_result(ingest.apply_corrections(replay(spark, data_dir, "trip_changes"), dataset))
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each day's trip count and mean duration up to date."""
+    """Keep each day's trip count and mean duration up to date.
+
+    It gives the two daily reports without waiting for the night's load. Late trips still reach
+    their own day, and a repeated delivery counts again.
+    """
     feed = replay(spark, data_dir, "trip_feed")
     return _final_result(live.daily_totals(feed, new_folder(spark, "daily-totals")))
 
 
 def stream_top_start_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a live list of the five stations with most starts."""
+    """Keep a live list of the five stations with most starts.
+
+    The list is published after every batch, for a dashboard to read. It is counted and ordered as
+    ``top_start_stations`` is.
+    """
     feed = replay(spark, data_dir, "trip_feed")
     return _final_result(live.top_stations(feed, new_folder(spark, "top-stations")))
 
 
 def stream_station_rolling_starts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each station's starts per hour, moving on every quarter of an hour."""
+    """Track each station's starts per hour, moving on every quarter of an hour.
+
+    Dispatchers see a rush while it builds up. A trip counts in the four windows that cover its
+    start, however late it is delivered.
+    """
     feed = replay(spark, data_dir, "trip_feed")
     return _final_result(live.rolling_starts(feed, new_folder(spark, "rolling-starts")))
 
 
 def stream_bike_last_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each bike's last known station up to date."""
+    """Keep each bike's last known station up to date.
+
+    Staff can then find a given bike. The trip with the latest start decides, so an old trip that is
+    delivered late moves nothing.
+    """
     feed = replay(spark, data_dir, "trip_feed")
     return _final_result(live.bike_positions(feed, new_folder(spark, "bike-positions")))
 
 
 def stream_long_trip_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert for each arriving trip that is unusually long for its station."""
+    """Raise an alert for each arriving trip that is unusually long for its station.
+
+    Such a bike was probably not docked properly. The limit is the 95th percentile of the station's
+    past durations, if it has at least twenty.
+    """
     feed, history = replay(spark, data_dir, "trip_feed"), published_trips(spark, data_dir)
     return _final_result(live.long_trip_alerts(feed, history, new_folder(spark, "alerts")))

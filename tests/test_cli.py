@@ -6,10 +6,11 @@ import pytest
 
 from spokelake.cli import main
 from spokelake.definitions import definition
+from spokelake.plans.queries import loaded_dataset
 from spokelake.ready_made import all_queries
 from spokelake.sources.dataset import TripDataset
 from tests.building import change, delivery, files_under, trip, write_file
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, rows_of, sql_rows
 
 
 @pytest.fixture
@@ -69,6 +70,40 @@ def test_a_dataset_is_brought_up_to_date_and_reported_on(run, awkward, tmp_path,
     assert len(list((tmp_path / "reports").iterdir())) == 9
 
 
+@pytest.fixture(scope="module")
+def lake(spark, awkward):
+    return f"--dataset {loaded_dataset(spark, awkward, 'trips', hourly=False).root}"
+
+
+def test_an_analysis_takes_days_and_options(spark, run, lake, awkward, tmp_path):
+    days = "--days 2024-04-28 2024-04-29"
+    run(f"analyse duration_histogram {lake} {days} --set width=60 --output {tmp_path}/bins")
+    bins = spark.read.parquet(str(tmp_path / "bins")).toPandas()
+    durations = """
+        SELECT count(duration_minutes) FROM loaded_trips
+        WHERE partition_date BETWEEN '2024-04-28' AND '2024-04-29'"""
+    assert set(bins.bin_start) == {-60, 0, 60, 120}
+    assert [(bins.row_count.sum(),)] == sql_rows(awkward, durations)
+
+    assert "[--set width=5]" in run("list duration_histogram")
+    assert "no option depth" in run(f"analyse duration_histogram {lake} --set depth=1", status=1)
+
+
+def test_a_model_is_trained_once_and_used_by_later_commands(run, lake, tmp_path):
+    model = f"{lake} --model {tmp_path}/model"
+    assert "no trained model" in run(f"predict {model}", status=1)
+    assert "no trips" in run(f"train destination {model} --days 2020-01-01 2020-01-31", status=1)
+
+    run(f"train destination {model} --days 2023-12-12 2024-03-31")
+    assert "first_choice" in run(f"predict {model} --days 2024-04-01 2024-04-30")
+    accuracy = run(f"evaluate {model} --days 2024-04-29 2024-04-29")
+    assert "2024-04-29" in accuracy and "2024-04-30" not in accuracy
+
+    files = files_under(tmp_path)
+    assert "already exists" in run(f"train destination {model}", status=1)
+    assert files_under(tmp_path) == files
+
+
 def test_a_csv_source_is_validated(spark, run, tmp_path):
     # Made-up rows; the second id is corrupted on purpose.
     line = "{};Staff;7;cargo;2024-04-29T08:00:00Z;1;Quay;2;Park;10\n"
@@ -140,6 +175,8 @@ def test_ready_made_queries_are_listed_shown_and_stored(spark, run, awkward, tmp
         ("load 2024-04-30 --source {source} --format scrolls", 1, "DATA_SOURCE_NOT_FOUND"),
         ("backfill 2024-05-03 2024-05-01 --source {source}", 1, "reversed range"),
         ("compact", 1, "no dataset"),
+        ("analyse daily_load", 2, "no analysis"),
+        ("analyse missing_bikes --set min_days=many", 2, "expected a number"),
     ],
 )
 def test_mistakes_are_reported_and_write_nothing(run, awkward, tmp_path, line, status, message):

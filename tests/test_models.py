@@ -7,14 +7,17 @@ import numpy as np
 import pytest
 
 from spokelake.models import queries
+from spokelake.models.accuracy import daily_accuracy
 from spokelake.models.destination import CHOICES, DestinationModel
 from spokelake.models.duration import DurationModel
 from spokelake.models.forecast import week_forecast
 from spokelake.models.rider_type import RiderTypeModel
 from spokelake.models.station_types import usage_clusters
+from spokelake.models.storage import MODELS, load_model, save_model
 from spokelake.models.unusual import score_trips
 from spokelake.operators.trips import cast_ids, with_partition_keys
 from spokelake.ready_made import queries_of
+from spokelake.sources.tables import published_trips
 from tests.awkward import awkward_tables
 from tests.building import published, raw, trip, write_tables
 from tests.comparing import rows_of, sql_rows
@@ -135,6 +138,63 @@ def test_rider_type_of_unseen_trips_is_a_training_label(spark):
     assert rows_of(predicted.select("predicted_type")) == [("staff",), ("staff",)]
 
 
+def test_dozens_of_rider_types_are_all_learned(spark):
+    trips = [trip(n, route=(n, 1), subscriber_type=f"pass {n}") for n in range(40)]
+    model = RiderTypeModel.fit(published(spark, trips * 5))
+    predicted = model.predict(published(spark, trips)).select("trip_id", "predicted_type")
+    assert rows_of(predicted) == [(n, f"pass {n}") for n in range(40)]
+
+
+def test_the_commonest_label_is_predicted_where_all_are_rare(spark):
+    training = [trip(subscriber_type=f"notice {n}") for n in [*range(500), 77]]
+    predicted = RiderTypeModel.fit(published(spark, training)).predict(published(spark, UNSEEN))
+    assert rows_of(predicted.select("predicted_type")) == [("notice 77",), ("notice 77",)]
+
+
+@pytest.mark.parametrize("tables", ["awkward", "no_rows"])
+@pytest.mark.parametrize("kind", MODELS)
+def test_a_stored_model_predicts_as_the_trained_one(spark, request, tmp_path, kind, tables):
+    trained = MODELS[kind].fit(published_trips(spark, request.getfixturevalue(tables)))
+    save_model(spark, trained, str(tmp_path / "model"))
+    stored = load_model(spark, str(tmp_path / "model"))
+
+    trips = published(spark, [*UNSEEN, trip()])
+    assert rows_of(stored.predict(trips)) == rows_of(trained.predict(trips))
+    assert all(str(tmp_path) in file for file in stored.predict(trips).inputFiles())
+
+
+@pytest.mark.parametrize(
+    ("kind", "error", "guess_error"),
+    [("duration", 3, 5), ("rider-type", 0.25, 0.5), ("destination", 0.25, 0.5)],
+)
+def test_accuracy_is_set_beside_that_of_a_constant_guess(spark, kind, error, guess_error):
+    usual = [
+        trip(route=(1, 11), minutes=4, subscriber_type="Day Pass"),
+        trip(route=(2, 12), minutes=4, subscriber_type="Day Pass"),
+        trip(route=(3, 13), minutes=16, subscriber_type="Staff"),
+        trip(route=(4, 14), minutes=16, subscriber_type="Staff"),
+    ]
+    surprise = {
+        "duration": usual[2] | {"duration_minutes": 4},
+        "rider-type": usual[2] | {"subscriber_type": "Guest"},
+        "destination": usual[2] | {"end_station_id": "99"},
+    }
+    unanswered = trip(route=(1, None), minutes=None, subscriber_type=" ")
+    later = [usual[0], usual[1], surprise[kind], usual[3], unanswered]
+
+    model = MODELS[kind].fit(published(spark, usual * 100))
+    [(day, *figures)] = rows_of(daily_accuracy(model, published(spark, later)))
+    assert day == date(2024, 4, 29)
+    assert figures == pytest.approx([4, error, guess_error, 1 - error / guess_error], rel=1e-4)
+
+
+def test_every_model_beats_its_guess_on_nearly_every_held_out_day(spark, medium_sample):
+    days = queries.daily_model_accuracy(spark, medium_sample).toPandas()
+    assert days.date.min() == queries.FIRST_HELD_OUT_DAY
+    assert set(days.model) == set(MODELS)
+    assert ((days.skill > 0).groupby(days.model).mean() > 0.9).all()
+
+
 def test_destinations_are_training_ends_and_null_only_if_too_few(spark):
     training = [trip(route=route) for route in [(1, 2), (1, 2), (4, 3)]]
     trips = published(spark, [trip(route=(start, 9)) for start in (2, 4, 998)])

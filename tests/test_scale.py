@@ -11,10 +11,11 @@ from spokelake.operators import lookups, sequences
 from spokelake.operators.trips import as_published, within
 from spokelake.plans.loads import TripLoader
 from spokelake.plans.queries import loaded_dataset
+from spokelake.quality.versions import diff_reads
 from spokelake.ready_made import all_queries, queries_of
-from spokelake.sources import partitioned
+from spokelake.session import SPLIT_HOT_KEYS
 from spokelake.sources.tables import raw_table
-from tests.building import trip, write_file
+from tests.building import raw, trip, write_file
 from tests.comparing import assert_matches_sql
 
 ANALYSES = [
@@ -24,6 +25,11 @@ ANALYSES = [
     if name != "history_load_and_reports"
 ]
 WITHOUT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_TASKS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.shuffle.partitions": "32",
+}
 
 
 def plan_of(rows) -> str:
@@ -78,14 +84,7 @@ def test_top_rows_per_group_are_cut_before_the_shuffle(spark, awkward):
 
 
 def test_a_small_lookup_is_broadcast_and_a_large_one_splits_hot_keys(spark, configure, monkeypatch):
-    configure(
-        WITHOUT_BROADCASTS
-        | {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-            "spark.sql.shuffle.partitions": "32",
-        }
-    )
+    configure(WITHOUT_BROADCASTS | SMALL_TASKS)
     rows = spark.range(0, 30_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 0, id) AS key", "sha2(string(id), 256) AS payload"
     )
@@ -96,9 +95,20 @@ def test_a_small_lookup_is_broadcast_and_a_large_one_splits_hot_keys(spark, conf
     assert "SortMergeJoin(skew=true)" in final_plan_of(rows.join(lookups.as_lookup(counts), "key"))
 
 
+def test_a_diff_splits_a_placeholder_id_under_sparks_default_rule(spark, configure, monkeypatch):
+    configure(WITHOUT_BROADCASTS | SMALL_TASKS | dict.fromkeys(SPLIT_HOT_KEYS, "false"))
+    # A key is split by the tasks that read it, so its rows must lie in several files.
+    configure({"spark.sql.files.maxRecordsPerFile": "500"})
+    monkeypatch.setattr(lookups, "BROADCAST_CELLS", -1)
+    later_read = [trip(n if n % 3 else -1, bike=n) for n in range(15_000)]
+    differences = diff_reads(raw(spark, [trip(-1)]), raw(spark, later_read))
+    assert "SortMergeJoin(skew=true)" in final_plan_of(differences)
+
+
 @pytest.mark.parametrize(
     ("package", "name"),
     [
+        ("demand", "peak_trips_under_way"),
         ("plans", "range_backfill"),
         ("plans", "trip_change_upsert"),
         ("plans", "late_trip_merge"),
@@ -115,7 +125,6 @@ def test_the_ways_taken_for_large_data_give_the_same_rows(
 ):
     configure(WITHOUT_BROADCASTS)
     monkeypatch.setattr(lookups, "BROADCAST_CELLS", -1)
-    monkeypatch.setattr(partitioned, "SMALL_WRITE_BYTES", -1)
     result = queries_of(package)[name](spark, awkward)
     assert_matches_sql(result, awkward, definition(package, name))
 
@@ -137,11 +146,8 @@ def test_setting_crowded_keys_apart_gives_the_same_rows(spark, awkward, monkeypa
     assert_matches_sql(result, awkward, definition(package, name))
 
 
-def test_an_hour_crowded_with_copies_is_written_by_several_tasks(
-    spark, tmp_path, configure, monkeypatch
-):
+def test_an_hour_crowded_with_copies_is_written_by_several_tasks(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"})
-    monkeypatch.setattr(partitioned, "SMALL_WRITE_BYTES", -1)
     for part in range(8):
         write_file(tmp_path / "source" / f"{part}.parquet", [trip()] * 10_000, "trips")
     source = spark.read.parquet(str(tmp_path / "source"))
