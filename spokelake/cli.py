@@ -86,7 +86,8 @@ def build_parser() -> Parser:
     compact = command(commands.compact, _dataset, _some_days)
     compact.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
     command(commands.register, _dataset).add_argument("--table", required=True)
-    command(commands.report, _dataset, _output)
+    report = command(commands.report, _dataset, _output)
+    report.add_argument("--incremental", action="store_true", help="read only the changed days")
     analyse = command(commands.analyse, _dataset, _some_days, _optional_output)
     analyse.add_argument("name", type=_analysis_name, help="one that 'list' marks with *")
     _add_pairs(analyse, "--set", "an option of the analysis; see 'list NAME'", _numeric_pair)
@@ -153,6 +154,7 @@ def _loader(parser: Parser) -> None:
     _layout(parser)
     parser.add_argument("--table", help="external table to register after the load")
     parser.add_argument("--day-offset", type=int, default=DAY_OFFSET, help="day minus run date")
+    parser.add_argument("--max-loss", type=float, default=1, help="share of rows a day may lose")
 
 
 def _run_range(parser: Parser) -> None:

@@ -16,7 +16,8 @@ from spokelake.operators.trips import as_published, with_known
 from spokelake.plans import compaction, merges, reconciliation, validation
 from spokelake.plans.loads import TripLoader
 from spokelake.ready_made import all_queries
-from spokelake.reports.store import store_reports
+from spokelake.reports.daily_tallies import DailyTallies
+from spokelake.reports.store import store_from_tallies, store_reports
 from spokelake.schema import CHANGE_SCHEMA, FEED_SCHEMA, RAW_TRIP_SCHEMA
 from spokelake.sources.catalog import register_table
 from spokelake.sources.dataset import TripDataset
@@ -110,7 +111,14 @@ def register(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run the nine standard reports on the dataset, store them and show them."""
-    for name, rows in store_reports(_dataset_to_read(spark, args).read(), args.output).items():
+    dataset = _dataset_to_read(spark, args)
+    if args.incremental:
+        tallies = DailyTallies(dataset, args.output)
+        _print_days(tallies.refresh(), "counted")
+        reports = store_from_tallies(tallies.read(), args.output)
+    else:
+        reports = store_reports(dataset.read(), args.output)
+    for name, rows in reports.items():
         # Stored rows have no order. The top list goes by its count, the others by their keys.
         by_count = [F.desc("trip_start_count")] if name == "top_start_stations" else []
         print(name)
@@ -214,6 +222,7 @@ def _loader(spark: SparkSession, args: Namespace) -> TripLoader:
         day_offset=args.day_offset,
         id_bits=args.id_bits,
         hourly=not args.daily_folders,
+        max_loss=args.max_loss,
     )
 
 
@@ -239,9 +248,9 @@ def _show(rows: DataFrame, args: Namespace, in_order: bool = False) -> None:
     (rows.orderBy(*rows.columns) if in_order else rows).show(args.rows, truncate=60)
 
 
-def _print_days(days: Iterable[date]) -> None:
+def _print_days(days: Iterable[date], verb: str = "replaced") -> None:
     spans = [
         str(span.first) if len(span) == 1 else f"{span.first} to {span.last}"
         for span in consecutive_ranges(days)
     ]
-    print(f"replaced {', '.join(spans) or 'no day'}")
+    print(f"{verb} {', '.join(spans) or 'no day'}")

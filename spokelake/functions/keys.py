@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spokelake.functions.clock import epoch_day
+from spokelake.schema import TRIP_SCHEMA
 
 Key = date | int | str
 
@@ -32,3 +33,12 @@ def fingerprint(*parts: Column | str) -> Column:
     The hash alone skips nulls, which would make ``(null, 7)`` and ``(7, null)`` the same key.
     """
     return F.xxhash64(*[piece for part in parts for piece in (F.isnull(part), part)])
+
+
+def trip_digest() -> dict[str, Column]:
+    """Two named 64-bit hashes of the ten trip columns, which together stand in for the whole row.
+
+    Columns are hashed in their published types, so a source with narrower integers agrees.
+    """
+    values = [F.col(field.name).cast(field.dataType) for field in TRIP_SCHEMA]
+    return {half: fingerprint(F.lit(half), *values) for half in ("digest_high", "digest_low")}

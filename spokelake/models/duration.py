@@ -19,6 +19,10 @@ from spokelake.sources.scratch import Scratch
 # Each group is fitted as if it had this many more rides that show no effect.
 PRIOR_RIDES = 1.5
 
+# The groupings that are fitted from one table of totals. A table for all five together would have
+# nearly as many rows as there are rides; this way the larger has one per route.
+_TIERS = (("_rider", "_time"), ("_end", "_start", "_pair"))
+
 
 def _groupings() -> dict[str, Column]:
     """The ways in which rides are grouped, from coarse to fine."""
@@ -46,22 +50,13 @@ class DurationModel:
 
     @classmethod
     def fit(cls, trips: DataFrame) -> DurationModel:
-        """Learn from the trips with a believable duration, in one pass over them."""
-        groupings = _groupings()
-        count, total = F.col("count"), F.col("total")
-        cells = (
-            with_traits(rides(trips))
-            .groupBy(*[key.alias(name) for name, key in groupings.items()])
-            .agg(F.count("*").alias("count"), F.sum(F.log("duration_minutes")).alias("total"))
-        )
-        effect = F.sum(total - count * F.col("_log_minutes")) / (F.sum(count) + PRIOR_RIDES)
-        effects: list[DataFrame] = []
-        with Scratch(trips.sparkSession, "duration-model") as scratch:
-            cells, measured = scratch.save_measured(cells, mean=F.sum(total) / F.sum(count))
-            baseline = measured["mean"] or 0.0
-            for name in groupings:
-                groups = _add_up(cells, baseline, effects).groupBy(name)
-                effects.append(as_lookup(groups.agg(effect.alias(f"{name}_effect"))))
+        """Learn from the trips with a believable duration, in one pass over them per tier."""
+        keyed = with_traits(rides(trips)).withColumns(_groupings())
+        baseline, effects = 0.0, []
+        for tier in _TIERS:
+            offset, own_effects = _fit_tier(_add_up(keyed, baseline, effects), tier)
+            baseline += offset
+            effects += own_effects
         return cls(baseline, effects)
 
     def predict(self, trips: DataFrame) -> DataFrame:
@@ -81,6 +76,23 @@ class DurationModel:
         )
 
 
+def _fit_tier(rows: DataFrame, tier: Sequence[str]) -> tuple[float, list[DataFrame]]:
+    """The mean of what ``_log_minutes`` leaves unexplained, and each grouping's effects on it."""
+    count, total, explained = F.col("count"), F.col("total"), F.col("_log_minutes")
+    cells = rows.groupBy(*tier).agg(
+        F.count("*").alias("count"), F.sum(F.log("duration_minutes") - explained).alias("total")
+    )
+    effect = F.sum(total - count * explained) / (F.sum(count) + PRIOR_RIDES)
+    effects: list[DataFrame] = []
+    with Scratch(rows.sparkSession, "duration-model") as scratch:
+        cells, measured = scratch.save_measured(cells, mean=F.sum(total) / F.sum(count))
+        mean = measured["mean"] or 0.0
+        for name in tier:
+            groups = _add_up(cells, mean, effects).groupBy(name)
+            effects.append(as_lookup(groups.agg(effect.alias(f"{name}_effect"))))
+    return mean, effects
+
+
 def _add_up(rows: DataFrame, baseline: float, effects: Sequence[DataFrame]) -> DataFrame:
     total = F.lit(baseline)
     for table in effects:

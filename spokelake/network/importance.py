@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokelake.network.iteration import iterate
-from spokelake.operators.lookups import as_lookup
+from spokelake.network.iteration import Edges, iterate
 from spokelake.operators.trips import with_known
 from spokelake.schema import ROUTE
 from spokelake.sources.scratch import Scratch, materialize
@@ -35,14 +34,14 @@ def page_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
         stations = routes.select(F.explode(F.array(*ROUTE)).alias("station_id")).distinct()
         departures = F.sum("count").over(Window.partitionBy("start_station_id"))
         # An edge without share from each station to itself keeps it, and its old mass, in sight.
-        edges = routes.select(*ROUTE, F.col("count") / departures).union(
+        shares = routes.select(*ROUTE, F.col("count") / departures).union(
             stations.select("station_id", "station_id", F.lit(0.0))
         )
-        edges = as_lookup(edges.toDF("station_id", "next_station_id", "share"), scratch)
+        edges = Edges(shares.toDF("station_id", "next_station_id", "share"), scratch)
 
         def step(state: DataFrame) -> DataFrame:
             return (
-                state.join(edges, "station_id")
+                edges.leaving(state)
                 .groupBy(F.col("next_station_id").alias("station_id"))
                 .agg(new_mass.alias("mass"), (new_mass - old_mass).alias("change"))
             )

@@ -6,9 +6,33 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokelake.operators.lookups import fits_broadcast, sized_lookup
 from spokelake.sources.scratch import Scratch
 
 
+class Edges:
+    """Stored edges from a ``station_id`` to a ``next_station_id``, among them a loop per station.
+
+    The loops keep every station in an iteration's state, and their number bounds its size.
+    """
+
+    def __init__(self, edges: DataFrame, scratch: Scratch) -> None:
+        is_loop = F.col("station_id") == F.col("next_station_id")
+        self._table, self._counts = scratch.save_measured(
+            edges, edges=F.count("*"), loops=F.count_if(is_loop)
+        )
+
+    def leaving(self, state: DataFrame) -> DataFrame:
+        """Join a state, with at most one row per station, to the edges that leave its stations.
+
+        Routes far outnumber stations. Where they are too many to broadcast they stay in their files
+        and the state is sent to them, so they are shuffled only if even that is too large.
+        """
+        if fits_broadcast(self._table, self._counts["edges"]):
+            return state.join(F.broadcast(self._table), "station_id")
+        return self._table.join(sized_lookup(state, self._counts["loops"]), "station_id")
+
+
 def iterate(
     state: DataFrame,
     step: Callable[[DataFrame], DataFrame],

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokelake.network.iteration import iterate
-from spokelake.operators.lookups import as_lookup
+from spokelake.network.iteration import Edges, iterate
 from spokelake.operators.quantiles import exact_percentiles
 from spokelake.operators.trips import rides, with_known
 from spokelake.schema import ROUTE
@@ -37,12 +36,12 @@ def times_from_hub(trips: DataFrame) -> DataFrame:
         stations = routes.select(F.explode(F.array(*ROUTE)).alias("station_id")).distinct()
         riding = routes.where(F.col(start) != F.col(end)).select(*ROUTE, "minutes", F.lit(1))
         staying = stations.select("station_id", "station_id", F.lit(0), F.lit(0))
-        edges = riding.union(staying).toDF("station_id", "next_station_id", "minutes", "legs")
-        edges = as_lookup(edges, scratch)
+        legs = riding.union(staying).toDF("station_id", "next_station_id", "minutes", "legs")
+        edges = Edges(legs, scratch)
 
         def step(state: DataFrame) -> DataFrame:
             return (
-                state.join(edges, "station_id")
+                edges.leaving(state)
                 .where(F.col("improved") | ~is_ride)
                 .groupBy("next_station_id")
                 .agg(F.min(offer).alias("best"))

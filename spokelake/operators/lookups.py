@@ -8,6 +8,13 @@ from spokelake.sources.scratch import Scratch
 # About 32 MB of numbers.
 BROADCAST_CELLS = 4_000_000
 
+_ID_RUN_BITS = 12
+
+
+def fits_broadcast(table: DataFrame, row_count: int) -> bool:
+    """Tell whether so many rows of a table of fixed-width columns are small enough to broadcast."""
+    return row_count * len(table.columns) <= BROADCAST_CELLS
+
 
 def as_lookup(table: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Store and count a table of fixed-width columns, and prepare it as `sized_lookup` does."""
@@ -22,5 +29,19 @@ def sized_lookup(stored: DataFrame, row_count: int) -> DataFrame:
     shuffle, where adaptive execution splits the left side's hot keys over many tasks. It can do so
     only because the table is stored: a join that is fed straight by an aggregate is never split.
     """
-    is_small = row_count * len(stored.columns) <= BROADCAST_CELLS
-    return F.broadcast(stored) if is_small else stored.hint("merge")
+    return F.broadcast(stored) if fits_broadcast(stored, row_count) else stored.hint("merge")
+
+
+def having_ids(rows: DataFrame, ids: DataFrame, id_count: int, scratch: Scratch) -> DataFrame:
+    """Keep the rows whose id is in ``ids``, a stored table with just that integer column.
+
+    Ids rise with time, so even where they are too many to broadcast, they often lie in few runs of
+    4,096 numbers. Those runs are then broadcast, and only the rows inside them are shuffled.
+    """
+    [column] = ids.columns
+    if not fits_broadcast(ids, id_count):
+        run = F.shiftright(column, _ID_RUN_BITS)
+        runs, run_count = scratch.save_counted(ids.select(run.alias("_run")).distinct())
+        if fits_broadcast(runs, run_count):
+            rows = rows.join(F.broadcast(runs), run == F.col("_run"), "left_semi")
+    return rows.join(sized_lookup(ids, id_count), column, "left_semi")

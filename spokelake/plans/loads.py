@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from spokelake.concurrency import SharedExclusiveLock, run_side_by_side
 from spokelake.days import DAY_OFFSET, DayRange, parse_day
 from spokelake.operators.calendar import distinct_days
+from spokelake.operators.comparison import count_on_each_side
 from spokelake.operators.trips import require_trip_columns, starting_on
+from spokelake.schema import PARTITION_DATE
 from spokelake.sources.catalog import register_table
 from spokelake.sources.dataset import TripDataset
 
@@ -27,6 +29,9 @@ class TripLoader:
     Every load replaces whole days, so any of them can be repeated. However many days it covers, it
     is one scan of the source with the days pushed down, one shuffle and one write. The table is
     registered anew after a load that succeeded, and only then. Loads return the days replaced.
+
+    A source that is only half restored would make a reload wipe stored trips. ``max_loss`` guards
+    against that: a load fails before it writes if a day would shrink by more than this share.
     """
 
     def __init__(
@@ -38,12 +43,16 @@ class TripLoader:
         day_offset: int = DAY_OFFSET,
         id_bits: int = 32,
         hourly: bool = True,
+        max_loss: float = 1.0,
     ) -> None:
         require_trip_columns(source)
+        if not 0 <= max_loss <= 1:
+            raise ValueError(f"max_loss is a share from 0 to 1, not {max_loss}")
         self.source = source
         self.dataset = TripDataset(source.sparkSession, root, hourly=hourly, id_bits=id_bits)
         self.table = table
         self.day_offset = day_offset
+        self.max_loss = max_loss
         # Registering lists all folders, so it waits until no run is swapping any.
         self._folders = SharedExclusiveLock()
 
@@ -75,27 +84,36 @@ class TripLoader:
 
     def load_all(self) -> None:
         """Make the dataset hold exactly what the source has, on whatever day."""
-        with self._folders.shared():
-            self.dataset.replace(self.dataset.prepare(self.source))
-        self._publish()
+        self._replace_and_publish(self.source, None)
 
     def replace_days(self, days: Iterable[date]) -> list[date]:
         """Make these days hold exactly the source's rows; other days' files are not touched."""
         days = sorted(set(days))
-        with self._folders.shared():
-            self.dataset.replace(self.dataset.prepare(starting_on(self.source, days)), days)
+        self._replace_and_publish(starting_on(self.source, days), days)
         _log.info("replaced %d day(s) in %s", len(days), self.dataset.root)
-        self._publish()
         return days
 
     def _day_of(self, run_date: str | date) -> date:
         return parse_day(run_date) + timedelta(self.day_offset)
 
-    def _publish(self) -> None:
+    def _replace_and_publish(self, raw: DataFrame, days: list[date] | None) -> None:
+        rows = self.dataset.prepare(raw)
+        with self._folders.shared():
+            if self.max_loss < 1:
+                self._refuse_heavy_loss(rows, days)
+            self.dataset.replace(rows, days)
         if self.table is not None:
             with self._folders.exclusive():
                 register_table(self.dataset, self.table)
 
+    def _refuse_heavy_loss(self, rows: DataFrame, days: list[date] | None) -> None:
+        sizes = count_on_each_side([PARTITION_DATE], stored=self.dataset.read(days), new=rows)
+        is_heavy = F.col("stored") - F.col("new") > F.col("stored") * self.max_loss
+        first = sizes.where(is_heavy).orderBy(PARTITION_DATE).first()
+        if first is not None:
+            day, stored, new = first
+            raise ValueError(f"{day} would shrink from {stored} rows to {new}; nothing was loaded")
+
 
 def unfinished_runs(run_log: DataFrame) -> DataFrame:
     """Give ``run_date`` and ``outcome`` where the latest load failed, hangs or never began."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spokelake.functions.keys import is_among
 from spokelake.operators.comparison import count_on_each_side
-from spokelake.operators.lookups import as_lookup, sized_lookup
+from spokelake.operators.lookups import as_lookup, having_ids, sized_lookup
 from spokelake.operators.trips import as_published, cast_ids, with_known, with_partition_keys
 from spokelake.schema import PARTITION_DATE, TRIP_COLUMNS
 from spokelake.sources.dataset import TripDataset
@@ -45,13 +45,13 @@ def apply_changes(dataset: TripDataset, latest: DataFrame) -> list[date]:
     dataset.complete_rewrites()
     with Scratch(dataset.spark, "changes") as scratch:
         latest, count = scratch.save_counted(latest)
-        changed_ids = sized_lookup(latest.select("trip_id"), count)
+        ids = latest.select("trip_id")
         incoming = _incoming_trips(latest)
-        outgoing = dataset.read().join(changed_ids, "trip_id", "left_semi")
+        outgoing = having_ids(dataset.read(), ids, count, scratch)
 
         days = _days_that_differ(outgoing, incoming)
         if days:
-            staying = dataset.read(days).join(changed_ids, "trip_id", "left_anti")
+            staying = dataset.read(days).join(sized_lookup(ids, count), "trip_id", "left_anti")
             dataset.rewrite(staying.unionByName(incoming, allowMissingColumns=True), days)
     return days
 
@@ -75,9 +75,9 @@ def merge_late_trips(dataset: TripDataset, feed: DataFrame) -> DataFrame:
     )
     with Scratch(dataset.spark, "late-trips") as scratch:
         delivered, count = scratch.save_counted(first_deliveries)
-        delivered_ids = sized_lookup(delivered.select("trip_id"), count)
-        stored_ids = dataset.read().select("trip_id").join(delivered_ids, "trip_id", "left_semi")
-        new = delivered.join(as_lookup(stored_ids.distinct(), scratch), "trip_id", "left_anti")
+        stored_ids = dataset.read().select("trip_id").distinct()
+        known_ids = having_ids(stored_ids, delivered.select("trip_id"), count, scratch)
+        new = delivered.join(as_lookup(known_ids, scratch), "trip_id", "left_anti")
         dataset.append(new)
         return materialize(new.groupBy(PARTITION_DATE).agg(F.count("*").alias("added_rows")))
 

@@ -1,9 +1,14 @@
-"""Comparing the dataset with its source, and reloading the days that differ."""
+"""Comparing the dataset with its source, and reloading the days that differ.
+
+Most stored days are current. They are recognised by their row count and by the sum of their rows'
+128-bit digests, which each task adds up for itself, so none of their rows is shuffled.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokelake.functions.clock import falls_on
+from spokelake.functions.keys import is_among, trip_digest
 from spokelake.operators.calendar import distinct_days
 from spokelake.operators.comparison import count_on_each_side
 from spokelake.operators.tallies import control_totals, sums
@@ -12,28 +17,39 @@ from spokelake.plans.loads import TripLoader
 from spokelake.schema import PARTITION_DATE, TRIP_COLUMNS
 from spokelake.sources.scratch import materialize
 
+_COMPARED = [PARTITION_DATE, *TRIP_COLUMNS]
+
 
 def reconcile(source: DataFrame, stored: DataFrame) -> DataFrame:
     """Tell for each day whether the stored trips are ``current``, ``stale`` or ``not_loaded``.
 
-    Both sides are published trips. Equal rows pair off one to one; what is left of the source is
-    counted in ``missing_rows``, and what is left of the stored side in ``extra_rows``. The rows of
-    days that are not stored are only counted, not shuffled.
+    Both sides are published trips. On a stale day equal rows pair off one to one; what is left of
+    the source is counted in ``missing_rows``, and what is left of the stored side in
+    ``extra_rows``.
     """
     days = distinct_days(stored)
-    rows, none = F.count("*"), F.lit(0).cast("long")
+    checked = materialize(_check_sums(starting_on(source, days), stored))
+    stale_days = distinct_days(checked.where("is_stale"))
+    stale = _pair_off(
+        starting_on(source, stale_days), stored.where(is_among(PARTITION_DATE, stale_days))
+    )
+    current = checked.where("NOT is_stale").drop("is_stale")
     not_loaded = (
         source.where(~falls_on("start_time", days))
         .groupBy(PARTITION_DATE)
-        .agg(
-            rows.alias("source_rows"),
-            none.alias("stored_rows"),
-            rows.alias("missing_rows"),
-            none.alias("extra_rows"),
-            F.lit("not_loaded").alias("status"),
-        )
+        .agg(F.count("*").alias("source_rows"), F.count("*").alias("missing_rows"))
+    )
+    status = (
+        F.when(F.col("stored_rows") == 0, "not_loaded")
+        .when(F.col("missing_rows") + F.col("extra_rows") == 0, "current")
+        .otherwise("stale")
+    )
+    return (
+        stale.unionByName(current, allowMissingColumns=True)
+        .unionByName(not_loaded, allowMissingColumns=True)
+        .fillna(0)
+        .withColumn("status", status)
     )
-    return _compare_stored_days(starting_on(source, days), stored).unionByName(not_loaded)
 
 
 def refresh_stale_days(loader: TripLoader) -> DataFrame:
@@ -46,9 +62,9 @@ def refresh_stale_days(loader: TripLoader) -> DataFrame:
     days = dataset.stored_days()
     expected = dataset.prepare(starting_on(loader.source, days))
     findings = materialize(
-        _compare_stored_days(expected, dataset.read(days)).select(
+        _check_sums(expected, dataset.read(days)).select(
             PARTITION_DATE,
-            (F.col("status") == "stale").alias("reloaded"),
+            F.col("is_stale").alias("reloaded"),
             F.col("stored_rows").alias("rows_before"),
         )
     )
@@ -57,18 +73,33 @@ def refresh_stale_days(loader: TripLoader) -> DataFrame:
     return findings.join(totals, PARTITION_DATE, "left").fillna(0, ["row_count", "trip_count"])
 
 
-def _compare_stored_days(source: DataFrame, stored: DataFrame) -> DataFrame:
-    versions = count_on_each_side(
-        [PARTITION_DATE, *TRIP_COLUMNS], source_rows=source, stored_rows=stored
+def _check_sums(source: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give each day's ``source_rows`` and ``stored_rows``, and whether it ``is_stale``."""
+    digest, sign = trip_digest(), F.col("sign")
+    # Added up in pieces of 16 bits, the digests of a hundred trillion rows fit a bigint.
+    differs = " OR ".join(
+        f"sum(sign * (shiftright({half}, {shift}) & 65535)) <> 0"
+        for half in digest
+        for shift in range(0, 64, 16)
     )
-    surplus = F.col("source_rows") - F.col("stored_rows")
-    is_current = F.col("missing_rows") + F.col("extra_rows") == 0
     return (
-        versions.groupBy(PARTITION_DATE)
+        source.select(*_COMPARED, F.lit(1).alias("sign"))
+        .union(stored.select(*_COMPARED, F.lit(-1)))
+        .withColumns(digest)
+        .groupBy(PARTITION_DATE)
         .agg(
-            *sums("source_rows", "stored_rows"),
-            F.sum(F.greatest(surplus, F.lit(0))).alias("missing_rows"),
-            F.sum(F.greatest(-surplus, F.lit(0))).alias("extra_rows"),
+            F.count_if(sign > 0).alias("source_rows"),
+            F.count_if(sign < 0).alias("stored_rows"),
+            ((F.sum(sign) != 0) | F.expr(differs)).alias("is_stale"),
         )
-        .withColumn("status", F.when(is_current, "current").otherwise("stale"))
+    )
+
+
+def _pair_off(source: DataFrame, stored: DataFrame) -> DataFrame:
+    versions = count_on_each_side(_COMPARED, source_rows=source, stored_rows=stored)
+    surplus = F.col("source_rows") - F.col("stored_rows")
+    return versions.groupBy(PARTITION_DATE).agg(
+        *sums("source_rows", "stored_rows"),
+        F.sum(F.greatest(surplus, F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(-surplus, F.lit(0))).alias("extra_rows"),
     )

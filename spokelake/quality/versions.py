@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokelake.functions.clock import utc_date
+from spokelake.functions.keys import trip_digest
 from spokelake.functions.text import exact_text
 from spokelake.operators.calendar import distinct_days
 from spokelake.operators.comparison import count_on_each_side
@@ -83,17 +84,21 @@ def diff_reads(old_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
     A column has changed if the sets of its values differ between the reads, so another number of
     identical copies is no change. The sets are compared value by value and never gathered.
     """
-    old = as_published(old_raw)
-    new = as_published(starting_on(new_raw, distinct_days(old)))
-    versions = materialize(
-        count_on_each_side(
-            TRIP_COLUMNS, old_rows=with_known(old, "trip_id"), new_rows=with_known(new, "trip_id")
-        )
+    days = distinct_days(as_published(old_raw))
+    old, new = (
+        with_known(as_published(read), "trip_id").select(*TRIP_COLUMNS)
+        for read in (old_raw, starting_on(new_raw, days))
+    )
+    both_reads = old.selectExpr("*", "1 AS old_rows", "0 AS new_rows").union(
+        new.selectExpr("*", "0 AS old_rows", "1 AS new_rows")
     )
     old_rows, new_rows, position = F.col("old_rows"), F.col("new_rows"), F.col("position")
     is_one_sided = (old_rows == 0) | (new_rows == 0)
 
-    # Only a trip with a row that one read lacks can differ, and those are usually few.
+    # Only a trip with a row that one read lacks can differ. Those are usually few, and the rows'
+    # digests are enough to find them.
+    digest = [half.alias(name) for name, half in trip_digest().items()]
+    versions = both_reads.groupBy("trip_id", *digest).agg(*sums("old_rows", "new_rows"))
     suspects = as_lookup(versions.where(is_one_sided).select("trip_id").distinct())
     # Each cell has its own copy of the id. Grouping by the join's column would reuse the join's
     # partitions, and so keep all versions of a placeholder id in one task.
@@ -102,7 +107,7 @@ def diff_reads(old_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
         for number, field in enumerate(_DETAILS)
     ]
     differing = (
-        versions.join(suspects, "trip_id", "left_semi")
+        both_reads.join(suspects, "trip_id", "left_semi")
         .select(F.inline(F.array(*cells)), old_rows, new_rows)
         .groupBy("trip_id", "position", "value")
         .agg(*sums("old_rows", "new_rows"))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokelake.days import DAY_OFFSET
 from spokelake.operators.tallies import tally
-from spokelake.plans.queries import BACKFILL_RUNS, HISTORY_RUNS, trips_loader
+from spokelake.plans.queries import BACKFILL_RUNS, HISTORY_RUNS, loaded_dataset, trips_loader
 from spokelake.reports import standard
-from spokelake.reports.store import load_and_report, report_digest
+from spokelake.reports.daily_tallies import DailyTallies
+from spokelake.reports.store import load_and_report, report_digest, store_from_tallies
 from spokelake.reports.summary import StationSummary
 from spokelake.sources.scratch import new_folder
 from spokelake.sources.tables import published_trips, raw_table
@@ -111,3 +112,17 @@ def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     summary.refresh(raw_table(spark, data_dir, "trips_prior"))
     summary.refresh(raw_table(spark, data_dir), BACKFILL_RUNS.shifted(DAY_OFFSET))
     return summary.read()
+
+
+def nightly_report_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring all nine reports up to date after a backfill, reading only the days that it changed.
+
+    A night's work then no longer includes a scan of all history. The changed days are found from
+    the dataset's files. Each report row is returned as report, subject and measure.
+    """
+    dataset, root = loaded_dataset(spark, data_dir), new_folder(spark, "reports")
+    tallies = DailyTallies(dataset, root)
+    tallies.refresh()
+    trips_loader(spark, data_dir, dataset.root).backfill(BACKFILL_RUNS.first, BACKFILL_RUNS.last)
+    tallies.refresh()
+    return report_digest(store_from_tallies(tallies.read(), root))

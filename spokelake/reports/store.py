@@ -33,28 +33,37 @@ PLACE_REPORTS: tuple[Report, ...] = (
 )
 
 
-def store_reports(trips: DataFrame, root: str) -> dict[str, DataFrame]:
-    """Store each report under ``<root>/table=<name>`` and return them, as read back, by name.
-
-    The trips are read once, into tallies per hour and per route. The reports read only those.
-    """
+def report_tallies(trips: DataFrame, routes_by_day: bool = False) -> DataFrame:
+    """Reduce trips to what the reports need: tallies per hour (``is_by_time``) and per route."""
     by_time = (PARTITION_DATE, PARTITION_HOUR)
-    by_place = standard.NAMED_ROUTE
-    summary = (
+    by_place = (PARTITION_DATE, *standard.NAMED_ROUTE) if routes_by_day else standard.NAMED_ROUTE
+    return (
         tally(trips)
-        .groupingSets([by_time, by_place], *by_time, *by_place)
-        .agg(*subtotals(), (F.grouping(PARTITION_DATE) == 0).alias("is_by_time"))
+        .groupingSets([by_time, by_place], *by_time, *standard.NAMED_ROUTE)
+        .agg(*subtotals(), (F.grouping(PARTITION_HOUR) == 0).alias("is_by_time"))
     )
-    reports = TIME_REPORTS + PLACE_REPORTS
+
+
+def store_reports(trips: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Read the trips once and do `store_from_tallies`."""
     with Scratch(trips.sparkSession, "reports") as scratch:
         with listing_in_bulk(trips.sparkSession):
-            summary = scratch.save(summary)
+            tallies = scratch.save(report_tallies(trips))
+        return store_from_tallies(tallies, root)
+
 
-        def store(report: Report) -> tuple[str, DataFrame]:
-            tallies = summary.where(F.col("is_by_time") == (report in TIME_REPORTS))
-            return report.__name__, store_snapshot(report(tallies), root, report.__name__)
+def store_from_tallies(tallies: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Store each report under ``<root>/table=<name>`` and return them, as read back, by name.
 
-        return dict(run_side_by_side(trips.sparkSession, store, reports, len(reports)))
+    ``tallies`` are stored `report_tallies`, which each report reads for itself.
+    """
+
+    def store(report: Report) -> tuple[str, DataFrame]:
+        own_tallies = tallies.where(F.col("is_by_time") == (report in TIME_REPORTS))
+        return report.__name__, store_snapshot(report(own_tallies), root, report.__name__)
+
+    reports = TIME_REPORTS + PLACE_REPORTS
+    return dict(run_side_by_side(tallies.sparkSession, store, reports, len(reports)))
 
 
 def load_and_report(

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from spokelake.functions.ids import id_type
@@ -66,6 +67,16 @@ class TripDataset(PartitionedDataset):
         """The days of which the dataset has a row. Only file footers are read."""
         return distinct_days(self.read(among))
 
+    def file_marks(self) -> DataFrame:
+        """Give each stored day a ``file_mark`` that changes whenever its files do, opening none."""
+        with folders.listing_in_bulk(self.spark):
+            files = self.spark.read.load(self.root, format="binaryFile", recursiveFileLookup=True)
+        # Spark plans tasks by the files' sizes, though their contents are not read here.
+        files = files.coalesce(self.spark.sparkContext.defaultParallelism)
+        day = F.regexp_extract("path", f".*/{PARTITION_DATE}=([^/]+)/", 1).try_cast("date")
+        mark = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return files.groupBy(day.alias(PARTITION_DATE)).agg(mark.alias("file_mark"))
+
     def _stored_form(self, field: StructField) -> str:
         name = field.name
         if name not in TEXT_ID_COLUMNS:

@@ -64,7 +64,7 @@ def test_erased_start_dates_are_recovered_or_left_open_but_never_wrong(spark):
     starts = {number: at("2024-04-01") + timedelta(minutes=7 * number) for number in range(2_000)}
     dice = random.Random(1)
     # Start times corrupted on purpose: lost, or from a reset clock.
-    faults = {number: dice.choice([None, "2023-01-01"]) for number in dice.sample(range(2_000), 200)}
+    faults = {n: dice.choice([None, "2023-01-01"]) for n in dice.sample(range(2_000), 200)}
     rows = [trip(number, start) for number, start in (starts | faults).items()]
 
     placed = place_undated_trips(raw(spark, rows), HISTORY.first)

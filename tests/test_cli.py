@@ -69,6 +69,10 @@ def test_a_dataset_is_brought_up_to_date_and_reported_on(run, awkward, tmp_path,
     assert "busiest_day" in run(f"report {dataset} --output {tmp_path}/reports")
     assert len(list((tmp_path / "reports").iterdir())) == 9
 
+    update = f"report {dataset} --output {tmp_path}/reports --incremental"
+    assert "counted 2023-01-01" in run(update)
+    assert "counted no day" in run(update)
+
 
 @pytest.fixture(scope="module")
 def lake(spark, awkward):
@@ -174,6 +178,7 @@ def test_ready_made_queries_are_listed_shown_and_stored(spark, run, awkward, tmp
         ("load 2024-04-30 --source {source}.missing", 1, "does not exist"),
         ("load 2024-04-30 --source {source} --format scrolls", 1, "DATA_SOURCE_NOT_FOUND"),
         ("backfill 2024-05-03 2024-05-01 --source {source}", 1, "reversed range"),
+        ("load 2024-04-30 --source {source} --max-loss 20", 1, "from 0 to 1"),
         ("compact", 1, "no dataset"),
         ("analyse daily_load", 2, "no analysis"),
         ("analyse missing_bikes --set min_days=many", 2, "expected a number"),

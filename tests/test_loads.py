@@ -227,3 +227,21 @@ def test_loading_everything_leaves_foreign_files_alone(spark, root):
     loader.load_all()
     assert ids(loader.dataset.read()) == [11, 12, 13, 13, 14, 15]
     assert (root / "_NOTES").exists()
+
+
+def test_a_guarded_load_refuses_a_source_that_has_lost_too_much_of_a_day(spark, tmp_path):
+    other_day = [trip(9, "2024-04-28 08:00")]
+
+    def load(rows_of_the_day):
+        source = raw(spark, other_day + [trip(n) for n in range(rows_of_the_day)])
+        TripLoader(source, tmp_path, max_loss=0.25).backfill("2024-04-29", "2024-05-01")
+
+    load(4)
+    files = files_under(tmp_path)
+    for too_few in (0, 2):
+        with pytest.raises(ValueError, match=f"2024-04-29 would shrink from 4 rows to {too_few}"):
+            load(too_few)
+    assert files_under(tmp_path) == files
+
+    load(3)
+    assert spark.read.parquet(str(tmp_path)).count() == 4

@@ -8,11 +8,11 @@ import pytest
 from spokelake.plans.compaction import compact
 from spokelake.plans.loads import TripLoader
 from spokelake.plans.merges import merge_changes, merge_late_trips
-from spokelake.plans.reconciliation import refresh_stale_days
+from spokelake.plans.reconciliation import reconcile, refresh_stale_days
 from spokelake.plans.validation import load_validated
 from spokelake.sources.dataset import TripDataset
 from spokelake.sources.partitioned import UnfinishedRewriteError
-from tests.building import change, delivery, files_under, leftovers, raw, trip
+from tests.building import change, delivery, files_under, leftovers, published, raw, trip
 from tests.comparing import rows_of
 
 STORED = [
@@ -125,6 +125,39 @@ def test_refresh_reloads_stale_days_and_then_nothing(spark, tmp_path):
     assert files_under(tmp_path) == refreshed
 
 
+def test_a_day_with_as_many_rows_is_current_only_if_they_are_the_same(spark):
+    one, other = {"bike_type": "a"}, {"bike_type": "b"}
+    sources_and_stored = [
+        ([one, other], [other, one]),
+        ([one, one], [other, other]),
+        ([one, one, other], [one, other, other]),
+        ([{"bike_type": None}], [{"bike_type": ""}]),
+        ([{"trip_id": None, "bike_id": "7"}], [{"trip_id": "7", "bike_id": None}]),
+        ([one | {"minutes": 1}, other], [one, other | {"minutes": 1}]),
+    ]
+    source, stored = (
+        [trip(start=f"2024-04-0{day}", **row) for day, rows in enumerate(side, 1) for row in rows]
+        for side in zip(*sources_and_stored)
+    )
+    days = reconcile(published(spark, source), published(spark, stored))
+    assert [day[3:] for day in rows_of(days)] == [
+        (0, 0, "current"),
+        (2, 2, "stale"),
+        (1, 1, "stale"),
+        (1, 1, "stale"),
+        (1, 1, "stale"),
+        (2, 2, "stale"),
+    ]
+
+
+def test_a_source_with_narrower_integers_does_not_look_stale(spark, tmp_path):
+    source = raw(spark, STORED)
+    source = source.withColumn("duration_minutes", source.duration_minutes.cast("smallint"))
+    loader = TripLoader(source, tmp_path)
+    loader.load_all()
+    assert [row.reloaded for row in refresh_stale_days(loader).collect()] == [False] * 3
+
+
 def test_validation_keeps_raw_rejects_and_a_rerun_replaces_both_outputs(spark, tmp_path):
     dataset, quarantine = TripDataset(spark, tmp_path / "trips"), str(tmp_path / "quarantine")
     # The second id is corrupted on purpose.

@@ -13,6 +13,7 @@ from spokelake.network.grouping import networks, service_zones
 from spokelake.network.importance import page_rank
 from spokelake.network.paths import times_from_hub
 from spokelake.network.rebalancing import overnight_moves
+from spokelake.operators import lookups
 from spokelake.ready_made import queries_of
 from tests.building import published, trip
 from tests.comparing import rows_of, sql_rows
@@ -85,6 +86,18 @@ def test_many_short_legs_beat_a_long_one_and_ties_go_to_fewer_legs(spark):
     assert (times[3], times[-1]) == ((3, 3, 1), (15, 15, 13))
 
 
+@pytest.mark.parametrize("broadcast_cells", [150, 0], ids=["stations fit", "nothing fits"])
+def test_iterations_hold_where_the_routes_are_not_broadcast(spark, monkeypatch, broadcast_cells):
+    monkeypatch.setattr(lookups, "BROADCAST_CELLS", broadcast_cells)
+    dice = random.Random(1)
+    legs = [(dice.randrange(20), dice.randrange(20), dice.randint(1, 30)) for _ in range(150)]
+    trips = published(spark, [trip(route=(start, end), minutes=time) for start, end, time in legs])
+
+    assert rows_of(times_from_hub(trips)) == dijkstra(legs)
+    limits = exact_page_rank([leg[:2] for leg in legs])
+    assert dict(rows_of(page_rank(trips))) == pytest.approx(limits, rel=0.01)
+
+
 def test_a_long_chain_is_one_network_and_lone_stations_are_their_own(spark):
     chain = random.Random(1).sample(range(100, 400), 300)
     links = [*zip(chain, chain[1:]), (1, 1), (2, None), (None, 3), (None, None), (5, 4)]

@@ -6,10 +6,14 @@ import pytest
 
 from spokelake.operators.tallies import tally
 from spokelake.plans.loads import TripLoader
+from spokelake.plans.merges import merge_changes
+from spokelake.plans.queries import range_backfill
 from spokelake.reports import standard
-from spokelake.reports.store import load_and_report, store_reports
+from spokelake.reports.daily_tallies import DailyTallies
+from spokelake.reports.queries import nightly_report_update
+from spokelake.reports.store import load_and_report, report_digest, report_tallies, store_reports
 from spokelake.reports.summary import StationSummary
-from tests.building import files_under, published, raw, trip
+from tests.building import change, files_under, published, raw, trip
 from tests.comparing import in_order, rows_of
 
 JANUARY, FEBRUARY = date(2024, 1, 31), date(2024, 2, 1)
@@ -97,3 +101,28 @@ def test_summary_refresh_replaces_its_days_and_no_others(spark, tmp_path):
 
     assert rows_of(standard.trips_per_day(summary.read())) == [(JANUARY, 3), (FEBRUARY, 1)]
     assert files_under(tmp_path / f"partition_date={JANUARY}") == january_files
+
+
+@pytest.mark.parametrize("tables", ["awkward", "no_rows"])
+def test_updated_reports_equal_those_from_a_full_scan(spark, request, tmp_path, tables):
+    data_dir = request.getfixturevalue(tables)
+    from_scan = report_digest(store_reports(range_backfill(spark, data_dir), tmp_path))
+    assert rows_of(nightly_report_update(spark, data_dir)) == rows_of(from_scan)
+
+
+@pytest.mark.parametrize("hourly", [True, False])
+def test_daily_tallies_follow_every_kind_of_write_and_only_its_days(spark, tmp_path, hourly):
+    days = [date(2024, 4, day) for day in (1, 2, 3, 4)]
+    source = raw(spark, [trip(day.day, f"{day} 08:00") for day in days])
+    loader = TripLoader(source, tmp_path / "trips", hourly=hourly)
+    loader.load_all()
+    dataset = loader.dataset
+    tallies = DailyTallies(dataset, tmp_path / "reports")
+    assert tallies.refresh() == days
+    assert tallies.refresh() == []
+
+    dataset.append(published(spark, [trip(9, f"{days[0]} 09:00")]))
+    merge_changes(dataset, raw(spark, [change(1, "delete", trip(2))], "trip_changes"))
+    loader.replace_days([days[2]])
+    assert tallies.refresh() == days[:3]
+    assert rows_of(tallies.read()) == rows_of(report_tallies(dataset.read(), routes_by_day=True))

@@ -14,6 +14,7 @@ from spokelake.plans.queries import loaded_dataset
 from spokelake.quality.versions import diff_reads
 from spokelake.ready_made import all_queries, queries_of
 from spokelake.session import SPLIT_HOT_KEYS
+from spokelake.sources.scratch import Scratch
 from spokelake.sources.tables import raw_table
 from tests.building import raw, trip, write_file
 from tests.comparing import assert_matches_sql
@@ -95,6 +96,17 @@ def test_a_small_lookup_is_broadcast_and_a_large_one_splits_hot_keys(spark, conf
     assert "SortMergeJoin(skew=true)" in final_plan_of(rows.join(lookups.as_lookup(counts), "key"))
 
 
+def test_too_many_ids_to_broadcast_still_filter_before_the_shuffle(spark, configure, monkeypatch):
+    configure(WITHOUT_BROADCASTS)
+    monkeypatch.setattr(lookups, "BROADCAST_CELLS", 10)
+    wanted = range(-4_100, 4_100, 3)
+    with Scratch(spark, "test") as scratch:
+        ids = scratch.save(spark.range(wanted.start, wanted.stop, wanted.step))
+        found = lookups.having_ids(spark.range(-50_000, 50_000), ids, len(wanted), scratch)
+        assert re.search(r"Exchange hashpartitioning.*\n.*BroadcastHashJoin", plan_of(found))
+        assert sorted(row.id for row in found.collect()) == list(wanted)
+
+
 def test_a_diff_splits_a_placeholder_id_under_sparks_default_rule(spark, configure, monkeypatch):
     configure(WITHOUT_BROADCASTS | SMALL_TASKS | dict.fromkeys(SPLIT_HOT_KEYS, "false"))
     # A key is split by the tasks that read it, so its rows must lie in several files.
