@@ -68,11 +68,13 @@ _OF_A_RANGE: dict[str, Analysis] = {
     "weekday_hour_profile": trends.week_profile,
     "station_demand_anomalies": activity.demand_anomalies,
     "station_idle_spells": activity.idle_spells,
+    "station_midnight_stock": movements.midnight_stock,
 }
 # These look back from a day, which is the one after the range.
 _AS_OF_A_DAY: dict[str, Analysis] = {
     "missing_bikes": usage.unused_bikes,
     "station_demand_forecast": forecast.week_forecast,
+    "demand_forecast_backtest": forecast.backtest,
 }
 ANALYSES = _OF_TRIPS | _OF_A_RANGE | _AS_OF_A_DAY
 
@@ -89,7 +91,11 @@ def run_analysis(
     days: DayRange | None = None,
     options: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Run an analysis on a range of days, by default all. Other days' files are not even listed."""
+    """Run an analysis on a range of days, by default all.
+
+    Other days' files are not even listed. So for an analysis that looks back, such as on a bike's
+    last trip or on earlier weeks, start the range that much earlier.
+    """
     options = options or {}
     unknown = options.keys() - default_options(name).keys()
     if unknown:

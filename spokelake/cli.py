@@ -85,6 +85,7 @@ def build_parser() -> Parser:
     command(commands.merge_late, _source, _dataset)
     compact = command(commands.compact, _dataset, _some_days)
     compact.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    command(commands.curate, _dataset, _output)
     command(commands.register, _dataset).add_argument("--table", required=True)
     report = command(commands.report, _dataset, _output)
     report.add_argument("--incremental", action="store_true", help="read only the changed days")

@@ -15,6 +15,7 @@ from spokelake.models.storage import MODELS, load_model, save_model
 from spokelake.operators.trips import as_published, with_known
 from spokelake.plans import compaction, merges, reconciliation, validation
 from spokelake.plans.loads import TripLoader
+from spokelake.quality.curation import store_curated
 from spokelake.ready_made import all_queries
 from spokelake.reports.daily_tallies import DailyTallies
 from spokelake.reports.store import store_from_tallies, store_reports
@@ -103,6 +104,12 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     _show(files.where("files_after < files_before"), args, in_order=True)
 
 
+def curate(spark: SparkSession, args: Namespace) -> None:
+    """Store a copy of the dataset without repeats and with lost station ids filled in."""
+    curated = store_curated(_dataset_to_read(spark, args).read(), args.output)
+    _show(curated.groupBy("start_id_source", "end_id_source").count(), args, in_order=True)
+
+
 def register(spark: SparkSession, args: Namespace) -> None:
     """Publish the dataset as an external table."""
     register_table(_dataset_to_read(spark, args), args.table)

@@ -9,7 +9,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokelake.functions.clock import MINUTE_MICROS, SECOND_MICROS, micros_between, plus_minutes
+from spokelake.days import DayRange
+from spokelake.functions.clock import (
+    MINUTE_MICROS,
+    SECOND_MICROS,
+    micros_between,
+    plus_minutes,
+    utc_date,
+)
 from spokelake.operators.quantiles import exact_percentiles
 from spokelake.operators.sequences import in_time_order, successive_pairs
 from spokelake.operators.trips import rides, with_known
@@ -84,6 +91,33 @@ def dwell_times(trips: DataFrame) -> DataFrame:
     return percentiles.withColumnRenamed("value_count", "stay_count")
 
 
+def midnight_stock(trips: DataFrame, days: DayRange, max_days: int = 14) -> DataFrame:
+    """Count the bikes whose last ride, by the end of each day, had ended at each station.
+
+    ``idle_count`` counts those that ended no ride on that day. After ``max_days`` nights a bike is
+    taken to be missing. Rides are reduced to one per bike and day before anything is sorted.
+    """
+    last_ride = F.max(F.struct("end_time", "end_station_id"))
+    next_arrival = F.lead("arrived_on").over(Window.partitionBy("bike_id").orderBy("arrived_on"))
+    gone_on = F.least(next_arrival, F.date_add("arrived_on", max_days))
+    stays = (
+        rides(with_known(trips, "bike_id"))
+        .groupBy("bike_id", utc_date("end_time").alias("arrived_on"))
+        .agg(last_ride["end_station_id"].alias("station_id"))
+        .withColumn("first_night", F.greatest("arrived_on", F.lit(days.first)))
+        .withColumn("last_night", F.least(F.date_sub(gone_on, 1), F.lit(days.last)))
+        .where("station_id IS NOT NULL AND first_night <= last_night")
+    )
+    return (
+        stays.withColumn("date", F.explode(F.sequence("first_night", "last_night")))
+        .groupBy("station_id", "date")
+        .agg(
+            F.count("*").alias("bike_count"),
+            F.count_if(F.col("arrived_on") < F.col("date")).alias("idle_count"),
+        )
+    )
+
+
 def _after_previous_trip(
     trips: DataFrame,
     one_per_start: Callable[[DataFrame], DataFrame],

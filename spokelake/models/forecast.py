@@ -1,5 +1,6 @@
 """Each station's daily starts in the coming week."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,32 @@ def week_forecast(trips: DataFrame, first_day: date) -> DataFrame:
     exponentially weighted mean over the days since the station opened. Starts from ``first_day``
     on are only counted into ``actual_starts``, beside which the forecast can be judged.
     """
+    return _forecasts(trips, [first_day]).drop("first_day", "starts_a_week_before")
+
+
+def backtest(trips: DataFrame, today: date, weeks: int = 12) -> DataFrame:
+    """Forecast each of the ``weeks`` before ``today`` from the days before it, and judge that.
+
+    A week's ``mean_error`` stands beside that of repeating the week before; a positive ``bias``
+    says that the forecast was too high. All weeks share one pass over the trips.
+    """
+    if weeks < 1:
+        raise ValueError("a backtest needs at least one week")
+    actual, predicted = F.col("actual_starts"), F.col("predicted_starts")
+    return (
+        _forecasts(trips, [today - timedelta(weeks=back + 1) for back in range(weeks)])
+        .groupBy("first_day")
+        .agg(
+            F.count("*").alias("station_days"),
+            F.avg(F.abs(predicted - actual)).alias("mean_error"),
+            F.avg(F.abs(F.col("starts_a_week_before") - actual)).alias("mean_repeat_error"),
+            F.avg(predicted - actual).alias("bias"),
+        )
+    )
+
+
+def _forecasts(trips: DataFrame, first_days: Sequence[date]) -> DataFrame:
+    """One week's forecast per ``first_day`` and station. A day's ``age`` counts back from that."""
     count, age = F.col("count"), F.col("age")
     is_past = age > 0
 
@@ -38,17 +65,20 @@ def week_forecast(trips: DataFrame, first_day: date) -> DataFrame:
         same_weekday = starts_where(is_past & (F.pmod(-age, 7) == days_ahead))
         share = (same_weekday + PRIOR_STARTS) / (starts_where(is_past) + 7 * PRIOR_STARTS)
         return F.struct(
-            F.lit(first_day + timedelta(days_ahead)).alias("date"),
+            F.date_add("first_day", days_ahead).alias("date"),
             starts_where(age == -days_ahead).alias("actual_starts"),
             (weekly_level * share).alias("predicted_starts"),
+            starts_where(age == 7 - days_ahead).alias("starts_a_week_before"),
         )
 
     return (
-        with_known(before(trips, first_day + timedelta(7)), "start_station_id")
-        .groupBy("start_station_id", F.datediff(F.lit(first_day), PARTITION_DATE).alias("age"))
+        with_known(before(trips, max(first_days) + timedelta(7)), "start_station_id")
+        .groupBy("start_station_id", PARTITION_DATE)
         .count()
-        .groupBy("start_station_id")
+        .withColumn("first_day", F.explode(F.lit(list(first_days))))
+        .withColumn("age", F.datediff("first_day", PARTITION_DATE))
+        .groupBy("start_station_id", "first_day")
         .agg(F.max(is_past).alias("has_past"), F.array(*map(outlook, range(7))).alias("week"))
         .where("has_past")
-        .select("start_station_id", F.inline("week"))
+        .select("start_station_id", "first_day", F.inline("week"))
     )

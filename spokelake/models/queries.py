@@ -1,17 +1,18 @@
 """The models, ready to be trained on a folder's earlier trips and applied to its later ones."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokelake.concurrency import run_side_by_side
+from spokelake.days import HISTORY
 from spokelake.functions.text import clean_label
 from spokelake.models.accuracy import daily_accuracy
 from spokelake.models.destination import DestinationModel
 from spokelake.models.duration import DurationModel
-from spokelake.models.forecast import week_forecast
+from spokelake.models.forecast import backtest, week_forecast
 from spokelake.models.rider_type import RiderTypeModel
 from spokelake.models.station_types import usage_clusters
 from spokelake.models.storage import MODELS
@@ -94,6 +95,15 @@ def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return week_forecast(published_trips(spark, data_dir), FIRST_FORECAST_DAY)
 
 
+def demand_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the weekly forecast would have done in each of the history's last twelve weeks.
+
+    One good week can be luck. This shows whether the forecast reliably beats repeating the week
+    before, and whether it lags behind the season.
+    """
+    return backtest(published_trips(spark, data_dir), HISTORY.last + timedelta(1))
+
+
 def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four types of stations by the hours in which their trips start.
 

@@ -1,6 +1,6 @@
 """Dividing the stations into unconnected networks, and into service zones."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokelake.network.iteration import merge_nodes, station_links
@@ -61,9 +61,14 @@ def _name_groups(members: DataFrame, scratch: Scratch) -> DataFrame:
     return named.select("station_id", "group_id", "group_size")
 
 
+def _lot(node: str, number: int) -> Column:
+    """A node's draw in a pass. As text, the number does not force Spark to compile new code."""
+    return F.xxhash64(F.lit(str(number)), node)
+
+
 def _moves_by_lot(links: DataFrame, number: int) -> DataFrame:
     lots = [
-        F.struct(F.xxhash64(F.lit(number), side).alias("lot"), F.col(side).alias("target"))
+        F.struct(_lot(side, number).alias("lot"), F.col(side).alias("target"))
         for side in ("node", "neighbour")
     ]
     return (
@@ -76,7 +81,7 @@ def _moves_by_lot(links: DataFrame, number: int) -> DataFrame:
 def _wishes(links: DataFrame, chance: float, number: int) -> DataFrame:
     """Give each zone the busier neighbour with which it would gain most, and a lot."""
     volumes = links.groupBy("node").agg(F.sum("trips").cast("double").alias("volume"))
-    lot, far_lot = (F.xxhash64(F.lit(number), side) for side in ("node", "neighbour"))
+    lot, far_lot = (_lot(side, number) for side in ("node", "neighbour"))
     volume, far_volume = F.col("volume"), F.col("far_volume")
     is_busier = (far_volume > volume) | ((far_volume == volume) & (far_lot > lot))
     gain = F.col("trips") - chance * volume * far_volume

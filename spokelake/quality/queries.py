@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokelake.days import HISTORY
 from spokelake.quality import completeness, drift, plausibility, profile, repairs, versions
+from spokelake.quality.curation import store_curated
+from spokelake.sources.scratch import new_folder
 from spokelake.sources.tables import published_trips, raw_table
 
 
@@ -138,3 +140,12 @@ def report_cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     how far to trust them: the clean figures take each id once, if it lasts 1 to 1,440 minutes.
     """
     return versions.cleaning_impact(published_trips(spark, data_dir))
+
+
+def curated_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a cleaned copy of the trips: one row each, with lost station ids filled in.
+
+    Analysts then need not repeat the cleaning in every query. Each row says how many ``copies`` it
+    stands for and where its two station ids come from. Returns the stored rows.
+    """
+    return store_curated(published_trips(spark, data_dir), new_folder(spark, "curated-trips"))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokelake.functions.clock import HOUR_MICROS, micros_between, midnight, month_start, utc_date
@@ -13,6 +13,9 @@ from spokelake.operators.trips import cast_ids, with_known
 from spokelake.schema import PARTITION_DATE
 from spokelake.sources.scratch import materialize
 
+_MOMENT = ["bike_id", "start_time"]
+_NAME_IN_MONTH = ["month_start", "station_name"]
+
 
 def stations_by_name(trips: DataFrame, min_percent: int = 90) -> DataFrame:
     """Give each ``start`` or ``end`` of a trip that has no station id the id that its name implies.
@@ -20,25 +23,10 @@ def stations_by_name(trips: DataFrame, min_percent: int = 90) -> DataFrame:
     Stations are renamed and share names, so a name implies an id only if at least ``min_percent``
     of its uses with an id in that month have this one.
     """
-    if not 50 < min_percent <= 100:
-        raise ValueError("min_percent must be a majority, so that a name implies at most one id")
-    both_ends = F.stack(
-        F.lit(2),
-        *(F.lit("start"), clean_name("start_station_name"), "start_station_id"),
-        *(F.lit("end"), clean_name("end_station_name"), "end_station_id"),
-    ).alias("trip_end", "station_name", "station_id")
-    ends = trips.select("trip_id", "start_time", month_start(PARTITION_DATE), both_ends)
-    name_in_month = ["month_start", "station_name"]
-    implied = materialize(
-        with_known(ends, "station_name", "station_id")
-        .groupBy(*name_in_month, F.col("station_id").alias("recovered_station_id"))
-        .count()
-        .withColumn("uses", F.sum("count").over(Window.partitionBy(*name_in_month)))
-        .where(F.col("count") * 100 >= F.col("uses") * min_percent)
-    )
     return (
-        ends.where(F.col("station_id").isNull())
-        .join(implied, name_in_month, "left")
+        _trip_ends(trips)
+        .where(F.col("station_id").isNull())
+        .join(_ids_implied_by_names(trips, min_percent), _NAME_IN_MONTH, "left")
         .select("trip_id", "start_time", "trip_end", "station_name", "recovered_station_id")
     )
 
@@ -49,17 +37,43 @@ def infer_end_stations(trips: DataFrame) -> DataFrame:
     The next start must lie within 24 hours; otherwise, and without a bike id, nothing is inferred.
     Only the day of such a trip and the day after are searched, and only for its bike.
     """
-    moment = ["bike_id", "start_time"]
-    unfinished = materialize(trips.where("end_station_id IS NULL").select("trip_id", *moment))
-    day = utc_date("start_time")
-    both_days = F.explode(F.array(day, F.date_add(day, 1))).alias(PARTITION_DATE)
-    searched = as_lookup(unfinished.select("bike_id", both_days).distinct())
-    next_starts = _next_starts(trips.join(searched, ["bike_id", PARTITION_DATE], "left_semi"))
-    return unfinished.join(as_lookup(next_starts), moment, "left").select(
-        "trip_id", *moment, "inferred_station_id", "next_start_time"
+    unfinished = materialize(trips.where("end_station_id IS NULL").select("trip_id", *_MOMENT))
+    return unfinished.join(_next_starts(trips, unfinished), _MOMENT, "left").select(
+        "trip_id", *_MOMENT, "inferred_station_id", "next_start_time"
     )
 
 
+def with_repaired_stations(
+    trips: DataFrame, evidence: DataFrame, min_percent: int = 90
+) -> DataFrame:
+    """Fill in lost station ids as `stations_by_name` or, failing that, `infer_end_stations` would.
+
+    ``trips`` are some or all rows of ``evidence``. The appended ``start_id_source`` and
+    ``end_id_source`` are ``recorded``, ``name``, ``next_start``, or null if the id stays unknown.
+    Only the rows that lack an id take part in the joins.
+    """
+    implied = _ids_implied_by_names(evidence, min_percent)
+    next_starts = _next_starts(evidence, evidence.where("end_station_id IS NULL"))
+    is_whole = F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
+
+    def repair(rows: DataFrame, side: str, **last_resort: Column) -> DataFrame:
+        column, name = f"{side}_station_id", clean_name(f"{side}_station_name")
+        clues = {"recorded": F.col(column), "name": F.col("recovered_station_id")} | last_resort
+        source = F.coalesce(*[F.when(clue.isNotNull(), kind) for kind, clue in clues.items()])
+        return (
+            rows.select("*", month_start(utc_date("start_time")), name.alias("station_name"))
+            .join(implied, _NAME_IN_MONTH, "left")
+            .withColumns({column: F.coalesce(*clues.values()), f"{side}_id_source": source})
+            .drop(*implied.columns)
+        )
+
+    recorded = dict.fromkeys(["start_id_source", "end_id_source"], F.lit("recorded"))
+    whole = trips.where(is_whole).withColumns(recorded)
+    damaged = trips.where(~is_whole).join(next_starts, _MOMENT, "left")
+    repaired = repair(repair(damaged, "start"), "end", next_start=F.col("inferred_station_id"))
+    return whole.union(repaired.select(*whole.columns))
+
+
 def place_undated_trips(raw: DataFrame, first_day: date, reach: int = 3) -> DataFrame:
     """Date the raw rows whose start is missing or before ``first_day`` by their trip number.
 
@@ -90,11 +104,38 @@ def place_undated_trips(raw: DataFrame, first_day: date, reach: int = 3) -> Data
     return undated.join(as_lookup(placed), "trip_id", "left")
 
 
-def _next_starts(trips: DataFrame) -> DataFrame:
-    """For each bike and instant at which a trip without an end station starts, the next start."""
+def _trip_ends(trips: DataFrame) -> DataFrame:
+    both_ends = F.stack(
+        F.lit(2),
+        *(F.lit("start"), clean_name("start_station_name"), "start_station_id"),
+        *(F.lit("end"), clean_name("end_station_name"), "end_station_id"),
+    ).alias("trip_end", "station_name", "station_id")
+    return trips.select("trip_id", "start_time", month_start(PARTITION_DATE), both_ends)
+
+
+def _ids_implied_by_names(trips: DataFrame, min_percent: int) -> DataFrame:
+    """A stored table of the ``recovered_station_id`` that a name implies in a month."""
+    if not 50 < min_percent <= 100:
+        raise ValueError("min_percent must be a majority, so that a name implies at most one id")
+    return materialize(
+        with_known(_trip_ends(trips), "station_name", "station_id")
+        .groupBy(*_NAME_IN_MONTH, F.col("station_id").alias("recovered_station_id"))
+        .count()
+        .withColumn("uses", F.sum("count").over(Window.partitionBy(*_NAME_IN_MONTH)))
+        .where(F.col("count") * 100 >= F.col("uses") * min_percent)
+        .drop("count", "uses")
+    )
+
+
+def _next_starts(trips: DataFrame, unfinished: DataFrame) -> DataFrame:
+    """A lookup of the bike's next start after each of the trips that have no end station."""
+    day = utc_date("start_time")
+    both_days = F.explode(F.array(day, F.date_add(day, 1))).alias(PARTITION_DATE)
+    searched = as_lookup(unfinished.select("bike_id", both_days).distinct())
     moments = (
         with_known(trips, "bike_id")
-        .groupBy("bike_id", "start_time")
+        .join(searched, ["bike_id", PARTITION_DATE], "left_semi")
+        .groupBy(*_MOMENT)
         .agg(
             F.min("start_station_id").alias("station_id"),
             F.max(F.col("end_station_id").isNull()).alias("lacks_end"),
@@ -104,7 +145,7 @@ def _next_starts(trips: DataFrame) -> DataFrame:
     backwards = -F.unix_micros("start_time")
     next_start = F.col("earlier_maximum")
     is_soon = micros_between("start_time", next_start["start_time"]) <= 24 * HOUR_MICROS
-    return against_earlier_maximum(
+    next_starts = against_earlier_maximum(
         moments,
         keys=["bike_id"],
         order=backwards,
@@ -112,8 +153,8 @@ def _next_starts(trips: DataFrame) -> DataFrame:
         value=F.when(F.isnotnull("station_id"), F.struct(backwards, "start_time", "station_id")),
         condition=F.col("lacks_end") & is_soon,
     ).select(
-        "bike_id",
-        "start_time",
+        *_MOMENT,
         next_start["station_id"].alias("inferred_station_id"),
         next_start["start_time"].alias("next_start_time"),
     )
+    return as_lookup(next_starts)

@@ -26,6 +26,7 @@ OF_THE_HISTORY = {
     "weekday_hour_profile",
     "station_demand_anomalies",
     "station_idle_spells",
+    "station_midnight_stock",
 }
 
 

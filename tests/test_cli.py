@@ -93,6 +93,15 @@ def test_an_analysis_takes_days_and_options(spark, run, lake, awkward, tmp_path)
     assert "no option depth" in run(f"analyse duration_histogram {lake} --set depth=1", status=1)
 
 
+def test_a_curated_copy_can_be_analysed_and_never_replaces_trips(run, lake, tmp_path):
+    assert "next_start" in run(f"curate {lake} --output {tmp_path}")
+    assert "station_name" in run(f"analyse station_directory --dataset {tmp_path}")
+
+    files = files_under(tmp_path)
+    assert "already holds trips" in run(f"curate {lake} --output {tmp_path}", status=1)
+    assert files_under(tmp_path) == files
+
+
 def test_a_model_is_trained_once_and_used_by_later_commands(run, lake, tmp_path):
     model = f"{lake} --model {tmp_path}/model"
     assert "no trained model" in run(f"predict {model}", status=1)

@@ -10,7 +10,7 @@ from spokelake.models import queries
 from spokelake.models.accuracy import daily_accuracy
 from spokelake.models.destination import CHOICES, DestinationModel
 from spokelake.models.duration import DurationModel
-from spokelake.models.forecast import week_forecast
+from spokelake.models.forecast import backtest, week_forecast
 from spokelake.models.rider_type import RiderTypeModel
 from spokelake.models.station_types import usage_clusters
 from spokelake.models.storage import MODELS, load_model, save_model
@@ -212,6 +212,19 @@ def test_forecast_of_a_new_station_is_not_diluted_by_the_time_before_it_opened(s
     assert [row.predicted_starts for row in forecast.collect()] == pytest.approx([4] * 7)
 
 
+def test_a_backtest_judges_each_week_by_what_was_known_before_it(spark):
+    starts_a_day = [4] * 14 + [6] * 7 + [50]
+    trips = [
+        trip(start=f"2024-04-{day:02} 08:00")
+        for day, starts in enumerate(starts_a_day, start=1)
+        for _ in range(starts)
+    ]
+    steady, rising = rows_of(backtest(published(spark, trips), date(2024, 4, 22), weeks=4))
+    assert (steady[0], rising[0]) == (date(2024, 4, 8), date(2024, 4, 15))
+    assert steady[1:] == pytest.approx((7, 0, 0, 0))
+    assert rising[1:] == pytest.approx((7, 2, 2, -2))
+
+
 def test_fewer_stations_than_clusters(spark):
     trips = [trip(route=(1, 2))] * 20 + [trip(route=(2, 1))] * 19
     assert rows_of(usage_clusters(published(spark, trips))) == [(1, 20, 0, 0.0)]
