@@ -7,7 +7,6 @@ parameters.
 import inspect
 from collections.abc import Callable, Mapping
 from datetime import timedelta
-from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -73,13 +72,13 @@ _OF_A_RANGE: dict[str, Analysis] = {
 # These look back from a day, which is the one after the range.
 _AS_OF_A_DAY: dict[str, Analysis] = {
     "missing_bikes": usage.unused_bikes,
-    "station_demand_forecast": forecast.week_forecast,
+    "station_demand_forecast": forecast.coming_week,
     "demand_forecast_backtest": forecast.backtest,
 }
 ANALYSES = _OF_TRIPS | _OF_A_RANGE | _AS_OF_A_DAY
 
 
-def default_options(name: str) -> dict[str, Any]:
+def default_options(name: str) -> dict[str, float]:
     """The parameters of an analysis that a caller can set, with their defaults."""
     parameters = inspect.signature(ANALYSES[name]).parameters.values()
     return {each.name: each.default for each in parameters if each.default is not each.empty}
@@ -89,7 +88,7 @@ def run_analysis(
     name: str,
     dataset: TripDataset,
     days: DayRange | None = None,
-    options: Mapping[str, Any] | None = None,
+    options: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Run an analysis on a range of days, by default all.
 
@@ -97,9 +96,7 @@ def run_analysis(
     last trip or on earlier weeks, start the range that much earlier.
     """
     options = options or {}
-    unknown = options.keys() - default_options(name).keys()
-    if unknown:
-        raise ValueError(f"{name} has no option {', '.join(sorted(unknown))}")
+    _check_options(name, options)
     trips = dataset.read(days)
     if name in _OF_TRIPS:
         return _OF_TRIPS[name](trips, **options)
@@ -109,6 +106,17 @@ def run_analysis(
     return _AS_OF_A_DAY[name](trips, days.last + timedelta(1), **options)
 
 
+def _check_options(name: str, options: Mapping[str, float]) -> None:
+    defaults = default_options(name)
+    for key, value in options.items():
+        if key not in defaults:
+            raise ValueError(f"{name} has no option {key}")
+        if not value > 0:
+            raise ValueError(f"{key} must be above 0, not {value}")
+        if isinstance(defaults[key], int) and not isinstance(value, int):
+            raise ValueError(f"{key} must be a whole number, not {value}")
+
+
 def _stored_range(dataset: TripDataset) -> DayRange:
     days = dataset.stored_days()
     if not days:

@@ -155,6 +155,7 @@ def _loader(parser: Parser) -> None:
     _layout(parser)
     parser.add_argument("--table", help="external table to register after the load")
     parser.add_argument("--day-offset", type=int, default=DAY_OFFSET, help="day minus run date")
+    parser.add_argument("--days-per-job", type=int, help="store a long range in pieces")
     parser.add_argument("--max-loss", type=float, default=1, help="share of rows a day may lose")
 
 

@@ -229,6 +229,7 @@ def _loader(spark: SparkSession, args: Namespace) -> TripLoader:
         day_offset=args.day_offset,
         id_bits=args.id_bits,
         hourly=not args.daily_folders,
+        days_per_job=args.days_per_job,
         max_loss=args.max_loss,
     )
 

@@ -25,6 +25,11 @@ def week_forecast(trips: DataFrame, first_day: date) -> DataFrame:
     return _forecasts(trips, [first_day]).drop("first_day", "starts_a_week_before")
 
 
+def coming_week(trips: DataFrame, today: date) -> DataFrame:
+    """The `week_forecast` of a week that has no actual starts yet."""
+    return week_forecast(trips, today).drop("actual_starts")
+
+
 def backtest(trips: DataFrame, today: date, weeks: int = 12) -> DataFrame:
     """Forecast each of the ``weeks`` before ``today`` from the days before it, and judge that.
 

@@ -26,9 +26,12 @@ _log = logging.getLogger(__name__)
 class TripLoader:
     """Loads raw trips into the dataset at ``root`` and, if ``table`` is given, publishes it.
 
-    Every load replaces whole days, so any of them can be repeated. However many days it covers, it
-    is one scan of the source with the days pushed down, one shuffle and one write. The table is
-    registered anew after a load that succeeded, and only then. Loads return the days replaced.
+    Every load replaces whole days, so any of them can be repeated. The table is registered anew
+    after a load that succeeded, and only then. Loads return the days replaced.
+
+    However many days a load covers, it is one job: a scan of the source with the days pushed down,
+    a shuffle and a write. ``days_per_job`` cuts it into several, oldest first. That bounds the disk
+    space of the shuffle, and after a failure `catch_up` need not repeat the finished ones.
 
     A source that is only half restored would make a reload wipe stored trips. ``max_loss`` guards
     against that: a load fails before it writes if a day would shrink by more than this share.
@@ -43,15 +46,19 @@ class TripLoader:
         day_offset: int = DAY_OFFSET,
         id_bits: int = 32,
         hourly: bool = True,
+        days_per_job: int | None = None,
         max_loss: float = 1.0,
     ) -> None:
         require_trip_columns(source)
+        if days_per_job is not None and days_per_job < 1:
+            raise ValueError("days_per_job must be at least 1")
         if not 0 <= max_loss <= 1:
             raise ValueError(f"max_loss is a share from 0 to 1, not {max_loss}")
         self.source = source
         self.dataset = TripDataset(source.sparkSession, root, hourly=hourly, id_bits=id_bits)
         self.table = table
         self.day_offset = day_offset
+        self.days_per_job = days_per_job
         self.max_loss = max_loss
         # Registering lists all folders, so it waits until no run is swapping any.
         self._folders = SharedExclusiveLock()
@@ -83,31 +90,43 @@ class TripLoader:
         return [day for days in loaded for day in days]
 
     def load_all(self) -> None:
-        """Make the dataset hold exactly what the source has, on whatever day."""
-        self._replace_and_publish(self.source, None)
+        """Make the dataset hold exactly what the source has, on whatever day, in one job."""
+        with self._folders.shared():
+            self._refuse_heavy_loss(None)
+            self.dataset.replace(self._rows_of(None))
+        self._publish()
 
     def replace_days(self, days: Iterable[date]) -> list[date]:
         """Make these days hold exactly the source's rows; other days' files are not touched."""
         days = sorted(set(days))
-        self._replace_and_publish(starting_on(self.source, days), days)
-        _log.info("replaced %d day(s) in %s", len(days), self.dataset.root)
+        with self._folders.shared():
+            self._refuse_heavy_loss(days)
+            for own_days in self._jobs(days):
+                self.dataset.replace(self._rows_of(own_days), own_days)
+                _log.info("replaced %d day(s) in %s", len(own_days), self.dataset.root)
+        self._publish()
         return days
 
     def _day_of(self, run_date: str | date) -> date:
         return parse_day(run_date) + timedelta(self.day_offset)
 
-    def _replace_and_publish(self, raw: DataFrame, days: list[date] | None) -> None:
-        rows = self.dataset.prepare(raw)
-        with self._folders.shared():
-            if self.max_loss < 1:
-                self._refuse_heavy_loss(rows, days)
-            self.dataset.replace(rows, days)
+    def _jobs(self, days: list[date]) -> list[list[date]]:
+        size = self.days_per_job
+        return [days] if size is None else [days[n : n + size] for n in range(0, len(days), size)]
+
+    def _rows_of(self, days: list[date] | None) -> DataFrame:
+        return self.dataset.prepare(self.source if days is None else starting_on(self.source, days))
+
+    def _publish(self) -> None:
         if self.table is not None:
             with self._folders.exclusive():
                 register_table(self.dataset, self.table)
 
-    def _refuse_heavy_loss(self, rows: DataFrame, days: list[date] | None) -> None:
-        sizes = count_on_each_side([PARTITION_DATE], stored=self.dataset.read(days), new=rows)
+    def _refuse_heavy_loss(self, days: list[date] | None) -> None:
+        if self.max_loss == 1:
+            return
+        sides = {"stored": self.dataset.read(days), "new": self._rows_of(days)}
+        sizes = count_on_each_side([PARTITION_DATE], **sides)
         is_heavy = F.col("stored") - F.col("new") > F.col("stored") * self.max_loss
         first = sizes.where(is_heavy).orderBy(PARTITION_DATE).first()
         if first is not None:

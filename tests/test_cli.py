@@ -90,7 +90,9 @@ def test_an_analysis_takes_days_and_options(spark, run, lake, awkward, tmp_path)
     assert [(bins.row_count.sum(),)] == sql_rows(awkward, durations)
 
     assert "[--set width=5]" in run("list duration_histogram")
-    assert "no option depth" in run(f"analyse duration_histogram {lake} --set depth=1", status=1)
+    mistakes = {"depth=1": "no option depth", "width=0": "above 0", "width=2.5": "whole number"}
+    for option, message in mistakes.items():
+        assert message in run(f"analyse duration_histogram {lake} --set {option}", status=1)
 
 
 def test_a_curated_copy_can_be_analysed_and_never_replaces_trips(run, lake, tmp_path):

@@ -245,3 +245,21 @@ def test_a_guarded_load_refuses_a_source_that_has_lost_too_much_of_a_day(spark,
 
     load(3)
     assert spark.read.parquet(str(tmp_path)).count() == 4
+
+
+def test_a_catch_up_in_pieces_resumes_after_the_last_finished_one(spark, tmp_path, table_name):
+    days = list(DayRange.of("2024-04-01", "2024-04-05"))
+    write_file(tmp_path / "source.parquet", [trip(1, f"{day} 08:00") for day in days], "trips")
+    source = spark.read.parquet(str(tmp_path / "source.parquet"))
+    outage = "if(start_time < TIMESTAMP '2024-04-04 00:00:00Z', bike_type, raise_error('made up'))"
+
+    def catch_up(rows):
+        loader = TripLoader(rows, tmp_path / "trips", table_name, day_offset=0, days_per_job=2)
+        return loader.catch_up(days[0], days[-1])
+
+    with pytest.raises(Exception, match="made up"):
+        catch_up(source.withColumn("bike_type", F.expr(outage)))
+    assert not spark.catalog.tableExists(table_name)
+
+    assert catch_up(source) == days[2:]
+    assert rows_of(spark.table(table_name).select("partition_date")) == [(day,) for day in days]

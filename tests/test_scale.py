@@ -124,6 +124,8 @@ def test_a_diff_splits_a_placeholder_id_under_sparks_default_rule(spark, configu
         ("plans", "range_backfill"),
         ("plans", "trip_change_upsert"),
         ("plans", "late_trip_merge"),
+        ("quality", "curated_trip_load"),
+        ("quality", "undated_trip_placement"),
         ("quality", "source_row_diff"),
         ("quality", "route_duration_outliers"),
         ("quality", "missing_end_station_repair"),
