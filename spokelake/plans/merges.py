@@ -75,6 +75,7 @@ def merge_late_trips(dataset: TripDataset, feed: DataFrame) -> DataFrame:
     )
     with Scratch(dataset.spark, "late-trips") as scratch:
         delivered, count = scratch.save_counted(first_deliveries)
+        # A broadcast filter is applied before this step; a join by shuffle gets each id only once.
         stored_ids = dataset.read().select("trip_id").distinct()
         known_ids = having_ids(stored_ids, delivered.select("trip_id"), count, scratch)
         new = delivered.join(as_lookup(known_ids, scratch), "trip_id", "left_anti")
