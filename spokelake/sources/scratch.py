@@ -9,6 +9,9 @@ import functools
 import itertools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +20,11 @@ from pyspark.sql import functions as F
 from spokelake.session import SPLIT_HOT_KEYS, fallback_settings, is_single_machine
 from spokelake.sources import folders
 
+# Once a table is written, nothing reads the shuffle files that led to it.
+_SAVE_SETTINGS = {**SPLIT_HOT_KEYS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_scope: ContextVar[ExitStack | None] = ContextVar("working_scope", default=None)
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Name a folder in the shared working area that no other job uses."""
@@ -38,17 +46,33 @@ def _single_machine_area() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="spokelake-", ignore_cleanup_errors=True)
 
 
+@contextmanager
+def working_scope() -> Iterator[None]:
+    """Remove, at the end of the block, every `Scratch` folder that this thread begins inside it.
+
+    Write or collect the results within the block, because they may read those folders.
+    """
+    with ExitStack() as folders_begun:
+        token = _scope.set(folders_begun)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 class Scratch:
     """A fresh folder for one job's intermediate tables.
 
     Used in a ``with`` block, it removes that folder of its own at the end. Otherwise the tables
-    stay, because a DataFrame handed to the caller still reads them.
+    stay, because a DataFrame handed to the caller still reads them, until a `working_scope` ends.
     """
 
     def __init__(self, spark: SparkSession, label: str) -> None:
         self._spark = spark
         self._folder = new_folder(spark, label)
         self._numbers = itertools.count()
+        if scope := _scope.get():
+            scope.push(self)
 
     def __enter__(self) -> Scratch:
         return self
@@ -57,10 +81,14 @@ class Scratch:
         file_system, own_folder = folders.resolve(self._spark, self._folder)
         file_system.delete(own_folder, True)
 
+    def new_location(self) -> str:
+        """Name an unused place in the folder."""
+        return f"{self._folder}/{next(self._numbers)}"
+
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return them as read from storage."""
-        location = f"{self._folder}/{next(self._numbers)}"
-        with fallback_settings(rows.sparkSession, SPLIT_HOT_KEYS):
+        location = self.new_location()
+        with fallback_settings(rows.sparkSession, _SAVE_SETTINGS):
             rows.write.options(**folders.WRITE_OPTIONS).parquet(location)
         return self._spark.read.schema(rows.schema).parquet(location)
 
