@@ -9,7 +9,7 @@ from spokelake.llm import arrays
 _FIRST_BIAS = -10.0
 # The log-likelihood that a feature must promise to start with a weight.
 _LEAST_EVIDENCE = 5.0
-_WEIGHT_PENALTY = 0.3
+_WEIGHT_PENALTY = 0.03
 _STEPS = 300
 _STEP_SIZE = 0.2
 
