@@ -97,7 +97,7 @@ def run_analysis(
     """
     options = options or {}
     _check_options(name, options)
-    trips = dataset.read(days)
+    trips = dataset.read_published(days)
     if name in _OF_TRIPS:
         return _OF_TRIPS[name](trips, **options)
     days = days or _stored_range(dataset)

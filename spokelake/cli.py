@@ -17,8 +17,10 @@ from spokelake.models.storage import MODELS
 from spokelake.plans.compaction import ROWS_PER_FILE
 from spokelake.plans.loads import MAX_CONCURRENT_RUNS
 from spokelake.ready_made import all_queries
+from spokelake.schema import PARTITION_NAMES
 from spokelake.session import build_session
 from spokelake.sources.partitioned import UnfinishedRewriteError
+from spokelake.sources.scratch import working_scope
 
 
 class Parser(argparse.ArgumentParser):
@@ -39,7 +41,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(_description(args.name) if args.name else _overview())
         return 0
     try:
-        args.run(build_session(args.master, dict(args.conf)), args)
+        with working_scope():
+            args.run(build_session(args.master, dict(args.conf)), args)
     except (ValueError, OSError, PySparkException, UnfinishedRewriteError) as error:
         reason = str(error)
     except Py4JJavaError as error:
@@ -71,7 +74,11 @@ def build_parser() -> Parser:
     load = command(commands.load, _loader)
     load.add_argument("run_dates", metavar="RUN_DATE", type=_day, nargs="+")
     load.add_argument("--at-once", type=int, default=MAX_CONCURRENT_RUNS, help="runs at a time")
-    command(commands.backfill, _loader, _run_range)
+    backfill = command(commands.backfill, _loader, _run_range)
+    backfill.add_argument("--undo-name", help="keep what is replaced, for 'undo' with this name")
+    undo = command(commands.undo, _dataset)
+    undo.add_argument("name", help="the backfill's --undo-name")
+    undo.add_argument("--table", help="external table to register afterwards")
     command(commands.catch_up, _loader, _run_range)
     retry = command(commands.retry, _loader)
     retry.add_argument("--run-log", required=True, help="Parquet table of the runs' attempts")
@@ -81,8 +88,12 @@ def build_parser() -> Parser:
     validate.add_argument("--quarantine", required=True, help="folder for the rejected rows")
     validate.add_argument("--first-day", type=_day, required=True, help="first day of service")
     validate.add_argument("--replace-all", action="store_true", help="even if the dataset exists")
-    command(commands.merge_changes, _source, _dataset)
-    command(commands.merge_late, _source, _dataset)
+    command(commands.merge_changes, _source, _dataset, _id_index)
+    command(commands.merge_late, _source, _dataset, _id_index)
+    archive = command(commands.archive, _dataset)
+    archive.add_argument("cut_off", metavar="CUT_OFF_DATE", type=_day)
+    archive.add_argument("--archive", required=True, help="root folder of the monthly archive")
+    archive.add_argument("--view", help="name to register for dataset and archive together")
     compact = command(commands.compact, _dataset, _some_days)
     compact.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
     command(commands.curate, _dataset, _output)
@@ -98,7 +109,7 @@ def build_parser() -> Parser:
     stream = command(commands.stream, _stream, _output, _id_width)
     stream.add_argument("job", choices=commands.FEED_JOBS)
     command(commands.stream_alerts, _stream, _dataset, _output)
-    command(commands.stream_changes, _stream, _dataset)
+    command(commands.stream_changes, _stream, _dataset, _id_index)
     query = command(commands.query, _optional_output)
     query.add_argument("name", type=_query_name, help="see the command 'list'")
     query.add_argument("--data", required=True, help="folder with one NAME.parquet per table")
@@ -142,11 +153,19 @@ def _dataset(parser: Parser) -> None:
 
 
 def _id_width(parser: Parser) -> None:
-    parser.add_argument("--id-bits", type=int, choices=(32, 64), default=32, help="width of ids")
+    meaning = "width of ids; by default each day keeps its own, and a new dataset has 32"
+    parser.add_argument("--id-bits", type=int, choices=(32, 64), help=meaning)
+
+
+def _id_index(parser: Parser) -> None:
+    parser.add_argument("--id-index", help="folder for a lasting index of the days that hold an id")
 
 
 def _layout(parser: Parser) -> None:
     parser.add_argument("--daily-folders", action="store_true", help="no folders per hour")
+    parser.add_argument(
+        "--partition-names", nargs=2, default=PARTITION_NAMES, metavar=("DATE", "HOUR")
+    )
 
 
 def _loader(parser: Parser) -> None:
@@ -154,6 +173,7 @@ def _loader(parser: Parser) -> None:
     _dataset(parser)
     _layout(parser)
     parser.add_argument("--table", help="external table to register after the load")
+    parser.add_argument("--all-columns", action="store_true", help="store further source columns")
     parser.add_argument("--day-offset", type=int, default=DAY_OFFSET, help="day minus run date")
     parser.add_argument("--days-per-job", type=int, help="store a long range in pieces")
     parser.add_argument("--max-loss", type=float, default=1, help="share of rows a day may lose")

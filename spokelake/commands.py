@@ -3,6 +3,7 @@
 from argparse import Namespace
 from collections.abc import Iterable
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from spokelake.analyses import run_analysis
 from spokelake.days import DayRange, consecutive_ranges
 from spokelake.models.accuracy import daily_accuracy
 from spokelake.models.storage import MODELS, load_model, save_model
-from spokelake.operators.trips import as_published, with_known
-from spokelake.plans import compaction, merges, reconciliation, validation
+from spokelake.operators.trips import with_known
+from spokelake.plans import compaction, merges, reconciliation, rollback, validation
+from spokelake.plans.archive import TripArchive
+from spokelake.plans.id_index import IdIndex
 from spokelake.plans.loads import TripLoader
 from spokelake.quality.curation import store_curated
 from spokelake.ready_made import all_queries
@@ -33,7 +36,7 @@ FEED_JOBS = {
     "dedup": ingest.first_copies,
     "daily-totals": live.daily_totals,
     "top-stations": live.top_stations,
-    "rolling-starts": lambda feed, root, id_bits: live.rolling_starts(feed, root),
+    "rolling-starts": lambda feed, root, **_width: live.rolling_starts(feed, root),
     "bike-positions": live.bike_positions,
 }
 
@@ -49,7 +52,17 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Replace the days of a range of run dates."""
-    _print_days(_loader(spark, args).backfill(args.first_run, args.last_run))
+    loader, runs = _loader(spark, args), (args.first_run, args.last_run)
+    if args.undo_name:
+        _print_days(rollback.undoable_backfill(loader, *runs, args.undo_name))
+    else:
+        _print_days(loader.backfill(*runs))
+
+
+def undo(spark: SparkSession, args: Namespace) -> None:
+    """Bring back the rows that a named backfill replaced."""
+    dataset = TripDataset.existing(spark, args.dataset)
+    _print_days(rollback.undo_backfill(dataset, args.name, args.table), "restored")
 
 
 def catch_up(spark: SparkSession, args: Namespace) -> None:
@@ -69,15 +82,15 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 def reconcile(spark: SparkSession, args: Namespace) -> None:
     """Show which days are current, stale or not loaded; change nothing."""
-    dataset = _dataset_to_read(spark, args)
-    expected = as_published(_trips_source(spark, args), args.id_bits)
+    dataset = _dataset(spark, args)
+    expected = dataset.prepare(_trips_source(spark, args))
     _show(reconciliation.reconcile(expected, dataset.read()), args, in_order=True)
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Build the whole dataset from the source's sound rows, and quarantine the others."""
     source = _trips_source(spark, args)
-    dataset = TripDataset(spark, args.dataset, hourly=not args.daily_folders, id_bits=args.id_bits)
+    dataset = TripDataset(spark, args.dataset, **_layout(args))
     if dataset.folder_keys() and not args.replace_all:
         raise ValueError(f"this would replace every day of {args.dataset}; say --replace-all")
     verdicts = validation.load_validated(source, dataset, args.quarantine, args.first_day)
@@ -86,45 +99,51 @@ def validate(spark: SparkSession, args: Namespace) -> None:
 
 def merge_changes(spark: SparkSession, args: Namespace) -> None:
     """Merge a source of inserts, updates and deletes into the dataset."""
-    changes = _source(spark, args, CHANGE_SCHEMA)
-    _print_days(merges.merge_changes(_dataset_to_change(spark, args), changes))
+    changes, dataset = _source(spark, args, CHANGE_SCHEMA), _dataset(spark, args)
+    _print_days(merges.merge_changes(dataset, changes, _id_index(dataset, args)))
 
 
 def merge_late(spark: SparkSession, args: Namespace) -> None:
     """Add those trips of a source of deliveries that the dataset lacks."""
-    feed = _source(spark, args, FEED_SCHEMA)
-    _show(merges.merge_late_trips(_dataset_to_change(spark, args), feed), args, in_order=True)
+    feed, dataset = _source(spark, args, FEED_SCHEMA), _dataset(spark, args)
+    _show(merges.merge_late_trips(dataset, feed, _id_index(dataset, args)), args, in_order=True)
+
+
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Move the days before a cut-off date to an archive with one folder per month."""
+    months = TripArchive(_dataset(spark, args), args.archive)
+    _print_days(months.take_days_before(args.cut_off), "archived")
+    if args.view:
+        months.register(args.view)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge each partition's small files."""
-    days = _days(args)
-    dataset = TripDataset.existing(spark, args.dataset, args.id_bits, days)
-    files = compaction.compact(dataset, args.rows_per_file, days)
+    files = compaction.compact(_dataset(spark, args), args.rows_per_file, _days(args))
     _show(files.where("files_after < files_before"), args, in_order=True)
 
 
 def curate(spark: SparkSession, args: Namespace) -> None:
     """Store a copy of the dataset without repeats and with lost station ids filled in."""
-    curated = store_curated(_dataset_to_read(spark, args).read(), args.output)
+    curated = store_curated(_dataset(spark, args).read_published(), args.output)
     _show(curated.groupBy("start_id_source", "end_id_source").count(), args, in_order=True)
 
 
 def register(spark: SparkSession, args: Namespace) -> None:
     """Publish the dataset as an external table."""
-    register_table(_dataset_to_read(spark, args), args.table)
+    register_table(_dataset(spark, args), args.table)
     print(f"registered {args.table}")
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run the nine standard reports on the dataset, store them and show them."""
-    dataset = _dataset_to_read(spark, args)
+    dataset = _dataset(spark, args)
     if args.incremental:
         tallies = DailyTallies(dataset, args.output)
         _print_days(tallies.refresh(), "counted")
-        reports = store_from_tallies(tallies.read(), args.output)
+        reports = store_from_tallies(spark, tallies.for_report, args.output)
     else:
-        reports = store_reports(dataset.read(), args.output)
+        reports = store_reports(dataset.read_published(), args.output)
     for name, rows in reports.items():
         # Stored rows have no order. The top list goes by its count, the others by their keys.
         by_count = [F.desc("trip_start_count")] if name == "top_start_stations" else []
@@ -134,7 +153,7 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 def analyse(spark: SparkSession, args: Namespace) -> None:
     """Run an analysis on the dataset, or on some of its days."""
-    dataset = _dataset_to_read(spark, args)
+    dataset = _dataset(spark, args)
     _hand_over(run_analysis(args.name, dataset, _days(args), dict(args.set)), args)
 
 
@@ -161,19 +180,21 @@ def evaluate(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the deliveries that arrive in a folder."""
     feed = _arrivals(spark, args, FEED_SCHEMA)
-    _run_stream(FEED_JOBS[args.job](feed, args.output, id_bits=args.id_bits), args)
+    width = {"id_bits": args.id_bits} if args.id_bits else {}
+    _run_stream(FEED_JOBS[args.job](feed, args.output, **width), args)
 
 
 def stream_alerts(spark: SparkSession, args: Namespace) -> None:
     """Store an alert for each arriving trip that is unusually long, judged by the dataset."""
-    feed, history = _arrivals(spark, args, FEED_SCHEMA), _dataset_to_read(spark, args).read()
-    _run_stream(live.long_trip_alerts(feed, history, args.output, id_bits=args.id_bits), args)
+    feed, dataset = _arrivals(spark, args, FEED_SCHEMA), _dataset(spark, args)
+    history = dataset.read_published()
+    _run_stream(live.long_trip_alerts(feed, history, args.output, id_bits=dataset.id_bits), args)
 
 
 def stream_changes(spark: SparkSession, args: Namespace) -> None:
     """Apply the corrections that arrive in a folder to the dataset."""
-    changes = _arrivals(spark, args, CHANGE_SCHEMA)
-    _run_stream(ingest.apply_corrections(changes, _dataset_to_change(spark, args)), args)
+    changes, dataset = _arrivals(spark, args, CHANGE_SCHEMA), _dataset(spark, args)
+    _run_stream(ingest.apply_corrections(changes, dataset, _id_index(dataset, args)), args)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -183,7 +204,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL query in which the dataset is the table 'trips'."""
-    _dataset_to_read(spark, args).read().createOrReplaceTempView("trips")
+    _dataset(spark, args).read_published().createOrReplaceTempView("trips")
     _hand_over(spark.sql(args.statement), args)
 
 
@@ -205,20 +226,25 @@ def _trips_source(spark: SparkSession, args: Namespace) -> DataFrame:
     return source
 
 
-def _dataset_to_read(spark: SparkSession, args: Namespace) -> TripDataset:
-    return TripDataset.existing(spark, args.dataset, days=[])
+def _dataset(spark: SparkSession, args: Namespace) -> TripDataset:
+    return TripDataset.existing(spark, args.dataset, args.id_bits)
 
 
 def _stored_trips(spark: SparkSession, args: Namespace) -> DataFrame:
-    return _dataset_to_read(spark, args).read(_days(args))
+    return _dataset(spark, args).read_published(_days(args))
 
 
 def _days(args: Namespace) -> DayRange | None:
     return DayRange(*args.days) if args.days else None
 
 
-def _dataset_to_change(spark: SparkSession, args: Namespace) -> TripDataset:
-    return TripDataset.existing(spark, args.dataset, args.id_bits)
+def _id_index(dataset: TripDataset, args: Namespace) -> IdIndex | None:
+    return IdIndex(dataset, args.id_index) if args.id_index else None
+
+
+def _layout(args: Namespace) -> dict[str, Any]:
+    names = args.partition_names
+    return {"hourly": not args.daily_folders, "id_bits": args.id_bits, "partition_names": names}
 
 
 def _loader(spark: SparkSession, args: Namespace) -> TripLoader:
@@ -227,10 +253,10 @@ def _loader(spark: SparkSession, args: Namespace) -> TripLoader:
         args.dataset,
         args.table,
         day_offset=args.day_offset,
-        id_bits=args.id_bits,
-        hourly=not args.daily_folders,
+        all_columns=args.all_columns,
         days_per_job=args.days_per_job,
         max_loss=args.max_loss,
+        **_layout(args),
     )
 
 

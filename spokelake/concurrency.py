@@ -4,6 +4,7 @@ import threading
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,7 +19,8 @@ def run_side_by_side(
 ) -> list[Result]:
     """Run a job per item, so many at once. All run to their end before a failure is raised."""
     with ThreadPoolExecutor(max_workers=at_once) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        inheriting = inheritable_thread_target(spark)
+        runs = [pool.submit(copy_context().run, inheriting(job), item) for item in items]
     return [run.result() for run in runs]
 
 

@@ -1,9 +1,9 @@
 """The days that a table has, and complete calendars for series that must show those it lacks."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokelake.days import DayRange
@@ -23,6 +23,19 @@ def calendar_hours(spark: SparkSession, days: DayRange) -> DataFrame:
     return calendar_days(spark, days).withColumn("hour", hours)
 
 
+def listed_days(spark: SparkSession, days: Iterable[date]) -> DataFrame:
+    """One row with a ``partition_date`` for each of the days."""
+    numbers = F.expr(f"array({', '.join(str(epoch_day(day)) for day in days)})").cast("array<int>")
+    listed = spark.range(1, numPartitions=1).select(F.explode(numbers).alias("number"))
+    return listed.select(F.date_from_unix_date("number").alias(PARTITION_DATE))
+
+
+def number_of_day(numbers: Mapping[date, int]) -> Column:
+    """The number that a row's ``partition_date`` has in the mapping; null if it has none."""
+    entries = ", ".join(f"{epoch_day(day)}, {number}L" for day, number in numbers.items())
+    return F.expr(f"CAST(map({entries}) AS map<int, bigint>)[unix_date({PARTITION_DATE})]")
+
+
 def distinct_days(rows: DataFrame, column: str = PARTITION_DATE) -> list[date]:
     """The dates in a column, in order. The calendar bounds their number, not the row count."""
     return sorted(day for (day,) in rows.select(column).distinct().collect() if day is not None)

@@ -32,6 +32,18 @@ def sized_lookup(stored: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored, row_count) else stored.hint("merge")
 
 
+def join_on_id(rows: DataFrame, stored: DataFrame, row_count: int, how: str) -> DataFrame:
+    """Do a ``left`` or ``left_anti`` join with a stored table on its first column.
+
+    Null ids match nothing, so where the join needs a shuffle they go around it.
+    """
+    column = stored.columns[0]
+    if fits_broadcast(stored, row_count):
+        return rows.join(F.broadcast(stored), column, how)
+    joined = rows.where(F.isnotnull(column)).join(stored.hint("merge"), column, how)
+    return joined.unionByName(rows.where(F.isnull(column)), allowMissingColumns=True)
+
+
 def having_ids(rows: DataFrame, ids: DataFrame, id_count: int, scratch: Scratch) -> DataFrame:
     """Keep the rows whose id is in ``ids``, a stored table with just that integer column.
 

@@ -145,6 +145,44 @@ def missing_ranges(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
+def nearest_marked(rows: DataFrame, column: str, is_marked: Column) -> DataFrame:
+    """For each unmarked row's ``number`` in an integer column, find the marked ones beside it.
+
+    There is a row per ``side``, 0 for below and -1 for above, on which some marked row lies at any
+    distance, with its number as ``nearest``. A number that is also marked is its own on both sides.
+    Numbers cross the shuffle as the bits of words. Flipping their bits reverses their order, so one
+    search downwards serves both sides.
+    """
+    words = (
+        rows.where(F.isnotnull(column))
+        .select(column, is_marked.alias("is_marked"), F.explode(F.lit([0, -1])).alias("side"))
+        .withColumn("flipped", F.expr(f"bigint(`{column}`) ^ side"))
+        .withColumn("bit", F.expr("shiftleft(1L, int(flipped & 63))"))
+        .groupBy("side", F.shiftright("flipped", 6).alias("word"))
+        .agg(
+            F.expr("bit_or(if(is_marked, bit, 0))").alias("marked"),
+            F.expr("bit_or(if(is_marked, 0, bit))").alias("wanted"),
+        )
+    )
+
+    def marked_up_to(place: str) -> Column:
+        bits = f"shiftleft(marked, 63 - {place})"
+        return F.expr(f"if({bits} = 0, NULL, word * 64 + ({place} - 64 + length(bin({bits}))))")
+
+    word = F.col("word")
+    block = F.shiftright(word, _NUMBER_BLOCK_BITS)
+    searching = against_earlier_maximum(
+        words, ["side"], word, block, marked_up_to("63"), condition=F.col("wanted") != 0
+    )
+    nearest = F.coalesce(marked_up_to("place"), "earlier_maximum").bitwiseXOR(F.col("side"))
+    return (
+        searching.withColumn("place", F.expr("explode(sequence(0, 63))"))
+        .where("getbit(wanted, place) = 1")
+        .select(F.expr("(word * 64 + place) ^ side AS number"), "side", nearest.alias("nearest"))
+        .where(F.isnotnull("nearest"))
+    )
+
+
 def balance_extremes(events: DataFrame, keys: Sequence[str], block: Column | None) -> DataFrame:
     """Follow each key's balance from 0 through events with an ``instant`` and a ``change``.
 

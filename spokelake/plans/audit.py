@@ -15,7 +15,8 @@ def audit_runs(
     """Give each due run date its load attempts, the source rows at stake and a ``finding``.
 
     That is ``never_run``, ``load_unfinished`` if the latest load did not succeed, ``not_published``
-    if no registration succeeded after it, or ``complete``. A retry finds only the second kind.
+    if no registration succeeded after it, or ``complete``. Every registration publishes all days,
+    so that of any run date counts. A retry finds only the second kind.
     """
     attempt, succeeded = F.col("attempt_id"), F.col("outcome") == "success"
     is_load, is_registration = F.col("task_name") == "load", F.col("task_name") == "register"
@@ -23,8 +24,8 @@ def audit_runs(
         F.count_if(is_load).alias("load_attempts"),
         F.max(F.when(is_load, attempt)).alias("last_tried"),
         F.max(F.when(is_load & succeeded, attempt)).alias("last_loaded"),
-        F.max(F.when(is_registration & succeeded, attempt)).alias("last_registered"),
     )
+    last_registered = run_log.where(is_registration & succeeded).select(F.max(attempt)).scalar()
     at_stake = (
         starting_on(source, due.shifted(day_offset))
         .groupBy(F.date_sub(utc_date("start_time"), day_offset).alias("run_date"))
@@ -33,7 +34,7 @@ def audit_runs(
     finding = (
         F.when(F.col("last_tried").isNull(), "never_run")
         .when(~F.col("last_tried").eqNullSafe(F.col("last_loaded")), "load_unfinished")
-        .when(F.col("last_registered") > F.col("last_loaded"), "complete")
+        .when(last_registered > F.col("last_loaded"), "complete")
         .otherwise("not_published")
     )
     return (

@@ -63,5 +63,5 @@ def _rewrite(
     # retried task chooses the same.
     new_file = F.pmod(F.xxhash64("file_name", "row_index"), "needed").alias("new_file")
     rows = dataset.read_with_positions(days).join(sized_lookup(crowded, partition_count), partition)
-    with dataset.rewriting(rows.select(*dataset.schema.names, new_file)) as copy:
+    with dataset.rewriting(rows.select(*dataset.columns(), new_file)) as copy:
         dataset.overwrite_partitions(copy.repartition(tasks, *partition, "new_file"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from spokelake.days import DAY_OFFSET, DayRange, parse_day
 from spokelake.operators.calendar import distinct_days
 from spokelake.operators.comparison import count_on_each_side
 from spokelake.operators.trips import require_trip_columns, starting_on
-from spokelake.schema import PARTITION_DATE
+from spokelake.schema import PARTITION_DATE, PARTITION_NAMES, PUBLISHED_SCHEMA
 from spokelake.sources.catalog import register_table
 from spokelake.sources.dataset import TripDataset
 
@@ -35,6 +35,11 @@ class TripLoader:
 
     A source that is only half restored would make a reload wipe stored trips. ``max_loss`` guards
     against that: a load fails before it writes if a day would shrink by more than this share.
+
+    Each day keeps its id width unless ``id_bits`` is given, and ``partition_names`` names the date
+    and hour columns. With ``all_columns`` the source's further columns are stored too, whatever
+    they are; the table still declares the ten. Days that have gone to an archive are not loaded
+    again.
     """
 
     def __init__(
@@ -44,8 +49,10 @@ class TripLoader:
         table: str | None = None,
         *,
         day_offset: int = DAY_OFFSET,
-        id_bits: int = 32,
+        id_bits: int | None = None,
         hourly: bool = True,
+        partition_names: Sequence[str] = PARTITION_NAMES,
+        all_columns: bool = False,
         days_per_job: int | None = None,
         max_loss: float = 1.0,
     ) -> None:
@@ -55,7 +62,16 @@ class TripLoader:
         if not 0 <= max_loss <= 1:
             raise ValueError(f"max_loss is a share from 0 to 1, not {max_loss}")
         self.source = source
-        self.dataset = TripDataset(source.sparkSession, root, hourly=hourly, id_bits=id_bits)
+        taken = {name.lower() for name in (*PUBLISHED_SCHEMA.names, *partition_names)}
+        further = [field for field in source.schema if field.name.lower() not in taken]
+        self.dataset = TripDataset(
+            source.sparkSession,
+            root,
+            hourly=hourly,
+            id_bits=id_bits,
+            partition_names=partition_names,
+            further_columns=further if all_columns else (),
+        )
         self.table = table
         self.day_offset = day_offset
         self.days_per_job = days_per_job
@@ -74,7 +90,9 @@ class TripLoader:
     def catch_up(self, first_run: str | date, last_run: str | date) -> list[date]:
         """Do those daily runs of a range of whose day the dataset has no row."""
         due = DayRange.of(first_run, last_run).shifted(self.day_offset)
-        return self.replace_days(set(due) - set(self.dataset.stored_days(due)))
+        missing = set(due) - set(self.dataset.stored_days(due))
+        cut_off = self.dataset.journal.read().archived_before
+        return self.replace_days(day for day in missing if day >= cut_off)
 
     def retry_failed(self, run_log: DataFrame) -> list[date]:
         """Do again the daily runs whose latest load, by the log, did not succeed."""
@@ -92,6 +110,7 @@ class TripLoader:
     def load_all(self) -> None:
         """Make the dataset hold exactly what the source has, on whatever day, in one job."""
         with self._folders.shared():
+            self._refuse_archived(date.min)
             self._refuse_heavy_loss(None)
             self.dataset.replace(self._rows_of(None))
         self._publish()
@@ -100,6 +119,7 @@ class TripLoader:
         """Make these days hold exactly the source's rows; other days' files are not touched."""
         days = sorted(set(days))
         with self._folders.shared():
+            self._refuse_archived(min(days, default=date.max))
             self._refuse_heavy_loss(days)
             for own_days in self._jobs(days):
                 self.dataset.replace(self._rows_of(own_days), own_days)
@@ -122,6 +142,11 @@ class TripLoader:
             with self._folders.exclusive():
                 register_table(self.dataset, self.table)
 
+    def _refuse_archived(self, first_day: date) -> None:
+        cut_off = self.dataset.journal.read().archived_before
+        if first_day < cut_off:
+            raise ValueError(f"the days before {cut_off} are archived; loading would double them")
+
     def _refuse_heavy_loss(self, days: list[date] | None) -> None:
         if self.max_loss == 1:
             return

@@ -1,6 +1,7 @@
 """Merging corrections and late deliveries into the stored trips.
 
-The whole dataset is read in one column only, to find where the ids in question lie.
+To find where the ids in question lie, the whole dataset is read in that one column. Jobs that merge
+often pass an `IdIndex` instead, and then read only the days that it names.
 """
 
 from collections.abc import Sequence
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 
 from spokelake.functions.keys import is_among
 from spokelake.operators.comparison import count_on_each_side
-from spokelake.operators.lookups import as_lookup, having_ids, sized_lookup
+from spokelake.operators.lookups import as_lookup, having_ids, join_on_id
 from spokelake.operators.trips import as_published, cast_ids, with_known, with_partition_keys
+from spokelake.plans.id_index import IdIndex
 from spokelake.schema import PARTITION_DATE, TRIP_COLUMNS
 from spokelake.sources.dataset import TripDataset
 from spokelake.sources.scratch import Scratch, materialize
@@ -34,7 +36,9 @@ def latest_changes(changes: DataFrame, id_bits: int = 32) -> DataFrame:
     )
 
 
-def apply_changes(dataset: TripDataset, latest: DataFrame) -> list[date]:
+def apply_changes(
+    dataset: TripDataset, latest: DataFrame, index: IdIndex | None = None
+) -> list[date]:
     """Apply one change per trip, as `latest_changes` gives them, and return the days rewritten.
 
     All stored rows of a changed trip go. Unless the change is a delete or has no start time, its
@@ -47,21 +51,26 @@ def apply_changes(dataset: TripDataset, latest: DataFrame) -> list[date]:
         latest, count = scratch.save_counted(latest)
         ids = latest.select("trip_id")
         incoming = _incoming_trips(latest)
-        outgoing = having_ids(dataset.read(), ids, count, scratch)
+        stored = dataset.read(index and index.days_near(ids, count))
+        outgoing = having_ids(stored, ids, count, scratch)
 
         days = _days_that_differ(outgoing, incoming)
         if days:
-            staying = dataset.read(days).join(sized_lookup(ids, count), "trip_id", "left_anti")
+            staying = join_on_id(dataset.read(days), ids, count, "left_anti")
             dataset.rewrite(staying.unionByName(incoming, allowMissingColumns=True), days)
     return days
 
 
-def merge_changes(dataset: TripDataset, changes: DataFrame) -> list[date]:
+def merge_changes(
+    dataset: TripDataset, changes: DataFrame, index: IdIndex | None = None
+) -> list[date]:
     """Merge a table of raw inserts, updates and deletes; the latest change of each trip wins."""
-    return apply_changes(dataset, latest_changes(changes, dataset.id_bits))
+    return apply_changes(dataset, latest_changes(changes, dataset.id_bits), index)
 
 
-def merge_late_trips(dataset: TripDataset, feed: DataFrame) -> DataFrame:
+def merge_late_trips(
+    dataset: TripDataset, feed: DataFrame, index: IdIndex | None = None
+) -> DataFrame:
     """Append the first delivery of each trip id that is not stored yet, to the trip's own day.
 
     No stored file is rewritten, and merging the same feed again adds nothing. Returns
@@ -69,14 +78,16 @@ def merge_late_trips(dataset: TripDataset, feed: DataFrame) -> DataFrame:
     """
     first_deliveries = (
         with_known(as_published(feed, dataset.id_bits), "trip_id")
+        .unionByName(dataset.read([]), allowMissingColumns=True)
         .groupBy("trip_id")
-        .agg(F.min_by(F.struct(*dataset.schema.names), F.struct("delivery_id")).alias("trip"))
+        .agg(F.min_by(F.struct(*dataset.columns()), F.struct("delivery_id")).alias("trip"))
         .select("trip.*")
     )
     with Scratch(dataset.spark, "late-trips") as scratch:
         delivered, count = scratch.save_counted(first_deliveries)
+        stored = dataset.read(index and index.days_near(delivered, count))
         # A broadcast filter is applied before this step; a join by shuffle gets each id only once.
-        stored_ids = dataset.read().select("trip_id").distinct()
+        stored_ids = stored.select("trip_id").distinct()
         known_ids = having_ids(stored_ids, delivered.select("trip_id"), count, scratch)
         new = delivered.join(as_lookup(known_ids, scratch), "trip_id", "left_anti")
         dataset.append(new)
@@ -91,9 +102,9 @@ def change_impact(trips: DataFrame, changes: DataFrame, id_bits: int = 32) -> Da
     """
     scratch = Scratch(trips.sparkSession, "changes")
     latest, count = scratch.save_counted(latest_changes(changes, id_bits))
-    changed_ids = sized_lookup(latest.select("trip_id", F.lit(True).alias("is_changed")), count)
+    changed_ids = latest.select("trip_id", F.lit(True).alias("is_changed"))
     columns = [PARTITION_DATE, "trip_id", "duration_minutes"]
-    stored = trips.join(changed_ids, "trip_id", "left").select(
+    stored = join_on_id(trips, changed_ids, count, "left").select(
         *columns, F.lit(True).alias("before"), F.col("is_changed").isNull().alias("after")
     )
     incoming = _incoming_trips(latest).select(*columns, F.lit(False), F.lit(True))

@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 from spokelake.days import DAY_OFFSET, HISTORY, DayRange
 from spokelake.operators.tallies import control_totals
 from spokelake.operators.trips import cast_ids, slice_day, with_partition_keys
+from spokelake.plans.archive import TripArchive
 from spokelake.plans.audit import audit_runs
 from spokelake.plans.loads import TripLoader
 from spokelake.plans.merges import change_impact, merge_changes, merge_late_trips
 from spokelake.plans.reconciliation import reconcile, refresh_stale_days
+from spokelake.plans.rollback import undo_backfill, undoable_backfill
 from spokelake.plans.validation import load_validated
 from spokelake.schema import PARTITION_DATE, PARTITION_HOUR, TEXT_ID_COLUMNS
 from spokelake.sources.catalog import register_table
 from spokelake.sources.dataset import TripDataset
-from spokelake.sources.scratch import new_folder
+from spokelake.sources.scratch import materialize, new_folder
 from spokelake.sources.tables import published_trips, raw_table, source_table
 
 RUN_DATE = "2024-04-30"
@@ -38,7 +40,7 @@ def loaded_dataset(
 
 
 def trips_loader(
-    spark: SparkSession, data_dir: str, root: str, publish: bool = False, id_bits: int = 32
+    spark: SparkSession, data_dir: str, root: str, publish: bool = False, id_bits: int | None = None
 ) -> TripLoader:
     """A loader of the folder's ``trips``; if it publishes, then under a table name of its own."""
     table = f"trips_{uuid.uuid4().hex}" if publish else None
@@ -264,3 +266,54 @@ def pending_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     changes = raw_table(spark, data_dir, "trip_changes")
     return change_impact(published_trips(spark, data_dir), changes)
+
+
+def evolving_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill from a source that has gained columns, into partitions with names of our choice.
+
+    The feed is such a source. Its further columns are stored without being named, so no reload is
+    needed on the day that someone asks for them; older days read them as null. The backfill is done
+    twice, the second time to no effect. Returns all stored rows.
+    """
+    root, table = new_folder(spark, "trips"), f"trips_{uuid.uuid4().hex}"
+    layout = {"partition_names": ("ride_date", "ride_hour"), "all_columns": True}
+    TripLoader(source_table(spark, data_dir, "trips_prior"), root, **layout).load_all()
+    loader = TripLoader(source_table(spark, data_dir, "trip_feed"), root, table, **layout)
+    for _ in range(2):
+        loader.backfill("2024-05-04", "2024-05-13")
+    dataset = TripDataset.existing(spark, root)
+    names = dict(zip((PARTITION_DATE, PARTITION_HOUR), layout["partition_names"]))
+    return dataset.read().withColumns({new: F.col(old) for old, new in names.items()}).drop(*names)
+
+
+def history_archival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the days before April to a monthly archive in two runs, and read all history as one.
+
+    Old days are seldom read by the hour, and their many small files slow down every listing. One
+    registered name covers both places, and ``stored_in`` tells where each row lies.
+    """
+    archive = TripArchive(loaded_dataset(spark, data_dir, "trips"), new_folder(spark, "archive"))
+    for cut_off in ("2024-02-15", "2024-04-01"):
+        archive.take_days_before(cut_off)
+    name = f"all_trips_{uuid.uuid4().hex}"
+    archive.register(name)
+    return spark.table(name)
+
+
+def backfill_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undo a backfill after a later daily run; give the table's control totals before and after.
+
+    A backfill from a faulty source replaces rows that the source can no longer give back. Undoing
+    it restores them, and keeps what was loaded for other days in the meantime.
+    """
+    loader = trips_loader(spark, data_dir, loaded_dataset(spark, data_dir).root, publish=True)
+
+    def totals(stage: str) -> DataFrame:
+        by_partition = control_totals(spark.table(loader.table), PARTITION_DATE, PARTITION_HOUR)
+        return by_partition.select(F.lit(stage).alias("stage"), "*")
+
+    undoable_backfill(loader, "2024-05-02", "2024-05-05", "early-may")
+    loader.load_day(RUN_DATE)
+    loaded = materialize(totals("loaded"))
+    undo_backfill(TripDataset.existing(spark, loader.dataset.root), "early-may", loader.table)
+    return loaded.union(totals("undone"))

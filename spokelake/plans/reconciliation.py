@@ -56,10 +56,11 @@ def refresh_stale_days(loader: TripLoader) -> DataFrame:
     """Pick up late and corrected rows by reloading the stored days that differ from the source.
 
     Returns, for each day stored at the start, whether it was ``reloaded``, its ``rows_before`` and
-    its control totals afterwards. Days that are not stored are neither read nor loaded.
+    its control totals afterwards. Days that are archived or not stored are neither read nor loaded.
     """
     dataset = loader.dataset
-    days = dataset.stored_days()
+    cut_off = dataset.journal.read().archived_before
+    days = [day for day in dataset.stored_days() if day >= cut_off]
     expected = dataset.prepare(starting_on(loader.source, days))
     findings = materialize(
         _check_sums(expected, dataset.read(days)).select(

@@ -14,7 +14,7 @@ SELECT due.run_date, coalesce(attempts, 0) AS load_attempts,
             WHEN outcome IS DISTINCT FROM 'success' THEN 'load_unfinished'
             WHEN EXISTS (
                 FROM load_runs AS later
-                WHERE later.run_date = due.run_date AND later.attempt_id > last_loads.attempt_id
+                WHERE later.attempt_id > last_loads.attempt_id
                   AND later.task_name = 'register' AND later.outcome = 'success'
             ) THEN 'complete'
             ELSE 'not_published' END AS finding

@@ -1,46 +1,111 @@
 """Keeping the nine reports current without reading the whole history every night."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
-from spokelake.operators.calendar import distinct_days
-from spokelake.operators.comparison import count_on_each_side
-from spokelake.operators.lookups import sized_lookup
-from spokelake.reports.store import report_tallies
-from spokelake.schema import PARTITION_DATE
+from spokelake.functions.keys import is_among
+from spokelake.operators.calendar import listed_days, number_of_day
+from spokelake.operators.tallies import sums, tally
+from spokelake.reports import standard
+from spokelake.reports.store import TIME_REPORTS, Report
+from spokelake.schema import PARTITION_DATE, PARTITION_HOUR, PARTITION_NAMES, PUBLISHED_SCHEMA
 from spokelake.sources.dataset import TripDataset
 from spokelake.sources.partitioned import PartitionedDataset
-from spokelake.sources.scratch import Scratch
+
+_COUNTS = ("row_count", "trip_count", "duration_count")
+_MEASURES = (*_COUNTS, "total_minutes")
+# Minutes are also taken off again, so their sums must be exact however large they get.
+_MINUTES = DecimalType(38, 0)
+
+_DAY_SCHEMA = StructType(
+    [
+        *(PUBLISHED_SCHEMA[key] for key in (*PARTITION_NAMES, *standard.NAMED_ROUTE)),
+        *(StructField(name, LongType()) for name in (*_COUNTS, "slot")),
+        StructField("total_minutes", _MINUTES),
+    ]
+)
+_TOTAL_SCHEMA = StructType([*_DAY_SCHEMA]).add("file_mark", LongType()).add("kind", StringType())
 
 
 class DailyTallies:
-    """A dataset's `report_tallies`, stored by day under ``<root>/tallies``.
+    """The totals behind a dataset's reports, kept under ``root`` and updated by the day.
+
+    ``totals`` has four small tables: ``hours``, all-time ``routes`` and ``stations``, and ``days``,
+    with a mark of the files that each day was counted from. So no job has to say which days it
+    wrote.
 
-    Each day's tallies carry a mark of the files that they were counted from. So no job has to say
-    which days it wrote: a load, a merge or a stream shows in the marks.
+    ``by_day`` has each day's own tallies, which are read only to move the totals when that day
+    changes. A day has two slots. Its new tallies go to the one that the totals do not rest on, and
+    then all totals are replaced together, so a refresh that stops anywhere counts nothing twice.
     """
 
     def __init__(self, trips: TripDataset, root: str) -> None:
-        columns = report_tallies(trips.read([]), routes_by_day=True).schema
-        schema = StructType([*columns, StructField("file_mark", LongType())])
+        stored = partial(PartitionedDataset, trips.spark)
         self._trips = trips
-        self._tallies = PartitionedDataset(trips.spark, f"{root}/tallies", schema, [PARTITION_DATE])
+        self._by_day = stored(f"{root}/by_day", _DAY_SCHEMA, [PARTITION_DATE, "slot"])
+        self._totals = stored(f"{root}/totals", _TOTAL_SCHEMA, ["kind"])
 
     def refresh(self) -> list[date]:
         """Count the days whose files have changed again, and return them. No other is read."""
-        with Scratch(self._trips.spark, "file-marks") as scratch:
-            marks, day_count = scratch.save_counted(self._trips.file_marks())
-            versions = count_on_each_side(marks.columns, now=marks, counted=self._tallies.read())
-            days = distinct_days(versions.where((F.col("now") == 0) | (F.col("counted") == 0)))
-            if days:
-                tallies = report_tallies(self._trips.read(days), routes_by_day=True)
-                marked = tallies.join(sized_lookup(marks, day_count), PARTITION_DATE)
-                self._tallies.replace(marked, days)
-        return days
-
-    def read(self) -> DataFrame:
-        """Read the tallies as of the last refresh."""
-        return self._tallies.read().drop("file_mark")
+        self._totals.complete_rewrites()
+        counted = self._totals.read(["days"]).select(PARTITION_DATE, "file_mark", "slot").collect()
+        marks = self._trips.file_marks()
+        days = {day for day, _ in marks.items() ^ {(day, mark) for day, mark, _ in counted}}
+        if days:
+            old_slots = {day: slot for day, _, slot in counted if day in days}
+            new_slots = {day: 1 - old_slots.get(day, 1) for day in days & marks.keys()}
+            self._count(new_slots)
+            listed = listed_days(self._trips.spark, new_slots).withColumns(
+                {"file_mark": number_of_day(marks), "slot": number_of_day(new_slots)}
+            )
+            self._move_totals(days, self._read(old_slots), self._read(new_slots), listed)
+        return sorted(days)
+
+    def for_report(self, report: Report) -> DataFrame:
+        """The smallest table of totals that answers a standard report, as of the last refresh."""
+        by_place = "routes" if report is standard.most_common_route else "stations"
+        return self._totals.read(["hours" if report in TIME_REPORTS else by_place])
+
+    def _count(self, slots: Mapping[date, int]) -> None:
+        """Store these days' tallies by hour and, with a null hour, by route."""
+        by_route = (PARTITION_DATE, *standard.NAMED_ROUTE)
+        tallies = (
+            tally(self._trips.read_published(slots))
+            .withColumn("total_minutes", F.col("total_minutes").cast(_MINUTES))
+            .groupingSets([PARTITION_NAMES, by_route], *PARTITION_NAMES, *standard.NAMED_ROUTE)
+            .agg(*sums(*_MEASURES))
+            .withColumn("slot", number_of_day(slots))
+        )
+        self._by_day.overwrite_partitions(tallies.hint("rebalance", PARTITION_DATE))
+
+    def _read(self, slots: Mapping[date, int]) -> DataFrame:
+        return self._by_day.read(slots).where(F.col("slot") == number_of_day(slots))
+
+    def _move_totals(
+        self, days: set[date], old: DataFrame, new: DataFrame, listed: DataFrame
+    ) -> None:
+        is_route, is_other_day = F.isnull(PARTITION_HOUR), ~is_among(PARTITION_DATE, days)
+        withdrawn = old.withColumns({name: F.col(name) * -1 for name in _MEASURES})
+        changes = new.union(withdrawn).where(is_route)
+
+        def moved(kind: str, keys: Sequence[str]) -> DataFrame:
+            entries = _stack(self._totals.read([kind]), changes)
+            return entries.groupBy(*keys).agg(*sums(*_MEASURES)).where(F.col("row_count") > 0)
+
+        tables = {
+            "days": _stack(self._totals.read(["days"]).where(is_other_day), listed),
+            "hours": _stack(self._totals.read(["hours"]).where(is_other_day), new.where(~is_route)),
+            "routes": moved("routes", standard.NAMED_ROUTE),
+            "stations": moved("stations", standard.START_STATION),
+        }
+        labelled = (table.withColumn("kind", F.lit(kind)) for kind, table in tables.items())
+        self._totals.rewrite(_stack(*labelled), tables)
+
+
+def _stack(*tables: DataFrame) -> DataFrame:
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)

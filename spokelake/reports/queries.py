@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokelake.days import DAY_OFFSET
 from spokelake.operators.tallies import tally
+from spokelake.plans.loads import TripLoader
 from spokelake.plans.queries import BACKFILL_RUNS, HISTORY_RUNS, loaded_dataset, trips_loader
 from spokelake.reports import standard
 from spokelake.reports.daily_tallies import DailyTallies
@@ -117,12 +118,17 @@ def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def nightly_report_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring all nine reports up to date after a backfill, reading only the days that it changed.
 
-    A night's work then no longer includes a scan of all history. The changed days are found from
-    the dataset's files. Each report row is returned as report, subject and measure.
+    The dataset holds the whole history, with the days of the earlier read as they were then. After
+    the first count, a night's work no longer grows with it: the changed days are found from its
+    files, and only they move the totals. Each report row is returned as report, subject and
+    measure.
     """
-    dataset, root = loaded_dataset(spark, data_dir), new_folder(spark, "reports")
+    dataset = loaded_dataset(spark, data_dir, hourly=False)
+    loader = TripLoader(raw_table(spark, data_dir), dataset.root, hourly=False)
+    loader.catch_up(HISTORY_RUNS.first, HISTORY_RUNS.last)
+    root = new_folder(spark, "reports")
     tallies = DailyTallies(dataset, root)
     tallies.refresh()
-    trips_loader(spark, data_dir, dataset.root).backfill(BACKFILL_RUNS.first, BACKFILL_RUNS.last)
+    loader.backfill(BACKFILL_RUNS.first, BACKFILL_RUNS.last)
     tallies.refresh()
-    return report_digest(store_from_tallies(tallies.read(), root))
+    return report_digest(store_from_tallies(spark, tallies.for_report, root))

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokelake.concurrency import run_side_by_side
@@ -33,13 +33,12 @@ PLACE_REPORTS: tuple[Report, ...] = (
 )
 
 
-def report_tallies(trips: DataFrame, routes_by_day: bool = False) -> DataFrame:
+def report_tallies(trips: DataFrame) -> DataFrame:
     """Reduce trips to what the reports need: tallies per hour (``is_by_time``) and per route."""
     by_time = (PARTITION_DATE, PARTITION_HOUR)
-    by_place = (PARTITION_DATE, *standard.NAMED_ROUTE) if routes_by_day else standard.NAMED_ROUTE
     return (
         tally(trips)
-        .groupingSets([by_time, by_place], *by_time, *standard.NAMED_ROUTE)
+        .groupingSets([by_time, standard.NAMED_ROUTE], *by_time, *standard.NAMED_ROUTE)
         .agg(*subtotals(), (F.grouping(PARTITION_HOUR) == 0).alias("is_by_time"))
     )
 
@@ -49,21 +48,26 @@ def store_reports(trips: DataFrame, root: str) -> dict[str, DataFrame]:
     with Scratch(trips.sparkSession, "reports") as scratch:
         with listing_in_bulk(trips.sparkSession):
             tallies = scratch.save(report_tallies(trips))
-        return store_from_tallies(tallies, root)
 
+        def tallies_for(report: Report) -> DataFrame:
+            return tallies.where(F.col("is_by_time") == (report in TIME_REPORTS))
 
-def store_from_tallies(tallies: DataFrame, root: str) -> dict[str, DataFrame]:
+        return store_from_tallies(trips.sparkSession, tallies_for, root)
+
+
+def store_from_tallies(
+    spark: SparkSession, tallies_for: Callable[[Report], DataFrame], root: str
+) -> dict[str, DataFrame]:
     """Store each report under ``<root>/table=<name>`` and return them, as read back, by name.
 
-    ``tallies`` are stored `report_tallies`, which each report reads for itself.
+    ``tallies_for`` gives the stored tallies that a report is to read.
     """
 
     def store(report: Report) -> tuple[str, DataFrame]:
-        own_tallies = tallies.where(F.col("is_by_time") == (report in TIME_REPORTS))
-        return report.__name__, store_snapshot(report(own_tallies), root, report.__name__)
+        return report.__name__, store_snapshot(report(tallies_for(report)), root, report.__name__)
 
     reports = TIME_REPORTS + PLACE_REPORTS
-    return dict(run_side_by_side(tallies.sparkSession, store, reports, len(reports)))
+    return dict(run_side_by_side(spark, store, reports, len(reports)))
 
 
 def load_and_report(

@@ -25,12 +25,17 @@ class StationSummary:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._dataset = PartitionedDataset(spark, root, _SCHEMA, [PARTITION_DATE])
 
-    def refresh(self, source: DataFrame, days: Iterable[date] | None = None) -> None:
-        """Recompute these days, or all, from raw trips. Days are replaced, never added to."""
+    def refresh(
+        self, source: DataFrame, days: Iterable[date] | None = None, id_bits: int = 32
+    ) -> None:
+        """Recompute these days, or all, from raw trips. Days are replaced, never added to.
+
+        Give the ``id_bits`` with which the days were loaded, so that the same rows count as trips.
+        """
         if days is not None:
             days = list(days)
             source = starting_on(source, days)
-        summary = tally(as_published(source)).groupBy(*_KEYS).agg(*sums(*_MEASURES))
+        summary = tally(as_published(source, id_bits)).groupBy(*_KEYS).agg(*sums(*_MEASURES))
         self._dataset.replace(summary, days)
 
     def read(self) -> DataFrame:

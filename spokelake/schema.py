@@ -1,10 +1,12 @@
 """Column names and types of the tables that the library reads and publishes.
 
-Every trip column can be null, and none is a key. ``delivery_id`` and ``change_id`` are keys.
+Every trip column can be null, and none is a key. ``delivery_id``, ``change_id`` and the register's
+``station_id`` are keys.
 """
 
 from pyspark.sql.types import (
     DateType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -15,6 +17,7 @@ from pyspark.sql.types import (
 
 PARTITION_DATE = "partition_date"
 PARTITION_HOUR = "partition_hour"
+PARTITION_NAMES = (PARTITION_DATE, PARTITION_HOUR)
 
 # The source delivers these ids as text; a load turns them into numbers.
 TEXT_ID_COLUMNS = ("trip_id", "bike_id", "end_station_id")
@@ -67,3 +70,13 @@ CHANGE_SCHEMA = StructType(
         *RAW_TRIP_SCHEMA,
     ]
 )
+
+STATION_SCHEMA = StructType(
+    [
+        StructField("station_id", LongType()),
+        StructField("station_name", StringType()),
+        StructField("latitude", DoubleType()),
+        StructField("longitude", DoubleType()),
+        StructField("dock_count", IntegerType()),
+    ]
+)

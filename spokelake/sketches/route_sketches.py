@@ -32,7 +32,11 @@ class RouteSketches:
         self._dataset = PartitionedDataset(spark, root, _SCHEMA, ["month_start"])
 
     def refresh(self, trips: DataFrame, days: Iterable[date] | None = None) -> None:
-        """Recompute the sketches of these days, or of all, from published trips."""
+        """Recompute the sketches of these days, or of all, from published trips.
+
+        A refresh that is cut short is completed by the next, so no other day is ever lost.
+        """
+        self._dataset.complete_rewrites()
         if days is None:
             self._dataset.replace(_daily_sketches(trips))
             return
@@ -41,7 +45,7 @@ class RouteSketches:
         is_refreshed = is_among(PARTITION_DATE, days)
         fresh = _daily_sketches(starting_on(trips, days).where(is_refreshed))
         kept = self._dataset.read(months).where(~is_refreshed)
-        self._dataset.replace(kept.unionByName(fresh), months)
+        self._dataset.rewrite(kept.unionByName(fresh), months)
 
     def per_period(self) -> DataFrame:
         """Give each day, week (from Monday) and month its rides and estimated distinct routes."""

@@ -3,6 +3,8 @@
 import re
 import threading
 
+from pyspark.sql.types import StructType
+
 from spokelake.sources import folders
 from spokelake.sources.partitioned import PartitionedDataset
 
@@ -10,19 +12,25 @@ from spokelake.sources.partitioned import PartitionedDataset
 _ONE_AT_A_TIME = threading.Lock()
 
 
+def quoted_name(name: str) -> str:
+    """A table's name, with its database if given, for use in SQL; ``ValueError`` if it is none."""
+    if not re.fullmatch(r"\w+(\.\w+){0,2}", name):
+        raise ValueError(f"not a table name: {name!r}")
+    return ".".join(f"`{part}`" for part in name.split("."))
+
+
 def register_table(dataset: PartitionedDataset, name: str) -> None:
     """Create the table ``name`` over a dataset's files, in place of an earlier one.
 
-    The table has the dataset's declared schema and all partitions found in its folders. No data
+    The table has the dataset's declared columns and all partitions found in its folders. No data
     file is copied, changed or deleted, so registering again is harmless. Any failure is raised.
     """
-    spark = dataset.spark
-    if not re.fullmatch(r"\w+(\.\w+){0,2}", name):
-        raise ValueError(f"not a table name: {name!r}")
+    spark, table = dataset.spark, quoted_name(name)
     if not folders.exists(spark, dataset.root):
         raise FileNotFoundError(f"no dataset at {dataset.root}")
     dataset.require_layout()
-    table = ".".join(f"`{part}`" for part in name.split("."))
+    declared = (dataset.stored_name(column) for column in dataset.table_columns)
+    schema = StructType([dataset.stored_schema[column] for column in declared])
     # The catalog would take a relative location to lie in the warehouse folder.
     file_system, root = folders.resolve(spark, dataset.root)
     location = file_system.makeQualified(root).toString()
@@ -33,7 +41,7 @@ def register_table(dataset: PartitionedDataset, name: str) -> None:
                 raise ValueError(f"{name} is not an external table; dropping it could lose data")
             spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.sql(
-            f"CREATE TABLE {table} ({dataset.schema.toDDL()}) USING parquet"
-            f" PARTITIONED BY ({', '.join(dataset.partition_columns)}) LOCATION {location!r}"
+            f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet"
+            f" PARTITIONED BY ({', '.join(dataset.folder_names)}) LOCATION {location!r}"
         )
         spark.catalog.recoverPartitions(table)

@@ -2,30 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from spokelake.functions.ids import id_type
 from spokelake.operators.calendar import distinct_days
-from spokelake.operators.trips import as_published, with_known
-from spokelake.schema import PARTITION_DATE, PARTITION_HOUR, PUBLISHED_SCHEMA, TEXT_ID_COLUMNS
+from spokelake.operators.trips import as_published
+from spokelake.schema import PARTITION_NAMES, PUBLISHED_SCHEMA, TEXT_ID_COLUMNS
 from spokelake.sources import folders
+from spokelake.sources.journal import Journal
 from spokelake.sources.partitioned import PartitionedDataset
 
-_DELIVERY_SCHEMA = StructType([StructField("delivery_id", LongType()), *PUBLISHED_SCHEMA])
-
 
 class TripDataset(PartitionedDataset):
     """Published trips under ``partition_date=YYYY-MM-DD/partition_hour=H``.
 
-    With ``hourly=False`` there is one folder per day and the hour is an ordinary column, which
-    suits datasets that are rewritten by the day. New files hold the three cast ids in ``id_bits``
-    bits. Reading always gives 64 bits, so files of both widths can lie side by side. A dataset that
-    is fed by a stream also keeps ``delivery_ids``.
+    ``partition_names`` renames those two in the folders and the table; the library's DataFrames
+    keep the usual names. With ``hourly=False`` there is one folder per day and the hour is an
+    ordinary column, which suits datasets that are rewritten by the day.
+
+    The three cast ids of a day have 32 or 64 bits, and reading always gives 64. The dataset
+    remembers each day's width and keeps to it, unless ``id_bits`` names one for what is written. It
+    also remembers the ``further_columns`` that were ever stored, which are null in other files.
     """
 
     def __init__(
@@ -34,53 +36,117 @@ class TripDataset(PartitionedDataset):
         root: str,
         *,
         hourly: bool = True,
-        id_bits: int = 32,
-        delivery_ids: bool = False,
+        id_bits: int | None = None,
+        partition_names: Sequence[str] = PARTITION_NAMES,
+        further_columns: Iterable[StructField] = (),
     ) -> None:
-        layout = (PARTITION_DATE, PARTITION_HOUR) if hourly else (PARTITION_DATE,)
-        schema = _DELIVERY_SCHEMA if delivery_ids else PUBLISHED_SCHEMA
-        super().__init__(spark, root, schema, layout)
-        self.id_bits = id_bits
-        self._id_type = id_type(id_bits)
+        if id_bits is not None:
+            id_type(id_bits)
+        self._asked_bits = id_bits
+        self.journal = Journal(spark, str(root))
+        self._further = _with_new_columns(self.journal.read().columns, further_columns)
+        schema, depth = StructType([*PUBLISHED_SCHEMA, *self._further]), 2 if hourly else 1
+        super().__init__(spark, root, schema, PARTITION_NAMES[:depth], partition_names[:depth])
+        self.table_columns = PUBLISHED_SCHEMA.names
 
     @classmethod
-    def existing(
-        cls, spark: SparkSession, root: str, id_bits: int = 32, days: Iterable[date] | None = None
-    ) -> TripDataset:
-        """Open a dataset with the layout and columns of its files, so a rewrite keeps both.
-
-        Only the files of ``days``, by default all, are searched for delivery ids. A reader that
-        needs just the published columns can name no day.
-        """
+    def existing(cls, spark: SparkSession, root: str, id_bits: int | None = None) -> TripDataset:
+        """Open a dataset with the layout of its folders. No data file is opened."""
         if not folders.exists(spark, str(root)):
             raise FileNotFoundError(f"no dataset at {root}")
-        hourly = cls(spark, root).stored_depth() != 1
-        widest = cls(spark, root, hourly=hourly, delivery_ids=True)
-        delivery_ids = not with_known(widest.read(days), "delivery_id").isEmpty()
-        return cls(spark, root, hourly=hourly, id_bits=id_bits, delivery_ids=delivery_ids)
+        names = folders.partition_names(spark, str(root)) or PARTITION_NAMES
+        return cls(spark, root, hourly=len(names) > 1, id_bits=id_bits, partition_names=names)
+
+    @property
+    def id_bits(self) -> int:
+        """The width of ids in new files: the one asked for, or else that of the widest day."""
+        return self._asked_bits or self.journal.read().widest_bits
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        """Turn raw source rows into rows of this dataset."""
-        return as_published(raw, self.id_bits).select(*self.schema.names)
+        """Turn raw source rows into rows of this dataset, with ids as wide as their day takes."""
+        known = self.journal.read()
+        rows = as_published(raw, self._asked_bits or known.widest_bits)
+        if self._asked_bits is None and known.other_days:
+            fits = {name: known.is_wide_day() | _is_narrow(name) for name in TEXT_ID_COLUMNS}
+            rows = rows.withColumns({name: F.when(fit, F.col(name)) for name, fit in fits.items()})
+        given = {name.lower() for name in raw.columns}
+        for column in self._further:
+            if column.name.lower() not in given:
+                rows = rows.withColumn(column.name, F.lit(None).cast(column.dataType))
+        return rows.select(*self.columns())
+
+    def read_published(self, days: Iterable[date] | None = None) -> DataFrame:
+        """Like `read`, without the further columns."""
+        return self.read(days).select(*PUBLISHED_SCHEMA.names)
 
     def stored_days(self, among: Iterable[date] | None = None) -> list[date]:
-        """The days of which the dataset has a row. Only file footers are read."""
-        return distinct_days(self.read(among))
+        """The days of which the dataset has a file, and so a row. No file is opened."""
+        return [date.fromisoformat(key) for key in self.filled_keys(among)]
 
-    def file_marks(self) -> DataFrame:
-        """Give each stored day a ``file_mark`` that changes whenever its files do, opening none."""
+    def file_marks(self) -> dict[date, int]:
+        """Give each stored day a mark that changes whenever its files do, opening none."""
+        if not self.folder_keys():
+            return {}
         with folders.listing_in_bulk(self.spark):
             files = self.spark.read.load(self.root, format="binaryFile", recursiveFileLookup=True)
         # Spark plans tasks by the files' sizes, though their contents are not read here.
         files = files.coalesce(self.spark.sparkContext.defaultParallelism)
-        day = F.regexp_extract("path", f".*/{PARTITION_DATE}=([^/]+)/", 1).try_cast("date")
+        day = F.regexp_extract("path", f".*/{self.folder_names[0]}=([^/]+)/", 1).try_cast("date")
         mark = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        return files.groupBy(day.alias(PARTITION_DATE)).agg(mark.alias("file_mark"))
-
-    def _stored_form(self, field: StructField) -> str:
-        name = field.name
-        if name not in TEXT_ID_COLUMNS:
-            return super()._stored_form(field)
-        # Rewriting a day of wide ids into narrow files must fail rather than lose them.
-        too_wide = f"raise_error('a stored {name} needs more than {self.id_bits} id bits')"
-        return f"if({name} IS NULL, NULL, nvl(try_cast({name} AS {self._id_type}), {too_wide}))"
+        return dict(files.where(day.isNotNull()).groupBy(day).agg(mark).collect())
+
+    def replace(self, rows: DataFrame, keys: Iterable[date] | None = None) -> None:
+        """Replace whole days. A width that was asked for becomes theirs."""
+        days = None if keys is None else list(keys)
+        # In this order a job that breaks off never leaves wide ids on a day recorded as narrow.
+        if self._asked_bits == 64:
+            self.journal.record_width(64, days if self.folder_keys() else None)
+        super().replace(rows, days)
+        if self._asked_bits == 32:
+            self.journal.record_width(32, days)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. A day that gains an id beyond 32 bits is wide from then on."""
+        self._widen_for(rows)
+        super().append(rows)
+
+    def rewrite(self, rows: DataFrame, keys: Iterable[date]) -> None:
+        """Rewrite whole days. One that gains an id beyond 32 bits is wide from then on."""
+        self._widen_for(rows)
+        super().rewrite(rows, keys)
+
+    def _widen_for(self, rows: DataFrame) -> None:
+        known = self.journal.read()
+        if self.id_bits == 32 or (known.usual_bits == 64 and not known.other_days):
+            return
+        wide = rows.where(~F.least(*map(_is_narrow, TEXT_ID_COLUMNS)))
+        self.journal.record_width(64, distinct_days(wide) if self.folder_keys() else None)
+
+    def _begin_write(self) -> None:
+        super()._begin_write()
+        self.journal.record_columns(self._further)
+
+    def _stored_forms(self) -> dict[str, str]:
+        forms, bits = super()._stored_forms(), self.id_bits
+        for name in TEXT_ID_COLUMNS:
+            # Rewriting a day of wide ids into narrow files must fail rather than lose them.
+            too_wide = f"raise_error('a stored {name} needs more than {bits} id bits')"
+            narrowed = f"try_cast({name} AS {id_type(bits)})"
+            forms[name] = f"if({name} IS NULL, NULL, nvl({narrowed}, {too_wide}))"
+        return forms
+
+
+def _is_narrow(name: str) -> Column:
+    return F.col(name).between(-(2**31), 2**31 - 1)
+
+
+def _with_new_columns(
+    stored: dict[str, StructField], offered: Iterable[StructField]
+) -> list[StructField]:
+    columns = dict(stored)
+    for column in offered:
+        known = columns.setdefault(column.name.lower(), StructField(column.name, column.dataType))
+        had, has = known.dataType.simpleString(), column.dataType.simpleString()
+        if had != has:
+            raise ValueError(f"{column.name} is stored as {had}, but now comes as {has}")
+    return list(columns.values())

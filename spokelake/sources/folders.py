@@ -1,5 +1,7 @@
 """Folders on any file system that the session can reach."""
 
+import uuid
+from collections.abc import Iterable
 from contextlib import AbstractContextManager, closing
 
 from py4j.java_gateway import JavaObject
@@ -34,6 +36,15 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         file.write(text.encode())
 
 
+def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Like `write_text`, but no reader ever finds the file half written."""
+    draft = f".{uuid.uuid4().hex}.draft"
+    write_text(spark, location + draft, text)
+    file_system, path = resolve(spark, location)
+    if not file_system.rename(path.suffix(draft), path):
+        raise OSError(f"could not write {location}")
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """Read a small file."""
     file_system, path = resolve(spark, location)
@@ -55,6 +66,35 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> set[str]:
     return {name[len(prefix) :] for name in names_in(spark, folder) if name.startswith(prefix)}
 
 
+def partition_names(spark: SparkSession, folder: str) -> tuple[str, ...]:
+    """The columns of the ``column=value`` folders above a dataset's files; none without files."""
+    file_system, path = resolve(spark, folder)
+    levels = _path_to_a_file(file_system, path, top=True) if file_system.exists(path) else None
+    return tuple(name.partition("=")[0] for name in levels or ())
+
+
+def holding_files(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """Those of a folder's named subfolders that have a data file; listing stops at the first."""
+    file_system, path = resolve(spark, folder)
+    return [n for n in names if _path_to_a_file(file_system, path.suffix(f"/{n}")) is not None]
+
+
+def _path_to_a_file(
+    file_system: JavaObject, path: JavaObject, top: bool = False
+) -> list[str] | None:
+    """The partition folders on the way to some data file. Files at a dataset's top do not count."""
+    for entry in file_system.listStatus(path):
+        name = entry.getPath().getName()
+        if name.startswith((".", "_")):
+            continue
+        if entry.isFile():
+            if not top:
+                return []
+        elif "=" in name and (below := _path_to_a_file(file_system, entry.getPath())) is not None:
+            return [name, *below]
+    return None
+
+
 def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
     """Let Spark list partitions with one task per core, instead of one task per folder."""
     # A cluster that adds executors on demand may have hardly any cores yet.

@@ -6,6 +6,7 @@ the caller asked to have replaced. The root and anything else in it are never ov
 
 import json
 import logging
+import re
 import secrets
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from spokelake.concurrency import run_side_by_side
 from spokelake.functions.keys import Key, is_among
 from spokelake.session import fallback_settings
 from spokelake.sources import folders
@@ -24,6 +26,8 @@ from spokelake.sources.tables import empty_table
 # The cost of a small write lies in opening files, so it is not merged into a single task.
 _USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+_EMPTIED_AT_ONCE = 8
+
 _POSITION = StructType().add("file_name", StringType()).add("row_index", LongType())
 
 _log = logging.getLogger(__name__)
@@ -38,38 +42,65 @@ class PartitionedDataset:
 
     A *key* is a value of the first partition column: a date, an integer or a plain word.
     Replacements of different keys may run at the same time, and beside one append to other keys.
+    ``folder_names`` gives the partition columns other names in the folders and in a table.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, partition_columns: Sequence[str]
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        partition_columns: Sequence[str],
+        folder_names: Sequence[str] | None = None,
     ) -> None:
         if len(partition_columns) not in (1, 2):
             raise ValueError("a dataset has one or two partition columns")
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.schema = schema
+        self.table_columns = schema.names
         self.partition_columns = tuple(partition_columns)
+        self.folder_names = tuple(folder_names or partition_columns)
+        self._renamed = dict(zip(self.partition_columns, self.folder_names, strict=True))
+        self.stored_schema = StructType(
+            [StructField(self.stored_name(field.name), field.dataType) for field in schema]
+        )
+        is_distinct = len({name.lower() for name in self.stored_schema.names}) == len(schema)
+        if not is_distinct or not all(re.fullmatch(r"[A-Za-z]\w*", n) for n in self.folder_names):
+            raise ValueError(f"partitions need plain names of their own, not {self.folder_names}")
         self._key_column = self.partition_columns[0]
         self._is_nested = len(self.partition_columns) == 2
         self._copies = SafetyCopies(spark, self.root)
         self._layout_confirmed = False
 
+    def stored_name(self, column: str) -> str:
+        """A column's name in the files, the folders and a table."""
+        return self._renamed.get(column, column)
+
+    def columns(self) -> list[str]:
+        """The names of the schema, quoted for a ``select``."""
+        return [f"`{name}`" for name in self.schema.names]
+
     def folder_keys(self) -> set[str]:
         """The keys that have a folder, as text. The folder of an emptied key holds nothing."""
-        return folders.partition_values(self.spark, self.root, self._key_column)
+        return folders.partition_values(self.spark, self.root, self.folder_names[0])
+
+    def filled_keys(self, among: Iterable[Key] | None = None) -> list[str]:
+        """The keys that have a data file, as text and in order."""
+        named = {f"{self.folder_names[0]}={key}": key for key in self._present(among)}
+        return [named[name] for name in folders.holding_files(self.spark, self.root, named)]
 
     def read(self, keys: Iterable[Key] | None = None) -> DataFrame:
         """Read all rows, or those of some keys without listing the other keys' files."""
-        return self._scan(keys).select(*self.schema.names)
+        return self._scan(keys)
 
     def read_with_positions(self, keys: Iterable[Key] | None = None) -> DataFrame:
         """Like `read`, with each row's ``file_name`` and its ``row_index`` in that file."""
-        position = [f"_metadata.{name}" for name in _POSITION.names]
-        return self._scan(keys).select(*self.schema.names, *position)
+        return self._scan(keys, *(f"_metadata.{name}" for name in _POSITION.names))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files, leaving the existing files as they are."""
-        self._require_writable()
+        self._begin_write()
         # Under an attempt number of its own the job cannot commit what a killed job left behind.
         attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
         self._write(self._spread(rows), "append", attempt)
@@ -80,7 +111,7 @@ class PartitionedDataset:
         The job stages its files privately and swaps them in once all tasks have succeeded, so a job
         that fails before that changes nothing.
         """
-        self._require_writable()
+        self._begin_write()
         self._swap_in(rows)
 
     def replace(self, rows: DataFrame, keys: Iterable[Key] | None = None) -> None:
@@ -92,7 +123,7 @@ class PartitionedDataset:
         if keys is not None:
             keys = list(keys)
             rows = rows.where(is_among(self._key_column, keys))
-        self._require_writable()
+        self._begin_write()
         self._swap_in_and_vacate(rows, self._present(keys))
 
     def rewrite(self, rows: DataFrame, keys: Iterable[Key]) -> None:
@@ -107,7 +138,7 @@ class PartitionedDataset:
 
         Until the block has succeeded, or `complete_rewrites` has run, other writers are refused.
         """
-        self._require_writable()
+        self._begin_write()
         helpers = [name for name in rows.columns if name not in self.schema.names]
         stored = self._as_stored(rows, *helpers)
         with self._copies.holding(stored, [str(key) for key in whole_keys]) as location:
@@ -121,55 +152,56 @@ class PartitionedDataset:
                 self._swap_in_and_vacate(copy, self._present(whole_keys))
             _log.warning("completed an interrupted rewrite; %s is no longer needed", folder)
 
-    def stored_depth(self) -> int | None:
-        """How many levels of folders lie above the stored files; ``None`` if there are none."""
-        for key in sorted(self.folder_keys()):
-            for name in folders.names_in(self.spark, self._folder(key)):
-                if not name.startswith((".", "_")):
-                    return 2 if "=" in name else 1
-        return None
-
     def require_layout(self) -> None:
-        """Raise ``ValueError`` if the stored folders are of another depth than declared."""
-        declared = self.partition_columns
-        if not self._layout_confirmed and self.stored_depth() not in (None, len(declared)):
-            raise ValueError(f"{self.root} is not partitioned by exactly {', '.join(declared)}")
-        self._layout_confirmed = True
-
-    def _require_writable(self) -> None:
+        """Raise ``ValueError`` if the stored folders have other levels or names than declared."""
+        declared = self.folder_names
+        if not self._layout_confirmed:
+            if folders.partition_names(self.spark, self.root) not in ((), declared):
+                raise ValueError(f"{self.root} is not partitioned by exactly {', '.join(declared)}")
+            self._layout_confirmed = True
+
+    def require_writable(self) -> None:
+        """Like `require_layout`, and raise `UnfinishedRewriteError` if a rewrite has not ended."""
         self.require_layout()
         if self._copies.unfinished():
             raise UnfinishedRewriteError(
                 f"a merge or compaction of {self.root} has not ended; wait for it or run it again"
             )
 
+    def _begin_write(self) -> None:
+        self.require_writable()
+
     def _present(self, keys: Iterable[Key] | None) -> list[str]:
         present = self.folder_keys()
         return sorted(present if keys is None else present.intersection(map(str, keys)))
 
     def _folder(self, key: str) -> str:
-        return f"{self.root}/{self._key_column}={key}"
+        return f"{self.root}/{self.folder_names[0]}={key}"
 
-    def _scan(self, keys: Iterable[Key] | None) -> DataFrame:
+    def _scan(self, keys: Iterable[Key] | None, *other_columns: str) -> DataFrame:
         present = self._present(keys)
-        if not present:
-            return empty_table(self.spark, StructType([*self.schema]).add("_metadata", _POSITION))
-        locations = [self.root] if keys is None else [self._folder(key) for key in present]
-        reader = self.spark.read.schema(self.schema).option("basePath", self.root)
-        with folders.listing_in_bulk(self.spark):
-            return reader.parquet(*locations)
-
-    def _stored_form(self, field: StructField) -> str:
-        """SQL for a column's value as the files hold it."""
-        return f"CAST(`{field.name}` AS {field.dataType.simpleString()})"
+        if present:
+            locations = [self.root] if keys is None else [self._folder(key) for key in present]
+            reader = self.spark.read.schema(self.stored_schema).option("basePath", self.root)
+            with folders.listing_in_bulk(self.spark):
+                rows = reader.parquet(*locations)
+        else:
+            schema = StructType([*self.stored_schema]).add("_metadata", _POSITION)
+            rows = empty_table(self.spark, schema)
+        named = (f"`{self.stored_name(name)}` AS `{name}`" for name in self.schema.names)
+        return rows.selectExpr(*named, *other_columns)
+
+    def _stored_forms(self) -> dict[str, str]:
+        """SQL for each column's value as the files hold it."""
+        return {f.name: f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema}
 
     def _as_stored(self, rows: DataFrame, *other_columns: str) -> DataFrame:
-        forms = [f"{self._stored_form(field)} AS `{field.name}`" for field in self.schema]
+        forms = [f"{form} AS `{name}`" for name, form in self._stored_forms().items()]
         return rows.selectExpr(*forms, *other_columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = self._as_stored(rows).write.options(**folders.WRITE_OPTIONS)
-        return writer.partitionBy(*self.partition_columns)
+        stored = self._as_stored(rows).toDF(*self.stored_schema.names)
+        return stored.write.options(**folders.WRITE_OPTIONS).partitionBy(*self.folder_names)
 
     def _write(self, rows: DataFrame, mode: str, options: dict[str, str]) -> None:
         with fallback_settings(rows.sparkSession, _USE_ALL_CORES):
@@ -191,12 +223,16 @@ class PartitionedDataset:
             self._swap_in(self._spread(rows))
             return
         written = self._swap_in_and_report(rows)
-        for key in stored_keys:
+
+        def vacate(key: str) -> None:
             if key not in written:
                 self._empty_key(key)
-            elif self._is_nested:
+            else:
                 self._empty_inner_partitions(key, keep=written[key])
 
+        affected = [key for key in stored_keys if self._is_nested or key not in written]
+        run_side_by_side(self.spark, vacate, affected, _EMPTIED_AT_ONCE)
+
     def _swap_in_and_report(self, rows: DataFrame) -> dict[str, set[str]]:
         """Return the keys written, each with its inner partitions.
 
@@ -218,11 +254,11 @@ class PartitionedDataset:
 
     def _empty_inner_partitions(self, key: str, keep: set[str]) -> None:
         """Overwrite a key's other partitions with no rows, working inside the key's folder."""
-        column = self.partition_columns[1]
+        outer, column = self.folder_names
         vanished = folders.partition_values(self.spark, self._folder(key), column) - keep
         if not vanished:
             return
-        schema = StructType([field for field in self.schema if field.name != self._key_column])
+        schema = StructType([field for field in self.stored_schema if field.name != outer])
         nulls = ", ".join(["NULL"] * (len(schema) - 1))
         view = f"partitions_{uuid.uuid4().hex}"
         reader = self.spark.read.options(partitionOverwriteMode="static", **folders.WRITE_OPTIONS)

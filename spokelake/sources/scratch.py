@@ -21,14 +21,22 @@ from spokelake.session import SPLIT_HOT_KEYS, fallback_settings, is_single_machi
 from spokelake.sources import folders
 
 # Once a table is written, nothing reads the shuffle files that led to it.
-_SAVE_SETTINGS = {**SPLIT_HOT_KEYS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope: ContextVar[ExitStack | None] = ContextVar("working_scope", default=None)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Name a folder in the shared working area that no other job uses."""
-    return f"{_working_area(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    own_folder = f"{_working_area(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    if scope := _scope.get():
+        scope.callback(_remove, spark, own_folder)
+    return own_folder
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = folders.resolve(spark, own_folder)
+    file_system.delete(path, True)
 
 
 def _working_area(spark: SparkSession) -> str:
@@ -48,7 +56,7 @@ def _single_machine_area() -> tempfile.TemporaryDirectory:
 
 @contextmanager
 def working_scope() -> Iterator[None]:
-    """Remove, at the end of the block, every `Scratch` folder that this thread begins inside it.
+    """Remove, at the end of the block, every folder that `new_folder` has named inside it.
 
     Write or collect the results within the block, because they may read those folders.
     """
@@ -71,15 +79,12 @@ class Scratch:
         self._spark = spark
         self._folder = new_folder(spark, label)
         self._numbers = itertools.count()
-        if scope := _scope.get():
-            scope.push(self)
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_error: object) -> None:
-        file_system, own_folder = folders.resolve(self._spark, self._folder)
-        file_system.delete(own_folder, True)
+        _remove(self._spark, self._folder)
 
     def new_location(self) -> str:
         """Name an unused place in the folder."""
@@ -88,7 +93,7 @@ class Scratch:
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return them as read from storage."""
         location = self.new_location()
-        with fallback_settings(rows.sparkSession, _SAVE_SETTINGS):
+        with fallback_settings(rows.sparkSession, SPLIT_HOT_KEYS | _FREE_SHUFFLES):
             rows.write.options(**folders.WRITE_OPTIONS).parquet(location)
         return self._spark.read.schema(rows.schema).parquet(location)
 

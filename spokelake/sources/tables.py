@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from spokelake.operators.trips import as_published
-from spokelake.schema import CHANGE_SCHEMA, FEED_SCHEMA, RAW_TRIP_SCHEMA
+from spokelake.schema import CHANGE_SCHEMA, FEED_SCHEMA, RAW_TRIP_SCHEMA, STATION_SCHEMA
 
 TABLE_SCHEMAS = {
     "trips": RAW_TRIP_SCHEMA,
     "trips_prior": RAW_TRIP_SCHEMA,
     "trip_feed": FEED_SCHEMA,
     "trip_changes": CHANGE_SCHEMA,
+    "stations": STATION_SCHEMA,
 }
 
 

@@ -4,17 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokelake.operators.trips import as_published
+from spokelake.plans.id_index import IdIndex
 from spokelake.plans.merges import apply_changes, latest_changes
-from spokelake.schema import TRIP_COLUMNS, TRIP_SCHEMA
+from spokelake.schema import FEED_SCHEMA, PUBLISHED_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 from spokelake.sources.dataset import TripDataset
+from spokelake.sources.scratch import new_folder
 from spokelake.streaming.job import StreamJob
 from spokelake.streaming.sinks import AppendLog, DeliveryAppender
 
 
-def load_deliveries(feed: DataFrame, root: str, id_bits: int = 32) -> StreamJob:
+def load_deliveries(feed: DataFrame, root: str, id_bits: int | None = None) -> StreamJob:
     """Add each delivery, with its ``delivery_id``, to the partition of its own start time."""
-    dataset = TripDataset(feed.sparkSession, root, id_bits=id_bits, delivery_ids=True)
-    return StreamJob(dataset.prepare(feed), "append", DeliveryAppender(dataset).store, dataset.read)
+    further = [FEED_SCHEMA["delivery_id"]]
+    dataset = TripDataset(feed.sparkSession, root, id_bits=id_bits, further_columns=further)
+
+    def read() -> DataFrame:
+        return dataset.read().select("delivery_id", *PUBLISHED_SCHEMA.names)
+
+    return StreamJob(dataset.prepare(feed), "append", DeliveryAppender(dataset).store, read)
 
 
 def first_copies(feed: DataFrame, root: str, id_bits: int = 32) -> StreamJob:
@@ -35,14 +42,18 @@ def first_copies(feed: DataFrame, root: str, id_bits: int = 32) -> StreamJob:
     return StreamJob(new_trips, "update", log.store, log.read)
 
 
-def apply_corrections(changes: DataFrame, dataset: TripDataset) -> StreamJob:
+def apply_corrections(
+    changes: DataFrame, dataset: TripDataset, index: IdIndex | None = None
+) -> StreamJob:
     """Merge each batch of inserts, updates and deletes into the stored trips.
 
     The stream's state holds each trip's latest change, deletes included, so an older change that
-    arrives after it has no effect.
+    arrives after it has no effect. A batch reads only the days that the index names for its ids;
+    without a lasting one, the first batch builds one in the working area.
     """
+    index = index or IdIndex(dataset, new_folder(dataset.spark, "id-index"))
 
     def merge(latest: DataFrame, _batch_id: int) -> None:
-        apply_changes(dataset, latest)
+        apply_changes(dataset, latest, index)
 
     return StreamJob(latest_changes(changes, dataset.id_bits), "update", merge, dataset.read)

@@ -6,7 +6,7 @@ All values are made up for the tests; the ids and names are corrupted on purpose
 import random
 from datetime import date, datetime, timedelta
 
-from tests.building import at, change, delivery, trip
+from tests.building import at, change, delivery, station, trip
 
 BAD_IDS = [None, "", "n/a", "-", "1e3", "1,200", "\u00a07", "\uff17", "3000000000", "9" * 25]
 ODD_IDS = ["0", "-1", ".5", "2147483647", "-2147483648", "65535", "65536", "131073"]
@@ -24,10 +24,19 @@ TIMES = [
     *("00:00", "00:00", "00:00:20", "00:00:40", "00:05", "07:00", "07:05", "07:10", "23:00"),
     *("23:55", "23:59:59.999999"),
 ]
+REGISTER = [
+    station(1, 48.2, 16.37, 3),
+    station(2, 48.2, 16.37, 0),
+    station(3, 48.21, 16.39, None),
+    station(4, 999.0, 16.4, -1),
+    station(0, -90.0, 180.0),
+    station(50, None, 16.37),
+    station(51, 48.2, 16.37),
+]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """The five source tables."""
+    """The six source tables."""
     dice = random.Random(seed)
     trips = [_any_trip(dice) for _ in range(700)] + _night_rides(dice)
     trips += dice.choices(trips, k=60) + [trips[0]] * 30
@@ -73,6 +82,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "trip_feed": feed,
         "trip_changes": changes,
         "load_runs": attempts,
+        "stations": REGISTER,
     }
 
 

@@ -1,5 +1,6 @@
 """Building small inputs, and looking at the files that a job leaves."""
 
+import os
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -56,6 +57,12 @@ def change(change_id: int, kind: str, row: dict, issued="2024-05-06 00:00") -> d
     return {"change_id": change_id, "changed_at": _instant(issued), "change_type": kind} | row
 
 
+def station(station_id: int, latitude=0.0, longitude=0.0, docks=10) -> dict:
+    """A row of the register of stations."""
+    position = {"latitude": latitude, "longitude": longitude}
+    return {"station_id": station_id, "station_name": "Quay", **position, "dock_count": docks}
+
+
 def raw(spark: SparkSession, rows: list[dict], table: str = "trips") -> DataFrame:
     """Rows as a table with the schema of a source table."""
     return spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMAS[table]))
@@ -85,6 +92,16 @@ def files_under(root) -> dict[str, int]:
     return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in files}
 
 
+def spoil(folder: Path) -> None:
+    """Corrupt a folder's data files on purpose, unseen by a listing, so that opening one fails."""
+    files = list(folder.rglob("*.parquet"))
+    assert files
+    for file in files:
+        status = file.stat()
+        file.write_bytes(bytes(status.st_size))
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
 def leftovers(root) -> list[str]:
     """Whatever lies below a dataset's root and is neither a partition folder nor a data file."""
     names = (path.name for path in Path(root).rglob("*"))

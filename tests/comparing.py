@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from spokelake.definitions import with_shared_tables
 
-TABLES = ("trips", "trips_prior", "trip_feed", "trip_changes", "load_runs")
+TABLES = ("trips", "trips_prior", "trip_feed", "trip_changes", "load_runs", "stations")
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 

@@ -199,3 +199,48 @@ def test_mistakes_are_reported_and_write_nothing(run, awkward, tmp_path, line, s
     line = line.format(source=f"{awkward}/trips.parquet")
     assert message in run(f"{line} --dataset {tmp_path}/trips", status)
     assert list(tmp_path.iterdir()) == []
+
+
+def test_a_dataset_of_mixed_widths_needs_no_flag(spark, run, tmp_path):
+    trips = [trip(3_000_000_000 + n, f"2024-04-{day}") for n, day in enumerate((29, 28, 29))]
+    write_file(tmp_path / "trips.parquet", trips, "trips")
+    dataset = f"--dataset {tmp_path}/lake"
+    places = f"--source {tmp_path}/trips.parquet {dataset}"
+    run(f"load 2024-04-29 {places}")
+    run(f"load 2024-04-30 {places} --id-bits 64")
+    stored = files_under(tmp_path / "lake")
+
+    assert run(f"reconcile {places}").count("current") == 2
+    run(f"refresh {places}")
+    assert files_under(tmp_path / "lake") == stored
+
+    deletion = [change(1, "delete", trip(3_000_000_000, None))]
+    write_file(tmp_path / "changes.parquet", deletion, "trip_changes")
+    run(f"merge-changes --source {tmp_path}/changes.parquet {dataset} --id-index {tmp_path}/ids")
+    remaining = TripDataset(spark, tmp_path / "lake").read().select("trip_id")
+    assert rows_of(remaining) == [(None,), (3_000_000_002,)]
+
+
+def test_own_partition_names_serve_undoing_archiving_and_reports(spark, run, awkward, tmp_path):
+    dataset, view = f"--dataset {tmp_path}/lake", f"all_{tmp_path.name}"
+    loading = f"2024-04-29 2024-05-01 {dataset} --partition-names day hour --all-columns --source"
+    run(f"backfill {loading} {awkward}/trip_feed.parquet")
+    before = rows_of(TripDataset.existing(spark, tmp_path / "lake").read())
+
+    run(f"backfill {loading} {awkward}/trips.parquet --undo-name second")
+    assert "restored 2024-04-28 to 2024-04-30" in run(f"undo second {dataset}")
+    assert rows_of(TripDataset.existing(spark, tmp_path / "lake").read()) == before
+    assert "has no backfill named third" in run(f"undo third {dataset}", status=1)
+
+    assert "counted 2024-04-28 to" in run(f"report {dataset} --output {tmp_path}/out --incremental")
+    run(f"archive 2024-04-30 {dataset} --archive {tmp_path}/old --view {view}")
+    assert spark.table(view).columns[-3:] == ["day", "hour", "stored_in"]
+    assert spark.table(view).count() == len(before)
+
+
+@pytest.mark.parametrize("name", ["curated_trip_load", "unusual_trip_scores", "late_trip_merge"])
+def test_a_command_leaves_no_working_table(run, awkward, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("spokelake.sources.scratch._working_area", lambda _: f"{tmp_path}/work")
+    run(f"query {name} --data {awkward} --output {tmp_path}/result")
+    assert list((tmp_path / "work").iterdir()) == []
+    assert files_under(tmp_path / "result")

@@ -73,7 +73,7 @@ def test_rewriting_wide_ids_into_narrow_files_fails_and_loses_nothing(spark, tmp
     wide = loaded(spark, tmp_path, [trip(3_000_000_000), trip(1)], id_bits=64)
     changes = raw(spark, [change(1, "delete", trip(1, None))], "trip_changes")
     with pytest.raises(Exception, match="needs more than 32 id bits"):
-        merge_changes(TripDataset(spark, tmp_path), changes)
+        merge_changes(TripDataset(spark, tmp_path, id_bits=32), changes)
     assert places(wide) == [(1, 29, 8), (3_000_000_000, 29, 8)]
 
 
@@ -212,7 +212,7 @@ def test_compaction_that_fails_midway_loses_no_row(spark, fragmented, tmp_path):
     wide.append(wide.prepare(raw(spark, [trip(3_000_000_000, "2024-04-29 08:00")])))
     rows = rows_of(wide.read())
     with pytest.raises(Exception, match="needs more than 32 id bits"):
-        compact(fragmented)
+        compact(TripDataset(spark, tmp_path, id_bits=32))
     assert rows_of(wide.read()) == rows
 
 

@@ -7,14 +7,22 @@ import pytest
 from spokelake.operators.tallies import tally
 from spokelake.plans.loads import TripLoader
 from spokelake.plans.merges import merge_changes
-from spokelake.plans.queries import range_backfill
+from spokelake.plans.queries import BACKFILL_RUNS, HISTORY_RUNS, loaded_dataset, trips_loader
 from spokelake.reports import standard
 from spokelake.reports.daily_tallies import DailyTallies
 from spokelake.reports.queries import nightly_report_update
-from spokelake.reports.store import load_and_report, report_digest, report_tallies, store_reports
+from spokelake.reports.store import (
+    PLACE_REPORTS,
+    TIME_REPORTS,
+    load_and_report,
+    report_digest,
+    store_reports,
+)
 from spokelake.reports.summary import StationSummary
-from tests.building import change, files_under, published, raw, trip
+from spokelake.sources.dataset import TripDataset
+from tests.building import change, files_under, published, raw, spoil, trip
 from tests.comparing import in_order, rows_of
+from tests.test_maintenance import die_during_the_swap
 
 JANUARY, FEBRUARY = date(2024, 1, 31), date(2024, 2, 1)
 
@@ -106,7 +114,10 @@ def test_summary_refresh_replaces_its_days_and_no_others(spark, tmp_path):
 @pytest.mark.parametrize("tables", ["awkward", "no_rows"])
 def test_updated_reports_equal_those_from_a_full_scan(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
-    from_scan = report_digest(store_reports(range_backfill(spark, data_dir), tmp_path))
+    loader = trips_loader(spark, data_dir, loaded_dataset(spark, data_dir).root)
+    loader.catch_up(HISTORY_RUNS.first, HISTORY_RUNS.last)
+    loader.backfill(BACKFILL_RUNS.first, BACKFILL_RUNS.last)
+    from_scan = report_digest(store_reports(loader.dataset.read(), tmp_path))
     assert rows_of(nightly_report_update(spark, data_dir)) == rows_of(from_scan)
 
 
@@ -125,4 +136,48 @@ def test_daily_tallies_follow_every_kind_of_write_and_only_its_days(spark, tmp_p
     merge_changes(dataset, raw(spark, [change(1, "delete", trip(2))], "trip_changes"))
     loader.replace_days([days[2]])
     assert tallies.refresh() == days[:3]
-    assert rows_of(tallies.read()) == rows_of(report_tallies(dataset.read(), routes_by_day=True))
+    assert_equal_to_a_full_scan(tallies, dataset)
+
+
+def assert_equal_to_a_full_scan(tallies, dataset):
+    for report in TIME_REPORTS + PLACE_REPORTS:
+        assert rows_of(report(tallies.for_report(report))) == rows_of(report(tally(dataset.read())))
+
+
+@pytest.fixture
+def changed_after_counting(spark, tmp_path):
+    """Counted trips whose second day has since lost the route that led, and gained another."""
+    stored = [trip(1, "2024-04-01", 5), *[trip(2, "2024-04-02", 2**62, route=(3, 4))] * 3]
+    TripLoader(raw(spark, stored), tmp_path / "trips").load_all()
+    dataset = TripDataset(spark, tmp_path / "trips")
+    DailyTallies(dataset, tmp_path).refresh()
+    source = raw(spark, [trip(3, "2024-04-02", route=(5, 6))])
+    TripLoader(source, dataset.root).load_day("2024-04-03")
+    return dataset
+
+
+def test_a_refresh_opens_neither_trips_nor_tallies_of_other_days(changed_after_counting, tmp_path):
+    tallies = DailyTallies(changed_after_counting, tmp_path)
+    for table in ("trips", "by_day"):
+        spoil(tmp_path / table / "partition_date=2024-04-01")
+    assert tallies.refresh() == [date(2024, 4, 2)]
+    routes = standard.most_common_route(tallies.for_report(standard.most_common_route))
+    assert rows_of(routes.select("start_station_id", "trip_route_count")) == [(1, 1), (5, 1)]
+
+
+@pytest.mark.parametrize(
+    ("table", "folder"),
+    [("_by_day", "by_day/partition_date=2024-04-02/slot=1"), ("_totals", "totals/kind=routes")],
+)
+def test_an_interrupted_refresh_counts_nothing_twice(
+    changed_after_counting, tmp_path, table, folder
+):
+    failing = DailyTallies(changed_after_counting, tmp_path)
+    die_during_the_swap(getattr(failing, table), tmp_path / folder)
+    with pytest.raises(OSError, match="made-up outage"):
+        failing.refresh()
+
+    restarted = DailyTallies(changed_after_counting, tmp_path)
+    restarted.refresh()
+    assert restarted.refresh() == []
+    assert_equal_to_a_full_scan(restarted, changed_after_counting)

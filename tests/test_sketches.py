@@ -14,6 +14,7 @@ from spokelake.sketches.estimates import bikes_per_station, frequent_routes
 from spokelake.sketches.route_sketches import RouteSketches
 from tests.building import files_under, published, trip
 from tests.comparing import rows_of, sql_rows
+from tests.test_maintenance import die_during_the_swap
 
 
 @pytest.fixture(params=["awkward", "medium_sample"])
@@ -97,6 +98,20 @@ def test_refreshing_some_days_keeps_the_other_sketches(spark, tmp_path):
     assert files_under(tmp_path / "month_start=2024-03-01") == march
 
 
+def test_a_refresh_cut_short_in_the_swap_loses_no_day_of_the_month(spark, tmp_path):
+    trips = published(spark, [trip(start=f"2024-04-0{day}") for day in (1, 2, 3)])
+    failing = RouteSketches(spark, tmp_path)
+    failing.refresh(trips)
+    whole = rows_of(failing.per_period())
+    die_during_the_swap(failing._dataset, tmp_path / "month_start=2024-04-01")
+    with pytest.raises(OSError, match="made-up outage"):
+        failing.refresh(trips, [date(2024, 4, 2)])
+
+    restarted = RouteSketches(spark, tmp_path)
+    restarted.refresh(trips, [date(2024, 4, 2)])
+    assert rows_of(restarted.per_period()) == whole
+
+
 @pytest.mark.parametrize("name", queries_of("sketches"))
 def test_no_trips_give_no_estimates(spark, no_rows, name):
     assert queries_of("sketches")[name](spark, no_rows).collect() == []

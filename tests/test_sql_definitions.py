@@ -32,6 +32,7 @@ def test_query_matches_its_definition_on_a_sample_outside_ansi_mode(
 
 
 def test_every_definition_belongs_to_a_query():
-    names = [file.stem for file in resources.files("spokelake").rglob("*.sql")]
+    folders = [resources.files(f"spokelake.{package}") for package in PACKAGES]
+    names = [file.stem for folder in folders for file in folder.rglob("*.sql")]
     of_queries = [name for name in names if not name.startswith("exact_")]
     assert sorted(of_queries) == sorted(name for _, name in DEFINED)
