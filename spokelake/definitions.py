@@ -10,6 +10,8 @@ Besides the source tables they may use:
     The rows and columns that a load stores; the last is ``trips`` with 64-bit ids.
 ``rides``
     The loaded trips of 1 to 1,440 minutes, with their ``end_time``.
+``station_distances``
+    The ``metres`` from each located ``station_id`` to every other, its ``neighbour_id``.
 """
 
 from importlib import resources
@@ -31,6 +33,17 @@ _TYPED_TABLE = """
         FROM {table}
     )"""
 
+_STATION_DISTANCES = """
+    WITH located AS (
+        SELECT station_id, radians(latitude) AS north, radians(longitude) AS east FROM stations
+        WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    )
+    SELECT a.station_id, b.station_id AS neighbour_id, 2 * 6371000 * asin(sqrt(least(1,
+        sin((b.north - a.north) / 2) ^ 2
+        + cos(a.north) * cos(b.north) * sin((b.east - a.east) / 2) ^ 2
+    ))) AS metres
+    FROM located AS a JOIN located AS b ON a.station_id <> b.station_id"""
+
 
 def _typed(table: str, id_type: str = "INTEGER") -> str:
     numbers = ", ".join(_ID_NUMBER.format(name=name, id_type=id_type) for name in TEXT_ID_COLUMNS)
@@ -54,6 +67,7 @@ _SHARED_TABLES = {
         "SELECT *, start_time + to_minutes(duration_minutes) AS end_time"
         f" FROM ({_loaded('trips')}) WHERE duration_minutes BETWEEN 1 AND 1440"
     ),
+    "station_distances": _STATION_DISTANCES,
 }
 
 

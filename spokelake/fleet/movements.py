@@ -20,7 +20,10 @@ from spokelake.functions.clock import (
 from spokelake.operators.quantiles import exact_percentiles
 from spokelake.operators.sequences import in_time_order, successive_pairs
 from spokelake.operators.trips import rides, with_known
-from spokelake.schema import ROUTE
+from spokelake.schema import PARTITION_DATE, ROUTE
+
+# The source closes the trip of a bike that it writes off after thirty days.
+WRITE_OFF_MINUTES = 43_200
 
 
 def relocations(trips: DataFrame) -> DataFrame:
@@ -91,31 +94,56 @@ def dwell_times(trips: DataFrame) -> DataFrame:
     return percentiles.withColumnRenamed("value_count", "stay_count")
 
 
-def midnight_stock(trips: DataFrame, days: DayRange, max_days: int = 14) -> DataFrame:
-    """Count the bikes whose last ride, by the end of each day, had ended at each station.
+def midnight_stock(trips: DataFrame, days: DayRange, long_days: int = 14) -> DataFrame:
+    """Count the bikes that stand at each station at the end of each day, by their last trips.
 
-    ``idle_count`` counts those that ended no ride on that day. After ``max_days`` nights a bike is
-    taken to be missing. Rides are reduced to one per bike and day before anything is sorted.
+    A bike stays until it starts any other trip, however long that takes. ``idle_count`` counts
+    those that came before that day, and ``long_standing_count`` those that came ``long_days`` or
+    more before it and may in truth have been taken away. Stays are added up as changes per station
+    and day, so their length costs nothing.
     """
-    last_ride = F.max(F.struct("end_time", "end_station_id"))
-    next_arrival = F.lead("arrived_on").over(Window.partitionBy("bike_id").orderBy("arrived_on"))
-    gone_on = F.least(next_arrival, F.date_add("arrived_on", max_days))
-    stays = (
-        rides(with_known(trips, "bike_id"))
-        .groupBy("bike_id", utc_date("end_time").alias("arrived_on"))
-        .agg(last_ride["end_station_id"].alias("station_id"))
-        .withColumn("first_night", F.greatest("arrived_on", F.lit(days.first)))
-        .withColumn("last_night", F.least(F.date_sub(gone_on, 1), F.lit(days.last)))
-        .where("station_id IS NOT NULL AND first_night <= last_night")
-    )
+    waits = {"bike_count": 0, "idle_count": 1, "long_standing_count": long_days}
+    after_range = F.date_add(F.lit(days.last), 1)
+    gone_on = F.least("left_on", after_range)
+    changes = []
+    for name, wait in waits.items():
+        since = F.least(F.greatest(F.date_add("arrived_on", wait), F.lit(days.first)), gone_on)
+        changes += [F.lit(name), since, F.lit(1), F.lit(name), gone_on, F.lit(-1)]
+    stacked = F.stack(F.lit(2 * len(waits)), *changes).alias("counter", "since", "change")
+    by_day = Window.partitionBy("station_id").orderBy("since")
     return (
-        stays.withColumn("date", F.explode(F.sequence("first_night", "last_night")))
-        .groupBy("station_id", "date")
-        .agg(
-            F.count("*").alias("bike_count"),
-            F.count_if(F.col("arrived_on") < F.col("date")).alias("idle_count"),
+        _stays(trips)
+        .select("station_id", stacked)
+        .groupBy("station_id", "since")
+        .agg(*(F.expr(f"sum(if(counter = '{name}', change, 0))").alias(name) for name in waits))
+        .withColumns({name: F.sum(name).over(by_day) for name in waits})
+        .withColumn("until", F.date_sub(F.lead("since").over(by_day), 1))
+        .where(F.col("bike_count") > 0)
+        .select("station_id", F.explode(F.sequence("since", "until")).alias("date"), *waits)
+    )
+
+
+def _stays(trips: DataFrame) -> DataFrame:
+    """Where each bike's last trip of a day took it, with ``arrived_on`` and ``left_on``.
+
+    Of trips with the same start the longest counts, then the highest station id. Without a positive
+    duration a bike is taken to arrive at once. One that was written off never arrives.
+    """
+    last_trip = F.max(F.struct("start_time", "duration_minutes", "end_station_id"))
+    minutes = F.greatest("trip.duration_minutes", F.lit(0))
+    arrival = F.when(minutes < WRITE_OFF_MINUTES, plus_minutes("trip.start_time", minutes))
+    by_day = Window.partitionBy("bike_id").orderBy(PARTITION_DATE)
+    stays = (
+        with_known(trips, "bike_id")
+        .groupBy("bike_id", PARTITION_DATE)
+        .agg(last_trip.alias("trip"))
+        .select(
+            F.col("trip.end_station_id").alias("station_id"),
+            utc_date(arrival).alias("arrived_on"),
+            F.lead(PARTITION_DATE).over(by_day).alias("left_on"),
         )
     )
+    return with_known(stays, "station_id", "arrived_on")
 
 
 def _after_previous_trip(

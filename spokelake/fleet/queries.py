@@ -72,7 +72,8 @@ def bike_type_pace(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_midnight_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bikes riders have left at each station by the end of each day.
 
-    The source has no count of the docks, so this stands in for it. Beside the next day's
-    ``station_stock_need`` it shows where bikes would run out if staff moved none.
+    The docks do not report how full they are, so this stands in for it. A bike counts from its
+    arrival until its next start. Beside the next day's ``station_stock_need`` it shows where bikes
+    would run out if staff moved none.
     """
     return movements.midnight_stock(published_trips(spark, data_dir), HISTORY)

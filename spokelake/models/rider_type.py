@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,92 +10,94 @@ from pyspark.sql import functions as F
 from spokelake.functions.keys import fingerprint
 from spokelake.functions.text import clean_label
 from spokelake.models.features import with_traits
-from spokelake.operators.lookups import as_lookup
 from spokelake.operators.trips import with_known
 from spokelake.schema import PARTITION_HOUR
-from spokelake.sources.scratch import Scratch
+from spokelake.sources.scratch import Scratch, materialize
 
-# A label on less than this share of the trips is a typo or a notice, and no type of rider.
-LEAST_TYPE_SHARE = 0.005
 # Each feature value is fitted as if it had this many more trips of the overall mix.
 PRIOR_TRIPS = 20
 
+# A feature value that every trip has. It counts the labels, and enters the commonest for any trip.
+_ANY_TRIP = 0
 
-def _features() -> list[Column]:
+
+def _feature_values() -> Column:
     duration_band = F.floor(F.log2("duration_minutes"))
     features = [
         ("start_station_id",),
         ("is_weekend", PARTITION_HOUR),
         (duration_band, "bike_label", "is_round_trip"),
     ]
-    return [fingerprint(F.lit(number), *parts) for number, parts in enumerate(features)]
+    values = (fingerprint(F.lit(number), *parts) for number, parts in enumerate(features))
+    return F.array(F.lit(_ANY_TRIP), *values)
 
 
 @dataclass(frozen=True)
 class RiderTypeModel:
     """Naive Bayes on the start station, the time of the week and the kind of ride.
 
-    ``evidence`` has a row per feature value and, in the order of ``types``, a column per type: the
-    logarithm of how much likelier that value makes the type than its overall share says.
+    ``evidence`` has a row per feature ``value`` and ``rider_label`` seen together, however rare the
+    label is: its ``log_share`` of all trips, and the ``lift`` that the value gives it over a label
+    never seen with it. A label without any lift cannot beat the ``commonest``, so it needs no row.
     """
 
-    types: Sequence[str]
-    shares: Sequence[float]
+    commonest: str | None
     evidence: DataFrame | None
 
     @classmethod
     def fit(cls, trips: DataFrame) -> RiderTypeModel:
         """Learn from the trips that have a ``subscriber_type``, in one pass over them."""
-        label, count = F.col("rider_label"), F.col("count")
+        label, count, is_total = F.col("rider_label"), F.col("count"), F.col("value") == _ANY_TRIP
         sightings = with_known(with_traits(trips), "rider_label").select(
-            label, F.explode(F.array(*_features())).alias("value")
+            label, F.explode(_feature_values()).alias("value")
         )
-
-        def lift(rider_type: str, share: float) -> Column:
-            matching = F.sum(F.when(label == rider_type, count).otherwise(0))
-            return F.log((matching / share + PRIOR_TRIPS) / (F.sum(count) + PRIOR_TRIPS))
-
         with Scratch(trips.sparkSession, "rider-type-model") as scratch:
             counts, measured = scratch.save_measured(
-                sightings.groupBy(label, "value").count(), total=F.sum(count)
+                sightings.groupBy(label, "value").count(),
+                trips=F.sum(F.when(is_total, count)),
+                commonest=F.min(F.when(is_total, F.struct(-count, label)))["rider_label"],
+            )
+            if not measured["trips"]:
+                return cls(None, None)
+            share = (count / measured["trips"]).alias("share")
+            lift = F.when(is_total, 0.0).otherwise(F.log1p(count / F.col("share") / PRIOR_TRIPS))
+            evidence = (
+                counts.where(~is_total | (label == measured["commonest"]))
+                .join(counts.where(is_total).select(label, share), "rider_label")
+                .select("value", label, F.log("share").alias("log_share"), lift.alias("lift"))
             )
-            if not measured["total"]:
-                return cls([], [], None)
-            shares = _type_shares(counts, measured["total"])
-            lifts = [lift(*each).alias(f"lift_{n}") for n, each in enumerate(shares.items())]
-            evidence = as_lookup(counts.groupBy("value").agg(*lifts))
-        return cls(list(shares), list(shares.values()), evidence)
+            return cls(measured["commonest"], materialize(evidence))
 
     def predict(self, trips: DataFrame) -> DataFrame:
-        """Append ``predicted_type``; it is null only if no training trip had a type."""
+        """Append ``predicted_type``; it is null only if no training trip had a type.
+
+        Each distinct combination of feature values is scored once. Of equal scores the first label
+        in the alphabet wins.
+        """
         if self.evidence is None:
             return trips.withColumn("predicted_type", F.lit(None).cast("string"))
-        scored = with_traits(trips)
-        scores = [F.lit(math.log(share)) for share in self.shares]
-        for number, feature in enumerate(_features()):
-            key, *lifts = (f"_{number}_{name}" for name in self.evidence.columns)
-            evidence = self.evidence.toDF(key, *lifts)
-            scored = scored.withColumn(key, feature).join(evidence, key, "left")
-            scores = [score + F.coalesce(lift, F.lit(0.0)) for score, lift in zip(scores, lifts)]
-        scored = scored.withColumn("_scores", F.array(*scores))
-        place = F.array_position("_scores", F.array_max("_scores")).cast("int")
-        best = F.element_at(F.lit(list(self.types)), place)
-        return scored.select(*trips.columns, best.alias("predicted_type"))
+        described = with_traits(trips).withColumn("_values", _feature_values())
+        # Rounding keeps the order of the additions from deciding a tie.
+        score = F.round(F.max("log_share") + F.sum("lift"), 9)
+        winners = materialize(
+            described.select("_values")
+            .distinct()
+            .select(F.xxhash64("_values").alias("_case"), F.explode("_values").alias("value"))
+            .join(self.evidence, "value")
+            .groupBy("_case", "rider_label")
+            .agg((-score).alias("cost"))
+            .groupBy("_case")
+            .agg(F.min_by("rider_label", F.struct("cost", "rider_label")).alias("predicted_type"))
+        )
+        cases = described.withColumn("_case", F.xxhash64("_values"))
+        return cases.join(winners, "_case", "left").select(*trips.columns, "predicted_type")
 
     def errors(self, trips: DataFrame) -> DataFrame:
         """Give labelled trips the ``error``, 0 or 1, of the model and of the commonest type."""
-        actual, commonest = clean_label("subscriber_type"), next(iter(self.types), None)
+        actual = clean_label("subscriber_type")
         return self.predict(trips.where(actual.isNotNull())).withColumns(
             {
                 "error": F.when(actual == F.col("predicted_type"), 0).otherwise(1),
-                "guess_error": F.when(actual == F.lit(commonest), 0).otherwise(1),
+                "guess_error": F.when(actual == F.lit(self.commonest), 0).otherwise(1),
             }
         )
-
-
-def _type_shares(counts: DataFrame, total: int) -> dict[str, float]:
-    """The types, commonest first. Where no label has the least share, the commonest stands in."""
-    shares = counts.groupBy("rider_label").agg((F.sum("count") / total).alias("share"))
-    order = [F.desc("share"), "rider_label"]
-    types = shares.where(F.col("share") >= LEAST_TYPE_SHARE).orderBy(*order).collect()
-    return dict(types or shares.orderBy(*order).take(1))

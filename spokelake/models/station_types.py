@@ -1,6 +1,6 @@
 """Types of stations, by the hours of the day in which their trips start."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from spokelake.schema import PARTITION_HOUR
 from spokelake.sources.scratch import Scratch
 
 _HOURS = range(24)
+_ITERATION_LIMITS = (100, 1_000, 10_000)
 
 
 def usage_clusters(
@@ -33,11 +34,7 @@ def usage_clusters(
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))
-        # The block solver fails when there are fewer distinct profiles than clusters.
-        k_means = KMeans(
-            k=clusters, seed=seed, maxIter=100, tol=1e-6, solver="row", predictionCol="cluster_id"
-        )
-        assigned = k_means.fit(points).transform(points)
+        assigned = _converged_k_means(points, clusters, seed).transform(points)
 
     mean_profile = F.array(*[F.expr(f"avg(profile[{hour}])") for hour in _HOURS])
     one_centre_per_cluster = assigned.groupBy("cluster_id").agg(mean_profile.alias("centre"))
@@ -46,3 +43,14 @@ def usage_clusters(
     return assigned.join(F.broadcast(one_centre_per_cluster), "cluster_id").select(
         "start_station_id", "start_count", "cluster_id", distance.alias("distance")
     )
+
+
+def _converged_k_means(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    """Fit again with a higher limit for as long as it is the limit that ends the iteration."""
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    k_means = KMeans(k=clusters, seed=seed, tol=1e-6, solver="row", predictionCol="cluster_id")
+    for limit in _ITERATION_LIMITS:
+        model = k_means.setMaxIter(limit).fit(points)
+        if model.summary.numIter < limit:
+            return model
+    raise RuntimeError(f"k-means did not converge in {_ITERATION_LIMITS[-1]} iterations")

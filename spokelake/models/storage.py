@@ -52,7 +52,9 @@ def load_model(spark: SparkSession, root: str) -> TripModel:
         if entry.keys() != {"table"}:
             return entry
         table = spark.read.parquet(f"{root}/{entry['table']}")
-        return sized_lookup(table, table.count())
+        # A count says nothing about the size of texts, so Spark goes by that of their files.
+        has_text = "string" in dict(table.dtypes).values()
+        return table if has_text else sized_lookup(table, table.count())
 
     fields = json.loads(folders.read_text(spark, f"{root}/{_DESCRIPTION}"), object_hook=open_table)
     return MODELS[fields.pop("kind")](**fields)

@@ -12,8 +12,6 @@ from spokelake.sources.scratch import Scratch
 
 # How far the logarithm of a ride's duration usually is from that of the typical duration.
 USUAL_LOG_DEVIATION = 0.5
-# A duration that is missing, zero or negative is scored as one of a single second.
-SHORTEST_MINUTES = 1 / 60
 # Counts are smoothed as if this many values had each been seen this often more.
 PRIOR_VALUES = 24
 PRIOR_COUNT = 0.5
@@ -26,6 +24,7 @@ def _choices() -> dict[str, tuple[Column, Column]]:
         "route_surprise": (start, [end]),
         "rider_surprise": (start, ["rider_label"]),
         "hour_surprise": ("rider_label", ["is_weekend", PARTITION_HOUR]),
+        "invalid_duration_surprise": (F.lit("any trip"), [F.signum("duration_minutes")]),
     }
     return {
         name: (fingerprint(F.lit(name), situation), fingerprint(F.lit(name), situation, *values))
@@ -36,9 +35,11 @@ def _choices() -> dict[str, tuple[Column, Column]]:
 def score_trips(trips: DataFrame) -> DataFrame:
     """Score every trip by how improbable it is among the others; higher is more unusual.
 
-    The ``score`` is the sum of four surprises, each a negative log-likelihood: of the destination
+    The ``score`` is the sum of five surprises, each a negative log-likelihood: of the destination
     and of the rider type at that start station, of the hour and kind of day for that rider, and of
-    the duration beside the typical one. ``main_reason`` names the largest. Null counts as a value.
+    a positive duration beside the typical one. A duration that is missing, zero or negative is only
+    as surprising as that fault is rare, so a common one buries no misuse. ``main_reason`` names the
+    largest. Null counts as a value.
     """
     choices = _choices()
     surprises = _surprises(with_traits(trips), choices)
@@ -47,8 +48,9 @@ def score_trips(trips: DataFrame) -> DataFrame:
         keyed = scored.withColumn("choice", choice)
         scored = keyed.join(surprises[name], "choice", "left")
 
-    minutes = F.greatest("duration_minutes", F.lit(SHORTEST_MINUTES))
-    deviation = F.abs(F.log(minutes / F.col("predicted_minutes")))
+    minutes = F.col("duration_minutes")
+    ratio = F.when(minutes > 0, minutes / F.col("predicted_minutes")).otherwise(1.0)
+    deviation = F.abs(F.log(ratio))
     parts = [*choices, "duration_surprise"]
     reasons = [
         F.struct(F.col(part).alias("size"), F.lit(part.removesuffix("_surprise")).alias("reason"))

@@ -7,11 +7,13 @@ from spokelake.quality.repairs import with_repaired_stations
 from spokelake.quality.versions import one_row_per_trip
 from spokelake.schema import PARTITION_DATE
 from spokelake.sources.partitioned import PartitionedDataset
+from spokelake.sources.scratch import materialize
 
 
 def curate(trips: DataFrame) -> DataFrame:
     """Keep one row per trip and fill in its lost station ids, judging by all the rows."""
-    return with_partition_keys(with_repaired_stations(one_row_per_trip(trips), evidence=trips))
+    distinct = materialize(one_row_per_trip(trips))
+    return with_partition_keys(with_repaired_stations(distinct, evidence=trips))
 
 
 def store_curated(trips: DataFrame, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokelake.functions.clock import HOUR_MICROS, micros_between, midnight, month_start, utc_date
 from spokelake.functions.text import clean_name
 from spokelake.operators.lookups import as_lookup
-from spokelake.operators.sequences import against_earlier_maximum, time_block
+from spokelake.operators.sequences import against_earlier_maximum, nearest_marked, time_block
 from spokelake.operators.trips import cast_ids, with_known
 from spokelake.schema import PARTITION_DATE
 from spokelake.sources.scratch import materialize
@@ -48,12 +48,12 @@ def with_repaired_stations(
 ) -> DataFrame:
     """Fill in lost station ids as `stations_by_name` or, failing that, `infer_end_stations` would.
 
-    ``trips`` are some or all rows of ``evidence``. The appended ``start_id_source`` and
-    ``end_id_source`` are ``recorded``, ``name``, ``next_start``, or null if the id stays unknown.
-    Only the rows that lack an id take part in the joins.
+    ``trips`` are some or all rows of ``evidence``, which is read twice. The appended
+    ``start_id_source`` and ``end_id_source`` are ``recorded``, ``name``, ``next_start``, or null if
+    the id stays unknown. Only the rows that lack an id take part in the joins.
     """
     implied = _ids_implied_by_names(evidence, min_percent)
-    next_starts = _next_starts(evidence, evidence.where("end_station_id IS NULL"))
+    next_starts = _next_starts(evidence, trips.where("end_station_id IS NULL"))
     is_whole = F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
 
     def repair(rows: DataFrame, side: str, **last_resort: Column) -> DataFrame:
@@ -74,34 +74,32 @@ def with_repaired_stations(
     return whole.union(repaired.select(*whole.columns))
 
 
-def place_undated_trips(raw: DataFrame, first_day: date, reach: int = 3) -> DataFrame:
+def place_undated_trips(raw: DataFrame, first_day: date) -> DataFrame:
     """Date the raw rows whose start is missing or before ``first_day`` by their trip number.
 
-    Numbers rise with time, so the soundly dated trips at most ``reach`` numbers away give an
-    ``earliest_start`` and a ``latest_start``. A date is inferred where those trips enclose the
-    row's number and all start on one day.
+    Numbers rise with time, so the nearest soundly dated number on each side, however far away,
+    gives an ``earliest_start`` and a ``latest_start``; a sound copy of the trip itself is nearest
+    on both. A date is inferred where both sides have such trips and they all start on one day.
     """
     trips = cast_ids(raw, columns=["trip_id"]).select("trip_id", "start_time")
-    number, is_sound = F.col("trip_id"), F.col("start_time") >= midnight(first_day)
-    undated = materialize(trips.where(F.col("start_time").isNull() | ~is_sound))
-    nearby = F.explode(F.sequence(number - reach, number + reach)).alias("neighbour_id")
-    wanted = as_lookup(undated.select(number).distinct().select(number, nearby))
+    is_sound = F.isnotnull("start_time") & (F.col("start_time") >= midnight(first_day))
+    neighbours = as_lookup(nearest_marked(trips, "trip_id", is_sound))
 
     earliest, latest = F.min("start_time"), F.max("start_time")
-    is_enclosed = number.between(F.min("neighbour_id"), F.max("neighbour_id"))
+    is_enclosed = F.min("side") != F.max("side")
     is_one_day = utc_date(earliest) == utc_date(latest)
     placed = (
         trips.where(is_sound)
-        .withColumnRenamed("trip_id", "neighbour_id")
-        .join(wanted, "neighbour_id")
-        .groupBy(number)
+        .withColumnRenamed("trip_id", "nearest")
+        .join(neighbours, "nearest")
+        .groupBy(F.col("number").alias("trip_id"))
         .agg(
             earliest.alias("earliest_start"),
             latest.alias("latest_start"),
             F.when(is_enclosed & is_one_day, utc_date(earliest)).alias("inferred_date"),
         )
     )
-    return undated.join(as_lookup(placed), "trip_id", "left")
+    return trips.where(~is_sound).join(as_lookup(placed), "trip_id", "left")
 
 
 def _trip_ends(trips: DataFrame) -> DataFrame:

@@ -1,14 +1,18 @@
 WITH undated AS (
     SELECT trip_id, start_time FROM typed_trips
     WHERE start_time IS NULL OR start_time < TIMESTAMP '2023-12-12'
+), sound AS (
+    SELECT trip_id, start_time FROM typed_trips WHERE start_time >= TIMESTAMP '2023-12-12'
+), sides AS (
+    SELECT DISTINCT trip_id,
+           (SELECT max(trip_id) FROM sound WHERE sound.trip_id <= undated.trip_id) AS below,
+           (SELECT min(trip_id) FROM sound WHERE sound.trip_id >= undated.trip_id) AS above
+    FROM undated
 ), neighbours AS (
-    SELECT own.trip_id, min(other.start_time) AS earliest_start,
-           max(other.start_time) AS latest_start,
-           own.trip_id BETWEEN min(other.trip_id) AND max(other.trip_id) AS is_enclosed
-    FROM undated AS own
-    JOIN loaded_trips AS other ON other.trip_id BETWEEN own.trip_id - 3 AND own.trip_id + 3
-    WHERE other.start_time >= TIMESTAMP '2023-12-12'
-    GROUP BY own.trip_id
+    SELECT sides.trip_id, min(start_time) AS earliest_start, max(start_time) AS latest_start,
+           bool_and(below IS NOT NULL AND above IS NOT NULL) AS is_enclosed
+    FROM sides JOIN sound ON sound.trip_id IN (below, above)
+    GROUP BY sides.trip_id
 )
 SELECT trip_id, start_time, earliest_start, latest_start,
        CASE WHEN is_enclosed AND earliest_start::DATE = latest_start::DATE

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spokelake.days import HISTORY
 from spokelake.sources.scratch import new_folder
 from spokelake.sources.snapshots import store_snapshot
-from spokelake.sources.tables import published_trips
-from spokelake.stations import activity, flow, routes
+from spokelake.sources.tables import published_trips, raw_table
+from spokelake.stations import activity, flow, register, routes
 from spokelake.stations.directory import directory, name_history
 
 
@@ -108,3 +108,33 @@ def top_destinations_per_station(spark: SparkSession, data_dir: str) -> DataFram
     the lower station id.
     """
     return routes.top_destinations(published_trips(spark, data_dir))
+
+
+def station_capacity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's daily need for docks beside the docks that it has.
+
+    A station that is often over capacity needs more docks, or visits from staff. Stations that the
+    register lacks, and listed ones without rides, are shown too.
+    """
+    stations = raw_table(spark, data_dir, "stations")
+    return register.capacity_check(published_trips(spark, data_dir), stations)
+
+
+def daily_distance_ridden(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's kilometres and mean speed by bike type.
+
+    Distances are straight lines between the stations' coordinates, so both are lower bounds. Round
+    trips and stations without coordinates cannot be measured; the counts show how many that leaves.
+    """
+    stations = raw_table(spark, data_dir, "stations")
+    return register.distance_ridden(published_trips(spark, data_dir), stations)
+
+
+def station_closure_spillover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether riders turn to the three nearest stations while a station is out of use.
+
+    Each neighbour's daily starts during the spell stand beside those of the four weeks before. If
+    they do not rise, the closure has cost trips.
+    """
+    stations = raw_table(spark, data_dir, "stations")
+    return register.closure_spillover(published_trips(spark, data_dir), stations, HISTORY)

@@ -5,8 +5,9 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
-from spokelake.models import queries
+from spokelake.models import queries, station_types
 from spokelake.models.accuracy import daily_accuracy
 from spokelake.models.destination import CHOICES, DestinationModel
 from spokelake.models.duration import DurationModel
@@ -145,6 +146,14 @@ def test_dozens_of_rider_types_are_all_learned(spark):
     assert rows_of(predicted) == [(n, f"pass {n}") for n in range(40)]
 
 
+def test_a_type_on_one_trip_in_a_thousand_is_learned(spark):
+    usual = [trip(route=(n % 5, 1), subscriber_type=f"pass {n % 2}") for n in range(9_990)]
+    rare = trip(start="2024-04-29 03:00", route=(77, 1), subscriber_type="Night Porter")
+    model = RiderTypeModel.fit(published(spark, usual + [rare] * 10))
+    predicted = model.predict(published(spark, [rare, usual[0]]))
+    assert rows_of(predicted.select("predicted_type")) == [("night porter",), ("pass 0",)]
+
+
 def test_the_commonest_label_is_predicted_where_all_are_rare(spark):
     training = [trip(subscriber_type=f"notice {n}") for n in [*range(500), 77]]
     predicted = RiderTypeModel.fit(published(spark, training)).predict(published(spark, UNSEEN))
@@ -160,7 +169,10 @@ def test_a_stored_model_predicts_as_the_trained_one(spark, request, tmp_path, ki
 
     trips = published(spark, [*UNSEEN, trip()])
     assert rows_of(stored.predict(trips)) == rows_of(trained.predict(trips))
-    assert all(str(tmp_path) in file for file in stored.predict(trips).inputFiles())
+    parts = [*vars(stored).values(), *getattr(stored, "effects", [])]
+    files = [file for part in parts if isinstance(part, DataFrame) for file in part.inputFiles()]
+    assert files or tables == "no_rows"
+    assert all(str(tmp_path) in file for file in files)
 
 
 @pytest.mark.parametrize(
@@ -230,6 +242,25 @@ def test_fewer_stations_than_clusters(spark):
     assert rows_of(usage_clusters(published(spark, trips))) == [(1, 20, 0, 0.0)]
 
 
+def test_k_means_goes_on_or_fails_when_its_limit_ends_it(spark, medium_sample, monkeypatch):
+    trips = published_trips(spark, medium_sample)
+    converged = rows_of(usage_clusters(trips).drop("distance"))
+    monkeypatch.setattr(station_types, "_ITERATION_LIMITS", (1, 100))
+    assert rows_of(usage_clusters(trips).drop("distance")) == converged
+    monkeypatch.setattr(station_types, "_ITERATION_LIMITS", (1,))
+    with pytest.raises(RuntimeError, match="did not converge"):
+        usage_clusters(trips)
+
+
+def test_misuse_is_not_buried_under_common_faults_of_the_duration(spark):
+    ordinary = [trip(100 + n, minutes=9 + n % 3) for n in range(2_940)]
+    faulty = [trip(50, minutes=None), trip(51, minutes=0)] * 30
+    misuse = [trip(1, minutes=300), trip(2, "2024-04-29 03:00", route=(1, 77))]
+    scores = score_trips(published(spark, ordinary + faulty + misuse))
+    highest = scores.orderBy("score", ascending=False).limit(2)
+    assert rows_of(highest.select("trip_id")) == [(1,), (2,)]
+
+
 def test_planted_faults_score_highest_and_name_their_reason(spark):
     ordinary = [trip(100 + n, minutes=9 + n % 3, route=(1, 2 + n % 2)) for n in range(300)]
     faults = {
@@ -242,7 +273,7 @@ def test_planted_faults_score_highest_and_name_their_reason(spark):
     rows = raw(spark, [*ordinary, *faults.values(), *incomplete])
     scores = score_trips(with_partition_keys(cast_ids(rows)))
     highest = scores.orderBy("score", ascending=False).limit(6).select("trip_id", "main_reason")
-    assert rows_of(highest) == [*enumerate(faults, start=1), (5, "duration"), (6, "hour")]
+    assert rows_of(highest) == [*enumerate(faults, start=1), (5, "invalid_duration"), (6, "hour")]
 
 
 def test_every_row_gets_a_finite_score(spark, awkward):
