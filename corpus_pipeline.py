@@ -1,8 +1,8 @@
 """From raw documents to the token ids of a filtered, deduplicated and decontaminated corpus.
 
-Every stage takes the session, the documents that the stage before it kept, and the folder that holds
-the other tables. All but the last return the columns that they were given, whatever their names,
-and no rows give no rows.
+Every stage takes the session, the documents that the stage before it kept, and the folder that
+holds the other tables. All but the last return the columns that they were given, whatever their
+names, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet before the next reads it."""
+    """Apply the stages to ``documents``, storing each result as Parquet for the next to read."""
     docs = source_table(spark, sf_dir, "documents")
     result = Scratch(spark, "corpus")
     with Scratch(spark, "corpus-stages") as between:
