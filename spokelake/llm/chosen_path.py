@@ -35,9 +35,9 @@ _PAIRS_AT_ONCE = 20_000
 class ChosenPath:
     """A search that finds a pair at the ``threshold`` with probability ``recall`` or more.
 
-    That holds for pairs that go down to the full depth of ``3 * counts`` levels; most end higher and
-    are missed far less often. Nodes that are still large down there are compared in full too, in
-    tiles of about twice ``leaf_size`` sets.
+    That holds for pairs that go down to the full depth of ``3 * counts`` levels; most end higher
+    and are missed far less often. Nodes that are still large down there are compared in full too,
+    in tiles of about twice ``leaf_size`` sets.
     """
 
     threshold: float
@@ -71,7 +71,7 @@ class ChosenPath:
         return next(n for n, missed in misses if missed <= 1 - self.recall)
 
     def likeliest_pairs(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
-        """A few pairs per set, from a few shallow trees, that join up most groups of near copies."""
+        """A few pairs per set, from shallow trees, that join up most groups of near copies."""
         members, _ = self._descend(_at_roots(sets, range(-_SEED_TREES, 0)), scratch)
         piece = F.pmod(F.xxhash64("node", "set_id"), F.ceil(F.col("size") / _SEED_TILE))
         tiles = members.select("set_id", F.xxhash64("node", piece).alias("tile"))
@@ -94,7 +94,7 @@ class ChosenPath:
         return self._compare(reduce(DataFrame.union, leaves).select("set_id", tiles), sets)
 
     def _descend(self, frontier: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
-        """Branch some levels down. Give the members of mixed nodes and the most outsiders of one."""
+        """Branch some levels down; give the mixed nodes' members and the most outsiders of one."""
         placed = runtime.map_batches(
             frontier.select("set_id", "component", "nodes", "tokens"),
             self._branch,
@@ -136,13 +136,13 @@ class ChosenPath:
         last = F.when(inside, outer_blocks).otherwise(outer_blocks + inner_blocks) - 1
         # A block meets itself in each of its tiles with another one.
         partners = F.array_remove(F.sequence(F.lit(0).cast("long"), last), block)
-        return F.transform(
-            partners, lambda other: F.xxhash64("node", F.least(block, other), F.greatest(block, other))
-        )
+        pairs = F.transform(partners, lambda other: F.sort_array(F.array(block, other)))
+        return F.transform(pairs, lambda pair: F.xxhash64("node", pair))
 
     def _compare(self, tiles: DataFrame, sets: DataFrame, best_only: bool = False) -> DataFrame:
         member = F.struct("set_id", "component", "n_shingles", "tokens", "parities")
-        filled = tiles.join(sets, "set_id").groupBy("tile").agg(F.collect_list(member).alias("sets"))
+        by_tile = tiles.join(sets, "set_id").groupBy("tile")
+        filled = by_tile.agg(F.collect_list(member).alias("sets"))
 
         def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -37,9 +37,9 @@ def measure_contamination(
 ) -> DataFrame:
     """Give every indexed row, repeated ones too, its overlap with the benchmark's windows.
 
-    Besides the `ROW_KEY` there are ``n_words``; ``n_hit``, the words inside any match; ``item_ids``,
-    the distinct items that match, as sorted text; and ``contaminated``, true if a word is hit. A
-    null text has no words. An item without an id hits words but is not listed.
+    Besides the `ROW_KEY` there are ``n_words``; ``n_hit``, the words inside any match;
+    ``item_ids``, the distinct items that match, as sorted text; and ``contaminated``, true if a
+    word is hit. A null text has no words. An item without an id hits words but is not listed.
     """
     spans = index.search(benchmark_windows(benchmark, window_words), slop)
     hits = spans.groupBy(_INDEXED_ROW).agg(

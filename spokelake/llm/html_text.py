@@ -159,7 +159,7 @@ class _Segmenter:
         self._after_break = False
 
     def blocks(self, page: str) -> Iterator[_Block]:
-        position = int(page.startswith("﻿"))
+        position = int(page.startswith("\ufeff"))
         while markup := _MARKUP.search(page, position):
             self._add_text(page[position : markup.start()])
             position, tag = markup.end(), (markup["tag"] or "").lower()
@@ -195,7 +195,7 @@ class _Segmenter:
     def _add_text(self, raw: str) -> None:
         context = self._open[-1][1]
         if raw and not context.unseen:
-            self._pieces.append((html.unescape(_OVERLONG_REFERENCE.sub("�", raw)), context))
+            self._pieces.append((html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)), context))
             self._after_break &= raw.isspace()
 
     def _end_block(self) -> Iterator[_Block]:

@@ -1,8 +1,8 @@
 """Groups of documents whose sets of word shingles are nearly the same.
 
 Documents with equal sets are folded into one first. A cheap search then joins up most of each group
-of near copies, so that the full `ChosenPath` search need not look inside it. Every link is confirmed
-on the two texts' full sets. However large a group is, its pairs are never listed.
+of near copies, so that the full `ChosenPath` search need not look inside it. Every link is
+confirmed on the two texts' full sets. However large a group is, its pairs are never listed.
 """
 
 from fractions import Fraction
@@ -121,15 +121,17 @@ def _confirm(
         return pa.array(verdicts, pa.bool_())
 
     with Scratch(pairs.sparkSession, "pair-texts") as own:
-        ends = sized(pairs.select(F.explode(F.array("one", "other")).alias("set_id")), 2 * pair_count)
-        involved = lookup(sets.join(ends, "set_id", "semi").select("set_id", *ROW_KEY), own)
-        found, holder = join_by_row_key(texts, involved, "inner")
+        ends = pairs.select(F.explode(F.array("one", "other")).alias("set_id"))
+        involved = sets.join(sized(ends, 2 * pair_count), "set_id", "semi")
+        keys = lookup(involved.select("set_id", *ROW_KEY), own)
+        found, holder = join_by_row_key(texts, keys, "inner")
         named = found.select(f"{holder}.set_id", F.col("text").cast("binary"))
         needed = own.save(named.dropDuplicates(["set_id"]))
         both = pairs
         for end in ("one", "other"):
             both = both.join(needed.toDF(end, f"{end}_text").hint("merge"), end)
-        return scratch.save(both.where(are_similar("one_text", "other_text")).select("one", "other"))
+        confirmed = both.where(are_similar("one_text", "other_text"))
+        return scratch.save(confirmed.select("one", "other"))
 
 
 def _founders(sets: DataFrame, scratch: Scratch) -> DataFrame:

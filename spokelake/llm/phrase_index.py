@@ -1,9 +1,9 @@
 """A positional inverted index of a corpus, stored as Parquet, with phrase and proximity search.
 
 The index is divided by document: each ``segment`` covers a few MB of text and has a row per
-``term``, with the gaps between the term's positions. Building it needs no shuffle, and the commonest
-word's list is never longer than a segment. A phrase goes only to the segments that have its rarest
-term.
+``term``, with the gaps between the term's positions. Building it needs no shuffle, and the
+commonest word's list is never longer than a segment. A phrase goes only to the segments that have
+its rarest term.
 
 Words are runs of digits, letters a-z after lower-casing A-Z, and characters beyond ASCII.
 """
@@ -61,9 +61,10 @@ class PhraseIndex:
         """Find phrases, given as rows with a text ``item_id`` and a non-empty array of ``terms``.
 
         A match has the terms in order within one document, with at most ``slop`` other words among
-        them. An item's matches that overlap or touch are merged into one span. It has the document's
-        ``segment`` and ``ordinal``, the ``item_id``, the ``first_word`` counted from 0, the
-        ``end_word`` after its last, ``n_matches``, and ``n_exact``, those with no word in between.
+        them. An item's matches that overlap or touch are merged into one span. It has the
+        document's ``segment`` and ``ordinal``, the ``item_id``, the ``first_word`` counted from 0,
+        the ``end_word`` after its last, ``n_matches``, and ``n_exact``, those with no word in
+        between.
 
         A task handles one segment and at most about ``block_size`` phrases at a time.
         """

@@ -14,7 +14,7 @@ _CHARACTERS_AT_ONCE = 250_000
 
 
 def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """The suffix array of non-negative symbols by prefix doubling, sorted ``depth`` symbols deep."""
+    """The suffix array of non-negative symbols, sorted ``depth`` deep by prefix doubling."""
     keys, span = symbols.astype(np.int64), 1
     while span < depth:
         if keys.max() >= 1 << 31:

@@ -1,8 +1,8 @@
 """The vocabulary of a SentencePiece BPE model, and which of its pieces can stand side by side.
 
 BPE merges the best-scoring pair of neighbours, the leftmost of equals, until none is left. Its
-result is the one segmentation in which every two neighbouring pieces are what BPE makes of their own
-text. That local test is what lets a path through a lattice of pieces give exactly BPE's ids.
+result is the one segmentation in which every two neighbouring pieces are what BPE makes of their
+own text. That local test is what lets a path through a lattice of pieces give exactly BPE's ids.
 """
 
 import numpy as np
@@ -97,7 +97,8 @@ class PieceVocabulary:
             keys = self._key(self._last[left, left_step], self._first[right, right_step])
             at = np.searchsorted(self._pair_keys, keys)
             across = np.where(self._pair_keys[at] == keys, self._pair_scores[at], -np.inf)
-            in_left, in_right = self._next_score[left, left_step], self._next_score[right, right_step]
+            in_left = self._next_score[left, left_step]
+            in_right = self._next_score[right, right_step]
             joined = (across > in_left) & (across >= in_right)
             finished = np.maximum(in_left, in_right) == -np.inf
             apart[pairs[finished & ~joined]] = True

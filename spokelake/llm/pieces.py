@@ -25,10 +25,10 @@ from spokelake.llm.tables import with_fields
 from spokelake.llm.word_cache import WordCache
 
 # Other kinds of model, and other normalisations, encode this differently.
-_MODEL_PROBE = "  Unbelievably, thestringent ﬁ Ａ é ½   1234\ttokenizations\n"
+_MODEL_PROBE = "  Unbelievably, thestringent ﬁ Ａ e\u0301 ½   1234\ttokenizations\n"
 
 _EACH_BYTE = "spokelake.replace_each_byte"
-codecs.register_error(_EACH_BYTE, lambda error: ("�", error.start + 1))
+codecs.register_error(_EACH_BYTE, lambda error: ("\ufffd", error.start + 1))
 
 
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:

@@ -72,7 +72,8 @@ class _Phrases:
         self._starts = arrays.bounds_of(self.lengths)[:-1]
         self._codes = lists.codes(terms.flatten())
         owners = arrays.owners(self.lengths)
-        self._by_rarity = np.lexsort((lists.frequencies[self._codes], owners)) - self._starts[owners]
+        rarest_first = np.lexsort((lists.frequencies[self._codes], owners))
+        self._by_rarity = rarest_first - self._starts[owners]
         self._rarest = self._term(np.arange(len(terms)), 0)
         self.candidates = lists.frequencies[self._rarest[0]] * (slop + 1)
 
@@ -98,7 +99,7 @@ class _Phrases:
         return self._follow(phrases, firsts)
 
     def _follow(self, phrases: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Keep the starts from which the terms follow in order, taking each as early as it comes."""
+        """Keep the starts from which the terms follow in order, each as early as it comes."""
         skipped = np.zeros(len(phrases), np.int64)
         sound = self._lists.distance(self._codes[self._starts[phrases]], firsts) == 0
         for offset in range(1, self.lengths[phrases].max(initial=0)):

@@ -35,7 +35,8 @@ _COUNTED_CHARACTERS = {
     "n_capitals": string.ascii_uppercase,
     "n_non_letters": string.punctuation + string.digits,
 }
-MEASURES = ("n_words", "word_chars", *_COUNTED_CHARACTERS, "n_lines", "n_dup_lines", "n_repeat_words")
+_REPETITION_MEASURES = ("n_lines", "n_dup_lines", "n_repeat_words")
+MEASURES = ("n_words", "word_chars", *_COUNTED_CHARACTERS, *_REPETITION_MEASURES)
 
 _REPEAT_WINDOW = 3
 # Cutoffs are multiples of one step in so many, fixed before any label is seen.
@@ -128,7 +129,9 @@ def _step(rule: str) -> Column:
     return F.ceil(F.col(part) * _STEPS / F.greatest(whole, F.lit(1)))
 
 
-def _histograms(measured: DataFrame, labels: DataFrame, stratum: str, scratch: Scratch) -> DataFrame:
+def _histograms(
+    measured: DataFrame, labels: DataFrame, stratum: str, scratch: Scratch
+) -> DataFrame:
     steps = measured.where(~F.col("base_failed")).select(
         "doc_id",
         F.col(stratum).cast("string").alias("stratum"),

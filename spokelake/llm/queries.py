@@ -42,7 +42,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a vocabulary file in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    """The path of a vocabulary file in a folder, by default that of ``TOKENIZER_DIR``."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise ValueError(f"set TOKENIZER_DIR to the folder that holds {name}")

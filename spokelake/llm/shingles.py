@@ -23,7 +23,7 @@ class Sketches(NamedTuple):
     parities: np.ndarray
 
     def agreements(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """The number of equal minwise tokens; each is equal with the pair's similarity as chance."""
+        """The number of equal minwise tokens, whose share estimates the pair's similarity."""
         return (self.tokens[one] == self.tokens[other]).sum(axis=1, dtype=np.int16)
 
     def similarity_bound(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -44,9 +44,9 @@ def token_matrix(tokens: pa.Array) -> np.ndarray:
 
 def read_sketches(rows: pa.StructArray) -> Sketches:
     """Unpack structs that have the fields of `SKETCH_SCHEMA`."""
-    parities = arrays.to_bytes(rows.field("parities"))[0].view("<u8").reshape(-1, _PARITY_BITS // 64)
-    sizes = rows.field("n_shingles").to_numpy()
-    return Sketches(sizes, token_matrix(rows.field("tokens")), parities)
+    parities = arrays.to_bytes(rows.field("parities"))[0].view("<u8")
+    sizes, tokens = rows.field("n_shingles").to_numpy(), token_matrix(rows.field("tokens"))
+    return Sketches(sizes, tokens, parities.reshape(-1, _PARITY_BITS // 64))
 
 
 def sketch(texts: pa.Array, width: int) -> pa.Array:

@@ -24,8 +24,9 @@ _PLACE_BITS = 33
 def earlier_copies(sequences: DataFrame, scratch: Scratch, block_size: int = 1024) -> DataFrame:
     """Give each suffix the ``length`` of its longest prefix that also starts at an earlier place.
 
-    ``source_sequence`` and ``source_offset`` name such a place. Places are ordered by sequence, then
-    offset, and a copy may overlap its source. Suffixes that start with a new symbol are left out.
+    ``source_sequence`` and ``source_offset`` name such a place. Places are ordered by sequence,
+    then offset, and a copy may overlap its source. Suffixes that start with a new symbol are left
+    out.
     """
     if block_size < 2:
         raise ValueError("block_size must be 2 or more")
@@ -133,7 +134,9 @@ class _Suffix(NamedTuple):
     source_offset: int | None = None
 
 
-def _close_intervals(suffixes: DataFrame, count: int, block_size: int, scratch: Scratch) -> DataFrame:
+def _close_intervals(
+    suffixes: DataFrame, count: int, block_size: int, scratch: Scratch
+) -> DataFrame:
     """Walk the LCP intervals bottom-up: within blocks first, then over ever wider ranges."""
     runtime.prepare(suffixes.sparkSession)
     schema = ", ".join(f"{name} long" for name in _Suffix._fields)

@@ -2,7 +2,8 @@
 
 A sentence is toxic with probability ``sigmoid(bias + the weights of its words and word stems)``. A
 document is toxic if any sentence is (noisy-or), or by a small leak that no sentence explains.
-Fitting that to document labels moves the weight to the offending sentences, which can then be shown.
+Fitting that to document labels moves the weight to the offending sentences, which can then be
+shown.
 """
 
 import string
@@ -61,8 +62,9 @@ def train_toxicity_model(
             return _find_terms(texts, pa.array(terms, pa.large_string()))
 
         schema = "n_sentences long, sentences array<long>, terms array<long>"
-        bags = with_fields(examples, runtime.per_text(docs.sparkSession, find_terms, schema)("text"))
-        bags, size = scratch.save_measured(bags.drop("text"), entries=F.sum(1 + F.size("terms")))
+        found = runtime.per_text(docs.sparkSession, find_terms, schema)("text")
+        bags = with_fields(examples, found).drop("text")
+        bags, size = scratch.save_measured(bags, entries=F.sum(1 + F.size("terms")))
         share = max_entries / (size["entries"] or 1)
         sample = bags.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < share * (1 << 40))
         weights, bias, leak = fit_noisy_or(_as_bags(sample.distinct().toArrow()), len(terms))
@@ -104,7 +106,8 @@ def _terms(vocabulary: pa.Array) -> Iterator[pa.Array]:
     lengths = pc.utf8_length(words)
     star, nothing = (pa.scalar(text, pa.large_string()) for text in ("*", ""))
     for length in _STEM_LENGTHS:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), star, nothing)
+        beginnings = pc.utf8_slice_codeunits(words, 0, length)
+        stems = pc.binary_join_element_wise(beginnings, star, nothing)
         yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
 
 

@@ -155,7 +155,7 @@ def _lexical_features(url: Column, host: Column, path: Column, query: Column) ->
         _count(host, "."),
         _count(host, "-"),
         _count(url, "%@_~"),
-        *(_count(part, "0123456789") / F.greatest(F.length(part), F.lit(1)) for part in (url, host)),
+        *(_digit_ratio(part) for part in (url, host)),
         *(entropy(part) for part in (url, host)),
         F.regexp_count(query, F.lit("[^&;]+")),
         _count(query, "="),
@@ -166,6 +166,10 @@ def _count(text: Column, characters: str) -> Column:
     return F.length(text) - F.length(F.translate(text, characters, ""))
 
 
+def _digit_ratio(text: Column) -> Column:
+    return _count(text, "0123456789") / F.greatest(F.length(text), F.lit(1))
+
+
 def entropy(text: Column) -> Column:
     """The Shannon entropy of a text's characters in bits; 0 for an empty one."""
     in_order = F.array_join(F.sort_array(F.regexp_extract_all(text, F.lit("(?s)."), 0)), "")

@@ -12,8 +12,8 @@ SYLLABLES = {
 
 # Null, empty, blank, letterless, control characters, odd spaces and characters beyond 16 bits.
 ODD_TEXTS = [
-    *(None, "", " \t\n\x0b\x0c\r", "12 + 34 !", "\x00", "x", "a\x1cb c d\x85e"),
-    *("\U0001f6b2\U0001f6b2 İ ẞ é ́", "\n\nA\n\n"),
+    *(None, "", " \t\n\x0b\x0c\r", "12 + 34 !", "\x00", "x", "a\x1cb\u00a0c\u2028d\x85e"),
+    *("\U0001f6b2\U0001f6b2 İ ẞ e\u0301 \u0301", "\n\nA\n\n"),
 ]
 
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string()})

@@ -20,7 +20,8 @@ def babble(dice, most):
 @pytest.fixture(scope="module")
 def texts():
     dice = random.Random(1)
-    return dict(enumerate([babble(dice, 30) for _ in range(200)] + ODD_TEXTS + [babble(dice, 30_000)]))
+    short = [babble(dice, 30) for _ in range(200)]
+    return dict(enumerate([*short, *ODD_TEXTS, babble(dice, 30_000)]))
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +32,9 @@ def index(spark, texts, tmp_path_factory):
 
 
 @pytest.mark.parametrize("broadcast_rows", [250_000, 0])
-def test_overlap_equals_that_from_trying_every_window(spark, monkeypatch, index, texts, broadcast_rows):
+def test_overlap_equals_that_from_trying_every_window(
+    spark, monkeypatch, index, texts, broadcast_rows
+):
     monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
     dice = random.Random(2)
     items = [(number % 12, babble(dice, 12)) for number in range(15)]
@@ -55,7 +58,8 @@ def test_proximity_matches_equal_those_from_a_scan(spark, index, texts, slop, bl
         for name, terms in rows:
             matches = list(plain.proximity_matches(plain.index_words(text), terms, slop))
             assert covered[key, name] == {at for match in matches for at in range(*match)}
-            counts.subtract(matches=len(matches), exact=sum(b - a == len(terms) for a, b in matches))
+            exact = sum(end - first == len(terms) for first, end in matches)
+            counts.subtract(matches=len(matches), exact=exact)
     assert set(counts.values()) == {0}
 
 

@@ -3,7 +3,8 @@ import pytest
 from spokelake.llm.html_text import extract_main_text
 from tests.llm.corpus import PAGES, by_id, table
 
-LONG = " ".join(["It was the best of the rides that we had in the hills, and it went on for a day."] * 3)
+SENTENCE = "It was the best of the rides that we had in the hills, and it went on for a day."
+LONG = " ".join([SENTENCE] * 3)
 MEDIUM = "The docks at the quay are full in the morning and they are empty by the night."
 KEYWORDS = "bikes, docks, helmets, locks, pumps, bells, lights, saddles, pedals, chains, tyres"
 MENU = '<div><a href="/a">Home</a> | <a href="/b">Prices</a></div>'
@@ -25,8 +26,10 @@ CASES = {
         [MEDIUM],
     ),
     "marked article": (
-        f"<body class='has-sidebar'><p>{LONG}</p><article><header><h1><a href=/>Rides</a></h1></header>"
-        f"<p>{KEYWORDS}</p><div class=ad>{LONG}</div><p>Yes.</p>{MENU}<footer>Us</footer></article>",
+        f"<body class='has-sidebar'><p>{LONG}</p>"
+        "<article><header><h1><a href=/>Rides</a></h1></header>"
+        f"<p>{KEYWORDS}</p><div class=ad>{LONG}</div><p>Yes.</p>{MENU}"
+        "<footer>Us</footer></article>",
         ["Rides", KEYWORDS, "Yes."],
     ),
     "inline markup and references": (
@@ -42,7 +45,7 @@ CASES = {
     "unclosed": ("<nav><ul><li><a href=/>x</nav><article><p><b>a<p>b</i><a href='", ["a", "b"]),
     "deep and broken": (
         "<article>" + "<div>" * 50_000 + "</b>" * 50_000 + f"a&#{'9' * 5000};" + "<a " * 50_000,
-        ["a�"],
+        ["a\ufffd"],
     ),
     "very long": (f"<p>{LONG}" * 20_000, [LONG] * 20_000),
 }

@@ -11,7 +11,8 @@ from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, prose, table
 def model(spark):
     dice = random.Random(1)
     rows = [(0, prose(dice, 200, name), name) for name in SYLLABLES for _ in range(5)]
-    return train_language_model(table(spark, [*rows, (1, "qq", None), (2, None, "x"), (3, "4", "y")]))
+    rows += [(1, "qq", None), (2, None, "x"), (3, "4", "y")]
+    return train_language_model(table(spark, rows))
 
 
 def test_only_labelled_letters_teach_a_language(model):
@@ -20,9 +21,11 @@ def test_only_labelled_letters_teach_a_language(model):
 
 def test_the_proportions_of_a_mixture_are_recovered_and_a_stray_word_adds_no_language(spark, model):
     dice = random.Random(2)
-    recipes = [{"bb": 300}, {"aa": 90, "cc": 210}, {"aa": 150, "bb": 90, "cc": 60}, {"aa": 300, "cc": 2}]
+    recipes = [{"bb": 300}, {"aa": 90, "cc": 210}, {"aa": 150, "bb": 90, "cc": 60}]
+    recipes += [{"aa": 300, "cc": 2}]
     texts = [" ".join(prose(dice, n, name) for name, n in recipe.items()) for recipe in recipes]
-    found = by_id(identify_languages(table(spark, enumerate(texts)), model), "lang_pred", "languages")
+    identified = identify_languages(table(spark, enumerate(texts)), model)
+    found = by_id(identified, "lang_pred", "languages")
 
     expected = [{"bb": 1}, {"cc": 0.7, "aa": 0.3}, {"aa": 0.5, "bb": 0.3, "cc": 0.2}, {"aa": 1}]
     for number, shares in enumerate(expected):
@@ -39,7 +42,8 @@ def test_a_long_text_is_judged_whole(spark, model):
 
 
 def test_texts_without_a_letter_are_undetermined(spark, model):
-    found = by_id(identify_languages(table(spark, enumerate(ODD_TEXTS)), model), "lang_pred", "score")
+    identified = identify_languages(table(spark, enumerate(ODD_TEXTS)), model)
+    found = by_id(identified, "lang_pred", "score")
     for number, text in enumerate(ODD_TEXTS):
         name, score = found[number]
         if any(character.isalpha() for character in text or ""):

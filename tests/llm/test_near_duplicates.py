@@ -39,7 +39,8 @@ def test_groups_equal_those_from_comparing_all_pairs(spark, monkeypatch, leaf_si
     monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
     short = ["a b", "A\tB ", "a b c", "É", "é"]
     texts = dict(enumerate(families(1, 30, 5) + families(2, 1, 150) + ODD_TEXTS * 2 + short, -9))
-    found = find_near_duplicates(table(spark, texts.items()), 4, ChosenPath(0.8, leaf_size=leaf_size))
+    search = ChosenPath(0.8, leaf_size=leaf_size)
+    found = find_near_duplicates(table(spark, texts.items()), 4, search)
     assert by_id(found, "n_shingles", "component_id") == plain.near_duplicate_groups(texts, 4)
 
 
@@ -56,7 +57,9 @@ def test_a_link_at_the_threshold_counts_and_one_just_below_does_not(spark):
 
 def test_the_trees_reach_the_recall_on_pairs_at_the_threshold(spark):
     pairs = 3_000
-    texts = [" ".join(f"{pair}x{n}" for n in range(size)) for pair in range(pairs) for size in (40, 50)]
+    texts = [
+        " ".join(f"{pair}x{n}" for n in range(size)) for pair in range(pairs) for size in (40, 50)
+    ]
     with Scratch(spark, "test") as scratch:
         found = ChosenPath(0.8).all_pairs(sketched(spark, texts, range(2 * pairs)), scratch)
         assert found.where("other = one + 1").count() >= 0.999 * pairs

@@ -33,7 +33,8 @@ def test_any_text_gets_the_librarys_ids(codec, library, texts):
 def test_pieces_glued_together_and_runs_of_tied_pieces_get_the_librarys_ids(codec, library):
     dice = random.Random(1)
     pieces = [library.id_to_piece(number) for number in range(library.get_piece_size())]
-    texts = ["".join(dice.choices(pieces, k=5)).replace("▁", dice.choice(["", " "])) for _ in pieces]
+    glued = ("".join(dice.choices(pieces, k=5)) for _ in pieces)
+    texts = [text.replace("▁", dice.choice(["", " "])) for text in glued]
     texts += pieces + [character * length for character in " =-a" for length in range(70)]
     assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
@@ -63,5 +64,6 @@ def test_documents_survive_the_round_trip(spark, library):
 
 
 def test_null_and_foreign_ids_decode_as_unknown(spark):
-    rows = spark.createDataFrame([(1, None), (2, [None, -1, 99_999])], "doc_id int, token_ids array<int>")
+    lists = [(1, None), (2, [None, -1, 99_999])]
+    rows = spark.createDataFrame(lists, "doc_id int, token_ids array<int>")
     assert by_id(decode_pieces(rows, tokenizer_file(PIECE_MODEL)), "text") == {1: "", 2: " ⁇ " * 3}

@@ -15,13 +15,14 @@ def measured(spark, rows):
     """Documents that differ only in language, symbols per thousand characters and label."""
     schema = "doc_id long, lang string, symbols long, quality int"
     given = spark.createDataFrame([(number, *row) for number, row in enumerate(rows)], schema)
-    measures = {"word_chars": F.lit(1_000), "n_symbols": F.col("symbols"), "base_failed": F.lit(False)}
+    measures = {"word_chars": F.lit(1_000), "n_symbols": F.col("symbols")}
+    measures |= {"base_failed": F.lit(False)}
     return given.withColumns(dict.fromkeys(MEASURES, F.lit(0)) | measures)
 
 
 def test_measures_equal_those_from_plain_counting(spark):
     dice = random.Random(1)
-    pieces = ["a", "A", "b", "é#", "<|>", " ", " ", " ", "\n", "\r\n", " "]
+    pieces = ["a", "A", "b", "é#", "<|>", " ", " ", " ", "\n", "\r\n", "\u00a0"]
     texts = ["".join(dice.choices(pieces, k=dice.randrange(400))) for _ in range(300)]
     texts += [*ODD_TEXTS, "a a a a", "a b c", "a b c", prose(dice, 49), prose(dice, 600_000)]
     expected = [plain.quality_measures(text) for text in texts]
@@ -36,12 +37,13 @@ def test_the_binomial_tail_is_exact(count):
 
 
 def test_each_stratum_gets_its_own_cutoff_once_enough_labels_certify_it(spark):
-    # Three strata and five rules leave a level of 0.05 / 15, which 0.95 ** n undercuts from n = 112.
+    # Three strata and five rules leave a level of 0.05 / 15, which takes 112 good labels.
     rows = [("prose", 10, 1)] * 112 + [("prose", 200, 0), (None, 900, 0), ("rare", 900, 0)]
     rows += [(None, 300, 1)] * 112 + [("rare", 10, 1)] * 111 + [("rare", 10, None)]
     holdout = measured(spark, rows)
     cutoffs = calibrate_cutoffs(holdout.union(holdout), holdout)
-    assert by_id(cutoffs.table, "symbols", key="stratum") == {"prose": 0.104, None: 0.6, "rare": None}
+    chosen = by_id(cutoffs.table, "symbols", key="stratum")
+    assert chosen == {"prose": 0.104, None: 0.6, "rare": None}
 
     new = [("prose", 104, None), ("prose", 105, None), (None, 500, None), ("unseen", 999, None)]
     assert by_id(judge_quality(measured(spark, new), cutoffs), "kept", "failed_rules") == {

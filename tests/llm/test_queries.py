@@ -64,7 +64,8 @@ def sql_rows(data_dir, name):
 @pytest.fixture(scope="module")
 def odd_rows():
     long = prose(random.Random(1), 60)
-    return [*enumerate(ODD_TEXTS), (20, long), (20, long), (20, "other"), (None, long), (None, None)]
+    odd_ids = [(20, long), (20, long), (20, "other"), (None, long), (None, None)]
+    return [*enumerate(ODD_TEXTS), *odd_ids]
 
 
 @pytest.fixture(scope="module")
@@ -143,7 +144,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         (queries.toxicity_scores, "labels", "toxic", "predicted", 0.93),
     ],
 )
-def test_models_are_accurate_on_held_out_rows(spark, medium_sample, query, table, truth, guess, bar):
+def test_models_are_accurate_on_held_out_rows(
+    spark, medium_sample, query, table, truth, guess, bar
+):
     guesses = by_id(query(spark, medium_sample).where("held_out"), guess)
     ids = column(medium_sample, "documents", "doc_id")
     assert guesses.keys() == {key for key in ids if zlib.crc32(str(key).encode()) % 4 == 2}

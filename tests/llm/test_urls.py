@@ -8,7 +8,7 @@ from spokelake.llm.queries import URL_RULES
 from tests.llm.corpus import PAGES, by_id, table, words
 
 PARSED = {
-    "HTTP://WWW.Example.NET/en/A?x=/de/#y": ("www.example.net", "/en/A", "example.net/en/", "allow"),
+    "HTTP://W.Example.NET/en/A?x=/de/#y": ("w.example.net", "/en/A", "example.net/en/", "allow"),
     "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
     "http://myexample.net/en/": ("myexample.net", "/en/", "net/", "block"),
     "://net/": ("net", "/", "net/", "block"),
