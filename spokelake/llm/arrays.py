@@ -135,6 +135,11 @@ class Words(NamedTuple):
         """The number of words of each text."""
         return np.diff(self.bounds)
 
+    def gather(self, by_entry: pa.ListArray) -> pa.ListArray:
+        """Given a list per vocabulary entry, string together those of each text's words."""
+        by_word = by_entry.take(self.codes)
+        return lists(by_word.flatten(), by_word.offsets.to_numpy()[self.bounds])
+
 
 def folding(kept_ascii: str | None = None) -> bytes:
     """A byte table that lower-cases A-Z, then blanks all ASCII but ``kept_ascii``, if given."""

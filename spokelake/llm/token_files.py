@@ -9,10 +9,7 @@ Row groups and pages are small and carry Parquet's column and offset indexes. A
 gets the counts without touching an id, and a range of documents or tokens from a few pages.
 """
 
-import functools
-import itertools
-import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Literal
@@ -22,18 +19,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from spokelake.llm import arrays, runtime
 from spokelake.llm.tables import part_starts, sized
-from spokelake.llm.word_cache import WordCache
+from spokelake.llm.tokenizing import BatchTokenizer, batch_tokenizer
 from spokelake.sources import folders
 
 _TOKENS_SCHEMA = "shard int, doc_id long, offset long, n_tokens long, token_ids array<int>"
 _SHARDS_SCHEMA = "shard int, part_size long, part_start long"
 
-_SPACING_PROBE = " It's one,  two\tTHREE\n\n4 5 . été\r\n\x0b\x0c- end "
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -84,7 +78,7 @@ class TokenFiles:
         end_id: int,
         layout: Layout = Layout(),
     ) -> "TokenFiles":
-        """Encode every row's whole ``text``, append ``end_id``, and store the ids at a new location.
+        """Encode every row's whole ``text``, append ``end_id``, and store it at a new location.
 
         ``tokenizer_file`` is a file of the ``tokenizers`` library that the driver can read. No
         special tokens are added, and nothing is padded or truncated. A null text is an empty one.
@@ -94,7 +88,7 @@ class TokenFiles:
         definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
         def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _encode_shard(batches, _encoder(definition.value), end_id)
+            return _encode_shard(batches, batch_tokenizer(definition.value), end_id)
 
         texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
         ordered = texts.orderBy("doc_id", "tie").drop("tie")
@@ -114,12 +108,11 @@ class TokenFiles:
         return self._placed(self._tokens())
 
     def read_range(self, first: int, end: int) -> DataFrame:
-        """Like `read`, cut to the stream's tokens from ``first`` up to but not including ``end``."""
+        """Like `read`, cut to the stream's tokens from ``first`` to just before ``end``."""
         shard_start, shard, offset = F.col("part_start"), F.col("shard"), F.col("offset")
         touched = (shard_start < end) & (shard_start + F.col("part_size") > first)
-        low, high, last_start = (
-            self._shards().where(touched).agg(F.min(shard), F.max(shard), F.max(shard_start)).first()
-        )
+        extent = self._shards().where(touched).agg(F.min(shard), F.max(shard), F.max(shard_start))
+        low, high, last_start = extent.first()
         if low is None or first >= end:
             return self.read().limit(0)
         before_end = (shard < high) | ((shard == high) & (offset < end - last_start))
@@ -143,36 +136,12 @@ class TokenFiles:
         return self.spark.read.schema(_SHARDS_SCHEMA).parquet(f"{self.location}/shards")
 
 
-@functools.lru_cache(maxsize=1)
-def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
-    """Encode by the word if the tokenizer drops white space, which is much faster; else whole."""
-    # Spark gives a task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-
-    def encode_whole(texts: pa.Array) -> pa.ListArray:
-        encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        flat = np.fromiter(itertools.chain.from_iterable(ids), np.int32)
-        return arrays.lists(flat, arrays.bounds_of(np.fromiter(map(len, ids), np.int64)))
-
-    cache = WordCache(encode_whole)
-
-    def encode_by_word(texts: pa.Array) -> pa.ListArray:
-        return cache.encode(arrays.split_words(texts))
-
-    probe = pa.array([_SPACING_PROBE])
-    return encode_by_word if encode_by_word(probe).equals(encode_whole(probe)) else encode_whole
-
-
 def _encode_shard(
-    batches: Iterator[pa.RecordBatch], encode: Callable[[pa.Array], pa.ListArray], end_id: int
+    batches: Iterator[pa.RecordBatch], tokenizer: BatchTokenizer, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     shard, written = TaskContext.get().partitionId(), 0
     for batch, texts in runtime.text_batches(batches):
-        encoded = encode(texts)
+        encoded = tokenizer.encode(texts)
         sizes = encoded.value_lengths().to_numpy().astype(np.int64)
         ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(sizes), end_id)
         bounds = arrays.bounds_of(sizes + 1)

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 from spokelake.llm import arrays
 
-_CACHE_BYTES = 48 << 20
+_CACHE_BYTES = 32 << 20
 
 
 class WordCache:
@@ -24,8 +24,7 @@ class WordCache:
 
     def encode(self, words: arrays.Words) -> pa.ListArray:
         """The ids of each text: those of its words, one after the other."""
-        by_word = self._look_up(words.vocabulary).take(words.codes)
-        return arrays.lists(by_word.flatten(), by_word.offsets.to_numpy()[words.bounds])
+        return words.gather(self._look_up(words.vocabulary))
 
     def _look_up(self, vocabulary: pa.Array) -> pa.ListArray:
         places = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
