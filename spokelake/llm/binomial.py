@@ -1,5 +1,6 @@
 """Exact binomial probabilities."""
 
+import bisect
 import math
 
 import numpy as np
@@ -27,6 +28,12 @@ def lower_tail(count: int, trials: int, chance: float) -> float:
     return total
 
 
+def critical_count(trials: int, chance: float, level: float) -> int:
+    """The smallest count whose `lower_tail` exceeds the level."""
+    counts = range(trials + 1)
+    return bisect.bisect_right(counts, level, key=lambda count: lower_tail(count, trials, chance))
+
+
 def _log_probability(count: int, trials: int, chance: float) -> float:
     ways = math.lgamma(trials + 1) - math.lgamma(count + 1) - math.lgamma(trials - count + 1)
     return ways + count * math.log(chance) + (trials - count) * math.log1p(-chance)

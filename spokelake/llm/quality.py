@@ -2,7 +2,7 @@
 
 Each rule rejects a document whose share of something (symbols, capitals, repeats and so on) exceeds
 a cutoff. Cutoffs are chosen per stratum, such as a language, from labelled documents on which
-nothing else was fitted. An exact binomial test must certify a cutoff before it can be chosen.
+nothing else was fitted. An exact binomial bound limits how deep they may cut.
 """
 
 import string
@@ -76,23 +76,27 @@ def calibrate_cutoffs(
 ) -> Cutoffs:
     """Choose cutoffs from measured documents and their ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
-    With probability ``confidence``, no rule rejects more than ``max_false_rejection`` of the good
-    documents of any stratum that pass the base rules. A rule's cutoffs are tested in a fixed
-    sequence from the most lenient, which needs no correction; across rules and strata the level is
-    divided (Bonferroni). Among the certified cutoffs the one with the fewest errors on the labels
-    is taken, and of equal ones the middle, so that the real loss is usually far below the bound.
+    With probability ``confidence``, in no stratum do the rules together reject more than
+    ``max_false_rejection`` of the good documents that pass the base rules.
 
-    A rule stays off where the good labels are too few to certify it, or where it would not help.
-    Null is a stratum of its own. Null labels are passed over, and a repeated ``doc_id`` counts once
-    per stratum, with its worst measures.
+    The good labelled documents cut a stratum into statistically equivalent blocks (Tukey, 1947),
+    and a cutoff that loses k of them rejects at most k + 1 blocks. The exact binomial tail says how
+    many blocks a stratum may lose, at a level divided among the strata (Bonferroni). The rules
+    share those blocks in their listed order. Each then takes, of the cutoffs that its share allows,
+    the one with the fewest errors on the labels and of equal ones the middle. So the real loss is
+    usually far below the bound.
+
+    A rule stays off where the good labels are too few to give it a block, or where it would not
+    help. Null is a stratum of its own. Null labels are passed over, and a repeated ``doc_id``
+    counts once per stratum, with its worst measures.
     """
     if not (0 < max_false_rejection < 1 and 0 < confidence < 1):
         raise ValueError("max_false_rejection and confidence must lie strictly between 0 and 1")
     runtime.prepare(measured.sparkSession)
     with Scratch(measured.sparkSession, "calibration") as scratch:
         histograms = scratch.save(_histograms(measured, labels, stratum_column, scratch))
-        tests = histograms.select("stratum").distinct().count() * len(RULES)
-        level = (1 - confidence) / max(tests, 1)
+        strata = histograms.select("stratum").distinct().count()
+        level = (1 - confidence) / max(strata, 1)
 
         def choose(histogram: pa.Table) -> pa.Table:
             cutoff = pa.array([_best_cutoff(histogram, max_false_rejection, level)], pa.float64())
@@ -151,13 +155,12 @@ def _best_cutoff(histogram: pa.Table, risk: float, level: float) -> float | None
     steps = histogram["step"].to_numpy()
     good, bad = (np.bincount(steps, histogram[n].to_numpy(), _STEPS + 1) for n in ("good", "bad"))
     lost, caught = good.sum() - good.cumsum(), bad.sum() - bad.cumsum()
-    strictest, trials = _STEPS, int(good.sum())
-    while strictest and binomial.lower_tail(int(lost[strictest - 1]), trials, risk) <= level:
-        strictest -= 1
-    benefit = (caught - lost)[strictest:]
+    blocks = binomial.critical_count(int(good.sum()), risk, level)
+    own_blocks = len(range(list(RULES).index(histogram["rule"][0].as_py()), blocks, len(RULES)))
+    benefit = np.where(lost < own_blocks, caught - lost, 0)
     if benefit.max() <= 0:
         return None
-    best = strictest + np.flatnonzero(benefit == benefit.max())
+    best = np.flatnonzero(benefit == benefit.max())
     return best[len(best) // 2] / _STEPS
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokelake.llm import binomial
-from spokelake.llm.quality import MEASURES, calibrate_cutoffs, judge_quality, measure_quality
+from spokelake.llm.quality import MEASURES, RULES, calibrate_cutoffs, judge_quality, measure_quality
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, table
 
@@ -37,9 +37,9 @@ def test_the_binomial_tail_is_exact(count):
 
 
 def test_each_stratum_gets_its_own_cutoff_once_enough_labels_certify_it(spark):
-    # Three strata and five rules leave a level of 0.05 / 15, which takes 112 good labels.
-    rows = [("prose", 10, 1)] * 112 + [("prose", 200, 0), (None, 900, 0), ("rare", 900, 0)]
-    rows += [(None, 300, 1)] * 112 + [("rare", 10, 1)] * 111 + [("rare", 10, None)]
+    # Three strata leave a level of 0.05 / 3, which 0.95 ** n undercuts from 80 good labels on.
+    rows = [("prose", 10, 1)] * 80 + [("prose", 200, 0), (None, 900, 0), ("rare", 900, 0)]
+    rows += [(None, 300, 1)] * 80 + [("rare", 10, 1)] * 79 + [("rare", 10, None)]
     holdout = measured(spark, rows)
     cutoffs = calibrate_cutoffs(holdout.union(holdout), holdout)
     chosen = by_id(cutoffs.table, "symbols", key="stratum")
@@ -54,13 +54,17 @@ def test_each_stratum_gets_its_own_cutoff_once_enough_labels_certify_it(spark):
     }
 
 
-def test_the_bound_holds_where_the_labels_alone_would_cut_much_deeper(spark):
+def test_the_joint_bound_holds_where_the_labels_alone_would_cut_much_deeper(spark):
     dice, rows = random.Random(1), []
     for stratum in map(str, range(30)):
-        rows += [(stratum, dice.randint(1, 1_000), 1) for _ in range(500)]
-        rows += [(stratum, dice.randint(501, 1_000), 0) for _ in range(700)]
-    holdout = measured(spark, rows)
+        for label, least in [(1, 1)] * 500 + [(0, 501)] * 700:
+            rows.append((len(rows), stratum, label, *(dice.randint(least, 1_000) for _ in RULES)))
+    parts, wholes = zip(*RULES.values())
+    holdout = spark.createDataFrame(rows, ["doc_id", "lang", "quality", *parts]).withColumns(
+        dict.fromkeys(wholes, F.lit(1_000)) | {"base_failed": F.lit(False)}
+    )
     cutoffs = calibrate_cutoffs(holdout, holdout, max_false_rejection=0.1)
-    true_losses = [1 - row.symbols for row in cutoffs.table.collect()]
+    # The good documents' shares are uniform, and a rule that is off passes them all.
+    true_losses = [1 - math.prod(row[1:]) for row in cutoffs.table.fillna(1.0).collect()]
     assert len(true_losses) == 30
     assert 0.02 < min(true_losses) and max(true_losses) <= 0.1
