@@ -45,6 +45,7 @@ _RAW_TEXT_TAGS = "iframe noembed noframes noscript script style textarea title".
 _UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_CONTAINER_TAGS = _FURNITURE_TAGS | frozenset("article div main section td".split())
 _ENDED_BY_SIBLING = frozenset("a dd dt li p td th".split())
 
 # Words in a class, id or role that mark what stands around an article, and the article itself.
@@ -113,8 +114,9 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 class _Context(NamedTuple):
-    """What the open elements say about the text inside them."""
+    """What the open elements say about their text. A ``container`` is named by its position."""
 
+    container: int = 0
     unseen: bool = False
     furniture: bool = False
     article: bool = False
@@ -128,7 +130,7 @@ class _Block(NamedTuple):
     context: _Context
 
 
-def _enter(outer: _Context, tag: str, attributes: str) -> _Context:
+def _enter(outer: _Context, tag: str, attributes: str, position: int) -> _Context:
     given = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(given.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
     plain = (name for name in names if not _LAYOUT_SWITCH.search(name))
@@ -141,6 +143,7 @@ def _enter(outer: _Context, tag: str, attributes: str) -> _Context:
     is_frame = is_main or tag in ("html", "body")
     hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style", "")) is not None
     return _Context(
+        container=position if marks or tag in _CONTAINER_TAGS else outer.container,
         unseen=outer.unseen or tag in _UNSEEN_TAGS or (hidden and not is_frame),
         furniture=not is_frame and (outer.furniture or bool(marks)),
         article=outer.article or is_main or not _ARTICLE_NAMES.isdisjoint([tag, *names]),
@@ -173,17 +176,17 @@ class _Segmenter:
             elif tag in _RAW_TEXT_ENDS:
                 position = _RAW_TEXT_ENDS[tag].search(page, position).end()
             elif tag and tag not in _VOID_TAGS:
-                self._begin(tag, markup["attributes"])
+                self._begin(tag, markup["attributes"], position)
         self._add_text(page[position:])
         yield from self._end_block()
 
-    def _begin(self, tag: str, attributes: str) -> None:
+    def _begin(self, tag: str, attributes: str, position: int) -> None:
         innermost = self._open[-1][0]
         follows_paragraph = innermost == "p" and tag in _BLOCK_TAGS
         if follows_paragraph or (tag == innermost and tag in _ENDED_BY_SIBLING):
             self._close(innermost)
         if tag not in _UNSEEN_TAGS or not attributes.endswith("/"):
-            self._open.append((tag, _enter(self._open[-1][1], tag, attributes)))
+            self._open.append((tag, _enter(self._open[-1][1], tag, attributes, position)))
             self._open_counts[tag] += 1
 
     def _close(self, tag: str) -> None:
@@ -216,8 +219,8 @@ class _Label(enum.Enum):
     SHORT = enum.auto()
 
 
-def _judge_alone(block: _Block, rules: BlockRules, page_has_article: bool) -> _Label:
-    if block.context.furniture or (page_has_article and not block.context.article):
+def _judge_alone(block: _Block, rules: BlockRules) -> _Label:
+    if block.context.furniture:
         return _Label.BAD
     is_headline = block.context.article and block.context.heading
     if block.link_density > rules.max_link_density and not is_headline:
@@ -233,34 +236,44 @@ def _judge_alone(block: _Block, rules: BlockRules, page_has_article: bool) -> _L
     return _Label.NEAR_GOOD if plausible else _Label.BAD
 
 
-def _follows_good(labels: Iterable[_Label], edge_is_good: bool) -> list[bool]:
-    """Tell for each block whether the nearest decided block before it is good."""
-    seen, good = [], edge_is_good
-    for label in labels:
-        seen.append(good)
+class _Neighbour(NamedTuple):
+    good: bool
+    container: int | None = None
+
+
+def _decided_before(judged: Iterable[tuple[_Block, _Label]], edge: _Neighbour) -> list[_Neighbour]:
+    """Give each block the nearest decided one before it."""
+    seen, nearest = [], edge
+    for block, label in judged:
+        seen.append(nearest)
         if label in (_Label.GOOD, _Label.BAD):
-            good = label is _Label.GOOD
+            nearest = _Neighbour(label is _Label.GOOD, block.context.container)
     return seen
 
 
+def _inherits_good(block: _Block, before: _Neighbour, after: _Neighbour) -> bool:
+    """Neighbours in a short block's own box outrank others, and a heading goes with its text."""
+    close = [side for side in (before, after) if side.container == block.context.container]
+    agreed = all(side.good for side in close or (before, after))
+    return agreed or (block.context.heading and after.good)
+
+
 def _main_blocks(blocks: list[_Block], rules: BlockRules) -> list[str]:
-    in_article = [block.context.article and not block.context.furniture for block in blocks]
-    has_article = any(in_article)
-    judged = [(block, _judge_alone(block, rules, has_article)) for block in blocks]
-    if has_article:
-        # Only the article's blocks are neighbours, and its edges vouch for what lies next to them.
-        judged = [pair for pair, inside in zip(judged, in_article) if inside]
-    labels = [label for _, label in judged]
+    article = [block for block in blocks if block.context.article and not block.context.furniture]
+    # A marked article is all that counts, and its edges vouch for what lies next to them.
+    judged = [(block, _judge_alone(block, rules)) for block in article or blocks]
+    edge = _Neighbour(good=bool(article))
+    nothing_good = all(label is not _Label.GOOD for _, label in judged)
     for ambiguous in (_Label.NEAR_GOOD, _Label.SHORT):
-        nothing_better = ambiguous is _Label.NEAR_GOOD and _Label.GOOD not in labels
-        before = _follows_good(labels, has_article)
-        after = _follows_good(reversed(labels), has_article)[::-1]
-        for at, (block, _) in enumerate(judged):
-            if labels[at] is not ambiguous:
+        sides = zip(_decided_before(judged, edge), _decided_before(reversed(judged), edge)[::-1])
+        for at, ((block, label), (before, after)) in enumerate(zip(judged, sides)):
+            if label is not ambiguous:
                 continue
-            if ambiguous is _Label.NEAR_GOOD or has_article:
-                good = before[at] or after[at] or nothing_better
+            if ambiguous is _Label.NEAR_GOOD:
+                good = before.good or after.good or nothing_good
+            elif article:
+                good = before.good or after.good
             else:
-                good = after[at] and (before[at] or block.context.heading)
-            labels[at] = _Label.GOOD if good else _Label.BAD
-    return [block.text for (block, _), label in zip(judged, labels) if label is _Label.GOOD]
+                good = _inherits_good(block, before, after)
+            judged[at] = block, _Label.GOOD if good else _Label.BAD
+    return [block.text for block, label in judged if label is _Label.GOOD]

@@ -14,7 +14,8 @@ CASES = {
     "empty": ("", []),
     "short between good blocks": (f"<p>{LONG}<p>Indeed.<p>{LONG}", [LONG, "Indeed.", LONG]),
     "short between bad blocks": (f"{MENU}<p>Log in</p>{MENU}<p>{LONG}", [LONG]),
-    "short at the edge": (f"{MENU}<p>Today</p><p>{LONG}</p><p>Print</p>{MENU}", [LONG]),
+    "short in another box": (f"{MENU}<div>Today</div><p>{LONG}</p><div>Print</div>", [LONG]),
+    "short in the same box": (f"{MENU}<div><p>So<p>{LONG}<p>End</div>Print", ["So", LONG, "End"]),
     "heading before good": (f"{MENU}<h2>Rides</h2><p>{LONG}", ["Rides", LONG]),
     "near-good beside good": (f"<p>{LONG}<p>So:<p>{MEDIUM}</p>{MENU}", [LONG, "So:", MEDIUM]),
     "near-good among bad": (f"<p>{LONG}</p>{MENU}<p>{MEDIUM}</p>{MENU}", [LONG]),
