@@ -6,7 +6,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from importlib import resources
-from importlib.resources.abc import Traversable
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark import SparkContext
@@ -45,7 +45,7 @@ def _archive_library(spark: SparkSession) -> str:
     return file_system.makeQualified(path).toUri().toString()
 
 
-def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
+def _modules(folder: Path | zipfile.Path, prefix: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
         if entry.is_dir():
             yield from _modules(entry, f"{prefix}/{entry.name}")

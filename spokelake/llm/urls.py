@@ -15,10 +15,10 @@ from spokelake.sources.scratch import Scratch
 
 ALLOW, BLOCK = "allow", "block"
 
-# Words that mark the hosts of gambling, pill selling, adult and tracking sites.
-SPAM_TERMS = (
-    "ads adserver bet bets betting casino jackpot pills poker porn slots tracker viagra xxx".split()
-)
+# Words that mark the hosts of gambling, pill selling, adult, tracking and spamming sites.
+SPAM_TERMS = """
+    ads adserver bet bets betting casino jackpot pills poker porn slots spam tracker viagra xxx
+""".split()
 
 # Statistics are kept for the last one, two and three labels of a host.
 _SUFFIX_DEPTHS = (1, 2, 3)
