@@ -145,3 +145,17 @@ def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document's text without the runs of lines that stand earlier in the corpus."""
     docs = source_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_runs(docs, find_repeated_runs(docs))
+
+
+QUERIES = (
+    language_mixtures,
+    page_main_text,
+    url_verdicts,
+    near_duplicate_groups,
+    toxicity_scores,
+    benchmark_overlap,
+    token_file_digests,
+    document_quality,
+    piece_encoding,
+    line_deduplication,
+)

@@ -14,6 +14,8 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from spokelake.llm import queries
+from spokelake.llm.__main__ import main
+from spokelake.llm.queries import QUERIES
 from tests.comparing import in_order, rows_of
 from tests.llm import corpus, plain
 from tests.llm.corpus import ODD_TEXTS, arrow_table, by_id, prose
@@ -25,18 +27,6 @@ SCHEMAS = {
     "pages": corpus.PAGES,
     "benchmark": corpus.BENCHMARK,
 }
-QUERIES = [
-    queries.language_mixtures,
-    queries.page_main_text,
-    queries.url_verdicts,
-    queries.near_duplicate_groups,
-    queries.toxicity_scores,
-    queries.benchmark_overlap,
-    queries.token_file_digests,
-    queries.document_quality,
-    queries.piece_encoding,
-    queries.line_deduplication,
-]
 CLASHING = "digest kept label count score n_words n_lines_removed removed _result _finding _lines"
 
 
@@ -197,3 +187,9 @@ def test_token_checksums_are_those_of_the_librarys_ids(spark, small_sample):
     checksums = [zlib.crc32(np.array(ids, "<u4")) for ids in library_ids(texts.values())]
     found = by_id(queries.token_file_digests(spark, small_sample), "ids_crc32")
     assert found == dict(zip(texts, checksums))
+
+
+def test_the_command_line_writes_a_result(spark, monkeypatch, odd_tables, odd_rows, tmp_path):
+    monkeypatch.setattr("spokelake.llm.__main__.build_session", lambda master: spark)
+    main(["benchmark_overlap", "--data", odd_tables, "--output", str(tmp_path / "result")])
+    assert pq.read_table(tmp_path / "result").num_rows == len(odd_rows)
