@@ -5,11 +5,14 @@ holds the other tables. All but the last return the columns that they were given
 names, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokelake.llm import stages
 from spokelake.llm.pieces import encode_pieces
 from spokelake.llm.queries import BENCHMARK_WINDOW_WORDS, PIECE_MODEL, tokenizer_file
+from spokelake.session import build_session
 from spokelake.sources.scratch import Scratch, working_scope
 from spokelake.sources.tables import source_table
 
@@ -59,3 +62,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with working_scope():
                 docs = target.save(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, write its result and remove its working tables."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with one NAME.parquet per table")
+    parser.add_argument("--output", required=True, help="new folder for the encoded corpus")
+    parser.add_argument("--master", help="Spark master, such as local[8]")
+    args = parser.parse_args()
+    with working_scope():
+        run(build_session(args.master), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
