@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokelake.llm.suffix_array import earlier_copies
-from spokelake.llm.tables import ROW_KEY, free_name, join_by_row_key, lookup, row_key, sized
+from spokelake.llm.tables import ROW_KEY, join_by_row_key, lookup, row_key, sized
 from spokelake.sources.scratch import Scratch, materialize
 
 _LINE_HASH = ["hash_a", "hash_b"]
+# So many of a mask's flags take the room of one narrow row.
+_FLAGS_PER_ROW = 64
 _WHITE_SPACE = " \t\x0b\x0c\r"
 
 
@@ -47,21 +49,33 @@ def remove_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
     Every row stays and gains ``n_lines_removed``, which replaces a column of that name. A text
     without runs, a null one among them, is unchanged; one that loses all its lines is empty.
     """
-    lines = F.sequence("first_line", "last_line")
-    removed = F.array_distinct(F.flatten(F.collect_list(lines))).alias("removed")
     by_document, size = Scratch(docs.sparkSession, "removed-lines").save_measured(
-        runs.groupBy(ROW_KEY).agg(removed), rows=F.count("*") + F.sum(F.size("removed")) / 8
+        _masks(runs), rows=F.sum(1 + F.size("mask") / _FLAGS_PER_ROW)
     )
     joined, holder = join_by_row_key(docs, sized(by_document, size["rows"] or 0), "left")
-    removed, split = F.col(holder)["removed"], free_name(joined, "_lines")
-    joined = joined.withColumn(split, F.when(removed.isNotNull(), F.split("text", "\n")))
-    staying = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), removed)
-    shortened = F.array_join(F.transform(staying, lambda number: F.get(split, number)), "\n")
+    mask = F.col(holder)["mask"]
+    staying = F.filter(F.split("text", "\n"), lambda _, line: ~F.get(mask, line).eqNullSafe(True))
+    removed = F.array_size(F.array_remove(mask, False))
     results = {
-        "text": F.when(removed.isNull(), F.col("text")).otherwise(shortened),
-        "n_lines_removed": F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
+        "text": F.when(mask.isNull(), F.col("text")).otherwise(F.array_join(staying, "\n")),
+        "n_lines_removed": F.coalesce(removed, F.lit(0)).cast("long"),
     }
-    return joined.withColumns(results).drop(holder, split)
+    return joined.withColumns(results).drop(holder)
+
+
+def _masks(runs: DataFrame) -> DataFrame:
+    """Tell for each line of a document, up to the end of its last run, whether a run covers it."""
+    first, end = F.col("first_line"), F.col("last_line") + 1
+    before = Window.partitionBy(ROW_KEY).orderBy(first).rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.col("reached")
+    gap = F.array_repeat(F.lit(False), first - reached)
+    flags = F.concat(gap, F.array_repeat(F.lit(True), end - F.greatest(first, reached)))
+    pieces = F.sort_array(F.collect_list(F.struct(first, flags.alias("flags"))))
+    return (
+        runs.withColumn("reached", F.coalesce(F.max(end).over(before), F.lit(0)))
+        .groupBy(ROW_KEY)
+        .agg(F.flatten(pieces["flags"]).alias("mask"))
+    )
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -79,24 +93,34 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _stretches(lines: DataFrame, min_chars: int, scratch: Scratch) -> DataFrame:
-    """The unbroken stretches of repeated lines that could hold a run, numbered in corpus order."""
+    """The unbroken stretches of repeated lines that could hold a run, numbered in corpus order.
+
+    ``totals`` has a running count of characters before each line, and after the last.
+    """
     repeated = lines.groupBy(_LINE_HASH).count().where(F.col("count") > 1)
     ids = repeated.select(*_LINE_HASH, F.monotonically_increasing_id().alias("symbol"))
-    gaps = F.col("place") - F.dense_rank().over(Window.partitionBy(ROW_KEY).orderBy("place"))
-    entries = F.sort_array(F.collect_set(F.struct("line", "chars", "symbol"))).alias("entries")
+    along = Window.partitionBy(ROW_KEY).orderBy("place")
+    counters = {
+        "gaps": F.col("place") - F.row_number().over(along),
+        "total": F.sum("chars").over(along),
+    }
+    entries = F.sort_array(F.collect_list(F.struct("line", "total", "symbol"))).alias("entries")
+    opening = F.min(F.col("total") - F.col("chars")).alias("opening")
     return (
         lines.join(lookup(ids, scratch), _LINE_HASH)
-        .withColumn("gaps", gaps)
+        .drop(*_LINE_HASH)
+        .distinct()
+        .withColumns(counters)
         .groupBy(*ROW_KEY, "gaps")
-        .agg(entries)
-        .where(_total(F.col("entries.chars")) >= min_chars)
+        .agg(entries, opening, F.sum("chars").alias("n_chars"))
+        .where(F.col("n_chars") >= min_chars)
         .orderBy(F.asc_nulls_last("doc_id"), "digest", "gaps")
         .select(
             F.monotonically_increasing_id().alias("sequence"),
             *ROW_KEY,
             F.col("entries.symbol").alias("symbols"),
             F.col("entries.line").alias("lines"),
-            F.col("entries.chars").alias("chars"),
+            F.array_prepend("entries.total", F.col("opening")).alias("totals"),
         )
     )
 
@@ -107,7 +131,7 @@ def _locate(runs: DataFrame, stretches: DataFrame, min_chars: int) -> DataFrame:
         *ROW_KEY,
         F.get("lines", offset).alias("first_line"),
         F.get("lines", end - 1).alias("last_line"),
-        _total(F.slice("chars", offset + 1, end - offset)).alias("n_chars"),
+        (F.get("totals", end) - F.get("totals", offset)).alias("n_chars"),
         "source_sequence",
         "source_offset",
     )
@@ -120,7 +144,3 @@ def _locate(runs: DataFrame, stretches: DataFrame, min_chars: int) -> DataFrame:
         .withColumn("source_line", F.get("lines", F.col("source_offset").cast("int")))
         .drop("source_sequence", "source_offset", "lines")
     )
-
-
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)

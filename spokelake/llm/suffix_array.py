@@ -107,8 +107,11 @@ def common_prefixes(suffixes: DataFrame, sequences: DataFrame) -> DataFrame:
         .join(symbols.toDF("source", "symbols"), "source")
         .select("index", "sequence", "offset", "reach", _prefix("other_offset").alias("other"))
     )
-    end = F.col("offset") + _shared_length(_prefix("offset"), F.col("other"))
-    ends = fetched.join(symbols, "sequence").select("index", "sequence", "offset", end.alias("end"))
+    # Exploding keeps the slice in the join's generated code. Merged with the comparison, which is
+    # interpreted, it would cost every suffix a copy of its whole sequence.
+    own = F.explode(F.array(_prefix("offset")))
+    end = F.col("offset") + _shared_length(F.col("own"), F.col("other"))
+    ends = fetched.join(symbols, "sequence").withColumn("own", own).withColumn("end", end)
     latest = F.last("end", ignorenulls=True).over(Window.partitionBy("sequence").orderBy("offset"))
     return ends.select("index", "sequence", "offset", (latest - F.col("offset")).alias("lcp"))
 

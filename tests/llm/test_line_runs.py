@@ -73,3 +73,14 @@ def test_a_run_is_maximal_and_names_its_source_while_a_lone_short_line_stays(spa
 def test_one_line_repeated_through_a_very_long_text_stays_once(spark):
     docs = table(spark, [(1, "\n".join(["again"] * 20_000))])
     assert by_id(remove_runs(docs, find_repeated_runs(docs)), "text") == {1: "again"}
+
+
+def test_a_very_long_text_of_countless_short_repeats_takes_no_quadratic_time(spark):
+    lines = random.Random(1).choices(["heads", "tails"], k=200_000)
+    seen, covered = set(), set()
+    for start, run in enumerate(plain.windows(lines, 8)):
+        covered.update(range(start, start + 8) if run in seen else ())
+        seen.add(run)
+    docs = table(spark, [(1, "\n".join(lines))])
+    [row] = remove_runs(docs, find_repeated_runs(docs, min_chars=40)).collect()
+    assert row.text.split("\n") == [line for at, line in enumerate(lines) if at not in covered]
