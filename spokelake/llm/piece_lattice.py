@@ -10,7 +10,7 @@ from spokelake.llm import arrays
 from spokelake.llm.piece_vocabulary import PieceVocabulary
 
 _SEPARATOR, _FOREIGN = 0, 1
-_CHARACTERS_AT_ONCE = 250_000
+_CHARACTERS_AT_ONCE = 100_000
 
 
 def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:

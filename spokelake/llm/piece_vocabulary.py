@@ -14,7 +14,7 @@ from spokelake.llm import arrays
 # SentencePiece's stand-in for a space.
 SPACE_MARK = "▁"
 
-_MEMO_BITS = 21
+_MEMO_BITS = 20
 
 
 class PieceVocabulary:

@@ -60,7 +60,7 @@ def per_text(
     prepare(spark)
 
     def in_batches(texts: pa.Array) -> pa.Array:
-        batches = (arrays.well_formed(texts[rows]) for rows in arrays.text_chunks(texts))
+        batches = (arrays.well_formed(texts[rows]) for rows in _bounded(texts))
         return pa.concat_arrays([compute(batch) for batch in batches])
 
     in_batches.__name__ = compute.__name__
@@ -80,5 +80,12 @@ def map_batches(
 def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Cut batches with a ``text`` to a bounded size; give each with its well-formed texts."""
     for batch in batches:
-        for rows in arrays.text_chunks(batch["text"]):
+        for rows in _bounded(batch["text"]):
             yield batch[rows], arrays.well_formed(batch["text"][rows])
+
+
+def _bounded(texts: pa.Array) -> Iterator[slice]:
+    for rows in arrays.text_chunks(texts):
+        yield rows
+        # Arrow would keep what it has freed, and NumPy cannot use that.
+        pa.default_memory_pool().release_unused()

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 from spokelake.llm import arrays
 
-_CACHE_BYTES = 32 << 20
+_CACHE_BYTES = 16 << 20
 
 
 class WordCache:
