@@ -18,7 +18,7 @@ _FLAGS_PER_ROW = 64
 _WHITE_SPACE = " \t\x0b\x0c\r"
 
 
-def find_repeated_runs(docs: DataFrame, min_chars: int = 40) -> DataFrame:
+def find_repeated_runs(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     """List the maximal runs of lines that are later copies and have ``min_chars`` characters.
 
     Lines end at ``\\n`` and are compared without the ASCII white space around them. Blank lines are
