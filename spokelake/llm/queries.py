@@ -89,7 +89,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document and show its offending sentences, learning from labels not held out."""
     docs = source_table(spark, data_dir, "documents").select("doc_id", _held_out(), "text")
-    model = train_toxicity_model(docs, source_table(spark, data_dir, "labels").where(~_held_out()))
+    labels = source_table(spark, data_dir, "labels").where(~_held_out())
+    model = train_toxicity_model(docs.where(~F.col("held_out")), labels)
     return score_toxicity(docs, model, TOXICITY_THRESHOLD).drop("text")
 
 

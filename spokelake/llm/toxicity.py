@@ -55,8 +55,11 @@ def train_toxicity_model(
     """
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         known = lookup(binary_labels(labels, "toxic"), scratch)
-        examples = docs.select("doc_id", "text").join(known, "doc_id")
-        terms = _telling_terms(examples, max_terms)
+        examples, overall = scratch.save_measured(
+            docs.select("doc_id", "text").join(known, "doc_id"),
+            rate=F.avg(F.col("label").cast("int")),
+        )
+        terms = _telling_terms(examples, overall["rate"], max_terms)
 
         def find_terms(texts: pa.Array) -> pa.Array:
             return _find_terms(texts, pa.array(terms, pa.large_string()))
@@ -126,9 +129,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"term": names, "toxic": toxic, "clean": clean}).drop_null()
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms whose documents are toxic most significantly often, the clearest first."""
-    rate = examples.agg(F.avg(F.col("label").cast("int"))).first()[0]
+def _telling_terms(examples: DataFrame, rate: float | None, max_terms: int) -> list[str]:
+    """The terms whose documents are toxic well above the overall rate, the clearest first."""
     if rate in (None, 0, 1):
         return []
     schema = "term string, toxic long, clean long"
