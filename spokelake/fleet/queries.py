@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokelake.days import HISTORY
 from spokelake.fleet import movements, usage
+from spokelake.operators.trips import within
 from spokelake.sources.tables import published_trips
 
 
@@ -74,6 +75,7 @@ def station_midnight_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The docks do not report how full they are, so this stands in for it. A bike counts from its
     arrival until its next start. Beside the next day's ``station_stock_need`` it shows where bikes
-    would run out if staff moved none.
+    would run out if staff moved none. Trips dated before the first day of service come from reset
+    clocks and park no bike.
     """
-    return movements.midnight_stock(published_trips(spark, data_dir), HISTORY)
+    return movements.midnight_stock(within(published_trips(spark, data_dir), HISTORY), HISTORY)

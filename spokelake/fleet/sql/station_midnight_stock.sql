@@ -6,7 +6,7 @@ WITH nights AS (
            CASE WHEN coalesce(duration_minutes, 0) < 43200
                 THEN date - (start_time + to_minutes(greatest(duration_minutes, 0)))::DATE
            END AS days_parked
-    FROM nights JOIN loaded_trips ON partition_date <= date
+    FROM nights JOIN loaded_trips ON partition_date BETWEEN DATE '2023-12-12' AND date
     WHERE bike_id IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY date, bike_id

@@ -90,14 +90,12 @@ class TripLoader:
     def catch_up(self, first_run: str | date, last_run: str | date) -> list[date]:
         """Do those daily runs of a range of whose day the dataset has no row."""
         due = DayRange.of(first_run, last_run).shifted(self.day_offset)
-        missing = set(due) - set(self.dataset.stored_days(due))
-        cut_off = self.dataset.journal.read().archived_before
-        return self.replace_days(day for day in missing if day >= cut_off)
+        return self.replace_days(self._unarchived(set(due) - set(self.dataset.stored_days(due))))
 
     def retry_failed(self, run_log: DataFrame) -> list[date]:
         """Do again the daily runs whose latest load, by the log, did not succeed."""
         run_dates = distinct_days(unfinished_runs(run_log), "run_date")
-        return self.replace_days(map(self._day_of, run_dates))
+        return self.replace_days(self._unarchived(map(self._day_of, run_dates)))
 
     def load_concurrently(
         self, run_dates: Iterable[str | date], at_once: int = MAX_CONCURRENT_RUNS
@@ -110,7 +108,6 @@ class TripLoader:
     def load_all(self) -> None:
         """Make the dataset hold exactly what the source has, on whatever day, in one job."""
         with self._folders.shared():
-            self._refuse_archived(date.min)
             self._refuse_heavy_loss(None)
             self.dataset.replace(self._rows_of(None))
         self._publish()
@@ -119,7 +116,6 @@ class TripLoader:
         """Make these days hold exactly the source's rows; other days' files are not touched."""
         days = sorted(set(days))
         with self._folders.shared():
-            self._refuse_archived(min(days, default=date.max))
             self._refuse_heavy_loss(days)
             for own_days in self._jobs(days):
                 self.dataset.replace(self._rows_of(own_days), own_days)
@@ -142,10 +138,9 @@ class TripLoader:
             with self._folders.exclusive():
                 register_table(self.dataset, self.table)
 
-    def _refuse_archived(self, first_day: date) -> None:
+    def _unarchived(self, days: Iterable[date]) -> list[date]:
         cut_off = self.dataset.journal.read().archived_before
-        if first_day < cut_off:
-            raise ValueError(f"the days before {cut_off} are archived; loading would double them")
+        return [day for day in days if day >= cut_off]
 
     def _refuse_heavy_loss(self, days: list[date] | None) -> None:
         if self.max_loss == 1:

@@ -96,8 +96,11 @@ class TripDataset(PartitionedDataset):
         return dict(files.where(day.isNotNull()).groupBy(day).agg(mark).collect())
 
     def replace(self, rows: DataFrame, keys: Iterable[date] | None = None) -> None:
-        """Replace whole days. A width that was asked for becomes theirs."""
+        """Replace whole days, unless one is archived. A width that was asked for becomes theirs."""
         days = None if keys is None else list(keys)
+        cut_off = self.journal.read().archived_before
+        if any(day < cut_off for day in ([date.min] if days is None else days)):
+            raise ValueError(f"the days before {cut_off} are archived; loading would double them")
         # In this order a job that breaks off never leaves wide ids on a day recorded as narrow.
         if self._asked_bits == 64:
             self.journal.record_width(64, days if self.folder_keys() else None)

@@ -138,3 +138,23 @@ def station_closure_spillover(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stations = raw_table(spark, data_dir, "stations")
     return register.closure_spillover(published_trips(spark, data_dir), stations, HISTORY)
+
+
+def station_register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is missing or wrong in the register of stations, and how many trips each fault touches.
+
+    Distances, neighbours and capacities are only as good as the register. This is the list of
+    entries to mend, best taken by ``trip_ends``.
+    """
+    stations = raw_table(spark, data_dir, "stations")
+    return register.register_faults(published_trips(spark, data_dir), stations)
+
+
+def too_fast_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that would have needed more than 45 km/h even in a straight line.
+
+    The bike went by van, or a station id, a clock or the register's coordinates are wrong. Many
+    such trips at one station point to the last.
+    """
+    stations = raw_table(spark, data_dir, "stations")
+    return register.too_fast(published_trips(spark, data_dir), stations)

@@ -17,6 +17,7 @@ from spokelake.operators.trips import LONGEST_RIDE_MINUTES, within
 from spokelake.schema import PARTITION_DATE, ROUTE
 from spokelake.sources.scratch import Scratch, materialize
 from spokelake.stations.activity import idle_spells
+from spokelake.stations.directory import directory
 from spokelake.stations.flow import stock_need
 
 _FIRST_RADIUS_METRES = 500
@@ -62,16 +63,13 @@ def distance_ridden(trips: DataFrame, stations: DataFrame) -> DataFrame:
     stations.
     """
     start, end = ROUTE
-    positions = as_lookup(located(stations))
     minutes = F.col("duration_minutes")
     is_one_way_ride = minutes.between(1, LONGEST_RIDE_MINUTES) & (F.col(start) != F.col(end))
-    km = F.when(is_one_way_ride, metres_between(F.col("origin"), F.col("destination")) / 1000)
     kind = F.coalesce(clean_label("bike_type"), F.lit("unknown"))
     hours = F.sum(F.when(F.isnotnull("km"), minutes)) / 60
     return (
-        trips.join(positions.toDF(start, "origin"), start, "left")
-        .join(positions.toDF(end, "destination"), end, "left")
-        .withColumn("km", km)
+        _with_km(trips, stations)
+        .withColumn("km", F.when(is_one_way_ride, F.col("km")))
         .groupBy(F.col(PARTITION_DATE).alias("date"), kind.alias("bike_type"))
         .agg(
             F.count("*").alias("ride_count"),
@@ -82,6 +80,47 @@ def distance_ridden(trips: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def too_fast(trips: DataFrame, stations: DataFrame, top_kmh: float = 45) -> DataFrame:
+    """List the rows whose bike cannot have been ridden from the one station to the other in time.
+
+    ``least_kmh`` assumes a straight line, and a minute more than the whole minutes recorded. Rows
+    with a missing or negative duration, or a station that is not located, cannot be judged.
+    """
+    minutes = F.col("duration_minutes")
+    speed = F.when(minutes >= 0, F.col("km") * 60 / (minutes + 1.0))
+    return (
+        _with_km(trips, stations)
+        .select("trip_id", "bike_id", "start_time", *ROUTE, minutes, "km", speed.alias("least_kmh"))
+        .where(F.col("least_kmh") > top_kmh)
+    )
+
+
+def register_faults(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """List each ``fault`` of the register, with the station's ``trip_ends`` and ``last_seen``.
+
+    A station is ``not_listed`` though trips name it, or it is listed but ``never_used``, has
+    ``no_position`` on the globe, a ``shared_position`` with another, or ``no_docks``.
+    """
+    positions = located(stations)
+    crowds = positions.join(positions.groupBy("position").count(), "position")
+    listed = stations.select("station_id", "dock_count", F.lit(True).alias("listed"))
+    trip_ends = F.coalesce(F.col("departures") + F.col("arrivals"), F.lit(0))
+    checks = {
+        "not_listed": F.isnull("listed"),
+        "never_used": trip_ends == 0,
+        "no_position": F.col("listed") & F.isnull("position"),
+        "shared_position": F.col("count") > 1,
+        "no_docks": F.col("listed") & (F.coalesce("dock_count", F.lit(0)) < 1),
+    }
+    faults = F.array_compact(F.array(*(F.when(found, name) for name, found in checks.items())))
+    return (
+        directory(trips)
+        .join(listed.join(crowds, "station_id", "left"), "station_id", "full")
+        .withColumn("fault", F.explode(faults))
+        .select("station_id", "fault", trip_ends.alias("trip_ends"), "last_seen")
+    )
+
+
 def closure_spillover(
     trips: DataFrame,
     stations: DataFrame,
@@ -144,6 +183,17 @@ def nearest_stations(positions: DataFrame, wanted: DataFrame, count: int) -> Dat
     )
 
 
+def _with_km(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Append the straight-line ``km`` between a trip's stations; null unless both are located."""
+    start, end = ROUTE
+    positions = as_lookup(located(stations))
+    return (
+        trips.join(positions.toDF(start, "origin"), start, "left")
+        .join(positions.toDF(end, "destination"), end, "left")
+        .withColumn("km", metres_between(F.col("origin"), F.col("destination")) / 1000)
+    )
+
+
 def _nearest_within(
     origins: DataFrame, candidates: DataFrame, radius: int, count: int
 ) -> DataFrame:

@@ -124,6 +124,10 @@ def test_a_diff_splits_a_placeholder_id_under_sparks_default_rule(spark, configu
         ("plans", "range_backfill"),
         ("plans", "trip_change_upsert"),
         ("plans", "late_trip_merge"),
+        ("plans", "pending_change_impact"),
+        ("plans", "history_archival"),
+        ("stations", "daily_distance_ridden"),
+        ("streaming", "stream_change_upsert"),
         ("quality", "curated_trip_load"),
         ("quality", "undated_trip_placement"),
         ("quality", "source_row_diff"),

@@ -199,6 +199,31 @@ def test_only_rides_between_two_located_stations_have_a_distance(spark):
     ]
 
 
+def test_a_trip_is_too_fast_only_if_a_further_minute_would_not_explain_it(spark):
+    # The stations are 11.1 km apart, which takes 14.8 minutes at 45 km/h.
+    stations = raw(spark, [station(1), station(2, 0.1)], "stations")
+    trips = [trip(minutes=minutes) for minutes in (None, -1, 0, 13, 14, 2**63 - 1)]
+    found = register.too_fast(published(spark, [*trips, trip(minutes=0, route=(1, 3))]), stations)
+    assert rows_of(found.select("duration_minutes", "least_kmh")) == [
+        (0, pytest.approx(6 * KM_PER_DEGREE)),
+        (13, pytest.approx(6 * KM_PER_DEGREE / 14)),
+    ]
+
+
+def test_each_fault_of_the_register_is_listed_with_the_trips_that_it_touches(spark):
+    listed = [station(1), station(2, 999.0, docks=None), station(3, 5.0), station(4, 5.0)]
+    trips = published(spark, [trip(route=route) for route in [(1, 2), (2, 2), (3, 9), (1, None)]])
+    faults = register.register_faults(trips, raw(spark, listed, "stations"))
+    assert rows_of(faults.drop("last_seen")) == [
+        (2, "no_docks", 3),
+        (2, "no_position", 3),
+        (3, "shared_position", 1),
+        (4, "never_used", 0),
+        (4, "shared_position", 0),
+        (9, "not_listed", 1),
+    ]
+
+
 def test_a_closure_shows_in_the_neighbours_daily_starts(spark):
     starts = [(1, 1), (1, 2), (1, 11), (2, 1), *[(2, day) for day in range(3, 12)] * 2]
     trips = [trip(start=str(april(day)), route=(origin, 9)) for origin, day in starts]
