@@ -22,7 +22,7 @@ from spokelake.sources.scratch import Scratch
 
 UNDETERMINED = "und"
 
-# The model takes 1 MB a language, on the driver and in every Python worker.
+# The model takes 1 MB a language, in the calling process and in every Python worker.
 MAX_LANGUAGES = 256
 
 _BUCKET_BITS = 18

@@ -34,10 +34,10 @@ codecs.register_error(_EACH_BYTE, lambda error: ("\ufffd", error.start + 1))
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """Add the ``token_ids`` of each row's whole ``text``, replacing columns of the same names.
 
-    ``model_file`` must be readable by the driver; an unsupported model raises a ``ValueError``.
-    ``n_tokens`` counts the ids, and ``round_trip`` tells whether decoding them gives the text back.
-    It does, unless the text has the character U+2581, which SentencePiece reads as a space. A null
-    text is an empty one and has no ids.
+    ``model_file`` is a local file, which is sent to the executors; an unsupported model raises a
+    ``ValueError``. ``n_tokens`` counts the ids, and ``round_trip`` tells whether decoding them
+    gives the text back. It does, unless the text has the character U+2581, which SentencePiece
+    reads as a space. A null text is an empty one and has no ids.
     """
     model = _share_model(docs.sparkSession, model_file)
 

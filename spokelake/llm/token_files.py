@@ -80,9 +80,10 @@ class TokenFiles:
     ) -> "TokenFiles":
         """Encode every row's whole ``text``, append ``end_id``, and store it at a new location.
 
-        ``tokenizer_file`` is a file of the ``tokenizers`` library that the driver can read. No
-        special tokens are added, and nothing is padded or truncated. A null text is an empty one.
-        Rows without an id come first, and those that share one in the order of their texts' hashes.
+        ``tokenizer_file`` is a local file of the ``tokenizers`` library, which is sent to the
+        executors. No special tokens are added, and nothing is padded or truncated. A null text is
+        an empty one. Rows without an id come first, and those that share one in the order of their
+        texts' hashes.
         """
         spark = docs.sparkSession
         definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))

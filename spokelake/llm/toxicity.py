@@ -47,7 +47,7 @@ def train_toxicity_model(
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
     The ``max_terms`` terms that go with toxic documents most clearly are found from all of them.
-    Weights are then fitted on the driver to a sample, drawn by hash, of about ``max_entries``
+    Weights are then fitted in this process to a sample, drawn by hash, of about ``max_entries``
     entries at most: one per document and one per sentence that has such a term.
 
     Null labels are passed over; of conflicting ones, toxic wins. Without labels of both kinds the
