@@ -46,7 +46,7 @@ _UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg templat
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CONTAINER_TAGS = _FURNITURE_TAGS | frozenset("article div main section td".split())
-_ENDED_BY_SIBLING = frozenset("a dd dt li p td th".split())
+_ENDED_BY_SIBLING = frozenset("a dd dt li td th".split())
 
 # Words in a class, id or role that mark what stands around an article, and the article itself.
 _FURNITURE_NAMES = frozenset(
@@ -181,10 +181,10 @@ class _Segmenter:
         yield from self._end_block()
 
     def _begin(self, tag: str, attributes: str, position: int) -> None:
-        innermost = self._open[-1][0]
-        follows_paragraph = innermost == "p" and tag in _BLOCK_TAGS
-        if follows_paragraph or (tag == innermost and tag in _ENDED_BY_SIBLING):
-            self._close(innermost)
+        if tag in _BLOCK_TAGS and not self._open_counts["button"]:
+            self._close("p")
+        if tag in _ENDED_BY_SIBLING and tag == self._open[-1][0]:
+            self._close(tag)
         if tag not in _UNSEEN_TAGS or not attributes.endswith("/"):
             self._open.append((tag, _enter(self._open[-1][1], tag, attributes, position)))
             self._open_counts[tag] += 1

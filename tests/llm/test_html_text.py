@@ -44,6 +44,7 @@ CASES = {
         ["ab"],
     ),
     "unclosed": ("<nav><ul><li><a href=/>x</nav><article><p><b>a<p>b</i><a href='", ["a", "b"]),
+    "unclosed advert": ("<article><p class=ad><b>Buy<p>a</article>", ["a"]),
     "deep and broken": (
         "<article>" + "<div>" * 50_000 + "</b>" * 50_000 + f"a&#{'9' * 5000};" + "<a " * 50_000,
         ["a\ufffd"],
