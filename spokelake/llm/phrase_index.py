@@ -1,9 +1,10 @@
 """A positional inverted index of a corpus, stored as Parquet, with phrase and proximity search.
 
-The index is divided by document: each ``segment`` covers a few MB of text and has a row per
-``term``, with the gaps between the term's positions. Building it needs no shuffle, and the
-commonest word's list is never longer than a segment. A phrase goes only to the segments that have
-its rarest term.
+The index is divided by document: each row is a ``segment`` that covers a few MB of text, with the
+gaps between the positions of each of its terms. Building it needs no shuffle, and the commonest
+word's list is never longer than a segment. Phrases of a checked size are broadcast and matched
+where the segments are read, so no list is shuffled either. Beyond that size, lists and phrases meet
+in a shuffle, in which a phrase goes only to the segments that have its rarest term.
 
 Words are runs of digits, letters a-z after lower-casing A-Z, and characters beyond ASCII.
 """
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +28,23 @@ from spokelake.sources.scratch import Scratch, materialize
 _WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD_BYTES = arrays.folding(string.ascii_lowercase + string.digits)
 
+# Phrases up to this size, counted as an Arrow table, are sent to every executor.
+BROADCAST_BYTES = 16 << 20
+_OFFSET_BYTES = 4
+
 _SCHEMA = (
-    "segment long, term string, frequency int, gaps binary,"
+    "segment long, lists array<struct<term: string, frequency: int, gaps: binary>>,"
     " documents array<struct<doc_id: long, digest: long, n_words: long>>"
 )
+# A reader holds a row group at once, so the writer must end one after a few segments.
+_LAYOUT = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(4 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+}
 
 
 def index_words(text: Column | str) -> Column:
@@ -48,8 +63,7 @@ class PhraseIndex:
     def build(cls, docs: DataFrame, location: str) -> "PhraseIndex":
         """Index every row's whole ``text`` at a location that does not exist yet."""
         rows = runtime.map_batches(docs.select(*row_key(), "text"), _index_segments, _SCHEMA)
-        options = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
-        rows.write.options(**folders.WRITE_OPTIONS, **options).parquet(location)
+        rows.write.options(**folders.WRITE_OPTIONS, **_LAYOUT).parquet(location)
         return cls(docs.sparkSession, location)
 
     def documents(self) -> DataFrame:
@@ -66,23 +80,45 @@ class PhraseIndex:
         the ``end_word`` after its last, ``n_matches``, and ``n_exact``, those with no word in
         between.
 
-        A task handles one segment and at most about ``block_size`` phrases at a time.
+        A task handles one segment at a time: against all phrases if they fit `BROADCAST_BYTES`,
+        else against about ``block_size`` of them.
         """
+        values = F.array_append("terms", F.coalesce("item_id", F.lit("")))
+        size = F.octet_length(F.array_join(values, "")) + _OFFSET_BYTES * (F.size(values) + 1)
+        with Scratch(self.spark, "phrase-search") as scratch:
+            phrases, measured = scratch.save_measured(
+                phrases.select("item_id", "terms").distinct(), rows=F.count("*"), size=F.sum(size)
+            )
+            if (measured["size"] or 0) <= BROADCAST_BYTES:
+                return materialize(self._match_in_place(phrases, slop))
+            blocks = measured["rows"] // block_size + 1
+            return materialize(self._match_by_shuffle(phrases, slop, blocks, scratch))
+
+    def _match_in_place(self, phrases: DataFrame, slop: int) -> DataFrame:
+        shared = self.spark.sparkContext.broadcast(phrases.toArrow().combine_chunks())
+
+        def match_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _match_segments(batches, shared.value, slop)
+
+        segments = self._rows().select("segment", "lists")
+        return runtime.map_batches(segments, match_segments, postings.SPAN_SCHEMA)
+
+    def _match_by_shuffle(
+        self, phrases: DataFrame, slop: int, blocks: int, scratch: Scratch
+    ) -> DataFrame:
         runtime.prepare(self.spark)
 
         def match_segment(probes: pa.Table, lists: pa.Table) -> pa.Table:
             return postings.match_phrases(probes, lists, slop)
 
-        with Scratch(self.spark, "phrase-search") as scratch:
-            phrases, count = scratch.save_counted(phrases.select("item_id", "terms").distinct())
-            block = F.pmod(F.xxhash64("terms"), F.lit(count // block_size + 1))
-            uses = phrases.select("*", block.alias("block"), F.explode("terms").alias("term"))
-            with_ends = F.explode(F.array("term", F.lit(postings.DOCUMENT_ENDS))).alias("term")
-            wanted = lookup(uses.select(with_ends, "block").distinct(), scratch)
-            lists = self._rows().drop("documents").join(wanted, "term")
-            probes = self._probes(uses, lists, scratch)
-            pairs = probes.groupBy("segment", "block").cogroup(lists.groupBy("segment", "block"))
-            return materialize(pairs.applyInArrow(match_segment, postings.SPAN_SCHEMA))
+        block = F.pmod(F.xxhash64("terms"), F.lit(blocks))
+        uses = phrases.select("*", block.alias("block"), F.explode("terms").alias("term"))
+        with_ends = F.explode(F.array("term", F.lit(postings.DOCUMENT_ENDS))).alias("term")
+        wanted = lookup(uses.select(with_ends, "block").distinct(), scratch)
+        lists = self._rows().select("segment", F.inline("lists")).join(wanted, "term")
+        probes = self._probes(uses, lists, scratch)
+        pairs = probes.groupBy("segment", "block").cogroup(lists.groupBy("segment", "block"))
+        return pairs.applyInArrow(match_segment, postings.SPAN_SCHEMA)
 
     def _probes(self, uses: DataFrame, lists: DataFrame, scratch: Scratch) -> DataFrame:
         """Pair each phrase with the segments that have its rarest term."""
@@ -92,7 +128,7 @@ class PhraseIndex:
         anchored, size = scratch.save_measured(
             counted.groupBy("item_id", "terms", "block").agg(rarest), words=F.sum(F.size("terms"))
         )
-        holders = self._rows().select("segment", "term")
+        holders = self._rows().select("segment", F.explode("lists.term").alias("term"))
         return holders.join(sized(anchored, size["words"] or 0), "term").drop("term")
 
     def _rows(self) -> DataFrame:
@@ -104,15 +140,25 @@ def _index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for segment, (batch, texts) in enumerate(runtime.text_batches(batches), first_segment):
         words = arrays.split_words(texts, _WORD_BYTES)
         terms, frequencies, gaps = postings.invert(words)
+        lists = arrays.struct(term=terms, frequency=frequencies, gaps=gaps)
         listed = arrays.struct(**{name: batch[name] for name in ROW_KEY}, n_words=words.sizes)
-        # The first row, that of the documents' ends, also lists the documents.
-        list_bounds = np.append(0, np.full(len(terms), len(listed)))
         yield pa.record_batch(
             {
-                "segment": np.full(len(terms), segment),
-                "term": terms,
-                "frequency": frequencies,
-                "gaps": gaps,
-                "documents": arrays.lists(listed, list_bounds),
+                "segment": np.array([segment]),
+                "lists": arrays.lists(lists, np.array([0, len(lists)])),
+                "documents": arrays.lists(listed, np.array([0, len(listed)])),
             }
         )
+
+
+def _match_segments(
+    batches: Iterator[pa.RecordBatch], phrases: pa.Table, slop: int
+) -> Iterator[pa.RecordBatch]:
+    used = pc.list_flatten(phrases["terms"]).unique().cast(pa.string())
+    wanted = pa.concat_arrays([used, pa.array([postings.DOCUMENT_ENDS])])
+    for batch in batches:
+        for segment, stored in zip(batch["segment"], batch["lists"]):
+            lists = pa.Table.from_struct_array(stored.values)
+            lists = lists.filter(pc.is_in(lists["term"], wanted))
+            probes = phrases.append_column("segment", pa.repeat(segment, len(phrases)))
+            yield from postings.match_phrases(probes, lists, slop).to_batches()

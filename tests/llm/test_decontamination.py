@@ -1,9 +1,10 @@
 import random
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
-from spokelake.llm import tables
+from spokelake.llm import phrase_index, tables
 from spokelake.llm.decontamination import find_passages, measure_contamination
 from spokelake.llm.phrase_index import PhraseIndex
 from tests.comparing import rows_of
@@ -31,11 +32,16 @@ def index(spark, texts, tmp_path_factory):
     return PhraseIndex(spark, location)
 
 
-@pytest.mark.parametrize("broadcast_rows", [250_000, 0])
-def test_overlap_equals_that_from_trying_every_window(
-    spark, monkeypatch, index, texts, broadcast_rows
-):
-    monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
+@pytest.fixture(params=["in place", "by shuffle", "without any broadcast"])
+def each_plan(request, monkeypatch):
+    if request.param != "in place":
+        monkeypatch.setattr(phrase_index, "BROADCAST_BYTES", 0)
+    if request.param == "without any broadcast":
+        monkeypatch.setattr(tables, "BROADCAST_ROWS", 0)
+
+
+@pytest.mark.usefixtures("each_plan")
+def test_overlap_equals_that_from_trying_every_window(spark, index, texts):
     dice = random.Random(2)
     items = [(number % 12, babble(dice, 12)) for number in range(15)]
     items += [(None, "b b"), (20, "a unseen a"), *enumerate(ODD_TEXTS, 100)]
@@ -43,6 +49,7 @@ def test_overlap_equals_that_from_trying_every_window(
     assert by_id(found, "n_words", "n_hit", "item_ids") == plain.contamination(texts, items, 5)
 
 
+@pytest.mark.usefixtures("each_plan")
 @pytest.mark.parametrize(("slop", "block_size"), [(0, 2), (1, 100), (3, 100)])
 def test_proximity_matches_equal_those_from_a_scan(spark, index, texts, slop, block_size):
     phrases = {"x": "a b é 7", "y": "b b b", "z": "7", "w": "d É c"}
@@ -69,3 +76,15 @@ def test_a_passage_with_an_inserted_word_is_found_only_with_slop(spark, tmp_path
     benchmark = table(spark, [(9, "One two three four?")], BENCHMARK)
     assert rows_of(find_passages(index, benchmark)) == []
     assert rows_of(find_passages(index, benchmark, slop=1)) == [(1, "9", 1, 6, 1, 0)]
+
+
+def test_segments_stay_whole_when_a_file_is_read_by_several_tasks(spark, configure, tmp_path):
+    dice = random.Random(3)
+    texts = {key: dice.randbytes(300_000).hex(" ", 3) for key in range(24)}
+    index = PhraseIndex.build(table(spark, texts.items()).coalesce(1), str(tmp_path / "index"))
+    [file] = (tmp_path / "index").glob("*.parquet")
+    assert pq.read_metadata(file).num_row_groups > 1
+    configure({"spark.sql.files.maxPartitionBytes": "2m"})
+    endings = table(spark, [(key, text[-69:]) for key, text in texts.items()], BENCHMARK)
+    found = by_id(measure_contamination(index, endings), "n_hit", "item_ids")
+    assert found == {key: (10, [str(key)]) for key in texts}
