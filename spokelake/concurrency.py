@@ -19,8 +19,12 @@ def run_side_by_side(
 ) -> list[Result]:
     """Run a job per item, so many at once. All run to their end before a failure is raised."""
     with ThreadPoolExecutor(max_workers=at_once) as pool:
-        inheriting = inheritable_thread_target(spark)
-        runs = [pool.submit(copy_context().run, inheriting(job), item) for item in items]
+        # Each wrapping copies the local properties. Spark keeps the running query's id in them, so
+        # jobs that shared one copy would clear each other's.
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
     return [run.result() for run in runs]
 
 
