@@ -1,4 +1,4 @@
-"""Running the analyses by name on a stored dataset, for any of its days.
+"""Running the analyses by name on a stored dataset, for any of its days, archived or not.
 
 The names are those of the ready-made queries, which instead read the source tables with fixed
 parameters.
@@ -15,6 +15,7 @@ from spokelake.demand import riding_time, trends
 from spokelake.fleet import movements, usage
 from spokelake.models import forecast, station_types, unusual
 from spokelake.network import grouping, importance, paths, rebalancing
+from spokelake.plans.history import TripHistory
 from spokelake.quality import completeness, drift, plausibility, repairs, versions
 from spokelake.sketches import estimates
 from spokelake.sources.dataset import TripDataset
@@ -97,7 +98,7 @@ def run_analysis(
     """
     options = options or {}
     _check_options(name, options)
-    trips = dataset.read_published(days)
+    trips = TripHistory(dataset).read_published(days)
     if name in _OF_TRIPS:
         return _OF_TRIPS[name](trips, **options)
     days = days or _stored_range(dataset)
@@ -118,7 +119,7 @@ def _check_options(name: str, options: Mapping[str, float]) -> None:
 
 
 def _stored_range(dataset: TripDataset) -> DayRange:
-    days = dataset.stored_days()
+    days = TripHistory(dataset).stored_days()
     if not days:
         raise ValueError(f"{dataset.root} has no trips, so name the days to report on")
     return DayRange(days[0], days[-1])

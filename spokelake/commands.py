@@ -16,6 +16,7 @@ from spokelake.models.storage import MODELS, load_model, save_model
 from spokelake.operators.trips import with_known
 from spokelake.plans import compaction, merges, reconciliation, rollback, validation
 from spokelake.plans.archive import TripArchive
+from spokelake.plans.history import TripHistory
 from spokelake.plans.id_index import IdIndex
 from spokelake.plans.loads import TripLoader
 from spokelake.quality.curation import store_curated
@@ -84,7 +85,7 @@ def reconcile(spark: SparkSession, args: Namespace) -> None:
     """Show which days are current, stale or not loaded; change nothing."""
     dataset = _dataset(spark, args)
     expected = dataset.prepare(_trips_source(spark, args))
-    _show(reconciliation.reconcile(expected, dataset.read()), args, in_order=True)
+    _show(reconciliation.reconcile(expected, TripHistory(dataset).read()), args, in_order=True)
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
@@ -125,7 +126,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def curate(spark: SparkSession, args: Namespace) -> None:
     """Store a copy of the dataset without repeats and with lost station ids filled in."""
-    curated = store_curated(_dataset(spark, args).read_published(), args.output)
+    curated = store_curated(_history(spark, args).read_published(), args.output)
     _show(curated.groupBy("start_id_source", "end_id_source").count(), args, in_order=True)
 
 
@@ -143,7 +144,7 @@ def report(spark: SparkSession, args: Namespace) -> None:
         _print_days(tallies.refresh(), "counted")
         reports = store_from_tallies(spark, tallies.for_report, args.output)
     else:
-        reports = store_reports(dataset.read_published(), args.output)
+        reports = store_reports(TripHistory(dataset).read_published(), args.output)
     for name, rows in reports.items():
         # Stored rows have no order. The top list goes by its count, the others by their keys.
         by_count = [F.desc("trip_start_count")] if name == "top_start_stations" else []
@@ -187,7 +188,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 def stream_alerts(spark: SparkSession, args: Namespace) -> None:
     """Store an alert for each arriving trip that is unusually long, judged by the dataset."""
     feed, dataset = _arrivals(spark, args, FEED_SCHEMA), _dataset(spark, args)
-    history = dataset.read_published()
+    history = TripHistory(dataset).read_published()
     _run_stream(live.long_trip_alerts(feed, history, args.output, id_bits=dataset.id_bits), args)
 
 
@@ -204,7 +205,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL query in which the dataset is the table 'trips'."""
-    _dataset(spark, args).read_published().createOrReplaceTempView("trips")
+    _history(spark, args).read_published().createOrReplaceTempView("trips")
     _hand_over(spark.sql(args.statement), args)
 
 
@@ -230,8 +231,12 @@ def _dataset(spark: SparkSession, args: Namespace) -> TripDataset:
     return TripDataset.existing(spark, args.dataset, args.id_bits)
 
 
+def _history(spark: SparkSession, args: Namespace) -> TripHistory:
+    return TripHistory(_dataset(spark, args))
+
+
 def _stored_trips(spark: SparkSession, args: Namespace) -> DataFrame:
-    return _dataset(spark, args).read_published(_days(args))
+    return _history(spark, args).read_published(_days(args))
 
 
 def _days(args: Namespace) -> DayRange | None:

@@ -1,17 +1,26 @@
 """Moving old days out of the trip dataset into an archive with one folder per month."""
 
+from __future__ import annotations
+
+from calendar import monthrange
+from collections.abc import Collection
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from spokelake.days import parse_day
 from spokelake.functions.clock import month_start
-from spokelake.operators.lookups import as_lookup
+from spokelake.functions.keys import is_among
+from spokelake.operators.calendar import distinct_days
+from spokelake.operators.lookups import as_lookup, having_ids, join_on_id
 from spokelake.schema import PARTITION_DATE
+from spokelake.sources import folders
 from spokelake.sources.catalog import quoted_name, register_table
 from spokelake.sources.dataset import TripDataset
-from spokelake.sources.partitioned import PartitionedDataset
+from spokelake.sources.journal import ArchiveLink
+from spokelake.sources.partitioned import PartitionedDataset, UnfinishedRewriteError
 from spokelake.sources.scratch import Scratch
 
 _ORIGIN, _MONTH = "archived_from", "archive_month"
@@ -22,7 +31,7 @@ class TripArchive:
 
     Each archived row carries a hash of the file that it came from. A run that stopped after writing
     the archive therefore replaces its own rows the next time, while late rows are added to their
-    day.
+    day. A dataset has one archive and remembers where it is.
     """
 
     def __init__(self, dataset: TripDataset, root: str) -> None:
@@ -31,6 +40,26 @@ class TripArchive:
         self._dataset = dataset
         self._months = PartitionedDataset(dataset.spark, root, schema, [_MONTH])
 
+    @classmethod
+    def of(cls, dataset: TripDataset) -> TripArchive | None:
+        """The dataset's archive, if any day has gone to one.
+
+        It is refused while a day may be in both, and once either folder was moved or copied: a
+        copy of a dataset must not change the original's archive. Archiving again settles both.
+        """
+        link = dataset.journal.read().archive
+        if link is None:
+            return None
+        if not link.is_complete:
+            raise UnfinishedRewriteError(
+                f"an archival of {dataset.root} has not ended; wait for it or run it again"
+            )
+        if not _still_holds(link, dataset):
+            raise FileNotFoundError(
+                f"{dataset.root} or its archive has moved; archive again to say where that is"
+            )
+        return cls(dataset, link.archive_root)
+
     def take_days_before(self, cut_off: str | date) -> list[date]:
         """Move all stored days before the cut-off to the archive, and return them.
 
@@ -39,16 +68,62 @@ class TripArchive:
         dataset meanwhile. From then on, loads leave the days before the cut-off alone.
         """
         dataset, cut_off = self._dataset, parse_day(cut_off)
+        roots = (folders.full_path(dataset.spark, part.root) for part in (dataset, self._months))
+        link, known = ArchiveLink(*roots, is_complete=False), dataset.journal.read()
+        if earlier := known.archive:
+            if earlier.archive_root != link.archive_root and _still_holds(earlier, dataset):
+                raise ValueError(f"{dataset.root} already has an archive: {earlier.archive_root}")
+            if not earlier.is_complete:
+                cut_off = max(cut_off, known.archived_before)
         dataset.complete_rewrites()
-        self._months.complete_rewrites()
+        self.complete_rewrites()
         dataset.journal.record_archival(cut_off)
         days = [day for day in dataset.stored_days() if day < cut_off]
         if days:
+            dataset.journal.record_archive(link)
             self._store(days)
             # As a rewrite, so that a day which is left half emptied is never archived again.
             dataset.rewrite(dataset.read([]), days)
+        if self._months.folder_keys():
+            dataset.journal.record_archive(link._replace(is_complete=True))
         return days
 
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """Read all archived rows, or those of some days without listing other months' files."""
+        self._months.require_writable()
+        if days is None:
+            return self._months.read().select(*self._dataset.columns())
+        cut_off = self._dataset.journal.read().archived_before
+        rows = self._months.read({day.replace(day=1) for day in days if day < cut_off})
+        return rows.where(is_among(PARTITION_DATE, days)).select(*self._dataset.columns())
+
+    def file_marks(self) -> dict[date, int]:
+        """Give each day that the archive may hold the mark of its month's files."""
+        cut_off, marks = self._dataset.journal.read().archived_before, {}
+        for month, mark in self._months.file_marks().items():
+            _, length = monthrange(month.year, month.month)
+            days = (month.replace(day=number + 1) for number in range(length))
+            marks |= {day: mark for day in days if day < cut_off}
+        return marks
+
+    def remove_trips(
+        self, ids: DataFrame, id_count: int, among: Collection[date] | None = None
+    ) -> list[date]:
+        """Take out the rows of each ``trip_id`` in a stored table, and return their days.
+
+        They are looked for on all days, or ``among`` some. Only their months are rewritten.
+        """
+        with Scratch(self._dataset.spark, "archived-trips") as scratch:
+            days = distinct_days(having_ids(self.read(among), ids, id_count, scratch))
+        if months := {day.replace(day=1) for day in days}:
+            staying = join_on_id(self._months.read(months), ids, id_count, "left_anti")
+            self._months.rewrite(staying, months)
+        return days
+
+    def complete_rewrites(self) -> None:
+        """Bring an interrupted rewrite of some months to its end."""
+        self._months.complete_rewrites()
+
     def register(self, name: str) -> None:
         """Register the view ``name`` over the tables ``<name>_dataset`` and ``<name>_archive``.
 
@@ -78,3 +153,8 @@ class TripArchive:
             files = as_lookup(moving.select(_ORIGIN).distinct(), scratch)
             earlier = self._months.read(months).join(files, _ORIGIN, "left_anti")
             self._months.rewrite(earlier.unionByName(moving), months)
+
+
+def _still_holds(link: ArchiveLink, dataset: TripDataset) -> bool:
+    is_own = link.dataset_root == folders.full_path(dataset.spark, dataset.root)
+    return is_own and folders.exists(dataset.spark, link.archive_root)

@@ -8,6 +8,7 @@ from pyspark.sql.types import DateType, LongType, StructType
 
 from spokelake.operators.calendar import distinct_days, number_of_day
 from spokelake.operators.lookups import sized_lookup
+from spokelake.plans.history import TripHistory
 from spokelake.schema import PARTITION_DATE
 from spokelake.sources.dataset import TripDataset
 from spokelake.sources.partitioned import PartitionedDataset
@@ -19,7 +20,7 @@ _SCHEMA = (
 
 
 class IdIndex:
-    """For each day of a dataset, the runs of 4,096 numbers in which it has a trip id.
+    """For each day of a dataset or its archive, the runs of 4,096 numbers in which it has a trip id.
 
     Ids rise with time, so a day has few runs, and a placeholder id adds just one. Each day's runs
     carry a mark of the files that they were taken from. A day whose files have changed, through
@@ -27,7 +28,7 @@ class IdIndex:
     """
 
     def __init__(self, trips: TripDataset, root: str) -> None:
-        self._trips = trips
+        self._trips = TripHistory(trips)
         self._runs = PartitionedDataset(trips.spark, root, _SCHEMA, [PARTITION_DATE])
         self._indexed: dict[date, int] | None = None
 

@@ -1,7 +1,7 @@
 """Merging corrections and late deliveries into the stored trips.
 
-To find where the ids in question lie, the whole dataset is read in that one column. Jobs that merge
-often pass an `IdIndex` instead, and then read only the days that it names.
+To find where the ids in question lie, the whole dataset and its archive are read in that one
+column. Jobs that merge often pass an `IdIndex` instead, and then read only the days that it names.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,8 @@ from spokelake.functions.keys import is_among
 from spokelake.operators.comparison import count_on_each_side
 from spokelake.operators.lookups import as_lookup, having_ids, join_on_id
 from spokelake.operators.trips import as_published, cast_ids, with_known, with_partition_keys
+from spokelake.plans.archive import TripArchive
+from spokelake.plans.history import TripHistory
 from spokelake.plans.id_index import IdIndex
 from spokelake.schema import PARTITION_DATE, TRIP_COLUMNS
 from spokelake.sources.dataset import TripDataset
@@ -45,20 +47,25 @@ def apply_changes(
     values come in as one row. Only days whose rows end up different are rewritten, so applying the
     same changes again touches no file, or completes a merge that was interrupted. Nothing else may
     write to the dataset meanwhile.
+
+    An archived trip leaves the archive. Its new row waits in the dataset for the next archival.
     """
     dataset.complete_rewrites()
+    if archive := TripArchive.of(dataset):
+        archive.complete_rewrites()
     with Scratch(dataset.spark, "changes") as scratch:
         latest, count = scratch.save_counted(latest)
         ids = latest.select("trip_id")
         incoming = _incoming_trips(latest)
-        stored = dataset.read(index and index.days_near(ids, count))
-        outgoing = having_ids(stored, ids, count, scratch)
+        near = index and index.days_near(ids, count)
+        outgoing = having_ids(dataset.read(near), ids, count, scratch)
 
         days = _days_that_differ(outgoing, incoming)
         if days:
             staying = join_on_id(dataset.read(days), ids, count, "left_anti")
             dataset.rewrite(staying.unionByName(incoming, allowMissingColumns=True), days)
-    return days
+        archived_days = archive.remove_trips(ids, count, near) if archive else []
+    return sorted({*days, *archived_days})
 
 
 def merge_changes(
@@ -74,7 +81,7 @@ def merge_late_trips(
     """Append the first delivery of each trip id that is not stored yet, to the trip's own day.
 
     No stored file is rewritten, and merging the same feed again adds nothing. Returns
-    ``added_rows`` for each day that gained any.
+    ``added_rows`` for each day that gained any. An archived trip counts as stored.
     """
     first_deliveries = (
         with_known(as_published(feed, dataset.id_bits), "trip_id")
@@ -85,7 +92,7 @@ def merge_late_trips(
     )
     with Scratch(dataset.spark, "late-trips") as scratch:
         delivered, count = scratch.save_counted(first_deliveries)
-        stored = dataset.read(index and index.days_near(delivered, count))
+        stored = TripHistory(dataset).read(index and index.days_near(delivered, count))
         # A broadcast filter is applied before this step; a join by shuffle gets each id only once.
         stored_ids = stored.select("trip_id").distinct()
         known_ids = having_ids(stored_ids, delivered.select("trip_id"), count, scratch)

@@ -11,6 +11,7 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 from spokelake.functions.keys import is_among
 from spokelake.operators.calendar import listed_days, number_of_day
 from spokelake.operators.tallies import sums, tally
+from spokelake.plans.history import TripHistory
 from spokelake.reports import standard
 from spokelake.reports.store import TIME_REPORTS, Report
 from spokelake.schema import PARTITION_DATE, PARTITION_HOUR, PARTITION_NAMES, PUBLISHED_SCHEMA
@@ -37,7 +38,7 @@ class DailyTallies:
 
     ``totals`` has four small tables: ``hours``, all-time ``routes`` and ``stations``, and ``days``,
     with a mark of the files that each day was counted from. So no job has to say which days it
-    wrote.
+    wrote. Archived days keep counting.
 
     ``by_day`` has each day's own tallies, which are read only to move the totals when that day
     changes. A day has two slots. Its new tallies go to the one that the totals do not rest on, and
@@ -46,7 +47,7 @@ class DailyTallies:
 
     def __init__(self, trips: TripDataset, root: str) -> None:
         stored = partial(PartitionedDataset, trips.spark)
-        self._trips = trips
+        self._trips = TripHistory(trips)
         self._by_day = stored(f"{root}/by_day", _DAY_SCHEMA, [PARTITION_DATE, "slot"])
         self._totals = stored(f"{root}/totals", _TOTAL_SCHEMA, ["kind"])
 

@@ -83,18 +83,6 @@ class TripDataset(PartitionedDataset):
         """The days of which the dataset has a file, and so a row. No file is opened."""
         return [date.fromisoformat(key) for key in self.filled_keys(among)]
 
-    def file_marks(self) -> dict[date, int]:
-        """Give each stored day a mark that changes whenever its files do, opening none."""
-        if not self.folder_keys():
-            return {}
-        with folders.listing_in_bulk(self.spark):
-            files = self.spark.read.load(self.root, format="binaryFile", recursiveFileLookup=True)
-        # Spark plans tasks by the files' sizes, though their contents are not read here.
-        files = files.coalesce(self.spark.sparkContext.defaultParallelism)
-        day = F.regexp_extract("path", f".*/{self.folder_names[0]}=([^/]+)/", 1).try_cast("date")
-        mark = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        return dict(files.where(day.isNotNull()).groupBy(day).agg(mark).collect())
-
     def replace(self, rows: DataFrame, keys: Iterable[date] | None = None) -> None:
         """Replace whole days, unless one is archived. A width that was asked for becomes theirs."""
         days = None if keys is None else list(keys)

@@ -23,6 +23,12 @@ def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def full_path(spark: SparkSession, location: str) -> str:
+    """A location with its file system and from the root, so that it means the same to any job."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Tell whether there is a file or folder at the location."""
     file_system, path = resolve(spark, location)

@@ -1,4 +1,4 @@
-"""What a trip dataset remembers about itself: id widths, further columns and archived days.
+"""What a trip dataset remembers about itself: id widths, further columns and its archive.
 
 Each change is a small JSON file under ``<root>/_journal``, which readers of the trips do not see. A
 dataset that has only ever used the defaults has no journal. Entries are never altered, so jobs that
@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import date
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.types import StructField
@@ -22,6 +22,14 @@ from spokelake.schema import PARTITION_DATE
 from spokelake.sources import folders
 
 
+class ArchiveLink(NamedTuple):
+    """The full paths of a dataset and its archive, and whether the last move of days has ended."""
+
+    dataset_root: str
+    archive_root: str
+    is_complete: bool
+
+
 @dataclass
 class Remembered:
     """The sum of a journal. Ids have ``usual_bits``, and the other width on the ``other_days``."""
@@ -30,6 +38,7 @@ class Remembered:
     other_days: set[date] = field(default_factory=set)
     columns: dict[str, StructField] = field(default_factory=dict)
     archived_before: date = date.min
+    archive: ArchiveLink | None = None
 
     @property
     def widest_bits(self) -> int:
@@ -50,6 +59,8 @@ class Remembered:
             self.columns[entry["column"]["name"].lower()] = StructField.fromJson(entry["column"])
         elif "archived_before" in entry:
             self.archived_before = date.fromisoformat(entry["archived_before"])
+        elif "archive" in entry:
+            self.archive = ArchiveLink(**entry["archive"])
         elif entry["days"] is None:
             self.usual_bits, self.other_days = entry["id_bits"], set()
         elif entry["id_bits"] == self.usual_bits:
@@ -92,6 +103,11 @@ class Journal:
         if cut_off > self.read().archived_before:
             self._add({"archived_before": str(cut_off)})
 
+    def record_archive(self, link: ArchiveLink) -> None:
+        """Record where the archived days are."""
+        if link != self.read().archive:
+            self._add({"archive": link._asdict()})
+
     def _entries(self) -> list[str]:
         names = folders.names_in(self._spark, self._folder)
         return sorted(name for name in names if name.endswith(".json"))

@@ -11,6 +11,7 @@ import secrets
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +91,18 @@ class PartitionedDataset:
         named = {f"{self.folder_names[0]}={key}": key for key in self._present(among)}
         return [named[name] for name in folders.holding_files(self.spark, self.root, named)]
 
+    def file_marks(self) -> dict[date, int]:
+        """Give each key, which must be a date, a mark that changes with its files; open none."""
+        if not self.folder_keys():
+            return {}
+        with folders.listing_in_bulk(self.spark):
+            files = self.spark.read.load(self.root, format="binaryFile", recursiveFileLookup=True)
+        # Spark plans tasks by the files' sizes, though their contents are not read here.
+        files = files.coalesce(self.spark.sparkContext.defaultParallelism)
+        day = F.regexp_extract("path", f".*/{self.folder_names[0]}=([^/]+)/", 1).try_cast("date")
+        mark = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return dict(files.where(day.isNotNull()).groupBy(day).agg(mark).collect())
+
     def read(self, keys: Iterable[Key] | None = None) -> DataFrame:
         """Read all rows, or those of some keys without listing the other keys' files."""
         return self._scan(keys)

@@ -233,9 +233,13 @@ def test_own_partition_names_serve_undoing_archiving_and_reports(spark, run, awk
     assert "has no backfill named third" in run(f"undo third {dataset}", status=1)
 
     assert "counted 2024-04-28 to" in run(f"report {dataset} --output {tmp_path}/out --incremental")
+    per_day = rows_of(spark.read.parquet(f"{tmp_path}/out/table=trips_per_day"))
     run(f"archive 2024-04-30 {dataset} --archive {tmp_path}/old --view {view}")
     assert spark.table(view).columns[-3:] == ["day", "hour", "stored_in"]
     assert spark.table(view).count() == len(before)
+    for options in ("", "--incremental"):
+        run(f"report {dataset} --output {tmp_path}/out {options}")
+        assert rows_of(spark.read.parquet(f"{tmp_path}/out/table=trips_per_day")) == per_day
 
 
 @pytest.mark.parametrize("name", ["curated_trip_load", "unusual_trip_scores", "late_trip_merge"])

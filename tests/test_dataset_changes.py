@@ -1,5 +1,6 @@
 """A dataset over its life: wider ids, new columns, the id index, undoing and archiving."""
 
+import shutil
 from datetime import date
 
 import pytest
@@ -7,12 +8,16 @@ from pyspark.sql import functions as F
 
 from spokelake.plans.archive import TripArchive
 from spokelake.plans.compaction import compact
+from spokelake.plans.history import TripHistory
 from spokelake.plans.id_index import IdIndex
 from spokelake.plans.loads import TripLoader
 from spokelake.plans.merges import merge_changes, merge_late_trips
 from spokelake.plans.rollback import undo_backfill, undoable_backfill
+from spokelake.reports import standard
+from spokelake.reports.daily_tallies import DailyTallies
 from spokelake.schema import CHANGE_SCHEMA, TRIP_COLUMNS
 from spokelake.sources.dataset import TripDataset
+from spokelake.sources.partitioned import UnfinishedRewriteError
 from spokelake.streaming.feeds import arriving_files
 from spokelake.streaming.ingest import apply_corrections
 from tests.building import change, delivery, files_under, published, raw, spoil, trip, write_file
@@ -199,3 +204,74 @@ def test_loads_leave_archived_days_alone(spark, spring, tmp_path):
     assert loader.catch_up("2024-04-01", "2024-04-05") == april(4)
     with pytest.raises(ValueError, match="archived"):
         loader.load_day("2024-04-02")
+
+
+def minutes_by_trip(dataset):
+    return rows_of(TripHistory(dataset).read().select("trip_id", "duration_minutes"))
+
+
+@pytest.mark.parametrize("is_indexed", [False, True])
+def test_merges_reach_archived_trips_and_double_none(spark, spring, tmp_path, is_indexed):
+    index = IdIndex(spring, tmp_path / "index") if is_indexed else None
+    TripArchive(spring, tmp_path / "archive").take_days_before("2024-04-03")
+    again = [delivery(1, trip(2, "2024-04-01", 99)), delivery(2, trip(5, "2024-04-01", 50))]
+    added = merge_late_trips(spring, raw(spark, again, "trip_feed"), index)
+    assert rows_of(added) == [(date(2024, 4, 1), 1)]
+
+    rows = [change(1, "delete", trip(0)), change(2, "update", trip(1, "2024-04-02", 11))]
+    changes = raw(spark, rows, "trip_changes")
+    assert merge_changes(spring, changes, index) == [date(2024, 3, 31), *april(1, 2)]
+    assert minutes_by_trip(spring) == [(1, 11), (2, 10), (3, 10), (4, 10), (5, 50)]
+    assert merge_changes(spring, changes, index) == []
+
+
+def test_a_merge_that_stops_within_the_archive_is_completed_by_the_next(
+    spark, spring, tmp_path, monkeypatch
+):
+    failing = TripArchive(spring, tmp_path / "archive")
+    failing.take_days_before("2024-04-03")
+    changes = raw(spark, [change(1, "update", trip(1, "2024-04-01", 11))], "trip_changes")
+    die_during_the_swap(failing._months, tmp_path / "archive/archive_month=2024-04-01")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up outage"):
+        patch.setattr(TripArchive, "of", lambda _: failing)
+        merge_changes(spring, changes)
+    with pytest.raises(UnfinishedRewriteError):
+        minutes_by_trip(spring)
+    merge_changes(spring, changes)
+    assert minutes_by_trip(spring) == [(0, 10), (1, 11), (2, 10), (3, 10), (4, 10)]
+
+
+def test_nightly_jobs_keep_archived_days_without_reading_them_again(spark, spring, tmp_path):
+    tallies, index = DailyTallies(spring, tmp_path / "tallies"), IdIndex(spring, tmp_path / "index")
+    tallies.refresh()
+    TripArchive(spring, tmp_path / "archive").take_days_before("2024-04-02")
+    tallies.refresh()
+    index.refresh()
+    spoil(tmp_path / "archive")
+    new = raw(spark, [change(1, "insert", trip(9000, "2024-04-03"))], "trip_changes")
+    assert merge_changes(spring, new, index) == tallies.refresh() == april(3)
+    per_day = standard.trips_per_day(tallies.for_report(standard.trips_per_day))
+    assert [count for _, count in rows_of(per_day)] == [1, 2, 1, 2]
+
+
+def test_history_is_refused_until_a_stopped_archival_has_ended(spark, spring, tmp_path):
+    die_during_the_swap(spring, tmp_path / "trips/partition_date=2024-04-01/partition_hour=7")
+    with pytest.raises(OSError, match="made-up outage"):
+        TripArchive(spring, tmp_path / "archive").take_days_before("2024-04-03")
+    reopened = TripDataset(spark, spring.root)
+    with pytest.raises(UnfinishedRewriteError, match="archival"):
+        minutes_by_trip(reopened)
+    TripArchive(reopened, tmp_path / "archive").take_days_before("2024-04-01")
+    assert minutes_by_trip(reopened) == [(number, 10) for number in range(5)]
+
+
+def test_a_dataset_has_one_archive_and_does_not_share_it_with_a_copy(spark, spring, tmp_path):
+    TripArchive(spring, tmp_path / "archive").take_days_before("2024-04-02")
+    with pytest.raises(ValueError, match="already has an archive"):
+        TripArchive(spring, tmp_path / "other").take_days_before("2024-04-03")
+    copy = TripDataset(spark, shutil.copytree(spring.root, tmp_path / "copy"))
+    with pytest.raises(FileNotFoundError, match="moved"):
+        merge_changes(copy, raw(spark, [change(1, "delete", trip(0))], "trip_changes"))
+    copied_archive = shutil.copytree(tmp_path / "archive", tmp_path / "copied archive")
+    assert TripArchive(copy, copied_archive).take_days_before("2024-04-02") == []
+    assert minutes_by_trip(copy) == minutes_by_trip(spring) == [(n, 10) for n in range(5)]
