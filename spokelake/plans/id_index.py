@@ -20,7 +20,7 @@ _SCHEMA = (
 
 
 class IdIndex:
-    """For each day of a dataset or its archive, the runs of 4,096 numbers in which it has a trip id.
+    """For each day, archived or not, the runs of 4,096 numbers in which it has a trip id.
 
     Ids rise with time, so a day has few runs, and a placeholder id adds just one. Each day's runs
     carry a mark of the files that they were taken from. A day whose files have changed, through
