@@ -8,6 +8,7 @@ Blocks of time are minutes. With the rows of one instant folded beforehand, the
 what a task sorts, even if one key has a third of all rows and has them all on one day.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,9 @@ from spokelake.sources.scratch import Scratch
 CROWDED_ROWS = 50_000
 CROWDED_SHARE = 1e-6
 
+# A task folds and sorts so many rows in a few hundred MB.
+TASK_ROWS = 500_000
+
 _NUMBER_BLOCK_BITS = 16
 
 
@@ -32,18 +36,21 @@ def in_time_order(
 ) -> DataFrame:
     """Do ``work(rows, block)`` in blocks of time for the crowded keys, and without for the rest.
 
-    A pass over the keys, which must not be null, tells the two apart. The rows of ordinary keys are
-    then shuffled just once.
+    A pass over the keys, which must not be null, tells the two apart and counts the rows. Those of
+    ordinary keys are then shuffled just once, to a number of tasks that grows with that count.
     """
     keys = list(keys)
-    large_keys, measured = Scratch(rows.sparkSession, "crowded-keys").save_measured(
-        rows.groupBy(*keys).count().where(F.col("count") > CROWDED_ROWS), rows=F.sum("count")
-    )
-    if not measured["rows"]:
-        return work(rows.repartition(*keys), None)
-    is_crowded = F.col("count") > measured["rows"] * CROWDED_SHARE
-    crowded_keys = F.broadcast(large_keys.where(is_crowded).select(*keys))
-    ordinary = rows.join(crowded_keys, keys, "left_anti").repartition(*keys)
+    is_large = F.col("_is_large")
+    sizes, measured = Scratch(rows.sparkSession, "crowded-keys").save_measured(
+        _key_sizes(rows, keys),
+        rows=F.coalesce(F.sum("count"), F.lit(0)),
+        large_rows=F.sum(F.when(is_large, F.col("count"))),
+    )
+    if not measured["large_rows"]:
+        return work(_spread(rows, keys, measured["rows"]), None)
+    is_crowded = is_large & (F.col("count") > measured["large_rows"] * CROWDED_SHARE)
+    crowded_keys = F.broadcast(sizes.where(is_crowded).select(*keys))
+    ordinary = _spread(rows.join(crowded_keys, keys, "left_anti"), keys, measured["rows"])
     crowded = rows.join(crowded_keys, keys, "left_semi")
     return work(ordinary, None).unionByName(work(crowded, time_block(time)))
 
@@ -206,6 +213,30 @@ def balance_extremes(events: DataFrame, keys: Sequence[str], block: Column | Non
     return _concatenate(blocks, keys, "block")
 
 
+def _key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``count`` of rows of each large key, and under null keys that of all others together."""
+    is_large = F.col("count") > CROWDED_ROWS
+    large_keys = [F.when(is_large, F.col(key)).alias(key) for key in keys]
+    return (
+        rows.groupBy(*keys)
+        .count()
+        .groupBy(is_large.alias("_is_large"), *large_keys)
+        .agg(F.sum("count").alias("count"))
+    )
+
+
+def _spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle up to ``row_count`` rows by their keys, with a task for every `TASK_ROWS` at least.
+
+    Adaptive execution goes by compressed bytes, and would give a task millions of narrow rows that
+    take many times that size to fold and sort. It leaves a stated number of tasks alone.
+    """
+    if row_count <= TASK_ROWS:
+        return rows.repartition(*keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(row_count / TASK_ROWS), cores), *keys)
+
+
 def _ends_of_runs(rows: DataFrame, column: str) -> DataFrame:
     """The first and last ``number`` of each run of consecutive values, with runs cut every 64.
 

@@ -1,6 +1,8 @@
 """Properties of the plans that decide whether the jobs hold up on a large cluster."""
 
 import re
+import uuid
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +18,7 @@ from spokelake.ready_made import all_queries, queries_of
 from spokelake.session import SPLIT_HOT_KEYS
 from spokelake.sources.scratch import Scratch
 from spokelake.sources.tables import raw_table
-from tests.building import raw, trip, write_file
+from tests.building import at, raw, station, trip, write_file, write_tables
 from tests.comparing import assert_matches_sql
 
 ANALYSES = [
@@ -43,6 +45,35 @@ def final_plan_of(rows) -> str:
     return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==(\n\1   .*)*", "", plan_of(rows))
 
 
+def most_tasks_of(rows) -> int:
+    """The number of tasks in the widest stage that computing the rows runs."""
+    context, group = rows.sparkSession.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        rows.collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [tracker.getStageInfo(number) for job in jobs for number in job.stageIds]
+    return max(stage.numCompletedTasks for stage in stages if stage)
+
+
+def steady_traffic(folder, trip_count: int, crowd: int = 0) -> str:
+    """Tables with ten trips per bike, and a ``crowd`` of further ones on one bike and route."""
+    morning, bikes = at("2024-04-29 06:00"), trip_count // 10
+    trips = [
+        trip(n, morning + timedelta(minutes=n), bike=n % bikes, route=(n % 97, n % 89))
+        for n in range(trip_count)
+    ]
+    trips += [
+        trip(-1, morning + timedelta(seconds=n // 2), bike=-1, route=(500, 501))
+        for n in range(crowd)
+    ]
+    return write_tables(folder, trips=trips, stations=[station(n, docks=1) for n in range(5, 105)])
+
+
 @pytest.mark.parametrize("name", ANALYSES)
 def test_analyses_stay_in_the_jvm_and_never_pair_all_rows(spark, awkward, name):
     plan = plan_of(all_queries()[name](spark, awkward))
@@ -164,6 +195,24 @@ def test_setting_crowded_keys_apart_gives_the_same_rows(spark, awkward, monkeypa
     assert_matches_sql(result, awkward, definition(package, name))
 
 
+@pytest.mark.parametrize(("trip_count", "crowd"), [(1_000, 0), (2_000, 300)])
+@pytest.mark.parametrize(
+    ("package", "name", "rows_per_trip"),
+    [
+        ("stations", "station_capacity_check", 2),
+    ],
+)
+def test_more_trips_are_sorted_by_more_tasks(
+    spark, tmp_path, monkeypatch, package, name, rows_per_trip, trip_count, crowd
+):
+    monkeypatch.setattr(sequences, "CROWDED_ROWS", 100)
+    monkeypatch.setattr(sequences, "TASK_ROWS", 100 * rows_per_trip)
+    tables = steady_traffic(tmp_path, trip_count, crowd)
+    result = queries_of(package)[name](spark, tables)
+    assert most_tasks_of(result) >= trip_count / 100
+    assert_matches_sql(result, tables, definition(package, name))
+
+
 def test_an_hour_crowded_with_copies_is_written_by_several_tasks(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"})
     for part in range(8):
