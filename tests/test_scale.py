@@ -200,6 +200,7 @@ def test_setting_crowded_keys_apart_gives_the_same_rows(spark, awkward, monkeypa
     ("package", "name", "rows_per_trip"),
     [
         ("stations", "station_capacity_check", 2),
+        ("stations", "station_stock_need", 2),
     ],
 )
 def test_more_trips_are_sorted_by_more_tasks(
