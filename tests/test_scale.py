@@ -201,6 +201,10 @@ def test_setting_crowded_keys_apart_gives_the_same_rows(spark, awkward, monkeypa
     [
         ("stations", "station_capacity_check", 2),
         ("stations", "station_stock_need", 2),
+        ("fleet", "bike_relocations", 1),
+        ("fleet", "bike_ride_chains", 1),
+        ("fleet", "station_dwell_times", 1),
+        ("quality", "overlapping_bike_trips", 1),
     ],
 )
 def test_more_trips_are_sorted_by_more_tasks(
