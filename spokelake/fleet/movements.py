@@ -4,7 +4,7 @@ A placeholder id can stand for a large part of the fleet, so bikes with very man
 apart and worked on in blocks of time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from spokelake.functions.clock import (
     utc_date,
 )
 from spokelake.operators.quantiles import exact_percentiles
-from spokelake.operators.sequences import in_time_order, successive_pairs
+from spokelake.operators.sequences import Fold, in_time_order, successive_pairs
 from spokelake.operators.trips import rides, with_known
 from spokelake.schema import PARTITION_DATE, ROUTE
 
@@ -148,29 +148,28 @@ def _stays(trips: DataFrame) -> DataFrame:
 
 def _after_previous_trip(
     trips: DataFrame,
-    one_per_start: Callable[[DataFrame], DataFrame],
+    one_per_start: Fold,
     carried: Sequence[str],
     condition: Column,
 ) -> DataFrame:
     """The trips that meet a condition on themselves and their bike's ``previous`` one."""
 
     def pairs(part: DataFrame, block: Column | None) -> DataFrame:
-        distinct = one_per_start(part)
-        return successive_pairs(distinct, ["bike_id"], "start_time", block, carried, condition)
+        return successive_pairs(part, ["bike_id"], "start_time", block, carried, condition)
 
-    return in_time_order(trips, ["bike_id"], "start_time", pairs)
+    return in_time_order(trips, ["bike_id"], "start_time", one_per_start, pairs)
 
 
-def _lowest_stations(trips: DataFrame) -> DataFrame:
-    return trips.groupBy("bike_id", "start_time").agg(*[F.min(name).alias(name) for name in ROUTE])
+def _lowest_stations(trips: DataFrame, groups: Sequence[str]) -> DataFrame:
+    return trips.groupBy(*groups).agg(*[F.min(name).alias(name) for name in ROUTE])
 
 
-def _shortest_ride(trips: DataFrame) -> DataFrame:
-    """Of rides with the same bike and start, the shortest, then that with the lowest stations."""
+def _shortest_ride(trips: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Of a group of rides with one start, the shortest, then that with the lowest stations."""
     chosen = (
-        trips.groupBy("bike_id", "start_time")
+        trips.groupBy(*groups)
         .agg(F.min(F.struct("duration_minutes", *ROUTE)).alias("ride"))
-        .select("bike_id", "start_time", "ride.*")
+        .select(*groups, "ride.*")
     )
     return chosen.withColumn("end_time", plus_minutes("start_time", F.col("duration_minutes")))
 

@@ -27,17 +27,23 @@ TASK_ROWS = 500_000
 
 _NUMBER_BLOCK_BITS = 16
 
+Fold = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 def in_time_order(
     rows: DataFrame,
     keys: Sequence[str],
     time: str,
+    fold: Fold,
     work: Callable[[DataFrame, Column | None], DataFrame],
 ) -> DataFrame:
     """Do ``work(rows, block)`` in blocks of time for the crowded keys, and without for the rest.
 
-    A pass over the keys, which must not be null, tells the two apart and counts the rows. Those of
-    ordinary keys are then shuffled just once, to a number of tasks that grows with that count.
+    The rows of a key and instant are first merged by ``fold(rows, groups)``. It must keep the
+    ``groups`` columns, and give the same result if some of a group's rows are merged already.
+
+    A pass over the keys, which must not be null, tells the two apart and counts the rows. Both go
+    to a number of tasks that grows with that count, those of ordinary keys in just one shuffle.
     """
     keys = list(keys)
     is_large = F.col("_is_large")
@@ -46,13 +52,19 @@ def in_time_order(
         rows=F.coalesce(F.sum("count"), F.lit(0)),
         large_rows=F.sum(F.when(is_large, F.col("count"))),
     )
+
+    def by_whole_keys(part: DataFrame) -> DataFrame:
+        return work(fold(_spread(part, keys, measured["rows"]), [*keys, time]), None)
+
     if not measured["large_rows"]:
-        return work(_spread(rows, keys, measured["rows"]), None)
+        return by_whole_keys(rows)
     is_crowded = is_large & (F.col("count") > measured["large_rows"] * CROWDED_SHARE)
     crowded_keys = F.broadcast(sizes.where(is_crowded).select(*keys))
-    ordinary = _spread(rows.join(crowded_keys, keys, "left_anti"), keys, measured["rows"])
+    ordinary = rows.join(crowded_keys, keys, "left_anti")
     crowded = rows.join(crowded_keys, keys, "left_semi")
-    return work(ordinary, None).unionByName(work(crowded, time_block(time)))
+    blocks = _folded_blocks(crowded, keys, time, fold, measured["large_rows"])
+    by_blocks = work(blocks, F.col("_time_block")).drop("_time_block")
+    return by_whole_keys(ordinary).unionByName(by_blocks)
 
 
 def time_block(time: str) -> Column:
@@ -197,19 +209,21 @@ def balance_extremes(events: DataFrame, keys: Sequence[str], block: Column | Non
     balance after an event, the first instant of the latter as ``highest_at``, and the ``closing``
     balance.
     """
-    steps = (
-        events.groupBy(*keys, "instant")
-        .agg(F.sum("change").alias("change"))
-        .select(
-            *keys,
-            "instant",
-            F.col("instant").alias("highest_at"),
-            *[F.col("change").alias(name) for name in ("lowest", "highest", "closing")],
-        )
-    )
+    return extremes_of_steps(net_changes(events, [*keys, "instant"]), keys, block)
+
+
+def net_changes(events: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add up the ``change`` of each group of events."""
+    return events.groupBy(*groups).agg(F.sum("change").alias("change"))
+
+
+def extremes_of_steps(steps: DataFrame, keys: Sequence[str], block: Column | None) -> DataFrame:
+    """Like `balance_extremes`, where a key has just one ``change`` per ``instant``."""
+    balances = dict.fromkeys(("lowest", "highest", "closing"), F.col("change"))
+    stretches = steps.withColumns({"highest_at": F.col("instant"), **balances})
     if block is None:
-        return _concatenate(steps, keys, "instant")
-    blocks = _concatenate(steps.withColumn("block", block), [*keys, "block"], "instant")
+        return _concatenate(stretches, keys, "instant")
+    blocks = _concatenate(stretches.withColumn("block", block), [*keys, "block"], "instant")
     return _concatenate(blocks, keys, "block")
 
 
@@ -225,6 +239,21 @@ def _key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _folded_blocks(
+    rows: DataFrame, keys: Sequence[str], time: str, fold: Fold, row_count: int
+) -> DataFrame:
+    """Fold the rows of each key and instant, and leave each key's ``_time_block`` in one task.
+
+    What each input partition has of an instant is folded first, so that a mass of rows with the
+    same time never meets in one task. A plain aggregate does that too, but it holds all instants of
+    an input partition in memory, and its number of tasks cannot be stated.
+    """
+    shares, blocks = [*keys, time, "_origin"], [*keys, "_time_block"]
+    shared_out = _spread(rows.withColumn("_origin", F.spark_partition_id()), shares, row_count)
+    thinned = fold(shared_out, shares).withColumn("_time_block", time_block(time))
+    return fold(_spread(thinned, blocks, row_count), [*blocks, time])
+
+
 def _spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     """Shuffle up to ``row_count`` rows by their keys, with a task for every `TASK_ROWS` at least.
 

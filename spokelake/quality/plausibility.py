@@ -1,5 +1,7 @@
 """Trips that contradict their bike's other trips or their route's usual duration."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,12 @@ def overlapping_trips(trips: DataFrame) -> DataFrame:
     other.
     """
 
+    def one_per_duration(part: DataFrame, groups: Sequence[str]) -> DataFrame:
+        return part.select(*groups, "duration_minutes").distinct()
+
     def overlaps(part: DataFrame, block: Column | None) -> DataFrame:
         return against_earlier_maximum(
-            part.select("bike_id", "start_time", "duration_minutes").distinct(),
+            part,
             keys=["bike_id"],
             order=F.unix_micros("start_time"),
             block=block,
@@ -32,7 +37,7 @@ def overlapping_trips(trips: DataFrame) -> DataFrame:
         ).withColumnRenamed("earlier_maximum", "busy_until")
 
     timed = rides(with_known(trips, "bike_id"), WRITE_OFF_MINUTES)
-    return in_time_order(timed, ["bike_id"], "start_time", overlaps)
+    return in_time_order(timed, ["bike_id"], "start_time", one_per_duration, overlaps)
 
 
 def duration_outliers(trips: DataFrame, min_rows: int = 10, spreads: int = 3) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokelake.functions.clock import HOUR_SECONDS, period_number, period_start, utc_date
-from spokelake.operators.sequences import balance_extremes, in_time_order
+from spokelake.operators.sequences import extremes_of_steps, in_time_order, net_changes
 from spokelake.operators.trips import rides, with_known
 
 
@@ -38,10 +38,10 @@ def stock_need(trips: DataFrame) -> DataFrame:
     events = dock_events(trips).withColumn("date", utc_date("instant"))
     station_day = ["station_id", "date"]
 
-    def extremes(part: DataFrame, block: Column | None) -> DataFrame:
-        return balance_extremes(part, station_day, block)
+    def extremes(steps: DataFrame, block: Column | None) -> DataFrame:
+        return extremes_of_steps(steps, station_day, block)
 
-    return in_time_order(events, station_day, "instant", extremes).select(
+    return in_time_order(events, station_day, "instant", net_changes, extremes).select(
         *station_day,
         F.greatest(-F.col("lowest"), F.lit(0)).alias("bikes_needed"),
         F.greatest("highest", F.lit(0)).alias("docks_needed"),

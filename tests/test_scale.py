@@ -60,6 +60,12 @@ def most_tasks_of(rows) -> int:
     return max(stage.numCompletedTasks for stage in stages if stage)
 
 
+def tasks_by(rows, column: str) -> list[int]:
+    """The number of tasks to which each shuffle by such a column sends its rows."""
+    found = re.findall(rf"Exchange hashpartitioning\([^)]*(?:{column})#.*, (\d+)\)", plan_of(rows))
+    return list(map(int, found))
+
+
 def steady_traffic(folder, trip_count: int, crowd: int = 0) -> str:
     """Tables with ten trips per bike, and a ``crowd`` of further ones on one bike and route."""
     morning, bikes = at("2024-04-29 06:00"), trip_count // 10
@@ -218,6 +224,40 @@ def test_more_trips_are_sorted_by_more_tasks(
     assert_matches_sql(result, tables, definition(package, name))
 
 
+@pytest.mark.parametrize("crowd", [1_000, 2_000])
+@pytest.mark.parametrize(
+    ("package", "name", "rows_per_trip"),
+    [("stations", "station_stock_need", 2), ("fleet", "bike_relocations", 1)],
+)
+def test_a_larger_crowd_is_folded_and_sorted_by_more_tasks(
+    spark, tmp_path, monkeypatch, package, name, rows_per_trip, crowd
+):
+    monkeypatch.setattr(sequences, "CROWDED_ROWS", 100)
+    monkeypatch.setattr(sequences, "TASK_ROWS", 100 * rows_per_trip)
+    tables = steady_traffic(tmp_path, 100, crowd)
+    result = queries_of(package)[name](spark, tables)
+    assert set(tasks_by(result, "instant|start_time|_time_block")) == {crowd // 100}
+    assert_matches_sql(result, tables, definition(package, name))
+
+
+def test_copies_of_one_instant_are_shared_out_and_still_folded_into_one(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "CROWDED_ROWS", 100)
+    monkeypatch.setattr(sequences, "TASK_ROWS", 100)
+    events = spark.range(0, 1_600, numPartitions=16).selectExpr(
+        "id div 1600 AS key", "timestamp_seconds(id div 1600) AS instant", "1 AS change"
+    )
+    largest_tasks = []
+
+    def fold(rows, groups):
+        sizes = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        largest_tasks.append(max((row["count"] for row in sizes.collect()), default=0))
+        return sequences.net_changes(rows, groups)
+
+    steps = sequences.in_time_order(events, ["key"], "instant", fold, lambda rows, _block: rows)
+    assert [row.change for row in steps.collect()] == [1_600]
+    assert max(largest_tasks) <= 400
+
+
 def test_an_hour_crowded_with_copies_is_written_by_several_tasks(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"})
     for part in range(8):
