@@ -4,7 +4,7 @@ A placeholder id can stand for a large part of the fleet, so bikes with very man
 apart and worked on in blocks of time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,12 +32,15 @@ def relocations(trips: DataFrame) -> DataFrame:
     Rows with the same bike and start are one trip, with the lowest station ids among them.
     """
     moves = _after_previous_trip(
-        with_known(trips, "bike_id"), _lowest_stations, ["end_station_id"], ~_stayed_in_place()
+        with_known(trips, "bike_id"),
+        _lowest_stations,
+        ["end_station_id"],
+        ~_stayed_in_place(),
+        per_bike=_count_moves,
+    )
+    return moves.groupBy("from_station_id", "to_station_id").agg(
+        F.sum("move_count").alias("move_count"), F.count("*").alias("bike_count")
     )
-    return moves.groupBy(
-        F.col("previous.end_station_id").alias("from_station_id"),
-        F.col("start_station_id").alias("to_station_id"),
-    ).agg(F.count("*").alias("move_count"), F.count_distinct("bike_id").alias("bike_count"))
 
 
 def ride_chains(trips: DataFrame, longest_pause_seconds: int = 300) -> DataFrame:
@@ -151,15 +154,28 @@ def _after_previous_trip(
     one_per_start: Fold,
     carried: Sequence[str],
     condition: Column,
+    per_bike: Callable[[DataFrame], DataFrame] = lambda found: found,
 ) -> DataFrame:
-    """The trips that meet a condition on themselves and their bike's ``previous`` one."""
+    """The trips that meet a condition on themselves and their bike's ``previous`` one.
+
+    ``per_bike`` can sum them up while those of an ordinary bike still lie in one task.
+    """
 
     def pairs(part: DataFrame, block: Column | None) -> DataFrame:
-        return successive_pairs(part, ["bike_id"], "start_time", block, carried, condition)
+        found = successive_pairs(part, ["bike_id"], "start_time", block, carried, condition)
+        return per_bike(found)
 
     return in_time_order(trips, ["bike_id"], "start_time", one_per_start, pairs)
 
 
+def _count_moves(moves: DataFrame) -> DataFrame:
+    return moves.groupBy(
+        "bike_id",
+        F.col("previous.end_station_id").alias("from_station_id"),
+        F.col("start_station_id").alias("to_station_id"),
+    ).agg(F.count("*").alias("move_count"))
+
+
 def _lowest_stations(trips: DataFrame, groups: Sequence[str]) -> DataFrame:
     return trips.groupBy(*groups).agg(*[F.min(name).alias(name) for name in ROUTE])
 

@@ -92,18 +92,16 @@ def successive_pairs(
 
     in_block = Window.partitionBy(*keys, "_block").orderBy(order)
     is_inner = F.col("previous").isNotNull() & F.col("_next").isNotNull()
-    linked = (
-        rows.withColumn("_block", block)
-        .withColumns({"previous": before.over(in_block), "_next": F.lead(order).over(in_block)})
-        .where(~is_inner | condition)
+    linked = rows.withColumn("_block", block).withColumns(
+        {"previous": before.over(in_block), "_next": F.lead(order).over(in_block)}
     )
-    # The first and last rows of a key's blocks meet in one group; inner rows stay spread out.
-    across_blocks = Window.partitionBy(*keys, F.when(is_inner, F.col("_block"))).orderBy(order)
-    return (
-        linked.withColumn("previous", F.coalesce("previous", before.over(across_blocks)))
-        .where(condition)
-        .drop("_block", "_next")
+    # The first and last rows of a key's blocks meet in one group; inner rows stay where they are.
+    # ``is_inner`` names that group where there are no keys.
+    across_blocks = Window.partitionBy(*keys, is_inner).orderBy(order)
+    ends = linked.where(~is_inner).withColumn(
+        "previous", F.coalesce("previous", before.over(across_blocks))
     )
+    return linked.where(is_inner).unionByName(ends).where(condition).drop("_block", "_next")
 
 
 def against_earlier_maximum(

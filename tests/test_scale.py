@@ -60,6 +60,21 @@ def most_tasks_of(rows) -> int:
     return max(stage.numCompletedTasks for stage in stages if stage)
 
 
+def rows_in_adaptive_shuffles(rows) -> int:
+    """The most rows in one of the shuffles whose number of tasks is left to adaptive execution."""
+    rows.collect()
+
+    def sizes(node):
+        if node.nodeName() == "Exchange" and "ENSURE_REQUIREMENTS" in node.simpleString(100):
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from sizes(node.plan())
+        for place in range(node.children().size()):
+            yield from sizes(node.children().apply(place))
+
+    return max(sizes(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def tasks_by(rows, column: str) -> list[int]:
     """The number of tasks to which each shuffle by such a column sends its rows."""
     found = re.findall(rf"Exchange hashpartitioning\([^)]*(?:{column})#.*, (\d+)\)", plan_of(rows))
@@ -258,6 +273,17 @@ def test_copies_of_one_instant_are_shared_out_and_still_folded_into_one(spark, m
     assert max(largest_tasks) <= 400
 
 
+def test_a_crowded_bikes_moves_are_counted_where_they_are_found(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sequences, "CROWDED_ROWS", 100)
+    monkeypatch.setattr(sequences, "TASK_ROWS", 500)
+    minutes = 50
+    tables = steady_traffic(tmp_path, 20, crowd=minutes * 120)
+    result = queries_of("fleet")["bike_relocations"](spark, tables)
+    assert rows_in_adaptive_shuffles(result) == 2 * minutes
+    assert len(re.findall("FileScan.*start_time", final_plan_of(result))) == 2
+    assert_matches_sql(result, tables, definition("fleet", "bike_relocations"))
+
+
 def test_an_hour_crowded_with_copies_is_written_by_several_tasks(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"})
     for part in range(8):
